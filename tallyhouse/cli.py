@@ -1,0 +1,255 @@
+"""The command line: ``python -m tallyhouse <command>``.
+
+Every command checks its settings before it starts Spark, and prints its receipts as JSON lines.
+"""
+
+import argparse
+import inspect
+import json
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict
+from datetime import date
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse import schemas
+from tallyhouse.functions.instants import UTC
+from tallyhouse.plans import arrivals, compaction, exports, ingest
+from tallyhouse.plans.daily_run import run_daily
+from tallyhouse.plans.report import ReportOptions, closing_report, daily_report
+from tallyhouse.queries import named_queries
+from tallyhouse.session import start_session
+from tallyhouse.sinks.table import Table, publish_table
+from tallyhouse.sinks.versions import VersionedFolder
+from tallyhouse.sources.bucket import read_landed_responses
+from tallyhouse.sources.locations import bucket_uri, input_uri, object_store_settings
+from tallyhouse.sources.tables import DataFolder, read_table
+from tallyhouse.streaming.jobs import STREAMING_JOBS
+from tallyhouse.streaming.runner import catch_up
+
+Receipts = Iterator[dict]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        for receipt in args.command(args):
+            print(json.dumps(receipt, default=str))
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def _ingest(args: argparse.Namespace) -> Receipts:
+    """Add raw responses to the lake."""
+    responses = _responses(args)
+    lake = ingest.open_lake(responses.sparkSession, f"{bucket_uri(args.bucket)}/{args.folder}")
+    yield {"lake": lake.path, **asdict(ingest.ingest(responses, lake, strict=args.strict))}
+
+
+def _compact(args: argparse.Namespace) -> Receipts:
+    """Merge each folder's small files into <folder>_grouped."""
+    spark, bucket = _session(args), bucket_uri(args.bucket)
+    for folder in args.folders:
+        yield compaction.compact_folder(spark, bucket, folder, args.files)._asdict()
+
+
+def _add_arrivals(args: argparse.Namespace) -> Receipts:
+    """Add delivered batches to the snapshots stored by day."""
+    spark = _session(args)
+    delivered, table = read_table(spark, args.arrivals), Table(spark, args.table)
+    if not table.exists:
+        empty = spark.createDataFrame([], schemas.SNAPSHOT)
+        history = read_table(spark, args.history) if args.history else empty
+        table = arrivals.store_by_day(history, args.table)
+    add = arrivals.append_arrivals if args.keep_versions else arrivals.upsert_batches
+    add(delivered, table)
+    yield {"table": table.path, "days": len(table.partitions)}
+
+
+def _report(args: argparse.Namespace) -> Receipts:
+    """Export the daily report as a dated CSV."""
+    options = _report_options(args)
+    yield asdict(exports.export_report_csv(_report_rows(args, options), args.out, options.today))
+
+
+def _sheet(args: argparse.Namespace) -> Receipts:
+    """Replace a spreadsheet tab by the daily report."""
+    rows = _report_rows(args, _report_options(args))
+    yield asdict(exports.export_report_sheet(rows, args.target))
+
+
+def _firm_reports(args: argparse.Namespace) -> Receipts:
+    """Export each firm's own daily report as CSV."""
+    yield asdict(exports.export_firm_reports(_input(args), args.out, _report_options(args)))
+
+
+def _raw(args: argparse.Namespace) -> Receipts:
+    """Dump a whole table to a dated CSV."""
+    yield asdict(exports.export_raw_csv(_input(args), args.out, ReportOptions(args.today).today))
+
+
+def _daily(args: argparse.Namespace) -> Receipts:
+    """Ingest, compact, report and export in one go."""
+    bucket, options = bucket_uri(args.bucket), _report_options(args)
+    run = run_daily(_responses(args), bucket, args.out, args.target, options, args.folder)
+    yield from (asdict(run.ingest), run.compaction._asdict(), asdict(run.csv), asdict(run.sheet))
+
+
+def _stream(args: argparse.Namespace) -> Receipts:
+    """Keep a table up to date with the files that land in a data folder."""
+    tables = DataFolder(_session(args), args.data, args.bytes_per_batch)
+    writer = STREAMING_JOBS[args.job](tables, args.target)
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+    yield {"table": args.target}
+
+
+def _query(args: argparse.Namespace) -> Receipts:
+    """Run a named query over a data folder and publish its result."""
+    query = named_queries()[args.name]
+    dated = "today" in inspect.signature(query).parameters
+    settings = {"today": ReportOptions(args.today).today} if dated else {}
+    table = publish_table(query(_session(args), args.data, **settings), args.target)
+    yield {"table": table.path, "rows": table.read().count()}
+
+
+def _list_queries(_: argparse.Namespace) -> Receipts:
+    """List the named queries."""
+    for name, query in named_queries().items():
+        yield {"name": name, "purpose": inspect.getdoc(query)}
+
+
+def _unused(args: argparse.Namespace) -> Receipts:
+    """List the old version folders of a table or export. Nothing is removed."""
+    for folder in VersionedFolder(_session(args), args.target).unused_versions():
+        yield {"unused": folder}
+
+
+def _session(args: argparse.Namespace) -> SparkSession:
+    return start_session("tallyhouse", object_store_settings(args.endpoint, args.region))
+
+
+def _input(args: argparse.Namespace) -> DataFrame:
+    path = input_uri(args.local, args.bucket, args.key)
+    return read_table(_session(args), path)
+
+
+def _responses(args: argparse.Namespace) -> DataFrame:
+    if args.responses:
+        return read_table(_session(args), args.responses)
+    if args.firm is None:
+        raise ValueError("--landed needs --firm, the firm whose responses these are.")
+    return read_landed_responses(_session(args), args.landed, args.firm)
+
+
+def _report_options(args: argparse.Namespace) -> ReportOptions:
+    return ReportOptions(args.today, args.zone, args.sources, args.zero_fill)
+
+
+def _report_rows(args: argparse.Namespace, options: ReportOptions) -> DataFrame:
+    return (closing_report if args.closing else daily_report)(_input(args), options)
+
+
+def _named(value: str) -> str:
+    """An unset shell variable arrives as empty text, which counts as missing."""
+    if not value.strip():
+        raise argparse.ArgumentTypeError("must not be empty")
+    return value
+
+
+def _zone(value: str) -> str:
+    try:
+        return ZoneInfo(value).key
+    except ZoneInfoNotFoundError:
+        raise argparse.ArgumentTypeError(f"unknown time zone {value}") from None
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, *options: Callable) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(command=run)
+        sub.add_argument("--endpoint", help="endpoint of an S3-compatible object store")
+        sub.add_argument("--region", help="region of the object store")
+        for add in options:
+            add(sub)
+        return sub
+
+    sub = command("ingest", _ingest, _lake_options)
+    sub.add_argument("--strict", action="store_true", help="fail if any response is refused")
+
+    sub = command("compact", _compact)
+    sub.add_argument("--bucket", required=True, type=_named, help="bucket name, URI or path")
+    sub.add_argument("--folders", nargs="+", type=_named, default=[ingest.STATUS_FOLDER])
+    sub.add_argument("--files", type=int, help="number of output files; 1 gives a single file")
+
+    sub = command("add-arrivals", _add_arrivals)
+    sub.add_argument("--arrivals", required=True, type=_named, help="the delivered snapshots")
+    sub.add_argument("--table", required=True, type=_named, help="the table stored by day")
+    sub.add_argument("--history", help="snapshots to start a new table from")
+    sub.add_argument("--keep-versions", action="store_true", help="keep corrected batches too")
+
+    for sub in (
+        command("report", _report, _input_options, _cut_options, _out_option),
+        command("sheet", _sheet, _input_options, _cut_options, _target_option),
+    ):
+        sub.add_argument("--closing", action="store_true", help="last snapshots, a day later")
+    command("firm-reports", _firm_reports, _input_options, _cut_options, _out_option)
+    command("raw", _raw, _input_options, _today_option, _out_option)
+    command("daily", _daily, _lake_options, _cut_options, _out_option, _target_option)
+
+    sub = command("stream", _stream, _data_option, _target_option)
+    sub.add_argument("job", choices=STREAMING_JOBS)
+    sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    sub.add_argument("--bytes-per-batch", type=int, help="input size of one micro-batch")
+
+    sub = command("query", _query, _data_option, _today_option, _target_option)
+    sub.add_argument("name", choices=named_queries(), metavar="name")
+
+    command("queries", _list_queries)
+    command("unused", _unused, _target_option)
+    return parser
+
+
+def _lake_options(sub: argparse.ArgumentParser) -> None:
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--responses", type=_named, help="table of raw responses")
+    source.add_argument("--landed", type=_named, help="folder of response bodies as *.json")
+    sub.add_argument("--firm", type=int, help="the firm that --landed belongs to")
+    sub.add_argument("--bucket", required=True, type=_named, help="bucket name, URI or path")
+    sub.add_argument("--folder", type=_named, default=ingest.STATUS_FOLDER, help="the lake's folder")
+
+
+def _input_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--local", help="local Parquet input; wins over the bucket and must exist")
+    sub.add_argument("--bucket", help="bucket name, URI or path")
+    sub.add_argument("--key", help="the table or Parquet object in the bucket")
+
+
+def _cut_options(sub: argparse.ArgumentParser) -> None:
+    _today_option(sub)
+    sub.add_argument("--zone", type=_zone, default=UTC, help="the zone in which days begin")
+    sub.add_argument("--sources", nargs="+", default=schemas.REPORT_SOURCES, help="the counters")
+    sub.add_argument("--zero-fill", action="store_true", help="show missing counters as 0")
+
+
+def _today_option(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--today", type=date.fromisoformat, help="run date; by default the clock's")
+
+
+def _data_option(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--data", required=True, type=_named, help="folder of <table>.parquet inputs")
+
+
+def _out_option(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--out", required=True, type=_named, help="folder for dated CSV exports")
+
+
+def _target_option(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--target", required=True, type=_named, help="folder of the output")
