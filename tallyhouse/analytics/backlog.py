@@ -93,7 +93,10 @@ def spikes(
 
 def trends(snapshots: DataFrame, queues: Sequence[str], min_days: int = 7) -> DataFrame:
     """The least-squares slope of each client's queues, in counts per calendar day."""
-    slope = F.regr_slope("value", F.unix_date("date"))
+    # Exact sums: in floating point, one huge count would give a flat series a slope.
+    n, x, y = F.count("*"), F.unix_date("date").cast("long"), F.col("value").cast("decimal(19)")
+    covariation = n * F.sum(x * y) - F.sum(x) * F.sum(y)
+    slope = F.try_divide(covariation.cast("double"), n * F.sum(x * x) - F.sum(x) * F.sum(x))
     return (
         daily_series(snapshots, queues)
         .groupBy("client", "source")

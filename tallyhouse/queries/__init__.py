@@ -27,10 +27,10 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def sql_statements() -> dict[str, str]:
     """DuckDB SQL for the results of the named queries, over views named like the tables."""
-    terms = (_SQL / "terms.sql").read_text(encoding="utf-8")
     files = {name: _SQL / f"{name}.sql" for name in named_queries()}
-    return {
-        name: f"{terms}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for name, file in files.items()
-        if file.is_file()
-    }
+    return {name: with_terms(file.read_text()) for name, file in files.items() if file.is_file()}
+
+
+def with_terms(query: str) -> str:
+    """Make a whole statement of a query that uses the terms defined in ``sql/terms.sql``."""
+    return f"{(_SQL / 'terms.sql').read_text()}SELECT * FROM (\n{query})"
