@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import open_work
@@ -10,13 +10,13 @@ from tallyhouse.functions.instants import MICROS_PER_DAY, day_of
 from tallyhouse.operators.counters import as_values, stack_values, value_columns, with_values
 from tallyhouse.operators.readings import (
     daily_series,
+    reading_runs,
     reading_spans,
     reading_steps,
     readings,
     series_days,
 )
-from tallyhouse.operators.snapshots import CLIENT, CLIENT_DAY, day_ends, valid_snapshots
-from tallyhouse.operators.timelines import partition_by_hour, runs
+from tallyhouse.operators.snapshots import CLIENT_DAY, day_ends, valid_snapshots
 
 SYNC_ERROR = "banking_account_sync_error"
 
@@ -58,20 +58,26 @@ def daily_changes(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
 
 def intraday_ranges(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
     """The first, last, lowest and highest reading of each counter, client and UTC day."""
-    highest_then_earliest = F.struct("value", -F.unix_micros("read_at"))
-    days = readings(snapshots, sources).withColumn("date", day_of("read_at"))
-    return (
-        stack_values(days, sources)
-        .groupBy(*CLIENT_DAY, "source")
-        .agg(
-            F.min_by("value", "read_at").alias("first_reading"),
-            F.max_by("value", "read_at").alias("last_reading"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.max_by("read_at", highest_then_earliest).alias("high_at"),
-            F.count("*").alias("readings"),
+    read_at, earliness = F.col("read_at"), -F.unix_micros("read_at")
+
+    def summary(value: Column) -> Column:
+        when_read = F.when(value.isNotNull(), read_at)
+        return F.struct(
+            F.min_by(value, when_read).alias("first_reading"),
+            F.max_by(value, when_read).alias("last_reading"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            F.max_by(read_at, F.struct(value, earliness)).alias("high_at"),
+            F.count(value).alias("readings"),
         )
+
+    days = (
+        readings(snapshots, sources)
+        .groupBy("client", day_of("read_at").alias("date"))
+        .agg(F.array(*map(summary, value_columns(sources))).alias("values"))
     )
+    ranges = stack_values(days, sources).select(*CLIENT_DAY, "source", "value.*")
+    return ranges.where(F.col("readings") > 0)
 
 
 def time_weighted_means(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -119,8 +125,7 @@ def monthly_usage(snapshots: DataFrame, running_totals: Sequence[str]) -> DataFr
 
 def value_history(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Each period in which a client's counter kept one value, and how many readings saw it."""
-    by_hour = partition_by_hour(readings(snapshots, sources), CLIENT, "read_at")
-    return runs(stack_values(by_hour, sources), ["client", "source"], "read_at", "value").select(
+    return reading_runs(readings(snapshots, sources), sources, F.col("value")).select(
         "client",
         "source",
         F.col("first_at").alias("valid_from"),
@@ -132,10 +137,8 @@ def value_history(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
 
 def fault_episodes(snapshots: DataFrame, source: str = SYNC_ERROR) -> DataFrame:
     """Each period in which a client's fault counter stayed above 0, and when it was fixed."""
-    faults = stack_values(readings(snapshots, [source]), [source])
-    states = faults.withColumn("failing", F.col("value") > 0)
-    episodes = runs(states, CLIENT, "read_at", "failing", peak="value").where("failing")
-    return episodes.select(
+    periods = reading_runs(readings(snapshots, [source]), [source], F.col("value") > 0)
+    return periods.where("state").select(
         "client",
         F.col("first_at").alias("started_at"),
         F.col("last_at").alias("last_error_at"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import log_work
 from tallyhouse.functions.instants import week_of
-from tallyhouse.operators.counters import unnest_counters, value_columns
+from tallyhouse.operators.counters import source_names, unnest_counters, value_columns
 from tallyhouse.operators.readings import daily_values
 from tallyhouse.operators.snapshots import valid_snapshots
 from tallyhouse.operators.tasks import Batches, map_to_rows
@@ -55,7 +55,7 @@ def correlations(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
     x, y, xx, yy, xy = (F.sum(name) / n for name in _SUMS)
     both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
     pearson = F.try_divide(xy - x * y, F.sqrt(F.abs((xx - x * x) * (yy - y * y))))
-    names = F.lit(sources).cast("array<string>")
+    names = source_names(sources)
     return (
         map_to_rows(scaled, _pair_moments, _MOMENTS)
         .groupBy(F.get(names, "a").alias("source_a"), F.get(names, "b").alias("source_b"))

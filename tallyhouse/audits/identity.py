@@ -12,7 +12,7 @@ from tallyhouse.operators.components import smallest_connected
 from tallyhouse.operators.snapshots import CLIENT_DAY, TRADE_NAME, valid_snapshots
 from tallyhouse.operators.tasks import Batches, map_to_rows
 from tallyhouse.operators.timelines import runs, with_ordinal
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 _TAX_ID = "clientAccount.taxId"
 
@@ -50,7 +50,7 @@ def name_variants(snapshots: DataFrame) -> DataFrame:
     ``preferred`` is the spelling with the most snapshots, and of those the smallest.
     """
     counts = _names(snapshots).groupBy("client").count()
-    spellings = checkpointed(
+    spellings = materialized(
         map_to_rows(counts, _normalize, "client string, normal_name string, snapshots long")
     )
     best = F.min(F.struct(-F.col("snapshots"), "client"))["client"]
@@ -103,7 +103,7 @@ def identity_groups(snapshots: DataFrame, max_holders: int = 10) -> DataFrame:
     A value that more than ``max_holders`` partnerships have held is a placeholder and links
     nothing. Each holder of a value is linked only to its smallest holder, not to all others.
     """
-    held = checkpointed(
+    held = materialized(
         snapshots.where(F.col("partnership_id").isNotNull())
         .select("partnership_id", F.posexplode(F.array(TRADE_NAME, _TAX_ID)).alias("kind", "value"))
         .distinct()

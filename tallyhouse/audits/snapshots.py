@@ -8,6 +8,7 @@ from tallyhouse.functions.instants import day_of
 from tallyhouse.operators.counters import declared_counters
 from tallyhouse.operators.snapshots import CLIENT_DAY, TRADE_NAME, valid_snapshots
 from tallyhouse.plans.upkeep import distinct_snapshots
+from tallyhouse.session import materialized
 
 
 def quality_by_day(snapshots: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def ambiguous_openings(snapshots: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
     )
     return (
-        valid.join(ties, instant, "left_semi")
+        valid.join(materialized(ties), instant, "left_semi")
         .groupBy(*instant, "counters")
         .count()
         .groupBy(*instant)

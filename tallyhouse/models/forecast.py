@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import SECONDS_PER_DAY, seconds_between, utc_midnight
-from tallyhouse.operators.counters import with_backlog
+from tallyhouse.operators.counters import backlog_of, with_values
 from tallyhouse.operators.snapshots import day_ends, valid_snapshots
 from tallyhouse.session import checkpointed
 
@@ -44,8 +44,10 @@ def forecast_backlog(snapshots: DataFrame, queues: Sequence[str], first_day: dat
 def _examples(snapshots: DataFrame, queues: Sequence[str]) -> DataFrame:
     """One row per client and date that follows a day with snapshots, described by that day."""
     days = day_ends(valid_snapshots(snapshots))
-    for end in ("opening", "closing"):
-        days = with_backlog(days, queues, counters=end, name=end)
+    ends = ("opening", "closing")
+    for end in ends:
+        days = with_values(days, queues, counters=end, name=end)
+    days = days.repartition("client").withColumns({end: backlog_of(queues, end) for end in ends})
     calendar = Window.partitionBy("client").orderBy(F.unix_date("date"))
     recent = calendar.rangeBetween(1 - _USUAL_DAYS, 0)
     tomorrow = F.date_add("date", 1)

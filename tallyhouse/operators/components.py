@@ -8,7 +8,7 @@ of its chains, and never gathers a node's neighbours in a list.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = checkpointed(edges.where(F.col("node") != F.col("parent")).distinct())
+    edges = materialized(edges.where(F.col("node") != F.col("parent")).distinct())
     while not _only_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = materialized(_small_star(_large_star(edges)))
     return edges
 
 

@@ -4,15 +4,17 @@ A snapshot brings ``counters``, a list of (source, count) entries in which a sou
 or repeated. Its *value* for a source is the largest count with exactly that source. The jobs carry
 values as one array, ``values``, in the order of a list of sources: it is an eighth of the size of
 the entries, and is spread into columns or stacked into rows only after the shuffles.
+
+Expressions that repeat for every source are written as SQL text, which reaches Spark in one call
+where Column objects would take a thousand.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import drift, schemas
-from tallyhouse.functions.counts import open_work, total
 
 
 def declared_counters(snapshots: DataFrame) -> Column:
@@ -28,22 +30,33 @@ def unnest_counters(snapshots: DataFrame) -> DataFrame:
 
 def pivot_counters(entries: DataFrame, group: Sequence[str], sources: Sequence[str]) -> DataFrame:
     """One row per group of unnested entries, with the ``values`` of the group as a whole."""
-    largest = [F.max(F.when(F.col("source") == source, F.col("count"))) for source in sources]
-    return entries.groupBy(*group).agg(as_values(largest))
+    largest = (f"max(IF(source = {_text(source)}, count, NULL))" for source in sources)
+    return entries.groupBy(*group).agg(_array(largest, "bigint").alias("values"))
 
 
 def with_values(
     snapshots: DataFrame, sources: Sequence[str], counters: str = "counters", name: str = "values"
 ) -> DataFrame:
     """Replace a list of counters by its values, row by row and without a shuffle."""
-    # In descending order, the first entry of a source is the one with its largest count.
-    ranked = snapshots.withColumn(counters, F.sort_array(counters, asc=False))
-    split = ranked.withColumns(
-        {"_sources": F.col(counters)["source"], "_counts": F.col(counters)["count"]}
+    # In descending order, the first entry of a source has its largest count. A source that is
+    # missing has position 0, where a null is put.
+    ranked = snapshots.withColumn(counters, F.sort_array(counters, asc=False)).selectExpr(
+        "*", f"{counters}.source AS _sources", f"array_prepend({counters}.count, NULL) AS _counts"
     )
-    found = [F.array_position("_sources", source).cast("int") - 1 for source in sources]
-    values = as_values([F.get("_counts", index) for index in found]).alias(name)
-    return split.select(*_in_place_of(counters, [values], snapshots.columns))
+    found = (f"_counts[array_position(_sources, {_text(source)})]" for source in sources)
+    values = _array(found, "bigint").alias(name)
+    return ranked.select(*_in_place_of(counters, [values], snapshots.columns))
+
+
+def with_backlog(snapshots: DataFrame, queues: Sequence[str]) -> DataFrame:
+    """Replace ``counters`` by ``backlog``, the open work in all ``queues`` together."""
+    return with_values(snapshots, queues).withColumn("backlog", backlog_of(queues)).drop("values")
+
+
+def backlog_of(queues: Sequence[str], values: str = "values") -> Column:
+    """The sum of the values of ``queues``, taking missing and negative ones as 0."""
+    work = (f"greatest({values}[{index}], 0)" for index in range(len(queues)))
+    return F.expr(" + ".join(work) or "0L")
 
 
 def as_values(columns: Sequence[Column]) -> Column:
@@ -53,16 +66,20 @@ def as_values(columns: Sequence[Column]) -> Column:
 
 def value_columns(sources: Sequence[str]) -> list[Column]:
     """The elements of ``values``, one per source."""
-    return [F.col("values")[index] for index in range(len(sources))]
+    return [F.expr(f"values[{index}]") for index in range(len(sources))]
+
+
+def source_names(sources: Sequence[str]) -> Column:
+    """The sources as an array in the order of ``values``."""
+    return _array(map(_text, sources), "string")
 
 
 def spread_values(rows: DataFrame, names: Sequence[str], null_to_zero: bool = False) -> DataFrame:
     """Replace ``values`` by one column per source."""
-    cells = value_columns(names)
-    if null_to_zero:
-        cells = [F.coalesce(cell, F.lit(0)) for cell in cells]
-    named = [cell.alias(name) for cell, name in zip(cells, names)]
-    return rows.select(*_in_place_of("values", named, rows.columns))
+    cell = "coalesce(values[{}], 0)" if null_to_zero else "values[{}]"
+    cells = [cell.format(index) for index in range(len(names))]
+    spread = rows.selectExpr(*_in_place_of("values", cells, rows.columns))
+    return spread.toDF(*_in_place_of("values", names, rows.columns))
 
 
 def stack_values(
@@ -74,23 +91,21 @@ def stack_values(
     for the row's source. Unlike ``unpivot``, this keeps the partitioning of ``rows``.
     """
     stacked = rows.select("*", F.posexplode_outer("values").alias("_index", "value"))
-    if not keep_nulls:
-        stacked = stacked.where(F.col("value").isNotNull())
-    arrays = {"source": F.lit(list(sources)).cast("array<string>")}
-    arrays.update({name: F.col(name) for name in companions})
+    stacked = stacked.where(F.col("_index" if keep_nulls else "value").isNotNull())
+    arrays = {"source": source_names(sources), **{name: F.col(name) for name in companions}}
     elements = {name: F.get(array, "_index") for name, array in arrays.items()}
     return stacked.withColumns(elements).drop("values", "_index")
 
 
-def with_backlog(
-    snapshots: DataFrame, queues: Sequence[str], counters: str = "counters", name: str = "backlog"
-) -> DataFrame:
-    """Replace a list of counters by its backlog: the open work summed over ``queues``."""
-    backlog = total(open_work(value) for value in value_columns(queues)).alias(name)
-    values = with_values(snapshots, queues, counters)
-    return values.select(*_in_place_of("values", [backlog], values.columns))
+def _text(value: str) -> str:
+    """A SQL literal. Sources can come from the data, and hexadecimal leaves nothing to escape."""
+    return f"string(X'{value.encode().hex()}')"
+
+
+def _array(elements: Iterable[str], element_type: str) -> Column:
+    return F.expr(f"CAST(array({', '.join(elements)}) AS array<{element_type}>)")
 
 
-def _in_place_of(name: str, new: Sequence[Column], columns: list[str]) -> list[Column | str]:
+def _in_place_of(name: str, new: Sequence[Column | str], columns: list[str]) -> list[Column | str]:
     position = columns.index(name)
     return [*columns[:position], *new, *columns[position + 1 :]]

@@ -6,7 +6,7 @@ the largest count of a source at one instant, over all snapshots that share the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.counters import (
@@ -18,7 +18,7 @@ from tallyhouse.operators.counters import (
     with_values,
 )
 from tallyhouse.operators.snapshots import CLIENT, first_snapshots, valid_snapshots
-from tallyhouse.operators.timelines import with_nearest
+from tallyhouse.operators.timelines import mark_busy_hours, runs, with_nearest
 
 
 def daily_values(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -68,6 +68,16 @@ def reading_spans(values: DataFrame, sources: Sequence[str]) -> DataFrame:
     return _stack_nearest(following, sources, series, "next_micros")
 
 
+def reading_runs(values: DataFrame, sources: Sequence[str], state: Column) -> DataFrame:
+    """The ``runs`` of each client and source in which a function of ``value`` stays the same.
+
+    Readings for which ``state`` is null are passed over. ``value`` becomes the run's largest.
+    """
+    stacked = stack_values(mark_busy_hours(values, CLIENT, "read_at"), sources)
+    states = stacked.withColumn("state", state).where(F.col("state").isNotNull())
+    return runs(states, ["client", "source"], "read_at", "state", peak="value")
+
+
 def _stack_nearest(
     rows: DataFrame, sources: Sequence[str], nearest: Sequence[str], name: str
 ) -> DataFrame:

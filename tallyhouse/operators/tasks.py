@@ -1,4 +1,4 @@
-"""Run a small Python helper inside tasks, for the few steps that Spark has no function for."""
+"""Work that is heavy per row: spreading it over the cores, and small Python helpers in tasks."""
 
 from collections.abc import Callable, Iterator
 from itertools import islice
@@ -15,10 +15,23 @@ Batches = Iterator[pa.RecordBatch]
 
 ROWS_PER_BATCH = 20_000
 
+_MAX_FAN_OUT = 8
+
 # Helpers travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(tallyhouse)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out the rows of a scan that would leave most cores idle; leave any other as it is.
+
+    Spark splits files by their compressed size, which understates the work in parsing or formatting
+    their rows.
+    """
+    splits = max(scan.rdd.getNumPartitions(), 1)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 4 * splits > cores else scan.repartition(min(cores, splits * _MAX_FAN_OUT))
+
+
 def map_to_rows(
     rows: DataFrame, helper: Callable[[Batches], Iterator[tuple]], schema: str
 ) -> DataFrame:

@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import hour_of
 
-_HOUR = "_hour"
+_HOUR, _BUSY = "_hour", "_busy"
+_QUIET_ROWS = 8
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def partition_by_hour(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """Do the first pass's shuffle now, for callers about to multiply ``rows`` under a finer key."""
-    return _with_hour(rows, time).repartition(*key, _HOUR)
+def mark_busy_hours(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """Prepare rows for ``runs`` before they are multiplied under a finer key.
+
+    This does the first pass's shuffle on the fewer rows, and finds the hours that are so quiet that
+    they can skip that pass.
+    """
+    rows_in_hour = F.count("*").over(Window.partitionBy(*key, _HOUR))
+    return _with_hour(rows, time).withColumn(_BUSY, rows_in_hour > _QUIET_ROWS)
 
 
 def with_nearest(
@@ -135,8 +141,11 @@ def runs(
             "length": F.lit(1),
         }
     )
+    busy = F.col(_BUSY) if _BUSY in rows.columns else F.lit(True)
     edge = (F.col("_run") == 0) | F.col("next_at").isNull()
-    return fuse(_gather_edges(fuse(single_rows).withColumn("_edge", edge))).drop(_HOUR, "_run")
+    pieces = fuse(single_rows.where(busy)).withColumn("_edge", edge).drop("_run")
+    quiet = single_rows.where(~busy).withColumn("_edge", F.lit(True)).select(*pieces.columns)
+    return fuse(_gather_edges(pieces.union(quiet))).drop(_HOUR, "_run")
 
 
 def _with_hour(rows: DataFrame, time: str) -> DataFrame:

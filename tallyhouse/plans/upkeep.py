@@ -37,10 +37,14 @@ def thinned_snapshots(snapshots: DataFrame, keep_from: date) -> DataFrame:
     old = _is_valid() & (F.col("ingestion_ts") < start_of(keep_from))
     order = F.struct("ingestion_ts", declared_counters(snapshots))
     row = F.struct(*map(column_named, snapshots.columns))
-    first, last = F.min_by(row, order), F.max_by(row, order)
-    ends = F.when(F.min(order) == F.max(order), F.array(first)).otherwise(F.array(first, last))
-    days = snapshots.where(old).groupBy(TRADE_NAME, day_of("ingestion_ts")).agg(ends.alias("ends"))
-    return snapshots.where(~old).union(days.select(F.inline("ends")))
+    days = (
+        snapshots.where(old)
+        .groupBy(TRADE_NAME, day_of("ingestion_ts"))
+        .agg(F.min_by(row, order).alias("first"), F.max_by(row, order).alias("last"))
+    )
+    first, last = (F.struct(f"{end}.ingestion_ts", f"{end}.counters") for end in ("first", "last"))
+    ends = F.when(first == last, F.array("first")).otherwise(F.array("first", "last"))
+    return snapshots.where(~old).union(days.select(F.inline(ends)))
 
 
 def _is_valid() -> Column:

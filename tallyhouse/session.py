@@ -19,7 +19,12 @@ REQUIRED_SETTINGS = {
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for one job. Master, memory and parallelism are left to the launcher."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = (
+        SparkSession.builder.appName(name)
+        # Recording the Python line of every expression takes longer than small jobs run.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=dict(settings or {}))
+    )
     return configure(builder.getOrCreate())
 
 
@@ -51,8 +56,18 @@ def work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Spark then knows their real size, and can choose by it whether to broadcast them.
+    """
+    path = work_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Like ``materialized``, but keeps the partitions of ``rows`` and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

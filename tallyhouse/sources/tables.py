@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse import schemas
+from tallyhouse.operators.tasks import spread
 from tallyhouse.session import configure
 from tallyhouse.sinks.table import Table
 from tallyhouse.sources.catalog import CounterCatalog
@@ -51,11 +52,11 @@ class DataFolder:
 
     def responses(self) -> DataFrame:
         """The service's raw answers."""
-        return self._declared("status_responses", schemas.RESPONSE)
+        return spread(self._declared("status_responses", schemas.RESPONSE))
 
     def bucket_objects(self) -> DataFrame:
         """A bucket of small files, one row per file."""
-        return self._declared("lake_objects", schemas.BUCKET_OBJECT)
+        return spread(self._declared("lake_objects", schemas.BUCKET_OBJECT))
 
     def report_runs(self) -> DataFrame:
         return self._declared("report_runs", schemas.REPORT_RUN)

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.instants import day_of
-from tallyhouse.operators.counters import as_values, stack_values, value_columns
-from tallyhouse.operators.readings import readings
-from tallyhouse.operators.snapshots import CLIENT
-from tallyhouse.operators.timelines import partition_by_hour, runs
+from tallyhouse.operators.counters import as_values, value_columns
+from tallyhouse.operators.readings import reading_runs, readings
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, partition_values
 from tallyhouse.streaming.runner import into_table, remember, with_shard
@@ -34,13 +32,9 @@ def find_alerts(values: DataFrame, rule: AlertRule) -> DataFrame:
 
     Readings inside the band change nothing. Without them, an alert is a run of high readings.
     """
-    high = F.col("value") >= rule.open_from
-    decisive = (
-        stack_values(partition_by_hour(values, CLIENT, "read_at"), rule.queues)
-        .where(high | (F.col("value") < rule.close_below))
-        .withColumn("high", high)
-    )
-    alerts = runs(decisive, ["client", "source"], "read_at", "high", peak="value").where("high")
+    value = F.col("value")
+    high = F.when(value >= rule.open_from, True).when(value < rule.close_below, False)
+    alerts = reading_runs(values, rule.queues, high).where("state")
     return alerts.select(
         "client",
         "source",
@@ -68,7 +62,8 @@ def backlog_alerts(snapshots: DataFrame, path: str, rule: AlertRule) -> DataStre
             else:
                 alerts.replace(with_shard(find_alerts(news, rule)))
 
-    return into_table(snapshots, path, "shard", revise)
+    needed = snapshots.select("clientAccount", "counters", "ingestion_ts")
+    return into_table(needed, path, "shard", revise)
 
 
 def _replay(news: DataFrame, history: Table, alerts: Table, rule: AlertRule) -> None:

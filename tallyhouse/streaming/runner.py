@@ -21,7 +21,7 @@ def into_table(stream: DataFrame, path: str, partition_by: str, step: Step) -> D
 
     Spark repeats a micro-batch that it did not see finish. The batch's number is published along
     with its rows, so a repeat is recognised. The checkpoint lies inside the table's folder, so that
-    the two cannot be mismatched.
+    the two cannot be mismatched. Spark reads every column of ``stream``, whichever ``step`` uses.
     """
 
     def apply(batch: DataFrame, number: int) -> None:

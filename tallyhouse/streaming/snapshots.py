@@ -29,8 +29,7 @@ def daily_openings(snapshots: DataFrame, path: str, options: ReportOptions) -> D
     dates in which some opening changes are rewritten.
     """
 
-    def upsert_earlier(batch: DataFrame, report: Table) -> None:
-        valid = valid_snapshots(batch, zone=options.zone)
+    def upsert_earlier(valid: DataFrame, report: Table) -> None:
         openings = first_snapshots(valid)
         if report.exists:
             stored_order = F.struct("ingested_at", F.col("entries").alias("counters"))
@@ -41,7 +40,7 @@ def daily_openings(snapshots: DataFrame, path: str, options: ReportOptions) -> D
         changed = openings.select(*valid.columns, F.col("counters").alias("entries"))
         report.upsert(with_counter_columns(changed, options), CLIENT_DAY)
 
-    return into_table(snapshots, path, "date", upsert_earlier)
+    return into_table(valid_snapshots(snapshots, zone=options.zone), path, "date", upsert_earlier)
 
 
 def current_status(snapshots: DataFrame, path: str, options: ReportOptions) -> DataStreamWriter:
@@ -90,19 +89,19 @@ def presence_spells(
     if max_gap < ONE_DAY:
         raise ValueError("The gap that ends a spell must be at least a day.")
 
-    def extend_spells(batch: DataFrame, spells: Table) -> None:
-        days = valid_snapshots(batch).groupBy(*CLIENT_DAY)
-        pieces = days.agg(
+    def extend_spells(sightings: DataFrame, spells: Table) -> None:
+        days = sightings.groupBy(*CLIENT_DAY).agg(
             F.min("ingested_at").alias("first_seen"),
             F.max("ingested_at").alias("last_seen"),
             F.count("*").alias("snapshots"),
-        ).drop("date")
+        )
+        pieces = days.drop("date")
         if spells.exists:
             stored = spells.read().join(pieces, "client", "left_semi")
             pieces = pieces.unionByName(stored.drop("shard"))
         spells.upsert(with_shard(_joined_pieces(pieces, max_gap)), CLIENT)
 
-    return into_table(snapshots, path, "shard", extend_spells)
+    return into_table(valid_snapshots(snapshots).drop("counters"), path, "shard", extend_spells)
 
 
 def _joined_pieces(pieces: DataFrame, max_gap: timedelta) -> DataFrame:
