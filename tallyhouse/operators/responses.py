@@ -16,6 +16,9 @@ BATCH_COLUMNS = ("firm_id", "ingestion_ts", "response_id", "batch_epoch", "batch
 
 _RECORDS_PATH = "$[0].partnerships"
 
+# VARIANT stands for a key whose values differ in type. They are kept as text, nested ones as JSON.
+_COLUMN_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
+
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add ``reason``, why a response must be refused, which is null if it is accepted.
@@ -95,13 +98,9 @@ def batch_records(
 
 
 def _as_ddl(variant_schema: str) -> str:
-    """Spell objects as structs and fractions as doubles, leaving quoted keys alone."""
-
-    def respell(match: re.Match) -> str:
-        return match["key"] or ("STRUCT<" if match["object"] else "DOUBLE")
-
-    pattern = r"(?P<key>`[^`]*`)|(?P<object>OBJECT<)|DECIMAL\(\d+,\d+\)"
-    return re.sub(pattern, respell, variant_schema)
+    """Replace the types in a variant's schema by column types, leaving its keys alone."""
+    pattern = r"`[^`]*`|\b(OBJECT|DECIMAL|VARIANT)\b(?!:)(?:\(\d+,\d+\))?"
+    return re.sub(pattern, lambda match: _COLUMN_TYPES.get(match[1], match[0]), variant_schema)
 
 
 def _extended(declared: T.DataType, found: T.DataType | None) -> T.DataType:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.storage import Storage
+
 REQUIRED_SETTINGS = {
     # Spark's default, INT96, carries no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -61,9 +63,18 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     Spark then knows their real size, and can choose by it whether to broadcast them.
     """
-    path = work_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows.sparkSession, rows, work_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialized``, but the table belongs to ``spark`` and is removed after the block."""
+    storage = Storage(spark, shared_folder(spark))
+    name = storage.reserve("tallyhouse")
+    try:
+        yield _written(spark, rows, f"{storage.root}/{name}")
+    finally:
+        storage.discard(name)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -80,3 +91,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

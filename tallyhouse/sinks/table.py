@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallyhouse import drift
-from tallyhouse.session import cached
+from tallyhouse.session import staged
 from tallyhouse.sinks.versions import Manifest, VersionedFolder
 
 # A partition spread over this many writes is rewritten by the next, so appends stay few files.
@@ -88,10 +88,11 @@ class Table:
         if not self.exists:
             self.update(rows)
             return
-        with cached(rows):
-            touched = partition_values(rows, self.partition_by)
-            others = self.read(touched).join(rows.select(*key).distinct(), list(key), "left_anti")
-            self.update(others.unionByName(rows), touched)
+        with staged(self.spark, rows) as changes:
+            touched = partition_values(changes, self.partition_by)
+            keys = changes.select(*key).distinct()
+            others = self.read(touched).join(keys, list(key), "left_anti")
+            self.update(drift.union_widened(others, changes), touched)
 
     @property
     def _segments(self) -> list[Manifest]:

@@ -25,7 +25,7 @@ def into_table(stream: DataFrame, path: str, partition_by: str, step: Step) -> D
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        table = Table(batch.sparkSession, path, partition_by)
+        table = Table(stream.sparkSession, path, partition_by)
         if _advance(table, number):
             step(batch, table)
         else:

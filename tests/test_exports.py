@@ -1,10 +1,9 @@
 import csv
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import exports
@@ -52,13 +51,12 @@ def test_csv_text(spark, tmp_path):
     assert file.read_text() == expected
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.none() | st.text('a ,"\\\r\n\t#=\0\ufeffñ🌿', max_size=5), min_size=150))
-def test_any_text_survives_csv(spark, tmp_path_factory, texts):
-    rows = list(zip(texts, reversed(texts)))
-    path = str(tmp_path_factory.mktemp("csv"))
-    write_csv(spark.createDataFrame(rows, "a string, b string"), path)
-    assert_same_rows(read_csv(spark, path), rows)
+def test_every_short_mix_of_troublesome_characters_survives_csv(spark, tmp_path):
+    mixes = (product('a ,"\\\r\n\t#=\0\ufeffñ🌿', repeat=length) for length in range(5))
+    texts = [None, *("".join(characters) for mix in mixes for characters in mix)]
+    rows = list(zip(texts, texts))
+    write_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path))
+    assert_same_rows(read_csv(spark, str(tmp_path)), rows)
 
 
 def test_an_empty_report_still_has_its_header(snapshots, tmp_path):

@@ -42,7 +42,7 @@ def test_unknown_keys_are_kept_and_stay_nested(lake, add):
         "clientAccount": {"tradeName": "Alba", "seats": {"used": 2}},
         "counters": [{"source": A, "count": 1, "unit": "each"}],
         "OBJECT<a.b `c`>": [1.5, 2],
-        "mixed": [1, {"a": 1}],
+        "VARIANT": [1, {"a": 1}],
         "blank": {},
         "unset": None,
         "firm_id": "theirs",
@@ -52,7 +52,7 @@ def test_unknown_keys_are_kept_and_stay_nested(lake, add):
     assert row["clientAccount"]["seats"] == {"used": 2}
     assert row["counters"] == unusual["counters"]
     assert row["OBJECT<a.b `c`>"] == [1.5, 2.0]
-    assert (row["mixed"], row["blank"], row["unset"]) == (["1", '{"a":1}'], "{}", None)
+    assert (row["VARIANT"], row["blank"], row["unset"]) == (["1", '{"a":1}'], "{}", None)
     assert (row["firm_id"], row["record_firm_id"]) == (1, "theirs")
 
 
