@@ -11,6 +11,7 @@ from tallyhouse.operators.counters import as_values, stack_values, value_columns
 from tallyhouse.operators.readings import (
     daily_series,
     reading_runs,
+    reading_series,
     reading_spans,
     reading_steps,
     readings,
@@ -125,7 +126,8 @@ def monthly_usage(snapshots: DataFrame, running_totals: Sequence[str]) -> DataFr
 
 def value_history(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Each period in which a client's counter kept one value, and how many readings saw it."""
-    return reading_runs(readings(snapshots, sources), sources, F.col("value")).select(
+    series = reading_series(readings(snapshots, sources), sources)
+    return reading_runs(series, F.col("value")).select(
         "client",
         "source",
         F.col("first_at").alias("valid_from"),
@@ -137,8 +139,9 @@ def value_history(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
 
 def fault_episodes(snapshots: DataFrame, source: str = SYNC_ERROR) -> DataFrame:
     """Each period in which a client's fault counter stayed above 0, and when it was fixed."""
-    periods = reading_runs(readings(snapshots, [source]), [source], F.col("value") > 0)
-    return periods.where("state").select(
+    series = reading_series(readings(snapshots, [source]), [source])
+    episodes = reading_runs(series, F.col("value") > 0).where("state")
+    return episodes.select(
         "client",
         F.col("first_at").alias("started_at"),
         F.col("last_at").alias("last_error_at"),

@@ -1,10 +1,11 @@
 """What the counters look like over all clients: their quantiles and their correlations."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import log_work
@@ -16,10 +17,7 @@ from tallyhouse.operators.tasks import Batches, map_to_rows
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-_SUMS = ("x", "y", "xx", "yy", "xy")
-_MOMENTS = "a int, b int, pairs long, " + ", ".join(
-    f"{name} double" for name in (*_SUMS, "min_x", "max_x", "min_y", "max_y")
-)
+_MOMENTS = "a int, b int, n long, x double, y double, xx double, yy double, xy double"
 
 
 def weekly_quantiles(
@@ -44,32 +42,53 @@ def weekly_quantiles(
 def correlations(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two counters' daily values, on a logarithmic scale.
 
-    Each pair uses the client-days on which both have a value. Tasks reduce their rows to a few sums
-    per pair with numpy, so no row is repeated for the pairs that it takes part in.
+    Each pair uses the client-days on which both have a value. A task reduces its rows to one set of
+    moments per pair with numpy, so no row is repeated for the pairs that it takes part in.
     """
     sources = sorted(sources)
     scaled = daily_values(snapshots, sources).select(
         *(log_work(value).alias(f"_{index}") for index, value in enumerate(value_columns(sources)))
     )
-    n = F.sum("pairs")
-    x, y, xx, yy, xy = (F.sum(name) / n for name in _SUMS)
-    both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
-    pearson = F.try_divide(xy - x * y, F.sqrt(F.abs((xx - x * x) * (yy - y * y))))
+    n, pair = F.col("n"), Window.partitionBy("a", "b")
+    offsets = {
+        f"d{side}": F.col(side) - F.sum(n * F.col(side)).over(pair) / F.sum(n).over(pair)
+        for side in "xy"
+    }
+
+    def pooled(first: str, second: str) -> Column:
+        """A sum of centred products over all tasks: that within them plus that between them."""
+        return F.sum(F.col(first + second) + n * F.col(f"d{first}") * F.col(f"d{second}"))
+
+    def varies(side: str) -> Column:
+        return (F.max(side + side) > 0) | (F.min(side) < F.max(side))
+
+    pearson = pooled("x", "y") / F.sqrt(pooled("x", "x") * pooled("y", "y"))
+    correlation = F.when(varies("x") & varies("y"), pearson)
     names = source_names(sources)
     return (
         map_to_rows(scaled, _pair_moments, _MOMENTS)
+        .withColumns(offsets)
         .groupBy(F.get(names, "a").alias("source_a"), F.get(names, "b").alias("source_b"))
-        .agg(n.alias("pairs"), F.when(both_vary, pearson).alias("correlation"))
+        .agg(F.sum(n).alias("pairs"), correlation.alias("correlation"))
     )
 
 
 def _pair_moments(batches: Batches) -> Iterator[tuple]:
+    """For each pair of columns: the rows with both, the means, and the sums of centred products.
+
+    Values are taken relative to the pair's first row, which keeps a constant column exactly zero.
+    """
+    origins, sums = {}, defaultdict(lambda: np.zeros(6))
     for batch in batches:
         columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
         present = [~np.isnan(column) for column in columns]
         for a, b in combinations(range(len(columns)), 2):
             both = present[a] & present[b]
-            x, y = columns[a][both], columns[b][both]
-            if len(x):
-                sums = (values.sum() for values in (x, y, x * x, y * y, x * y))
-                yield a, b, len(x), *sums, x.min(), x.max(), y.min(), y.max()
+            if both.any():
+                x, y = columns[a][both], columns[b][both]
+                x0, y0 = origins.setdefault((a, b), (x[0], y[0]))
+                x, y = x - x0, y - y0
+                sums[a, b] += [len(x), *map(np.sum, (x, y, x * x, y * y, x * y))]
+    for (a, b), (n, x, y, xx, yy, xy) in sums.items():
+        x0, y0 = origins[a, b]
+        yield a, b, int(n), x0 + x / n, y0 + y / n, xx - x * x / n, yy - y * y / n, xy - x * y / n

@@ -66,15 +66,20 @@ def object_audit(objects: DataFrame) -> DataFrame:
     return inspected.select("object_key", "size_bytes", records, verdict.alias("verdict"))
 
 
+def _rows_if_readable(key: str, content: pa.Buffer) -> pa.Table | None:
+    """All of a file is read, since a sound footer can sit on damaged pages."""
+    try:
+        with opened(key, content) as file:
+            return file.read(use_threads=False)
+    except UnreadableObjectError:
+        return None
+
+
 def _describe_leaves(batches: Batches) -> Iterator[tuple]:
     for key, content in keyed_contents(batches):
-        try:
-            with opened(key, content) as file:
-                leaves = {leaf for top in file.schema_arrow for leaf in _leaves(top.name, top.type)}
-        except UnreadableObjectError:
-            continue
-        for field, field_type in leaves:
-            yield key, file.metadata.num_rows, field, field_type
+        if (rows := _rows_if_readable(key, content)) is not None:
+            leaves = {leaf for column in rows.schema for leaf in _leaves(column.name, column.type)}
+            yield from ((key, rows.num_rows, *leaf) for leaf in leaves)
 
 
 def _leaves(path: str, kind: pa.DataType) -> Iterator[tuple[str, str]]:
@@ -91,11 +96,7 @@ def _leaves(path: str, kind: pa.DataType) -> Iterator[tuple[str, str]]:
 
 def _inspect(batches: Batches) -> Iterator[tuple]:
     for key, content in keyed_contents(batches):
-        try:
-            # All of the file is read, since a sound footer can sit on damaged pages.
-            with opened(key, content) as file:
-                rows = file.read(use_threads=False)
-        except UnreadableObjectError:
+        if (rows := _rows_if_readable(key, content)) is None:
             yield key, content.size, None, None, None
         else:
             yield key, content.size, rows.num_rows, *_stamp_range(rows)

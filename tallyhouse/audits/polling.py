@@ -3,12 +3,13 @@
 import json
 from collections import Counter
 from collections.abc import Iterator
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.batches import batch_epoch
-from tallyhouse.functions.instants import day_of, on_days
+from tallyhouse.functions.instants import day_of, on_days, start_of
 from tallyhouse.operators.responses import (
     BATCH_KEY,
     accepted_responses,
@@ -59,6 +60,32 @@ def shrunken_batches(snapshots: DataFrame, recent: int = 5, below: float = 0.5)
     return peaks.where(F.col("partnerships") < below * F.col("recent_peak"))
 
 
+def missed_polls(snapshots: DataFrame, today: date) -> DataFrame:
+    """The finished days on which fewer batches were stored for a firm than on its median day.
+
+    This finds a poller that did not run at all, which leaves no refused response to see.
+    """
+    polls = (
+        snapshots.where(F.col("firm_id").isNotNull() & (F.col("ingestion_ts") < start_of(today)))
+        .groupBy("firm_id", day_of("ingestion_ts").alias("date"))
+        .agg(F.count_distinct(batch_epoch("ingestion_ts")).alias("polls"))
+    )
+    firm = Window.partitionBy("firm_id")
+    usual = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY polls)").over(firm).cast("long")
+    next_date = F.coalesce(F.lead("date").over(firm.orderBy("date")), F.lit(today))
+    return (
+        polls.withColumns({"usual_polls": usual, "days": F.datediff(next_date, "date")})
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+        .select(
+            "firm_id",
+            F.date_add("date", "days_later").alias("date"),
+            F.when(F.col("days_later") == 0, F.col("polls")).otherwise(0).alias("polls"),
+            "usual_polls",
+        )
+        .where(F.col("polls") < F.col("usual_polls"))
+    )
+
+
 def reconcile_batches(responses: DataFrame, snapshots: DataFrame, arrivals: DataFrame) -> DataFrame:
     """For each accepted batch, how many of its rows are stored or waiting, and a ``verdict``.
 

@@ -104,7 +104,7 @@ def converted(value: Column, actual: T.DataType | None, wanted: T.DataType) -> C
         return F.transform(
             value, lambda item: converted(item, actual.elementType, wanted.elementType)
         )
-    if isinstance(wanted, T.StructType):
+    if isinstance(actual, T.IntegerType) and isinstance(wanted, T.StructType | T.ArrayType):
         # Spark reads Parquet's untyped values, which are all null, as integers.
         return F.lit(None).cast(wanted)
     if isinstance(wanted, T.StringType) and not isinstance(actual, T.AtomicType):

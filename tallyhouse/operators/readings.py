@@ -4,7 +4,7 @@ A *daily value* comes from a client's opening snapshot of a day, as in the repor
 the largest count of a source at one instant, over all snapshots that share the key and instant.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from tallyhouse.operators.counters import (
 from tallyhouse.operators.snapshots import CLIENT, first_snapshots, valid_snapshots
 from tallyhouse.operators.timelines import mark_busy_hours, runs, with_nearest
 
+SERIES = ("client", "source")
+
 
 def daily_values(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
     """``client``, ``date`` and the ``values`` of the day's opening snapshot."""
@@ -37,7 +39,7 @@ def daily_series(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
 
 def series_days(first: int, last: int) -> WindowSpec:
     """The rows of a daily series from ``first`` to ``last`` calendar days after the current one."""
-    by_day = Window.partitionBy("client", "source").orderBy(F.unix_date("date"))
+    by_day = Window.partitionBy(*SERIES).orderBy(F.unix_date("date"))
     return by_day.rangeBetween(first, last)
 
 
@@ -68,18 +70,22 @@ def reading_spans(values: DataFrame, sources: Sequence[str]) -> DataFrame:
     return _stack_nearest(following, sources, series, "next_micros")
 
 
-def reading_runs(values: DataFrame, sources: Sequence[str], state: Column) -> DataFrame:
+def reading_series(values: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """One row per reading, with ``source`` and ``value``, laid out for ``reading_runs``."""
+    return stack_values(mark_busy_hours(values, CLIENT, "read_at"), sources)
+
+
+def reading_runs(series: DataFrame, state: Column) -> DataFrame:
     """The ``runs`` of each client and source in which a function of ``value`` stays the same.
 
     Readings for which ``state`` is null are passed over. ``value`` becomes the run's largest.
     """
-    stacked = stack_values(mark_busy_hours(values, CLIENT, "read_at"), sources)
-    states = stacked.withColumn("state", state).where(F.col("state").isNotNull())
-    return runs(states, ["client", "source"], "read_at", "state", peak="value")
+    states = series.withColumn("state", state).where(F.col("state").isNotNull())
+    return runs(states, SERIES, "read_at", "state", peak="value")
 
 
 def _stack_nearest(
-    rows: DataFrame, sources: Sequence[str], nearest: Sequence[str], name: str
+    rows: DataFrame, sources: Sequence[str], nearest: Collection[str], name: str
 ) -> DataFrame:
     packed = rows.withColumn(name, as_values([F.col(column) for column in nearest]))
     return stack_values(packed.drop(*nearest), sources, name)

@@ -92,9 +92,19 @@ def batch_records(
     for field in wanted:
         prefix = "record_" if field.name.lower() in BATCH_COLUMNS else ""
         prefixed.add(prefix + field.name, field.dataType)
-    records = F.try_variant_get("records", "$", T.ArrayType(wanted).json())
-    renamed = records.cast(T.ArrayType(drift.with_distinct_names(prefixed, known)))
-    return batches.select(F.inline(renamed), *BATCH_COLUMNS)
+    # Going through text makes 1.5 no whole number and 7 no truth value, where a direct cast from
+    # the variant would give 1 and true. The second cast also renames, as it pairs fields by position.
+    as_text = F.try_variant_get("records", "$", _with_text_leaves(T.ArrayType(wanted)).json())
+    records = as_text.try_cast(T.ArrayType(drift.with_distinct_names(prefixed, known)))
+    return batches.select(F.inline(records), *BATCH_COLUMNS)
+
+
+def _with_text_leaves(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_text_leaves(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_text_leaves(f.dataType)) for f in kind])
+    return T.StringType()
 
 
 def _as_ddl(variant_schema: str) -> str:

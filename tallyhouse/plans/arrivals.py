@@ -5,6 +5,7 @@ Every job here finds the days that the arrivals fall on and reads and writes onl
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,18 +54,16 @@ def append_arrivals(arrivals: DataFrame, table: Table) -> DataFrame:
         table.update(union_widened(table.read(days), added), replacing=days)
 
     stages = {"rows_before": before, "rows_added": added, "rows_after": table.read()}
-    first, second, third = (
-        rows.select("batch_date", F.lit(name).alias("stage")) for name, rows in stages.items()
-    )
+    tagged = (rows.select("batch_date", F.lit(name).alias("stage")) for name, rows in stages.items())
     counts = [F.count_if(F.col("stage") == name).alias(name) for name in stages]
-    per_day = first.union(second).union(third).groupBy("batch_date").agg(*counts)
+    per_day = reduce(DataFrame.union, tagged).groupBy("batch_date").agg(*counts)
     return per_day.withColumn("rewritten", F.col("rows_added") > 0)
 
 
 def store_report(snapshots: DataFrame, path: str, options: ReportOptions) -> Table:
     """Publish the daily report with one folder per date, ready for ``refresh_report``."""
     table = Table(snapshots.sparkSession, path, partition_by="date")
-    table.notes["today"] = str(options.today)
+    table.notes.update(today=str(options.today), layout=options.layout)
     table.replace(daily_report(snapshots, options))
     return table
 
@@ -77,6 +76,7 @@ def refresh_report(
     Only the dates that can differ are rebuilt: those with arrivals, today if yesterday has any,
     and, when the day has turned, the date that holds the outdated carried rows.
     """
+    table.require_note("layout", options.layout)
     today, yesterday = options.today, options.today - ONE_DAY
     dates = partition_values(arrivals, day_of("ingestion_ts", options.zone))
     stored_today = date.fromisoformat(table.notes["today"])

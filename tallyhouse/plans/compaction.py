@@ -1,6 +1,6 @@
 """Merge a folder's many small files into a table of a few large ones."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,8 @@ from tallyhouse.sources.parquet_objects import parquet_objects, read_files, summ
 RECEIPT_SCHEMA = "folder string, files_read bigint, records_processed bigint, file_path string"
 
 
-class CompactionReceipt(NamedTuple):
+@dataclass(frozen=True)
+class CompactionReceipt:
     """``file_path`` is the table's key in the bucket, or None if there was nothing to publish."""
 
     folder: str

@@ -52,6 +52,11 @@ class ReportOptions:
         clock = today_in(self.zone)
         object.__setattr__(self, "today", self.today or clock)
 
+    @property
+    def layout(self) -> dict[str, object]:
+        """The options that must stay the same for as long as a stored report is updated."""
+        return {"zone": self.zone, "sources": list(self.sources), "null_to_zero": self.null_to_zero}
+
 
 def daily_report(
     snapshots: DataFrame, options: ReportOptions, key: Sequence[str] = CLIENT

@@ -1,6 +1,6 @@
 """Keep the stored history clean and small. Each job returns whole rows, ready to publish."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from tallyhouse.functions.instants import day_of, start_of
 from tallyhouse.operators.counters import declared_counters
 from tallyhouse.operators.snapshots import TRADE_NAME
 
+# How long every snapshot is kept before the history is thinned.
+FULL_DETAIL = timedelta(days=30)
+
 
 def invalid_snapshots(snapshots: DataFrame) -> DataFrame:
     """The rows that the report drops, with the ``reason``."""

@@ -11,7 +11,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.queries import analytics, audits, lake, reports, streams
+from tallyhouse.queries import analytics, audits, lake, reports, stages, streams
 
 _SQL = resources.files(__name__) / "sql"
 
@@ -19,7 +19,7 @@ _SQL = resources.files(__name__) / "sql"
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in (reports, lake, audits, analytics, streams)
+        for module in (reports, stages, lake, audits, analytics, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
     }

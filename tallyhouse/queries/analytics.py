@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import backlog, counters, distributions, presence
+from tallyhouse.analytics import backlog, counters, distributions, firms, presence
 from tallyhouse.models import anomalies, dropout, forecast, segments
 from tallyhouse.queries.common import TODAY
 from tallyhouse.session import work_folder
@@ -98,6 +98,18 @@ def backlog_source_combinations(spark: SparkSession, data: str) -> DataFrame:
     return backlog.long_together(tables.snapshots(), tables.catalog().queues)
 
 
+def firm_daily_backlog(spark: SparkSession, data: str) -> DataFrame:
+    """Each firm's open work per day, over all its partnerships."""
+    tables = DataFolder(spark, data)
+    return firms.firm_workload(tables.snapshots(), tables.catalog().queues)
+
+
+def backlog_hidden_by_shared_names(spark: SparkSession, data: str) -> DataFrame:
+    """The open work that the report leaves out where partnerships share a name."""
+    tables = DataFolder(spark, data)
+    return firms.hidden_work(tables.snapshots(), tables.catalog().queues)
+
+
 def counter_correlations(spark: SparkSession, data: str) -> DataFrame:
     """Which counters are high together across clients and days."""
     tables = DataFolder(spark, data)

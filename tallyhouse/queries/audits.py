@@ -1,9 +1,12 @@
 """Checks on the responses, the bucket, the snapshots and the client names."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audits import identity, lake, polling, snapshots
 from tallyhouse.plans.ingest import STATUS_FOLDER
+from tallyhouse.queries.common import TODAY
 from tallyhouse.session import work_folder
 from tallyhouse.sinks.table import publish_table
 from tallyhouse.sources.tables import DataFolder
@@ -19,6 +22,11 @@ def polling_outages(spark: SparkSession, data: str) -> DataFrame:
     return polling.outages(DataFolder(spark, data).responses())
 
 
+def missed_polling_days(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+    """The days on which fewer polls than usual were stored for a firm."""
+    return polling.missed_polls(DataFolder(spark, data).snapshots(), today)
+
+
 def shrunken_batches(spark: SparkSession, data: str) -> DataFrame:
     """The polls that held under half the clients of the firm's recent ones."""
     return polling.shrunken_batches(DataFolder(spark, data).snapshots())

@@ -1,6 +1,7 @@
 """Ingest, compaction and upkeep of the stored snapshots."""
 
-from datetime import date, timedelta
+from dataclasses import astuple
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,6 @@ from tallyhouse.sinks.table import Table, publish_table
 from tallyhouse.sources.tables import DataFolder
 
 BUCKET_FOLDERS = ("status", "invoices", "payroll")
-FULL_DETAIL = timedelta(days=30)
 
 
 def ingest_status_responses(spark: SparkSession, data: str) -> DataFrame:
@@ -46,7 +46,7 @@ def compact_folders_with_receipts(spark: SparkSession, data: str) -> DataFrame:
     """Compact each data set of the bucket and say what was published for it."""
     bucket, objects = work_folder(spark), DataFolder(spark, data).bucket_objects()
     receipts = [compaction.compact_objects(objects, bucket, folder) for folder in BUCKET_FOLDERS]
-    return spark.createDataFrame(receipts, compaction.RECEIPT_SCHEMA)
+    return spark.createDataFrame(map(astuple, receipts), compaction.RECEIPT_SCHEMA)
 
 
 def upsert_snapshot_batches(spark: SparkSession, data: str) -> DataFrame:
@@ -81,6 +81,7 @@ def dedupe_stored_snapshots(spark: SparkSession, data: str) -> DataFrame:
 
 def thin_old_snapshots(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
     """Rewrite the history with only opening and closing snapshots beyond the last 30 days."""
-    kept = upkeep.thinned_snapshots(DataFolder(spark, data).snapshots(), today - FULL_DETAIL)
+    snapshots = DataFolder(spark, data).snapshots()
+    kept = upkeep.thinned_snapshots(snapshots, today - upkeep.FULL_DETAIL)
     table = publish_table(kept, work_folder(spark))
     return flat_view(table.read(), "trade_name", "ingestion_ts", "counters_json")

@@ -58,7 +58,7 @@ def stream_client_presence(spark: SparkSession, data: str) -> DataFrame:
     """The unbroken spells in which each client kept reporting."""
     tables, path = DataFolder(spark, data), work_folder(spark)
     catch_up(snapshots.presence_spells(tables.snapshot_stream(), path))
-    return Table(spark, path).read().drop("shard")
+    return Table(spark, path).read().drop("ended_in")
 
 
 def stream_backlog_alerts(spark: SparkSession, data: str) -> DataFrame:
@@ -66,4 +66,4 @@ def stream_backlog_alerts(spark: SparkSession, data: str) -> DataFrame:
     tables, path = DataFolder(spark, data), work_folder(spark)
     rule = alerts.AlertRule(tables.catalog().queues)
     catch_up(alerts.backlog_alerts(tables.snapshot_stream(), path, rule))
-    return Table(spark, path).read().drop("shard")
+    return Table(spark, path).read().drop("last_high_at", "closed_in")

@@ -18,6 +18,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_SCRATCH = "spark.tallyhouse.scratch"
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for one job. Master, memory and parallelism are left to the launcher."""
@@ -55,7 +57,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
+    root = spark.conf.get(_SCRATCH, None) or shared_folder(spark)
+    return f"{root}/tallyhouse-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather the work folders and checkpoints of a block, and remove them when it ends."""
+    with _own_folder(spark) as folder:
+        shared = shared_folder(spark)
+        spark.conf.set(_SCRATCH, folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_SCRATCH)
+            spark.sparkContext.setCheckpointDir(shared)
 
 
 def materialized(rows: DataFrame) -> DataFrame:
@@ -69,12 +86,8 @@ def materialized(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialized``, but the table belongs to ``spark`` and is removed after the block."""
-    storage = Storage(spark, shared_folder(spark))
-    name = storage.reserve("tallyhouse")
-    try:
-        yield _written(spark, rows, f"{storage.root}/{name}")
-    finally:
-        storage.discard(name)
+    with _own_folder(spark) as folder:
+        yield _written(spark, rows, folder)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -93,6 +106,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _own_folder(spark: SparkSession) -> Iterator[str]:
+    storage = Storage(spark, shared_folder(spark))
+    name = storage.reserve("tallyhouse")
+    try:
+        yield f"{storage.root}/{name}"
+    finally:
+        storage.discard(name)
+
+
 def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

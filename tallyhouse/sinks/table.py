@@ -46,6 +46,15 @@ class Table:
     def partitions(self) -> list[str]:
         return sorted({value for segment in self._segments for value in segment["partitions"]})
 
+    def partitions_from(self, first: object) -> list[str]:
+        """The partitions that sort at or after ``first``."""
+        return [value for value in self.partitions if value >= str(first)]
+
+    def require_note(self, name: str, value: Any) -> None:
+        """Note a setting that the content depends on, and refuse a table made with another."""
+        if self.notes.setdefault(name, value) != value:
+            raise ValueError(f"{self.path} was made with {name} {self.notes[name]}, not {value}.")
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions without listing the others."""
         schema = self.schema
@@ -124,6 +133,7 @@ class Table:
                 "partition_by": self.partition_by,
                 "schema": _schema_text(schema),
                 "segments": [*kept, added],
+                "builds_on": [segment["version"] for segment in kept],
                 "notes": self.notes,
             }
 

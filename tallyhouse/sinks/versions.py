@@ -35,7 +35,10 @@ class VersionedFolder:
         self.manifest = self._latest_manifest()
 
     def publish(self, write: Callable[[str], Manifest]) -> None:
-        """Let ``write`` fill the named new subfolder, then publish it with the facts it returns."""
+        """Let ``write`` fill the named new subfolder, then publish it with the facts it returns.
+
+        Under ``builds_on``, these name the earlier versions whose files stay part of the output.
+        """
         number = self.manifest.get("number", 0) + 1
         version = self.storage.reserve(f"v{number:08d}")
         try:
@@ -50,18 +53,18 @@ class VersionedFolder:
             raise ConcurrentWriteError(f"{self.path} changed while this run wrote.") from error
         self.manifest = manifest
 
-    def unused_versions(self) -> list[str]:
-        """The folders that no later reader will open, for the owner's retention policy."""
+    def versions(self) -> dict[str, bool]:
+        """Each version folder, and whether a reader that starts now may open it.
+
+        The others, among them what killed runs left behind, are for the owner's retention policy.
+        A version that may be being written is not listed.
+        """
         if not self.manifest:
-            return []
-        segments = self.manifest.get("segments", [self.manifest])
-        in_use = {segment["version"] for segment in segments}
-        being_written = f"v{self.manifest['number'] + 1:08d}"
-        return [
-            f"{self.path}/{name}"
-            for name in self.storage.children()
-            if "v00000001" < name < being_written and name not in in_use
-        ]
+            return {}
+        in_use = {self.manifest["version"], *self.manifest.get("builds_on", [])}
+        upcoming = f"v{self.manifest['number'] + 1:08d}"
+        names = (name for name in self.storage.children() if "v00000001" < name < upcoming)
+        return {f"{self.path}/{name}": name in in_use for name in names}
 
     def _latest_manifest(self) -> Manifest:
         name = self.storage.last_match("_manifests/*.json")

@@ -2,8 +2,8 @@
 
 Spark's own reader wants one physical type per column, and fails where one file holds whole numbers
 and the next fractions, or where a list was empty and so has no type. Here Spark hands the objects
-out to tasks, which open them with Arrow and convert them to one schema by name. No list of files
-is ever collected.
+out to tasks, which open them with Arrow and convert them to one schema by name. A task holds one
+whole object at a time, which suits files of up to some hundred megabytes.
 """
 
 import json
@@ -14,13 +14,14 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tallyhouse.drift import storable, widen, with_distinct_names
 from tallyhouse.operators.tasks import ROWS_PER_BATCH, Batches, map_to_rows
+from tallyhouse.sources.bucket import read_bucket
 
 
 class UnreadableObjectError(ValueError):
@@ -45,6 +46,15 @@ def parquet_objects(objects: DataFrame, folder: str) -> DataFrame:
     return objects.where(F.col("object_key").startswith(f"{folder}/") & is_parquet_key())
 
 
+def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the Parquet files at any depth under ``folder``, with every column of any."""
+    files = read_bucket(spark, folder, names="*.parquet")
+    summary = summarize_files(files)
+    if not summary.files:
+        raise FileNotFoundError(f"There are no Parquet files under {folder}.")
+    return read_files(files, summary.schema)
+
+
 def summarize_files(files: DataFrame) -> FileSummary:
     """Read every footer. Each task merges its own schemas, so at most one per task is collected."""
     per_task = map_to_rows(

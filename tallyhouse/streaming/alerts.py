@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.instants import day_of
-from tallyhouse.operators.counters import as_values, value_columns
-from tallyhouse.operators.readings import reading_runs, readings
-from tallyhouse.session import cached
-from tallyhouse.sinks.table import Table, partition_values
-from tallyhouse.streaming.runner import into_table, remember, with_shard
+from tallyhouse.functions.instants import day_of, week_of
+from tallyhouse.operators.counters import stack_values
+from tallyhouse.operators.readings import SERIES, reading_runs, reading_series, readings
+from tallyhouse.session import cached, staged
+from tallyhouse.sinks.table import Table
+from tallyhouse.streaming.runner import into_table, remember
+
+# Alerts are stored by the week in which they closed. This partition sorts after all weeks.
+_STILL_OPEN = "open"
 
 
 @dataclass(frozen=True)
@@ -27,72 +30,85 @@ class AlertRule:
     close_below: int = 50
 
 
-def find_alerts(values: DataFrame, rule: AlertRule) -> DataFrame:
-    """The alerts that readings raise, from a state in which none is open.
+def find_alerts(series: DataFrame, rule: AlertRule) -> DataFrame:
+    """The alerts that a series of readings raises, starting with none open.
 
     Readings inside the band change nothing. Without them, an alert is a run of high readings.
     """
     value = F.col("value")
     high = F.when(value >= rule.open_from, True).when(value < rule.close_below, False)
-    alerts = reading_runs(values, rule.queues, high).where("state")
+    closed_in = F.coalesce(week_of(day_of("next_at")).cast("string"), F.lit(_STILL_OPEN))
+    alerts = reading_runs(series, high).where("state")
     return alerts.select(
-        "client",
-        "source",
+        *SERIES,
         F.col("first_at").alias("opened_at"),
         F.col("next_at").alias("closed_at"),
-        F.col("value").alias("peak"),
+        value.alias("peak"),
+        F.col("last_at").alias("last_high_at"),
+        closed_in.alias("closed_in"),
     )
 
 
 def backlog_alerts(snapshots: DataFrame, path: str, rule: AlertRule) -> DataStreamWriter:
     """Keep a table of all alerts, open and closed.
 
-    A late reading can open, close, split or join alerts, so the readings are remembered. For each
-    client in a micro-batch, the alerts that had not closed before its earliest new reading are
-    worked out again; all others are final as far as this batch goes.
+    A late reading can open, close, split or join alerts, so the readings are remembered. A
+    micro-batch goes back in them, and in the alerts, only as far as its own readings reach.
     """
 
-    def revise(batch: DataFrame, alerts: Table) -> None:
-        if alerts.notes.setdefault("queues", list(rule.queues)) != list(rule.queues):
-            raise ValueError(f"{alerts.path} was built for other queues.")
+    def apply(batch: DataFrame, alerts: Table) -> None:
+        alerts.require_note("rule", [list(rule.queues), rule.open_from, rule.close_below])
         with cached(readings(batch, rule.queues).withColumn("date", day_of("read_at"))) as news:
             history = remember(news, alerts, "_readings")
-            if alerts.exists:
-                _replay(news, history, alerts, rule)
-            else:
-                alerts.replace(with_shard(find_alerts(news, rule)))
+            if not alerts.exists:
+                alerts.replace(find_alerts(reading_series(news, rule.queues), rule))
+                return
+            with staged(alerts.spark, _touched_series(news, rule)) as touched:
+                _revise(alerts, touched, history, rule)
 
     needed = snapshots.select("clientAccount", "counters", "ingestion_ts")
-    return into_table(needed, path, "shard", revise)
+    return into_table(needed, path, "closed_in", apply)
+
+
+def _touched_series(news: DataFrame, rule: AlertRule) -> DataFrame:
+    """Each series with new readings, with the time of the first and of the first low one."""
+    low_at = F.when(F.col("value") < rule.close_below, F.col("read_at"))
+    return (
+        stack_values(news, rule.queues)
+        .groupBy(*SERIES)
+        .agg(F.min("read_at").alias("since"), F.min(low_at).alias("first_low_at"))
+    )
 
 
-def _replay(news: DataFrame, history: Table, alerts: Table, rule: AlertRule) -> None:
-    touched = news.groupBy("client").agg(F.min("read_at").alias("since"))
-    shards = partition_values(with_shard(touched), "shard")
-    if not shards:
+def _revise(alerts: Table, touched: DataFrame, history: Table, rule: AlertRule) -> None:
+    """Replay each touched series from its first new reading, and replace the alerts from there on.
+
+    An alert that was open at that moment enters the replay as a single reading, its peak. Only if a
+    late low reading may have cut that peak off is the alert replayed from its start.
+    """
+    first_week = touched.agg(week_of(day_of(F.min("since")))).first()[0]
+    if first_week is None:
         return
-    stored = alerts.read(shards).join(touched, "client", "left")
-    final = F.col("since").isNull() | F.coalesce(F.col("closed_at") < F.col("since"), F.lit(False))
-
-    # Just before each of these starts, no alert is open for that queue.
-    starts = [
-        F.min(F.least("since", F.when(F.col("source") == queue, F.col("opened_at"))))
-        for queue in rule.queues
-    ]
-    in_doubt = stored.where(~final).drop("since")
-    replay = touched.join(in_doubt, "client", "left").groupBy("client")
-    with cached(replay.agg(F.array(*starts).alias("starts"))) as replay:
-        first_day = str(replay.agg(day_of(F.min(F.array_min("starts")))).first()[0])
-        replayed = [
-            F.max(F.when(F.col("read_at") >= F.col("starts")[index], value))
-            for index, value in enumerate(value_columns(rule.queues))
-        ]
-        values = (
-            history.read(day for day in history.partitions if day >= first_day)
-            .join(replay, "client")
-            .where(F.col("read_at") >= F.array_min("starts"))
-            .groupBy("client", "read_at")
-            .agg(as_values(replayed))
-        )
-        revised = with_shard(find_alerts(values, rule))
-        alerts.update(stored.where(final).drop("since").unionByName(revised), replacing=shards)
+    weeks = alerts.partitions_from(first_week)
+    stored = alerts.read(weeks).join(touched, list(SERIES), "left")
+    final = F.col("since").isNull() | (F.col("closed_at") < F.col("since")).eqNullSafe(True)
+    running = stored.where(~final & (F.col("opened_at") < F.col("since")))
+    cut = (F.col("first_low_at") < F.col("last_high_at")).eqNullSafe(True)
+
+    starts = (
+        touched.select(*SERIES, "since")
+        .union(running.where(cut).select(*SERIES, "opened_at"))
+        .groupBy(*SERIES)
+        .agg(F.min("since").alias("start"))
+    )
+    days = history.partitions_from(starts.agg(day_of(F.min("start"))).first()[0])
+    replayed = (
+        stack_values(history.read(days), rule.queues)
+        .join(starts, list(SERIES))
+        .where(F.col("read_at") >= F.col("start"))
+        .groupBy(*SERIES, "read_at")
+        .agg(F.max("value").alias("value"))
+        .union(running.where(~cut).select(*SERIES, "opened_at", "peak"))
+    )
+    revised = find_alerts(replayed, rule)
+    alerts.update(revised.union(stored.where(final).select(*revised.columns)), replacing=weeks)

@@ -3,14 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sinks.table import Table
 
-# Tables keyed by client are split this many ways. It is part of their layout and must not change.
-_SHARDS = 16
-
 _PROGRESS = "micro_batch"
 
 Step = Callable[[DataFrame, Table], None]
@@ -53,11 +49,6 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def with_shard(rows: DataFrame) -> DataFrame:
-    """Add ``shard``, the partition of a table that is keyed by client."""
-    return rows.withColumn("shard", F.pmod(F.xxhash64("client"), F.lit(_SHARDS)))
-
-
 def _advance(table: Table, number: int) -> bool:
     """Note that the table's next change is this micro-batch. False if it already holds it."""
     if table.notes.get(_PROGRESS, -1) >= number:

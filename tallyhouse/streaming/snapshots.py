@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.drift import conform
 from tallyhouse.functions.batches import batch_date, in_batch_dates
-from tallyhouse.functions.instants import ONE_DAY, shifted
+from tallyhouse.functions.instants import ONE_DAY, day_of, shifted, week_of
 from tallyhouse.operators.snapshots import (
     CLIENT,
     CLIENT_DAY,
@@ -19,7 +19,10 @@ from tallyhouse.operators.snapshots import (
 from tallyhouse.plans.report import ReportOptions, with_counter_columns
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, partition_values
-from tallyhouse.streaming.runner import into_table, with_shard
+from tallyhouse.streaming.runner import into_table
+
+# The status board is split this many ways by client.
+_SHARDS = 16
 
 
 def daily_openings(snapshots: DataFrame, path: str, options: ReportOptions) -> DataStreamWriter:
@@ -30,6 +33,7 @@ def daily_openings(snapshots: DataFrame, path: str, options: ReportOptions) -> D
     """
 
     def upsert_earlier(valid: DataFrame, report: Table) -> None:
+        report.require_note("layout", options.layout)
         openings = first_snapshots(valid)
         if report.exists:
             stored_order = F.struct("ingested_at", F.col("entries").alias("counters"))
@@ -55,7 +59,8 @@ def current_status(snapshots: DataFrame, path: str, options: ReportOptions) -> D
         )
         .select("client", "latest.ingested_at", "first_seen", "snapshots", "latest.counters")
     )
-    rows = with_shard(with_counter_columns(latest, options))
+    shard = F.pmod(F.xxhash64("client"), F.lit(_SHARDS))
+    rows = with_counter_columns(latest, options).withColumn("shard", shard)
     writer = into_table(rows, path, "shard", lambda changed, board: board.upsert(changed, CLIENT))
     return writer.outputMode("update")
 
@@ -85,6 +90,7 @@ def presence_spells(
 
     A late snapshot that bridges two spells joins them. Snapshots of one day always share a spell,
     so they are reduced to one piece per client and day before any client's rows come together.
+    Spells are stored by the week of their end, and those out of a micro-batch's reach are not read.
     """
     if max_gap < ONE_DAY:
         raise ValueError("The gap that ends a spell must be at least a day.")
@@ -95,13 +101,17 @@ def presence_spells(
             F.max("ingested_at").alias("last_seen"),
             F.count("*").alias("snapshots"),
         )
-        pieces = days.drop("date")
-        if spells.exists:
-            stored = spells.read().join(pieces, "client", "left_semi")
-            pieces = pieces.unionByName(stored.drop("shard"))
-        spells.upsert(with_shard(_joined_pieces(pieces, max_gap)), CLIENT)
+        if not spells.exists:
+            spells.replace(_joined_pieces(days, max_gap))
+            return
+        with cached(days.drop("date")) as pieces:
+            reach = week_of(day_of(shifted(F.min("first_seen"), -max_gap)))
+            if first_week := pieces.agg(reach).first()[0]:
+                weeks = spells.partitions_from(first_week)
+                stored = spells.read(weeks).select(*pieces.columns)
+                spells.update(_joined_pieces(pieces.union(stored), max_gap), replacing=weeks)
 
-    return into_table(valid_snapshots(snapshots).drop("counters"), path, "shard", extend_spells)
+    return into_table(valid_snapshots(snapshots).drop("counters"), path, "ended_in", extend_spells)
 
 
 def _joined_pieces(pieces: DataFrame, max_gap: timedelta) -> DataFrame:
@@ -118,4 +128,5 @@ def _joined_pieces(pieces: DataFrame, max_gap: timedelta) -> DataFrame:
             F.sum("snapshots").alias("snapshots"),
         )
         .drop("spell")
+        .withColumn("ended_in", week_of(day_of("last_seen")))
     )

@@ -2,25 +2,26 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from tallyhouse.session import configure
+from tallyhouse.session import start_session
 from tests import awkward_tables
 from tests.rows import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # No job may depend on the session's zone, so the tests use one that is neither UTC nor Madrid.
-    builder = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+    session = start_session(
+        "tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            # No job may depend on the session's zone, so this one is neither UTC nor Madrid.
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
-    session = configure(builder.getOrCreate())
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -34,3 +35,11 @@ def data_folders(tmp_path_factory) -> dict[str, str]:
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles in several partitions, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

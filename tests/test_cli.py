@@ -1,15 +1,18 @@
 import json
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.queries import named_queries, sql_statements
+from tallyhouse.session import shared_folder
 from tallyhouse.sinks.csv import read_csv
 from tallyhouse.sinks.table import Table
+from tallyhouse.storage import Storage
 from tests.checks import assert_same_rows, run_sql, tuples
-from tests.rows import A, B, at, record, write_files
+from tests.rows import A, B, at, parquet_bytes, record, snapshot, write_files
 
 
 @pytest.fixture
@@ -57,11 +60,50 @@ def test_the_daily_run(spark, run, data, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/out/counters_2024-10-31"), expected)
 
 
-def test_adding_arrivals(spark, run, data, tmp_path):
-    inputs = f"--history {data}/status_snapshots.parquet --arrivals {data}/incoming_snapshots.parquet"
-    run(f"add-arrivals {inputs} --table {tmp_path}")
-    expected = run_sql(data, sql_statements()["upsert_snapshot_batches"])
-    assert Table(spark, str(tmp_path)).read().count() == expected.num_rows
+def test_a_command_leaves_nothing_in_the_shared_folder(spark, run, data, tmp_path):
+    def work_folders() -> list[str]:
+        names = Storage(spark, shared_folder(spark)).children()
+        return [name for name in names if name.startswith("tallyhouse")]
+
+    before = work_folders()
+    (receipt,) = run(f"query daily_counters_sheet --data {data} --target {tmp_path}")
+    assert work_folders() == before
+    assert Table(spark, str(tmp_path)).read().count() == receipt["rows"] > 1
+
+
+@pytest.mark.parametrize(
+    ("command", "query"),
+    [
+        ("add-arrivals --arrivals {arrivals}", "upsert_snapshot_batches"),
+        ("update-report --arrivals {arrivals} --today 2024-10-31", "merge_arrivals_into_report"),
+        ("quarantine", "quarantine_invalid_snapshots"),
+        ("dedupe", "dedupe_stored_snapshots"),
+        ("thin --today 2024-10-31", "thin_old_snapshots"),
+    ],
+)
+def test_commands_that_keep_a_table(run, data, tmp_path, command, query):
+    command = command.format(arrivals=f"{data}/incoming_snapshots.parquet")
+    (receipt,) = run(f"{command} --local {data}/status_snapshots.parquet --target {tmp_path}")
+    assert receipt["rows"] == run_sql(data, sql_statements()[query]).num_rows
+
+
+def test_loose_files_can_be_audited_and_reported_without_compaction(run, tmp_path):
+    files = {
+        "status/20240309/1709964000_0.parquet": [snapshot("Alba", "03-09 06:00", [(A, 5)])],
+        "status/copy.parquet": [snapshot("Brisa", "03-08 06:00", [])],
+    }
+    bucket = write_files(tmp_path / "b", {key: parquet_bytes(rows) for key, rows in files.items()})
+    (audit,) = run(f"audit-bucket --bucket {bucket} --target {tmp_path}/verdicts")
+    assert (audit["ok"], audit["misfiled"]) == (1, 1)
+
+    source = f"--bucket {bucket} --key status --loose-files"
+    (export,) = run(f"report {source} --sources {A} --out {tmp_path}/out --single-file")
+    (file,) = Path(export["files"]).glob("*.csv")
+    assert file.read_text().splitlines() == [
+        f"client,ingested_at,date,{A}",
+        "Brisa,2024-03-08 06:00:00.000000+00:00,2024-03-08,",
+        "Alba,2024-03-09 06:00:00.000000+00:00,2024-03-09,5",
+    ]
 
 
 def test_streams_and_named_queries(spark, run, data, tmp_path):
@@ -71,12 +113,15 @@ def test_streams_and_named_queries(spark, run, data, tmp_path):
     command = f"query carried_forward_today --data {data} --target {tmp_path}/carried --today"
     assert run(f"{command} 2024-10-31")[0]["rows"] > 0
     assert run(f"{command} 2020-01-01")[0]["rows"] == 0
-    assert len(run(f"unused --target {tmp_path}/carried")) == 1
+    versions = run(f"versions --target {tmp_path}/carried")
+    assert [version["in_use"] for version in versions] == [False, True]
 
 
-def test_every_query_is_listed_with_its_purpose(run):
-    listed = {line["name"]: line["purpose"] for line in run("queries")}
-    assert listed.keys() == named_queries().keys() and all(listed.values())
+def test_help_lists_every_query_with_its_purpose(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and run.__doc__ in shown for name, run in named_queries().items())
 
 
 @pytest.mark.parametrize(

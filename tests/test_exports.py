@@ -23,13 +23,6 @@ def snapshots(spark, data_folders):
     return DataFolder(spark, data_folders["awkward"]).snapshots()
 
 
-@pytest.fixture
-def many_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def csv_files(folder: str | Path) -> list[Path]:
     return sorted(Path(folder).glob("*.csv"))
 

@@ -68,10 +68,16 @@ def test_keys_that_differ_in_case_stay_apart_across_runs(lake, add):
 
 
 def test_an_unreadable_value_costs_only_itself(lake, add):
-    damaged = record("Alba", monthly_fee="n/a", partnership_id=[1], note="kept")
-    add(response(1, "03-09 06:00", [{**damaged, "counters": "none"}, 7]))
-    rows = lake.read().select("partnership_id", "monthly_fee", "counters", "note")
-    assert_same_rows(rows, [(None, None, None, "kept"), (None, None, None, None)])
+    records = [
+        {"partnership_id": [1], "monthly_fee": "n/a", "active": 7, "counters": "none", "note": "a"},
+        record("Alba", [(A, 1.5), (A, 2.0), (A, True)], partnership_id=4, monthly_fee=9, note="b"),
+        7,
+    ]
+    add(response(1, "03-09 06:00", records))
+    assert_same_rows(
+        lake.read().select("partnership_id", "monthly_fee", "active", "counters.count", "note"),
+        [(None, None, None, None, "a"), (4, 9.0, None, [None, 2, None], "b"), (None,) * 5],
+    )
 
 
 def test_a_repeated_json_key_takes_its_last_value(lake, add):

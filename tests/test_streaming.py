@@ -114,19 +114,21 @@ def test_only_dates_whose_opening_changes_are_rewritten(deliver):
 def test_a_late_snapshot_joins_two_spells(deliver):
     apart = deliver("presence", snapshot("Alba", "03-01 00:00"), snapshot("Alba", "03-04 00:00"))
     assert apart.read().count() == 2
-    joined = deliver("presence", snapshot("Alba", "03-02 12:00")).read().drop("shard")
+    joined = deliver("presence", snapshot("Alba", "03-02 12:00")).read().drop("ended_in")
     assert tuples(joined) == [("Alba", at("03-01 00:00"), at("03-04 00:00"), 3)]
 
 
-def test_a_late_reading_can_reopen_an_alert(deliver):
+def test_late_readings_join_extend_and_split_alerts(deliver):
     def alerts(*counts_by_day: tuple[int, int]) -> list[tuple]:
         rows = (snapshot("Alba", f"03-0{day} 06:00", [(A, n)]) for day, n in counts_by_day)
         table = deliver("alerts", *rows).read().orderBy("opened_at")
         return tuples(table.select("opened_at", "closed_at", "peak"))
 
-    first, second, third = (at(f"03-0{day} 06:00") for day in (1, 2, 3))
-    assert alerts((1, 100), (2, 49), (3, 120)) == [(first, second, 100), (third, None, 120)]
-    assert alerts((2, 50)) == [(first, None, 120)]
+    day = {number: at(f"03-0{number} 06:00") for number in range(1, 8)}
+    assert alerts((1, 100), (2, 49), (3, 120)) == [(day[1], day[2], 100), (day[3], None, 120)]
+    assert alerts((2, 50), (5, 300)) == [(day[1], None, 300)]
+    assert alerts((6, 110), (7, 0)) == [(day[1], day[7], 300)]
+    assert alerts((4, 0)) == [(day[1], day[4], 120), (day[5], day[7], 300)]
 
 
 def test_spells_need_a_gap_of_at_least_a_day(spark, tmp_path):

@@ -105,9 +105,9 @@ def test_unused_versions_are_those_without_a_live_partition(spark, path, days):
     table = publish_table(days(("01", 1), ("02", 2)), path, "day")
     table.update(days(("01", 3)), replacing=["01"])
     table.update(days(("01", 4)), replacing=["01"])
-    unused = VersionedFolder(spark, path).unused_versions()
-    assert [Path(folder).name[:9] for folder in unused] == ["v00000002"]
-    assert Path(unused[0]).exists()
+    versions = VersionedFolder(spark, path).versions()
+    assert list(versions.values()) == [True, False, True]
+    assert all(Path(folder).exists() for folder in versions)
 
 
 def test_misuse_is_refused(spark, path, days):
