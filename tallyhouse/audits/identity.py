@@ -23,15 +23,10 @@ def shared_names(snapshots: DataFrame) -> DataFrame:
     ``clash_days`` counts the days on which that hid an account.
     """
     uses = valid_snapshots(snapshots, ("partnership_id", "client"), keep=("firm_id", _TAX_ID))
-    holders = (
-        uses.groupBy("client", "partnership_id", "firm_id", "taxId")
-        .count()
-        .groupBy("client")
-        .agg(
-            F.count_distinct("partnership_id").alias("partnerships"),
-            F.count_distinct("firm_id").alias("firms"),
-            F.count_distinct("taxId").alias("tax_ids"),
-        )
+    holders = uses.groupBy("client").agg(
+        F.count_distinct("partnership_id").alias("partnerships"),
+        F.count_distinct("firm_id").alias("firms"),
+        F.count_distinct("taxId").alias("tax_ids"),
     )
     clashes = (
         uses.groupBy(*CLIENT_DAY)

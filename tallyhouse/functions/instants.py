@@ -27,11 +27,6 @@ def day_of(instant: Column | str, zone: str = UTC) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(wall_clock) / SECONDS_PER_DAY).cast("int"))
 
 
-def hour_of(instant: Column | str) -> Column:
-    """The number of the hour since the epoch in which an instant falls."""
-    return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
-
-
 def week_of(day: Column | str) -> Column:
     """The Monday of a day's week."""
     return F.date_sub(day, F.weekday(day))

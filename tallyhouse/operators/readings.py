@@ -18,7 +18,7 @@ from tallyhouse.operators.counters import (
     with_values,
 )
 from tallyhouse.operators.snapshots import CLIENT, first_snapshots, valid_snapshots
-from tallyhouse.operators.timelines import mark_busy_hours, runs, with_nearest
+from tallyhouse.operators.timelines import mark_busy_slices, runs, with_nearest
 
 SERIES = ("client", "source")
 
@@ -72,7 +72,7 @@ def reading_spans(values: DataFrame, sources: Sequence[str]) -> DataFrame:
 
 def reading_series(values: DataFrame, sources: Sequence[str]) -> DataFrame:
     """One row per reading, with ``source`` and ``value``, laid out for ``reading_runs``."""
-    return stack_values(mark_busy_hours(values, CLIENT, "read_at"), sources)
+    return stack_values(mark_busy_slices(values, CLIENT, "read_at"), sources)
 
 
 def reading_runs(series: DataFrame, state: Column) -> DataFrame:

@@ -1,9 +1,10 @@
 """Walk each key's rows in time order without gathering them in one task.
 
-A plain window would give a placeholder name's whole history to one task. These operators work in
-two passes. The first looks inside each hour of a key, which settles every row but those at the
-edges of the hour. The second brings only those edge rows together. A task thus sees either one
-hour of a key or a few rows per hour of the calendar, and the result equals the plain window's.
+A plain window would give a placeholder name's whole history to one task. These operators cut time
+into slices of at most an hour and work in two passes. The first looks inside each slice of a key,
+which settles every row but those at the slice's edges. The second brings only the edge rows
+together. A task thus sees either one slice of a key or a few rows per slice of the calendar, and
+the result equals the plain window's.
 """
 
 import operator
@@ -13,22 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.instants import hour_of
+from tallyhouse.functions.instants import SECONDS_PER_DAY, SECONDS_PER_HOUR
 
-_HOUR, _BUSY = "_hour", "_busy"
-_QUIET_ROWS = 8
+_SLICE, _EDGE, _BUSY = "_slice", "_edge", "_busy"
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-
-def mark_busy_hours(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """Prepare rows for ``runs`` before they are multiplied under a finer key.
-
-    This does the first pass's shuffle on the fewer rows, and finds the hours that are so quiet that
-    they can skip that pass.
-    """
-    rows_in_hour = F.count("*").over(Window.partitionBy(*key, _HOUR))
-    return _with_hour(rows, time).withColumn(_BUSY, rows_in_hour > _QUIET_ROWS)
+# A slice with no more rows than this is not worth a first pass of `runs`.
+_QUIET_ROWS = 8
 
 
 def with_nearest(
@@ -41,56 +34,57 @@ def with_nearest(
     """Add each series' nearest earlier (or ``later``) value, skipping rows where it is null.
 
     ``time`` must be unique within a key. The result is meant for the rows in which the series
-    itself has a value, and is null in the others.
+    itself has a value, and is null in the others. The edges of a slice are the first row of each
+    series, which must look further, and its last row, which knows the latest value of them all.
     """
-    order = F.desc(time) if later else F.asc(time)
-    window = Window.partitionBy(*key, _HOUR).orderBy(order)
-    passed, whole = window.rowsBetween(*_BEFORE), window.rowsBetween(*_ALL)
-    nearest = {name: F.last(value, True).over(passed) for name, value in series.items()}
-
-    def at_edge(name: str) -> Column:
-        present = series[name].isNotNull()
-        final_time = F.last(F.when(present, F.col(time)), True).over(whole)
-        return present & (nearest[name].isNull() | (final_time == F.col(time)))
-
-    edge = reduce(operator.or_, map(at_edge, series), F.lit(False))
-    within_hours = _with_hour(rows, time).withColumns({**nearest, "_edge": edge})
-    completed = {
-        name: F.when(value.isNotNull(), F.coalesce(name, nearest[name]))
+    window = Window.partitionBy(*key, _SLICE).orderBy(F.desc(time) if later else F.asc(time))
+    passed = window.rowsBetween(*_BEFORE)
+    inside = {name: F.last(value, True).over(passed) for name, value in series.items()}
+    is_last = F.lead(time).over(window).isNull()
+    firsts = (value.isNotNull() & F.isnull(name) for name, value in series.items())
+    within_slices = (
+        _with_slice(rows, time)
+        .withColumns({**inside, _EDGE: is_last})
+        .withColumn(_EDGE, reduce(operator.or_, firsts, F.col(_EDGE)))
+    )
+    across = {
+        name: F.when(
+            value.isNotNull(), F.coalesce(name, F.last(F.coalesce(value, name), True).over(passed))
+        )
         for name, value in series.items()
     }
-    return _gather_edges(within_hours).withColumns(completed).drop(_HOUR)
+    return _gather_edges(within_slices).withColumns(across).drop(_SLICE)
 
 
 def with_recent(
     rows: DataFrame, key: Sequence[str], time: str, name: str, aggregate: Column, reach: int
 ) -> DataFrame:
     """Add ``aggregate`` over the ``reach`` rows before each row. ``time`` must be unique."""
-    window = Window.partitionBy(*key, _HOUR).orderBy(time)
+    window = Window.partitionBy(*key, _SLICE).orderBy(time)
     recent = aggregate.over(window.rowsBetween(-reach, -1))
     near_start = F.lag(time, reach).over(window).isNull()
     near_end = F.lead(time, reach).over(window).isNull()
-    within_hours = _with_hour(rows, time).withColumns(
-        {name: recent, "_near_start": near_start, "_edge": near_start | near_end}
+    within_slices = _with_slice(rows, time).withColumns(
+        {name: recent, "_near_start": near_start, _EDGE: near_start | near_end}
     )
     completed = F.when(F.col("_near_start"), recent).otherwise(F.col(name))
-    return _gather_edges(within_hours).withColumn(name, completed).drop(_HOUR, "_near_start")
+    return _gather_edges(within_slices).withColumn(name, completed).drop(_SLICE, "_near_start")
 
 
 def with_ordinal(rows: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
     """Number each key's rows from 1. ``time`` must be unique within a key.
 
-    The first row of each hour learns how many rows came before the hour, and a third pass hands
+    The first row of each slice learns how many rows came before the slice, and a third pass hands
     that offset to the rest.
     """
-    window = Window.partitionBy(*key, _HOUR).orderBy(time)
+    window = Window.partitionBy(*key, _SLICE).orderBy(time)
     position = F.row_number().over(window)
     size = F.count("*").over(window.rowsBetween(*_ALL))
-    within_hours = _with_hour(rows, time).withColumns({"_size": size, "_edge": position == 1})
+    within_slices = _with_slice(rows, time).withColumns({"_size": size, _EDGE: position == 1})
     earlier = F.coalesce(F.sum("_size").over(window.rowsBetween(*_BEFORE)), F.lit(0))
-    offsets = _gather_edges(within_hours).withColumn("_earlier", earlier).drop(_HOUR, "_size")
+    offsets = _gather_edges(within_slices).withColumn("_earlier", earlier).drop(_SLICE, "_size")
     ordinal = F.first("_earlier").over(window) + position
-    return _with_hour(offsets, time).withColumn(name, ordinal).drop(_HOUR, "_earlier")
+    return _with_slice(offsets, time).withColumn(name, ordinal).drop(_SLICE, "_earlier")
 
 
 def runs(
@@ -103,12 +97,12 @@ def runs(
 ) -> DataFrame:
     """One row per maximal run of consecutive rows with the same non-null ``state``.
 
-    Returns the key, the state, the run's ``length``, the times of its first and last rows
-    (``first_at``, ``last_at``) and of the row after it (``next_at``, null for the last run).
+    Returns the key, the state, the times of the run's first and last rows (``first_at``,
+    ``last_at``) and of the row after it (``next_at``, null for the last run), and its ``length``.
     ``tiebreak`` orders rows with equal times and is returned for the run's first row. The column
     named by ``peak`` is returned as its maximum over the run.
     """
-    group = [*key, _HOUR]
+    group = [*key, _SLICE]
     order = ["first_at", tiebreak] if tiebreak else ["first_at"]
     measures = {
         "first_at": F.min("first_at"),
@@ -133,7 +127,7 @@ def runs(
             .agg(*(measure.alias(name) for name, measure in measures.items()))
         )
 
-    single_rows = _with_hour(rows, time).withColumns(
+    single_rows = _with_slice(rows, time).withColumns(
         {
             "first_at": F.col(time),
             "last_at": F.col(time),
@@ -143,15 +137,29 @@ def runs(
     )
     busy = F.col(_BUSY) if _BUSY in rows.columns else F.lit(True)
     edge = (F.col("_run") == 0) | F.col("next_at").isNull()
-    pieces = fuse(single_rows.where(busy)).withColumn("_edge", edge).drop("_run")
-    quiet = single_rows.where(~busy).withColumn("_edge", F.lit(True)).select(*pieces.columns)
-    return fuse(_gather_edges(pieces.union(quiet))).drop(_HOUR, "_run")
+    pieces = fuse(single_rows.where(busy)).withColumn(_EDGE, edge).drop("_run")
+    quiet = single_rows.where(~busy).withColumn(_EDGE, F.lit(True)).select(*pieces.columns)
+    return fuse(_gather_edges(pieces.union(quiet))).drop(_SLICE, "_run")
+
+
+def mark_busy_slices(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """Prepare rows for ``runs`` before they are multiplied under a finer key.
+
+    This does the first pass's shuffle on the fewer rows, and lets quiet slices skip that pass.
+    """
+    size = F.count("*").over(Window.partitionBy(*key, _SLICE))
+    return _with_slice(rows, time).withColumn(_BUSY, size > _QUIET_ROWS)
 
 
-def _with_hour(rows: DataFrame, time: str) -> DataFrame:
-    return rows if _HOUR in rows.columns else rows.withColumn(_HOUR, hour_of(time))
+def _with_slice(rows: DataFrame, time: str) -> DataFrame:
+    """Cut time so that a month of one key can fill every shuffle partition, down to minutes."""
+    if _SLICE in rows.columns:
+        return rows
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seconds = min(max(30 * SECONDS_PER_DAY // partitions, 60), SECONDS_PER_HOUR)
+    return rows.withColumn(_SLICE, F.floor(F.unix_seconds(time) / seconds))
 
 
 def _gather_edges(rows: DataFrame) -> DataFrame:
-    """Clear the hour of the edge rows, so that those of one key share a window."""
-    return rows.withColumn(_HOUR, F.when(~F.col("_edge"), F.col(_HOUR))).drop("_edge")
+    """Clear the slice of the edge rows, so that those of one key share a window."""
+    return rows.withColumn(_SLICE, F.when(~F.col(_EDGE), F.col(_SLICE))).drop(_EDGE)

@@ -77,7 +77,7 @@ def test_runs(timeline, events, marked):
         peak = max(row[3] for row in rows)
         expected.append((key, up, first_at, rows[-1][1], next_at, len(rows), peak))
     if marked:
-        timeline = timelines.mark_busy_hours(timeline, ["key"], "time")
+        timeline = timelines.mark_busy_slices(timeline, ["key"], "time")
     assert_same_rows(timelines.runs(timeline, ["key"], "time", "up", peak="n"), expected)
 
 
