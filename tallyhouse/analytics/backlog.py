@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import open_work, total
 from tallyhouse.functions.instants import ONE_DAY, day_of, start_of, week_of
-from tallyhouse.operators.counters import value_columns, with_backlog
+from tallyhouse.operators.counters import stack_values, value_columns, with_backlog
 from tallyhouse.operators.readings import (
+    SERIES,
+    by_period,
     daily_series,
     daily_values,
-    reading_steps,
     readings,
     series_days,
+    with_previous_values,
 )
 from tallyhouse.operators.snapshots import CLIENT_DAY, first_snapshots, valid_snapshots
 
@@ -99,7 +101,7 @@ def trends(snapshots: DataFrame, queues: Sequence[str], min_days: int = 7) -> Da
     slope = F.try_divide(covariation.cast("double"), n * F.sum(x * x) - F.sum(x) * F.sum(x))
     return (
         daily_series(snapshots, queues)
-        .groupBy("client", "source")
+        .groupBy(*SERIES)
         .agg(
             F.count("*").alias("days"),
             F.avg("value").alias("mean_value"),
@@ -114,8 +116,8 @@ def ages(snapshots: DataFrame, queues: Sequence[str], today: date) -> DataFrame:
     known = snapshots.where(F.col("ingestion_ts") < start_of(today + ONE_DAY))
     empty, was_empty = F.col("value") <= 0, open_work("previous") == 0
     return (
-        reading_steps(readings(known, queues), queues)
-        .groupBy("client", "source")
+        stack_values(with_previous_values(readings(known, queues), queues), queues, "previous")
+        .groupBy(*SERIES)
         .agg(
             F.max_by("value", "read_at").alias("value"),
             F.max("read_at").alias("last_seen"),
@@ -131,9 +133,10 @@ def weekly_flow(snapshots: DataFrame, queues: Sequence[str]) -> DataFrame:
     """The work added to and cleared from each client's queues in each UTC week."""
     work = open_work("value")
     step = F.when(F.col("previous").isNotNull(), work - open_work("previous"))
+    steps = with_previous_values(readings(snapshots, queues), queues)
     return (
-        reading_steps(readings(snapshots, queues), queues)
-        .groupBy("client", "source", week_of(day_of("read_at")).alias("week_start"))
+        stack_values(by_period(steps, "week_start", week_of(day_of("read_at"))), queues, "previous")
+        .groupBy(*SERIES, "week_start")
         .agg(
             F.sum(open_work(step)).alias("added"),
             F.sum(open_work(-step)).alias("cleared"),

@@ -9,13 +9,14 @@ from tallyhouse.functions.counts import open_work
 from tallyhouse.functions.instants import MICROS_PER_DAY, day_of
 from tallyhouse.operators.counters import as_values, stack_values, value_columns, with_values
 from tallyhouse.operators.readings import (
+    by_period,
     daily_series,
     reading_runs,
     reading_series,
-    reading_spans,
-    reading_steps,
     readings,
     series_days,
+    with_next_times,
+    with_previous_values,
 )
 from tallyhouse.operators.snapshots import CLIENT_DAY, day_ends, valid_snapshots
 
@@ -73,8 +74,8 @@ def intraday_ranges(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
         )
 
     days = (
-        readings(snapshots, sources)
-        .groupBy("client", day_of("read_at").alias("date"))
+        by_period(readings(snapshots, sources), "date", day_of("read_at"))
+        .groupBy(*CLIENT_DAY)
         .agg(F.array(*map(summary, value_columns(sources))).alias("values"))
     )
     ranges = stack_values(days, sources).select(*CLIENT_DAY, "source", "value.*")
@@ -91,11 +92,12 @@ def time_weighted_means(snapshots: DataFrame, sources: Sequence[str]) -> DataFra
     until_midnight = MICROS_PER_DAY - F.pmod(start, F.lit(MICROS_PER_DAY))
     parts = F.array(F.least(held, until_midnight), held - until_midnight)
     weighted = open_work("value").cast("double") * F.col("micros")
+    spans = with_next_times(readings(snapshots, sources), sources)
     return (
-        reading_spans(readings(snapshots, sources), sources)
+        stack_values(by_period(spans, "date", day_of("read_at")), sources, "next_micros")
         .select("*", F.posexplode(parts).alias("days_later", "micros"))
         .where(F.col("micros") > 0)
-        .groupBy("client", F.date_add(day_of("read_at"), "days_later").alias("date"), "source")
+        .groupBy("client", F.date_add("date", "days_later").alias("date"), "source")
         .agg(
             F.sum("micros").alias("covered_micros"),
             (F.sum(weighted) / F.sum("micros")).alias("mean_value"),
@@ -114,7 +116,7 @@ def monthly_usage(snapshots: DataFrame, running_totals: Sequence[str]) -> DataFr
     totals = readings(snapshots, running_totals, key).withColumn("values", usable)
     rise = F.zeroifnull(F.col("value") - F.col("previous"))
     return (
-        reading_steps(totals, running_totals, key)
+        stack_values(with_previous_values(totals, running_totals, key), running_totals, "previous")
         .groupBy(*key, "source", F.trunc(day_of("read_at"), "month").alias("month"))
         .agg(
             F.sum(F.when(rise < 0, F.col("value")).otherwise(rise)).alias("used"),
@@ -132,7 +134,7 @@ def value_history(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
         "source",
         F.col("first_at").alias("valid_from"),
         F.col("next_at").alias("valid_to"),
-        "value",
+        F.col("state").alias("value"),
         F.col("length").alias("readings"),
     )
 

@@ -4,7 +4,7 @@ A *daily value* comes from a client's opening snapshot of a day, as in the repor
 the largest count of a source at one instant, over all snapshots that share the key and instant.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -52,22 +52,28 @@ def readings(
     return values.withColumnRenamed("ingested_at", "read_at")
 
 
-def reading_steps(
+def with_previous_values(
     values: DataFrame, sources: Sequence[str], key: Sequence[str] = CLIENT
 ) -> DataFrame:
-    """One row per reading, with ``source``, ``value`` and the source's ``previous`` value."""
-    series = {f"_{index}": value for index, value in enumerate(value_columns(sources))}
-    return _stack_nearest(with_nearest(values, key, "read_at", series), sources, series, "previous")
+    """Add ``previous``: beside each of the ``values``, the reading of that source before it."""
+    return _with_nearest_array(values, key, value_columns(sources), "previous", later=False)
 
 
-def reading_spans(values: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """One row per reading, with ``next_micros``, the Unix time of the source's next reading."""
-    series = {
-        f"_{index}": F.when(value.isNotNull(), F.unix_micros("read_at"))
-        for index, value in enumerate(value_columns(sources))
-    }
-    following = with_nearest(values, CLIENT, "read_at", series, later=True)
-    return _stack_nearest(following, sources, series, "next_micros")
+def with_next_times(values: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Add ``next_micros``: beside each of the ``values``, the Unix time of the next reading."""
+    micros = F.unix_micros("read_at")
+    times = [F.when(value.isNotNull(), micros) for value in value_columns(sources)]
+    return _with_nearest_array(values, CLIENT, times, "next_micros", later=True)
+
+
+def by_period(values: DataFrame, name: str, period: Column) -> DataFrame:
+    """Add a period, such as the day, and bring together each client's readings of it.
+
+    This is for results with a row per source and period. Moving the readings is cheaper than moving
+    their many partial sums, and gives the aggregation its tasks' memory to itself. Spark splits
+    any period that is too large for one task.
+    """
+    return values.withColumn(name, period).hint("rebalance", "client", name)
 
 
 def reading_series(values: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -84,8 +90,9 @@ def reading_runs(series: DataFrame, state: Column) -> DataFrame:
     return runs(states, SERIES, "read_at", "state", peak="value")
 
 
-def _stack_nearest(
-    rows: DataFrame, sources: Sequence[str], nearest: Collection[str], name: str
+def _with_nearest_array(
+    values: DataFrame, key: Sequence[str], columns: Sequence[Column], name: str, later: bool
 ) -> DataFrame:
-    packed = rows.withColumn(name, as_values([F.col(column) for column in nearest]))
-    return stack_values(packed.drop(*nearest), sources, name)
+    series = {f"_{index}": column for index, column in enumerate(columns)}
+    nearest = with_nearest(values, key, "read_at", series, later)
+    return nearest.withColumn(name, as_values([F.col(each) for each in series])).drop(*series)

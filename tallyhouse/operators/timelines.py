@@ -102,30 +102,9 @@ def runs(
     ``tiebreak`` orders rows with equal times and is returned for the run's first row. The column
     named by ``peak`` is returned as its maximum over the run.
     """
-    group = [*key, _SLICE]
-    order = ["first_at", tiebreak] if tiebreak else ["first_at"]
-    measures = {
-        "first_at": F.min("first_at"),
-        "last_at": F.max("last_at"),
-        "next_at": F.max("next_at"),
-        "length": F.sum("length"),
-    }
-    if tiebreak:
-        measures[tiebreak] = F.min_by(tiebreak, F.struct(*order))
-    if peak:
-        measures[peak] = F.max(peak)
 
     def fuse(pieces: DataFrame) -> DataFrame:
-        """Join each piece whose end is still unknown to the next one if their states agree."""
-        window = Window.partitionBy(*group).orderBy(*order)
-        changes = F.lead(state).over(window) != F.col(state)
-        next_at = F.coalesce("next_at", F.when(changes, F.lead("first_at").over(window)))
-        return (
-            pieces.withColumn("next_at", next_at)
-            .withColumn("_run", F.count("next_at").over(window.rowsBetween(*_BEFORE)))
-            .groupBy(*group, "_run", state)
-            .agg(*(measure.alias(name) for name, measure in measures.items()))
-        )
+        return _fuse(pieces, [*key, _SLICE], state, tiebreak, peak)
 
     single_rows = _with_slice(rows, time).withColumns(
         {
@@ -136,10 +115,10 @@ def runs(
         }
     )
     busy = F.col(_BUSY) if _BUSY in rows.columns else F.lit(True)
-    edge = (F.col("_run") == 0) | F.col("next_at").isNull()
-    pieces = fuse(single_rows.where(busy)).withColumn(_EDGE, edge).drop("_run")
+    edge = (F.col("_skipped") == 0) | F.col("next_at").isNull()
+    pieces = fuse(single_rows.where(busy)).withColumn(_EDGE, edge).drop("_skipped")
     quiet = single_rows.where(~busy).withColumn(_EDGE, F.lit(True)).select(*pieces.columns)
-    return fuse(_gather_edges(pieces.union(quiet))).drop(_SLICE, "_run")
+    return fuse(_gather_edges(pieces.union(quiet))).drop(_SLICE, "_skipped")
 
 
 def mark_busy_slices(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
@@ -151,6 +130,52 @@ def mark_busy_slices(rows: DataFrame, key: Sequence[str], time: str) -> DataFram
     return _with_slice(rows, time).withColumn(_BUSY, size > _QUIET_ROWS)
 
 
+def _fuse(
+    pieces: DataFrame, group: Sequence[str], state: str, tiebreak: str | None, peak: str | None
+) -> DataFrame:
+    """Join each piece of a run whose ``next_at`` is unknown to the next one if their states agree.
+
+    Running window functions carry a run's facts to its last piece. Grouping would need a hash table
+    with nearly an entry per row, which can starve the window below it of memory. ``_skipped`` is
+    the number of rows in the group before the run.
+    """
+    order = ["first_at", tiebreak] if tiebreak else ["first_at"]
+    window = Window.partitionBy(*group).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    extends = F.lag("next_at").over(window).isNull() & (F.lag(state).over(window) == F.col(state))
+    changes = F.lead(state).over(window) != F.col(state)
+    marked = pieces.withColumns(
+        {
+            "_starts": ~extends.eqNullSafe(True),
+            "_ends": F.col("next_at").isNotNull() | ~changes.eqNullSafe(False),
+            "_counted": F.sum("length").over(so_far),
+            "next_at": F.coalesce("next_at", F.lead("first_at").over(window)),
+        }
+    )
+
+    def at_start(value: Column) -> Column:
+        return F.last(F.when(F.col("_starts"), value), ignorenulls=True).over(so_far)
+
+    carried = marked.withColumns(
+        {
+            "_skipped": at_start(F.col("_counted") - F.col("length")),
+            **{f"_start_{name}": at_start(F.col(name)) for name in order},
+        }
+    )
+    if peak:
+        carried = carried.withColumn(peak, F.max(F.struct("_skipped", peak)).over(so_far)[peak])
+    return carried.where("_ends").select(
+        *group,
+        state,
+        *(F.col(f"_start_{name}").alias(name) for name in order),
+        "last_at",
+        "next_at",
+        (F.col("_counted") - F.col("_skipped")).alias("length"),
+        *([peak] if peak else []),
+        "_skipped",
+    )
+
+
 def _with_slice(rows: DataFrame, time: str) -> DataFrame:
     """Cut time so that a month of one key can fill every shuffle partition, down to minutes."""
     if _SLICE in rows.columns:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.counters import value_history
 from tallyhouse.audits.identity import name_history
 from tallyhouse.audits.polling import shrunken_batches
-from tallyhouse.operators.readings import reading_steps, readings
+from tallyhouse.operators.readings import readings, with_previous_values
 from tallyhouse.plans.report import ReportOptions, carried_rows
 from tallyhouse.queries import analytics, named_queries, reports
 from tallyhouse.sources.tables import DataFolder
@@ -82,7 +82,7 @@ def test_leaders_are_chosen_before_the_shuffle_by_day(spark, data, plan_of):
     "job",
     [
         lambda rows: value_history(rows, [A]),
-        lambda rows: reading_steps(readings(rows, [A]), [A]),
+        lambda rows: with_previous_values(readings(rows, [A]), [A]),
         lambda rows: shrunken_batches(rows, below=2),
         lambda rows: name_history(rows.withColumn("clientAccount", F.col("changing_account"))),
     ],
