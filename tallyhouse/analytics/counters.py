@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import open_work
@@ -60,26 +60,22 @@ def daily_changes(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
 
 def intraday_ranges(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
     """The first, last, lowest and highest reading of each counter, client and UTC day."""
-    read_at, earliness = F.col("read_at"), -F.unix_micros("read_at")
-
-    def summary(value: Column) -> Column:
-        when_read = F.when(value.isNotNull(), read_at)
-        return F.struct(
-            F.min_by(value, when_read).alias("first_reading"),
-            F.max_by(value, when_read).alias("last_reading"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.max_by(read_at, F.struct(value, earliness)).alias("high_at"),
-            F.count(value).alias("readings"),
+    # One exact number that ranks by value and then by earliness. A struct would force a sort.
+    time_of_day = F.pmod(F.unix_micros("read_at"), F.lit(MICROS_PER_DAY))
+    rank = F.col("value").cast("decimal(19)") * MICROS_PER_DAY - time_of_day
+    days = by_period(readings(snapshots, sources), "date", day_of("read_at"))
+    return (
+        stack_values(days, sources)
+        .groupBy(*CLIENT_DAY, "source")
+        .agg(
+            F.min_by("value", "read_at").alias("first_reading"),
+            F.max_by("value", "read_at").alias("last_reading"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.max_by("read_at", rank).alias("high_at"),
+            F.count("*").alias("readings"),
         )
-
-    days = (
-        by_period(readings(snapshots, sources), "date", day_of("read_at"))
-        .groupBy(*CLIENT_DAY)
-        .agg(F.array(*map(summary, value_columns(sources))).alias("values"))
     )
-    ranges = stack_values(days, sources).select(*CLIENT_DAY, "source", "value.*")
-    return ranges.where(F.col("readings") > 0)
 
 
 def time_weighted_means(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.functions.instants import day_of, on_days, start_of
 from tallyhouse.operators.responses import (
     BATCH_KEY,
     accepted_responses,
-    judge_responses,
+    check_responses,
     response_batches,
 )
 from tallyhouse.operators.tasks import Batches, map_to_rows
@@ -33,10 +33,10 @@ _JSON_TYPES = {
 
 def outages(responses: DataFrame, min_failures: int = 2) -> DataFrame:
     """Each run of consecutive refused responses of a firm, and when the firm recovered."""
-    judged = judge_responses(responses).select(
+    checked = check_responses(responses).select(
         "firm_id", "fetched_at", "response_id", F.col("reason").isNotNull().alias("failed")
     )
-    streaks = runs(judged, ["firm_id"], "fetched_at", "failed", tiebreak="response_id")
+    streaks = runs(checked, ["firm_id"], "fetched_at", "failed", tiebreak="response_id")
     return streaks.where(F.col("failed") & (F.col("length") >= min_failures)).select(
         "firm_id",
         F.col("response_id").alias("first_response_id"),

@@ -17,7 +17,7 @@ from tallyhouse.queries import named_queries
 from tallyhouse.sinks.table import Table, publish_table
 from tallyhouse.sinks.versions import VersionedFolder
 from tallyhouse.sources.bucket import read_bucket, read_landed_responses
-from tallyhouse.sources.parquet_objects import read_loose_files
+from tallyhouse.sources.folders import read_folder
 from tallyhouse.sources.tables import DataFolder, read_table
 from tallyhouse.streaming.jobs import STREAMING_JOBS
 from tallyhouse.streaming.runner import catch_up
@@ -135,7 +135,13 @@ def versions(spark: SparkSession, args: Namespace) -> Receipts:
 
 
 def _input(spark: SparkSession, args: Namespace) -> DataFrame:
-    return (read_loose_files if args.loose_files else read_table)(spark, args.input)
+    if not args.loose_files:
+        return read_table(spark, args.input)
+    bucket, _, folder = args.input.rstrip("/").rpartition("/")
+    rows = read_folder(spark, bucket, folder).rows
+    if rows is None:
+        raise FileNotFoundError(f"There are no rows under {args.input}.")
+    return rows
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import zlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,6 +81,11 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return conform(spark.range(0).select(), schema).limit(0)
+
+
 def union_widened(left: DataFrame, right: DataFrame) -> DataFrame:
     """All rows of both sides, under the schema that holds them both."""
     schema = widen(left.schema, right.schema)

@@ -38,7 +38,9 @@ def unusual_days(
     days = (
         daily_series(snapshots, queues)
         .withColumn("level", log_work(F.col("value")))
-        .withColumns({"days": F.count("*").over(queue), "lift": level - F.median(level).over(queue)})
+        .withColumns(
+            {"days": F.count("*").over(queue), "lift": level - F.median(level).over(queue)}
+        )
         .where(F.col("days") >= min_days)
         .withColumns(
             {

@@ -32,8 +32,8 @@ def dropout_risk(
 ) -> DataFrame:
     """Each current client's ``risk`` of dropping out, from snapshots up to ``scoring_day`` only.
 
-    ``dropped_out`` is what then happened, for judging the model; it means something only once the
-    history reaches two weeks past the scoring day.
+    ``dropped_out`` is what then happened, for evaluating the model; it means something only once
+    the history reaches two weeks past the scoring day.
     """
     days = [scoring_day, *(scoring_day - earlier for earlier in _TRAINING_DAYS)]
     examples = checkpointed(_examples(_daily_activity(snapshots, sources), days))
@@ -45,8 +45,8 @@ def dropout_risk(
 
     base_rate = past.agg(F.avg("label")).first()[0] or 0.0
     if 0 < base_rate < 1:
-        scored = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(past).transform(current)
-        risk = vector_to_array(F.col("probability"))[1]
+        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(past)
+        scored, risk = model.transform(current), vector_to_array(F.col("probability"))[1]
     else:
         scored, risk = current, F.lit(base_rate)
     return scored.select("client", "last_seen_on", "dropped_out", risk.alias("risk"))

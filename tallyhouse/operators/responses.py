@@ -1,4 +1,4 @@
-"""Judge the service's raw responses and turn the accepted ones into records."""
+"""Check the service's raw responses and turn the accepted ones into records."""
 
 import re
 
@@ -20,7 +20,7 @@ _RECORDS_PATH = "$[0].partnerships"
 _COLUMN_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def check_responses(responses: DataFrame) -> DataFrame:
     """Add ``reason``, why a response must be refused, which is null if it is accepted.
 
     Accepted responses also get their ``records``, as a variant, and their ``record_count``.
@@ -43,12 +43,12 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .when(record_count == 0, "no_partnerships")
     )
     records = F.try_variant_get("_parsed", _RECORDS_PATH, "variant")
-    judged = {"reason": reason, "record_count": record_count, "records": records}
-    return parsed.withColumns(judged).drop("_parsed")
+    checked = {"reason": reason, "record_count": record_count, "records": records}
+    return parsed.withColumns(checked).drop("_parsed")
 
 
 def accepted_responses(responses: DataFrame) -> DataFrame:
-    return judge_responses(responses).where(F.col("reason").isNull()).drop("reason")
+    return check_responses(responses).where(F.col("reason").isNull()).drop("reason")
 
 
 def response_batches(responses: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def batch_records(
         prefix = "record_" if field.name.lower() in BATCH_COLUMNS else ""
         prefixed.add(prefix + field.name, field.dataType)
     # Going through text makes 1.5 no whole number and 7 no truth value, where a direct cast from
-    # the variant would give 1 and true. The second cast also renames, as it pairs fields by position.
+    # the variant would give 1 and true. The second cast also renames fields, by position.
     as_text = F.try_variant_get("records", "$", _with_text_leaves(T.ArrayType(wanted)).json())
     records = as_text.try_cast(T.ArrayType(drift.with_distinct_names(prefixed, known)))
     return batches.select(F.inline(records), *BATCH_COLUMNS)

@@ -54,7 +54,9 @@ def append_arrivals(arrivals: DataFrame, table: Table) -> DataFrame:
         table.update(union_widened(table.read(days), added), replacing=days)
 
     stages = {"rows_before": before, "rows_added": added, "rows_after": table.read()}
-    tagged = (rows.select("batch_date", F.lit(name).alias("stage")) for name, rows in stages.items())
+    tagged = [
+        rows.select("batch_date", F.lit(name).alias("stage")) for name, rows in stages.items()
+    ]
     counts = [F.count_if(F.col("stage") == name).alias(name) for name in stages]
     per_day = reduce(DataFrame.union, tagged).groupBy("batch_date").agg(*counts)
     return per_day.withColumn("rewritten", F.col("rows_added") > 0)

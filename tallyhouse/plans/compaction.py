@@ -2,11 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tallyhouse.sinks.table import Table
-from tallyhouse.sources.bucket import read_bucket
-from tallyhouse.sources.parquet_objects import parquet_objects, read_files, summarize_files
+from tallyhouse.sinks.table import publish_table
+from tallyhouse.sources.folders import FolderContents, read_folder
 
 RECEIPT_SCHEMA = "folder string, files_read bigint, records_processed bigint, file_path string"
 
@@ -24,42 +23,23 @@ class CompactionReceipt:
 def compact_folder(
     spark: SparkSession, bucket: str, folder: str, files: int | None = None
 ) -> CompactionReceipt:
-    """Publish all rows of ``<bucket>/<folder>`` as ``<bucket>/<folder>_grouped``.
-
-    The folder is either a lake written by ``ingest`` or holds loose Parquet files at any depth.
-    Nothing is filtered or deduplicated and the input stays as it is. The number of output files
-    follows from the size of the data, unless ``files`` sets it.
-    """
+    """Publish all rows found under ``<bucket>/<folder>`` as ``<bucket>/<folder>_grouped``."""
     folder = folder.strip("/")
-    lake = Table(spark, f"{bucket}/{folder}")
-    if not lake.exists:
-        objects = read_bucket(spark, bucket, folder, names="*.parquet")
-        return compact_objects(objects, bucket, folder, files)
-    rows = lake.read()
-    if rows.isEmpty():
-        return CompactionReceipt(folder, 0, 0, None)
-    return _publish(rows, bucket, folder, len(rows.inputFiles()), files)
+    return compact(read_folder(spark, bucket, folder), bucket, folder, files)
 
 
-def compact_objects(
-    objects: DataFrame, bucket: str, folder: str, files: int | None = None
+def compact(
+    contents: FolderContents, bucket: str, folder: str, files: int | None = None
 ) -> CompactionReceipt:
-    """Like ``compact_folder``, for files that are given as a table of objects.
+    """Publish the contents of ``folder``, wherever they were read, as its ``_grouped`` sibling.
 
-    The result has every column that any file has. An unreadable file fails the run, which leaves
-    the earlier table in place.
+    Nothing is filtered or deduplicated and the input stays as it is. An unreadable file fails the
+    run, which leaves the earlier table in place. The number of output files follows from the size
+    of the data, unless ``files`` sets it.
     """
-    inputs = parquet_objects(objects, folder)
-    summary = summarize_files(inputs)
-    if not summary.rows:
-        return CompactionReceipt(folder, summary.files, 0, None)
-    return _publish(read_files(inputs, summary.schema), bucket, folder, summary.files, files)
-
-
-def _publish(
-    rows: DataFrame, bucket: str, folder: str, files_read: int, files: int | None
-) -> CompactionReceipt:
+    if contents.rows is None:
+        return CompactionReceipt(folder, contents.files, 0, None)
     key = f"{folder}_grouped"
-    table = Table(rows.sparkSession, f"{bucket}/{key}")
-    table.replace(rows.repartition(files) if files else rows.hint("rebalance"))
-    return CompactionReceipt(folder, files_read, table.read().count(), key)
+    rows = contents.rows.repartition(files) if files else contents.rows.hint("rebalance")
+    published = publish_table(rows, f"{bucket}/{key}").read()
+    return CompactionReceipt(folder, contents.files, published.count(), key)

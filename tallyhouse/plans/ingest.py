@@ -14,7 +14,7 @@ from tallyhouse.operators.responses import (
     BATCH_KEY,
     batch_records,
     infer_record_schema,
-    judge_responses,
+    check_responses,
     response_batches,
 )
 from tallyhouse.session import cached
@@ -60,7 +60,8 @@ def ingest(
             F.collect_set(F.when(F.col("replaces"), F.col("batch_date"))).alias("rewritten"),
         ).first()
         if totals.batches or not lake.exists:
-            rows = batch_records(batches, record_schema or infer_record_schema(batches), lake.schema)
+            record_schema = record_schema or infer_record_schema(batches)
+            rows = batch_records(batches, record_schema, lake.schema)
             if totals.rewritten:
                 others = lake.read(totals.rewritten).join(batches, list(BATCH_KEY), "left_anti")
                 rows = union_widened(others, rows)
@@ -82,7 +83,7 @@ def batch_receipts(responses: DataFrame, folder: str = STATUS_FOLDER) -> DataFra
 
 def refused_responses(responses: DataFrame) -> DataFrame:
     """The responses that ingest refuses, each with the first check that it fails."""
-    refused = judge_responses(responses).where(F.col("reason").isNotNull())
+    refused = check_responses(responses).where(F.col("reason").isNotNull())
     return refused.select("response_id", "firm_id", "fetched_at", "http_status", "reason")
 
 

@@ -10,6 +10,7 @@ from tallyhouse.plans import arrivals, compaction, ingest, upkeep
 from tallyhouse.queries.common import RECORD_FIELDS, SNAPSHOT_SUMMARY, TODAY, flat_view
 from tallyhouse.session import work_folder
 from tallyhouse.sinks.table import Table, publish_table
+from tallyhouse.sources.folders import read_objects
 from tallyhouse.sources.tables import DataFolder
 
 BUCKET_FOLDERS = ("status", "invoices", "payroll")
@@ -36,16 +37,20 @@ def rejected_responses(spark: SparkSession, data: str) -> DataFrame:
 def compact_status_lake(spark: SparkSession, data: str) -> DataFrame:
     """Merge the bucket's snapshot files, whose schemas drift, and show the published table."""
     bucket, objects = work_folder(spark), DataFolder(spark, data).bucket_objects()
-    key = compaction.compact_objects(objects, bucket, ingest.STATUS_FOLDER).file_path
+    folder = ingest.STATUS_FOLDER
+    key = compaction.compact(read_objects(objects, folder), bucket, folder).file_path
     shown = drift.widen(schemas.SNAPSHOT, schemas.RECORD)
-    rows = Table(spark, f"{bucket}/{key}").read() if key else spark.createDataFrame([], shown)
+    rows = Table(spark, f"{bucket}/{key}").read() if key else drift.no_rows(spark, shown)
     return flat_view(drift.conform(rows, shown), "firm_id", "ingestion_ts", *RECORD_FIELDS)
 
 
 def compact_folders_with_receipts(spark: SparkSession, data: str) -> DataFrame:
     """Compact each data set of the bucket and say what was published for it."""
     bucket, objects = work_folder(spark), DataFolder(spark, data).bucket_objects()
-    receipts = [compaction.compact_objects(objects, bucket, folder) for folder in BUCKET_FOLDERS]
+    receipts = [
+        compaction.compact(read_objects(objects, folder), bucket, folder)
+        for folder in BUCKET_FOLDERS
+    ]
     return spark.createDataFrame(map(astuple, receipts), compaction.RECEIPT_SCHEMA)
 
 

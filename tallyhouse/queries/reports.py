@@ -13,6 +13,7 @@ from tallyhouse.plans.report import REPORT_ORDER, ReportOptions, daily_report
 from tallyhouse.queries.common import TODAY
 from tallyhouse.session import work_folder
 from tallyhouse.sinks.csv import read_csv
+from tallyhouse.sinks.sheet import upload_ranges
 from tallyhouse.sinks.table import Table, publish_table
 from tallyhouse.sources.parquet_objects import parquet_objects, read_files
 from tallyhouse.sources.tables import DataFolder
@@ -36,6 +37,11 @@ def daily_counters_sheet(spark: SparkSession, data: str, today: date = TODAY) ->
     return Table(spark, exports.export_report_sheet(rows, work_folder(spark)).target).read()
 
 
+def sheet_upload_ranges(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+    """The published grid in blocks that a spreadsheet client can upload one request at a time."""
+    return upload_ranges(daily_counters_sheet(spark, data, today))
+
+
 def firm_daily_counters_csv(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
     """Export every firm's own daily report as CSV and read them all back."""
     snapshots = DataFolder(spark, data).snapshots()

@@ -8,7 +8,7 @@ FROM (
   SELECT *,
     count(*) FILTER (reason IS NULL) OVER polls AS successes,
     lead(fetched_at) OVER polls AS next_at
-  FROM judged_responses
+  FROM checked_responses
   WINDOW polls AS (PARTITION BY firm_id ORDER BY fetched_at, response_id)
 )
 WHERE reason IS NOT NULL

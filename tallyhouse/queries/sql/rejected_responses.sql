@@ -1,3 +1,3 @@
 SELECT response_id, firm_id, fetched_at, http_status, reason
-FROM judged_responses
+FROM checked_responses
 WHERE reason IS NOT NULL

@@ -2,7 +2,7 @@ WITH RECURSIVE walk (response_id, fetched_at, path, value) AS (
   SELECT response_id, fetched_at, '', record
   FROM (
     SELECT *, unnest(document -> '$.partnerships[*]') AS record
-    FROM judged_responses
+    FROM checked_responses
     WHERE reason IS NULL
   )
   WHERE json_type(record) = 'OBJECT'

@@ -6,6 +6,6 @@ SELECT window_start,
   rejected / responses AS failure_rate
 FROM (
   SELECT *, to_timestamp((floor(batch_epoch / 3600) - unnest([0, 1, 2])) * 3600) AS window_start
-  FROM judged_responses
+  FROM checked_responses
 )
 GROUP BY window_start

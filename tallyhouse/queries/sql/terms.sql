@@ -1,8 +1,8 @@
--- The terms that the other statements are written in. Each statement is run behind this WITH clause.
+-- The terms that the other statements are written in. Each is run behind this WITH clause.
 -- They say what a result is as plainly as they can, with no regard for speed.
 WITH RECURSIVE
 
-judged_responses AS (
+checked_responses AS (
   SELECT *,
     CASE
       WHEN http_status IS NULL OR http_status >= 400 THEN 'request_failed'
@@ -17,7 +17,7 @@ judged_responses AS (
 
 batches AS (
   SELECT *, count(*) OVER (PARTITION BY firm_id, batch_epoch) - 1 AS replaced
-  FROM judged_responses
+  FROM checked_responses
   WHERE reason IS NULL
   QUALIFY row_number() OVER (
     PARTITION BY firm_id, batch_epoch ORDER BY fetched_at DESC, response_id DESC

@@ -1,6 +1,7 @@
 """A spreadsheet tab as a table of numbered rows of text, ready to upload in ranges."""
 
 from dataclasses import dataclass
+from string import ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,3 +35,24 @@ def write_sheet(ordered: DataFrame, target: str) -> SheetReceipt:
     tab = Table(ordered.sparkSession, target)
     tab.replace(sheet_grid(ordered))
     return SheetReceipt(tab.path, rows=tab.read().count() - 1, columns=len(ordered.columns))
+
+
+def upload_ranges(grid: DataFrame, rows_per_range: int = 2_000) -> DataFrame:
+    """Cut a grid into blocks of the size that a spreadsheet service takes in one request.
+
+    ``range`` is a block's place in A1 notation and ``cells_json`` its rows as a JSON list of lists.
+    """
+    names = [name for name in grid.columns if name != "row_no"]
+    row = F.struct("row_no", F.array(*map(column_named, names)).alias("cells"))
+    first, last = F.min("row_no"), F.max("row_no")
+    blocks = grid.groupBy(F.floor((F.col("row_no") - 1) / rows_per_range).alias("block"))
+    return blocks.agg(
+        F.format_string(f"A%d:{_column_letters(len(names))}%d", first, last).alias("range"),
+        F.to_json(F.sort_array(F.collect_list(row))["cells"]).alias("cells_json"),
+    )
+
+
+def _column_letters(number: int) -> str:
+    """A to Z for the first 26 columns, then AA, AB and so on."""
+    earlier, letter = divmod(number - 1, 26)
+    return (_column_letters(earlier) if earlier else "") + ascii_uppercase[letter]

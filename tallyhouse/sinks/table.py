@@ -21,8 +21,8 @@ class Table:
     """A published table: a list of *segments*, each the surviving partitions of one write.
 
     ``partition_by`` names a column with few, plain, non-null values, such as a day. A table that
-    exists remembers its own. Whatever a writer puts in ``notes``, such as how far a stream has come,
-    is published in the same step as its next change.
+    exists remembers its own. Whatever a writer puts in ``notes``, such as a stream's progress, is
+    published in the same step as its next change.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -69,7 +69,7 @@ class Table:
             for written, paths in folders.items()
             if paths
         ]
-        return reduce(DataFrame.union, scans) if scans else self.spark.createDataFrame([], schema)
+        return reduce(DataFrame.union, scans) if scans else drift.no_rows(self.spark, schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` in place of all earlier content."""

@@ -10,6 +10,7 @@ writer therefore changes nothing. Earlier versions stay, since a reader may stil
 """
 
 import json
+import re
 from collections.abc import Callable
 from typing import Any
 
@@ -19,6 +20,8 @@ from tallyhouse.storage import Storage
 
 Manifest = dict[str, Any]
 
+VERSION_PATTERN = r"v(\d{8})-[0-9a-f]{12}"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run published to the same path after this one opened it."""
@@ -62,9 +65,12 @@ class VersionedFolder:
         if not self.manifest:
             return {}
         in_use = {self.manifest["version"], *self.manifest.get("builds_on", [])}
-        upcoming = f"v{self.manifest['number'] + 1:08d}"
-        names = (name for name in self.storage.children() if "v00000001" < name < upcoming)
-        return {f"{self.path}/{name}": name in in_use for name in names}
+        return {
+            f"{self.path}/{name}": name in in_use
+            for name in self.storage.children()
+            if (version := re.fullmatch(VERSION_PATTERN, name))
+            and int(version[1]) <= self.manifest["number"]
+        }
 
     def _latest_manifest(self) -> Manifest:
         name = self.storage.last_match("_manifests/*.json")

@@ -6,29 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.drift import no_rows
+from tallyhouse.sinks.versions import VERSION_PATTERN
 from tallyhouse.storage import Storage
 
 
-def read_bucket(spark: SparkSession, bucket: str, folder: str = "", names: str = "*") -> DataFrame:
-    """The files at any depth under ``folder`` whose names match the glob ``names``.
+def read_bucket(spark: SparkSession, bucket: str, folder: str = "") -> DataFrame:
+    """The loose files at any depth under ``folder``, that is, all but those of published outputs.
 
-    Keys are relative to ``bucket``. As in any Spark scan, files of zero bytes and names that start
-    with a dot or an underscore are passed over. A folder that does not exist has no objects.
+    Keys are relative to ``bucket``, and a filter on them is applied before any file is opened. As
+    in any Spark scan, files of zero bytes and names that start with a dot or an underscore are
+    passed over. A folder that does not exist has no objects.
     """
     storage = Storage(spark, bucket)
     if not storage.exists():
         raise FileNotFoundError(f"The bucket does not exist: {bucket}")
     if not storage.exists(folder):
-        return spark.createDataFrame([], schemas.BUCKET_OBJECT)
-    files = spark.read.load(
-        f"{storage.root}/{folder}", "binaryFile", recursiveFileLookup=True, pathGlobFilter=names
-    )
-    path = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
-    return files.select(
+        return no_rows(spark, schemas.BUCKET_OBJECT)
+    files = spark.read.load(f"{storage.root}/{folder}", "binaryFile", recursiveFileLookup=True)
+    encoded = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    objects = files.select(
         F.substr(path, F.lit(len(storage.absolute_path()) + 2)).alias("object_key"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
+    return objects.where(~F.col("object_key").rlike(f"(^|/){VERSION_PATTERN}/"))
 
 
 def read_landed_responses(
@@ -39,7 +42,8 @@ def read_landed_responses(
     Each counts as fetched when its file was stored, unless ``fetched_at`` is given.
     """
     stamp = F.col("modified_at") if fetched_at is None else F.lit(fetched_at)
-    return read_bucket(spark, folder, names="*.json").select(
+    bodies = read_bucket(spark, folder).where(F.col("object_key").endswith(".json"))
+    return bodies.select(
         F.xxhash64(F.lit(firm_id), "object_key").alias("response_id"),
         F.lit(firm_id).cast("long").alias("firm_id"),
         stamp.alias("fetched_at"),

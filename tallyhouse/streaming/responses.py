@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.batches import batch_epoch
 from tallyhouse.functions.instants import day_of, seconds_between
-from tallyhouse.operators.responses import BATCH_KEY, accepted_responses, judge_responses
+from tallyhouse.operators.responses import BATCH_KEY, accepted_responses, check_responses
 from tallyhouse.plans.ingest import ingest
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, partition_values
@@ -23,14 +23,14 @@ def poll_health(
 ) -> DataStreamWriter:
     """Keep the numbers of responses, refusals and records in sliding windows of fetch time."""
     refused = F.col("reason").isNotNull()
-    # Judged first, since the window repeats each row.
-    judged = judge_responses(responses).select(
+    # Checked first, since the window repeats each row.
+    checked = check_responses(responses).select(
         "fetched_at",
         refused.alias("refused"),
         F.when(refused, 0).otherwise(F.col("record_count")).alias("records"),
     )
     windows = (
-        judged.groupBy(F.window("fetched_at", length, step))
+        checked.groupBy(F.window("fetched_at", length, step))
         .agg(
             F.count("*").alias("responses"),
             F.count_if("refused").alias("rejected"),

@@ -33,7 +33,7 @@ def into_table(stream: DataFrame, path: str, partition_by: str, step: Step) -> D
 
 
 def remember(rows: DataFrame, owner: Table, name: str) -> Table:
-    """Within a step, add ``rows`` once to a side table that is kept by ``date`` inside ``owner``."""
+    """Within a step, add ``rows`` once to a side table, kept by ``date`` inside ``owner``."""
     memory = Table(owner.spark, f"{owner.path}/{name}", partition_by="date")
     if _advance(memory, owner.notes[_PROGRESS]):
         memory.update(rows)

@@ -86,8 +86,8 @@ def test_schema_drift_lists_the_leaves_of_the_footers(spark, data, objects):
     assert_same_rows(audits.lake_schema_drift(spark, data), expected)
 
 
-def test_object_audit_judges_every_object(spark, data, objects):
-    def judge(key: str, content: bytes) -> tuple[int | None, str]:
+def test_object_audit_has_a_verdict_on_every_object(spark, data, objects):
+    def inspect(key: str, content: bytes) -> tuple[int | None, str]:
         if not key.endswith(".parquet"):
             return None, "stray"
         try:
@@ -101,6 +101,6 @@ def test_object_audit_judges_every_object(spark, data, objects):
         filed = all(key.endswith(f"/{t:%Y%m%d}/{int(t.timestamp())}_0.parquet") for t in local)
         return len(rows), "ok" if filed else "misfiled"
 
-    expected = [(key, len(content), *judge(key, content)) for key, content in objects.items()]
+    expected = [(key, len(content), *inspect(key, content)) for key, content in objects.items()]
     assert {"ok", "stray", "unreadable", "empty", "misfiled"} <= {row[3] for row in expected}
     assert_same_rows(audits.lake_object_audit(spark, data), expected)

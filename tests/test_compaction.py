@@ -4,17 +4,29 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from tallyhouse import schemas
 from tallyhouse.plans.compaction import CompactionReceipt, compact_folder
+from tallyhouse.plans.ingest import ingest, open_lake
 from tallyhouse.sinks.table import Table
 from tallyhouse.sources.bucket import read_bucket
 from tests.checks import assert_same_rows, tuples
-from tests.rows import A, at, files_under, parquet_bytes, snapshot, write_files
+from tests.rows import (
+    A,
+    at,
+    files_under,
+    frame,
+    parquet_bytes,
+    record,
+    response,
+    snapshot,
+    write_files,
+)
 
 TWO_ROWS = parquet_bytes([snapshot(name, "03-09 06:00", [(A, 1)]) for name in ("Alba", "Brisa")])
 FILES = {
     "status/20240308/1709877600_0.parquet": TWO_ROWS,
     "status/20240309/retry/1709964000_0.parquet": TWO_ROWS,
-    "status/a copy 100%.parquet": TWO_ROWS,
+    "status/a+b copia ñ 100%.parquet": TWO_ROWS,
     "status/20240309/notes.txt": b"not a table",
     "status/20240309/1709964001_0.parquet.upload": TWO_ROWS[:50],
     "status_grouped/stopped_tmp.parquet": TWO_ROWS[:50],
@@ -110,4 +122,23 @@ def test_columns_that_differ_in_case_are_both_kept(spark, tmp_path):
     }
     compact_folder(spark, write_files(tmp_path, files), "status")
     rows = tuples(grouped(spark, tmp_path).select("*", "inner.*").drop("inner"))
-    assert {frozenset(row) for row in rows} == {frozenset({"a", 1, None}), frozenset({"b", 2, None})}
+    assert sorted(tuple(filter(None, row)) for row in rows) == [("a", 1), ("b", 2)]
+
+
+def test_loose_files_and_an_ingested_lake_in_one_folder_are_both_merged(spark, bucket):
+    lake = open_lake(spark, f"{bucket}/status")
+    for number, name in enumerate(["superseded", "Cedro"]):
+        answer = response(number, "03-10 06:00", [record(name)])
+        ingest(frame(spark, [answer], schemas.RESPONSE), lake)
+    assert compact_folder(spark, bucket, "status").files_read == 4
+    names = grouped(spark, bucket).groupBy("clientAccount.tradeName").count()
+    assert_same_rows(names, [("Alba", 3), ("Brisa", 3), ("Cedro", 1)])
+
+
+def test_objects_that_a_key_filter_rules_out_are_never_opened(spark, tmp_path):
+    bucket = write_files(tmp_path, {"status/1.parquet": TWO_ROWS, "status/huge.log": bytes(50_000)})
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", len(TWO_ROWS))
+    try:
+        assert compact_folder(spark, bucket, "status").records_processed == 2
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")

@@ -1,4 +1,5 @@
 import csv
+import json
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import exports
 from tallyhouse.plans.report import ReportOptions, daily_report
+from tallyhouse.queries.reports import daily_counters_sheet
 from tallyhouse.sinks.csv import read_csv, write_csv
-from tallyhouse.sinks.sheet import SheetReceipt, write_sheet
+from tallyhouse.sinks.sheet import SheetReceipt, sheet_grid, upload_ranges, write_sheet
 from tallyhouse.sinks.table import Table
 from tallyhouse.sources.tables import DataFolder
 from tests.checks import assert_same_rows, tuples
@@ -117,3 +119,19 @@ def test_sheet_cells_are_literal_text_and_a_refresh_leaves_no_stale_rows(spark,
         (2, "=1+1", "2024-03-09 06:00:00.000000+00:00", "0"),
         (3, "", "", ""),
     ]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_upload_ranges_put_together_give_the_grid(spark, data_folders):
+    grid = daily_counters_sheet(spark, data_folders["awkward"])
+    rebuilt = []
+    for _, place, cells_json in sorted(tuples(upload_ranges(grid, rows_per_range=100))):
+        rows = json.loads(cells_json)
+        assert place == f"A{len(rebuilt) + 1}:P{len(rebuilt) + len(rows)}" and len(rows) <= 100
+        rebuilt += rows
+    assert [(number, *row) for number, row in enumerate(rebuilt, 1)] == sorted(tuples(grid))
+
+
+def test_a_range_beyond_column_z(spark):
+    wide = spark.range(1).selectExpr(*(f"id AS c{number}" for number in range(53)))
+    assert upload_ranges(sheet_grid(wide)).first()["range"] == "A1:BA2"

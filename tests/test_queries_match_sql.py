@@ -37,5 +37,5 @@ def test_result_equals_the_sql_statement(results, data_folders, name, folder):
 @pytest.mark.parametrize("folder", ["empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_queries_without_a_statement_accept_empty_tables(results, name, folder):
-    receipts = 3 if name == "compact_folders_with_receipts" else 0
-    assert results[name, folder].result().num_rows == receipts
+    fixed_rows = {"compact_folders_with_receipts": 3, "sheet_upload_ranges": 1}
+    assert results[name, folder].result().num_rows == fixed_rows.get(name, 0)

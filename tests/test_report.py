@@ -33,7 +33,9 @@ HISTORY = [
     snapshot("Cedro", "03-08 06:00", [(B, 4)]),
     snapshot("Duna", "03-09 06:00", []),
     snapshot("Duna", "03-10 06:00", None),
-    snapshot("Ebro", "03-10 06:00", [(A, 2), (A, 11), (A, None), ("x", 9), None, (None, 5), (B, 0)]),
+    snapshot(
+        "Ebro", "03-10 06:00", [(A, 2), (A, 11), (A, None), ("x", 9), None, (None, 5), (B, 0)]
+    ),
     snapshot(None, "03-10 06:00", [(A, 1)]),
     snapshot(None, "03-10 06:00", [(A, 1)], clientAccount=None),
     snapshot("Faro", None, [(A, 1)]),
