@@ -16,6 +16,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # JSON that repeats a key is still well formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Otherwise a small cached result keeps all shuffle partitions, and is written as many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 _SCRATCH = "spark.tallyhouse.scratch"

@@ -94,10 +94,10 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace the stored rows with their keys. A key lives in one partition."""
-        if not self.exists:
-            self.update(rows)
-            return
         with staged(self.spark, rows) as changes:
+            if not self.exists:
+                self.replace(changes)
+                return
             touched = partition_values(changes, self.partition_by)
             keys = changes.select(*key).distinct()
             others = self.read(touched).join(keys, list(key), "left_anti")

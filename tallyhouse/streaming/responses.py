@@ -10,7 +10,7 @@ from tallyhouse.operators.responses import BATCH_KEY, accepted_responses, check_
 from tallyhouse.plans.ingest import ingest
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, partition_values
-from tallyhouse.streaming.runner import into_table, remember
+from tallyhouse.streaming.runner import into_table, remember, upsert_into_table
 
 
 def continuous_ingest(responses: DataFrame, lake: str) -> DataStreamWriter:
@@ -46,10 +46,7 @@ def poll_health(
             F.trunc(day_of("window.start"), "month").alias("month"),
         )
     )
-    writer = into_table(
-        windows, path, "month", lambda changed, table: table.upsert(changed, ["window_start"])
-    )
-    return writer.outputMode("update")
+    return upsert_into_table(windows, path, "month", ["window_start"])
 
 
 def delivery_lag(responses: DataFrame, arrivals: DataFrame, path: str) -> DataStreamWriter:

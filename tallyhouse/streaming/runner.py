@@ -1,6 +1,6 @@
 """Apply a stream to a table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,6 +32,14 @@ def into_table(stream: DataFrame, path: str, partition_by: str, step: Step) -> D
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
 
+def upsert_into_table(
+    aggregates: DataFrame, path: str, partition_by: str, key: Sequence[str]
+) -> DataStreamWriter:
+    """A writer that upserts the rows of a streaming aggregation as they change."""
+    writer = into_table(aggregates, path, partition_by, lambda rows, table: table.upsert(rows, key))
+    return writer.outputMode("update")
+
+
 def remember(rows: DataFrame, owner: Table, name: str) -> Table:
     """Within a step, add ``rows`` once to a side table, kept by ``date`` inside ``owner``."""
     memory = Table(owner.spark, f"{owner.path}/{name}", partition_by="date")

@@ -17,9 +17,9 @@ from tallyhouse.operators.snapshots import (
     valid_snapshots,
 )
 from tallyhouse.plans.report import ReportOptions, with_counter_columns
-from tallyhouse.session import cached
+from tallyhouse.session import cached, staged
 from tallyhouse.sinks.table import Table, partition_values
-from tallyhouse.streaming.runner import into_table
+from tallyhouse.streaming.runner import into_table, upsert_into_table
 
 # The status board is split this many ways by client.
 _SHARDS = 16
@@ -32,23 +32,27 @@ def daily_openings(snapshots: DataFrame, path: str, options: ReportOptions) -> D
     dates in which some opening changes are rewritten.
     """
 
+    def report_rows(openings: DataFrame) -> DataFrame:
+        return with_counter_columns(openings.withColumn("entries", F.col("counters")), options)
+
     def upsert_earlier(valid: DataFrame, report: Table) -> None:
         report.require_note("layout", options.layout)
         openings = first_snapshots(valid)
-        if report.exists:
-            stored_order = F.struct("ingested_at", F.col("entries").alias("counters"))
-            stored = report.read(partition_values(valid, "date"))
-            rivals = stored.select(*CLIENT_DAY, stored_order.alias("stored"))
-            earlier = F.col("stored").isNull() | (snapshot_order() < F.col("stored"))
-            openings = openings.join(rivals, list(CLIENT_DAY), "left").where(earlier)
-        changed = openings.select(*valid.columns, F.col("counters").alias("entries"))
-        report.upsert(with_counter_columns(changed, options), CLIENT_DAY)
+        if not report.exists:
+            report.replace(report_rows(openings))
+            return
+        stored = report.read(partition_values(valid, "date")).select(
+            *CLIENT_DAY, F.struct("ingested_at", F.col("entries").alias("counters")).alias("stored")
+        )
+        earlier = F.col("stored").isNull() | (snapshot_order() < F.col("stored"))
+        changed = openings.join(stored, list(CLIENT_DAY), "left").where(earlier)
+        report.upsert(report_rows(changed.select(*valid.columns)), CLIENT_DAY)
 
     return into_table(valid_snapshots(snapshots, zone=options.zone), path, "date", upsert_earlier)
 
 
 def current_status(snapshots: DataFrame, path: str, options: ReportOptions) -> DataStreamWriter:
-    """Keep one row per client with its latest counters. A late, older snapshot only counts."""
+    """Keep one row per client with its latest counters, which an older snapshot never replaces."""
     latest = (
         valid_snapshots(snapshots)
         .groupBy("client")
@@ -61,24 +65,27 @@ def current_status(snapshots: DataFrame, path: str, options: ReportOptions) -> D
     )
     shard = F.pmod(F.xxhash64("client"), F.lit(_SHARDS))
     rows = with_counter_columns(latest, options).withColumn("shard", shard)
-    writer = into_table(rows, path, "shard", lambda changed, board: board.upsert(changed, CLIENT))
-    return writer.outputMode("update")
+    return upsert_into_table(rows, path, "shard", CLIENT)
 
 
 def unseen_snapshots(arrivals: DataFrame, history: DataFrame, path: str) -> DataStreamWriter:
     """Append each arriving snapshot, whole, unless it is in ``history`` or was appended before.
 
-    Copies share their stamp, so a micro-batch is compared only with the days that it touches.
+    Copies share their stamp, so only the days that a micro-batch touches are read, and only the
+    stored rows with one of its stamps are compared in full.
     """
 
     def append_unseen(batch: DataFrame, passed: Table) -> None:
         rows = batch.drop("arrived_at")
-        days = partition_values(rows, batch_date("ingestion_ts"))
-        known = conform(history.where(in_batch_dates("ingestion_ts", days)), rows.schema)
-        if passed.exists:
-            known = known.union(conform(passed.read(days), rows.schema))
-        unseen = rows.distinct().subtract(known.distinct())
-        passed.update(unseen.withColumn("batch_date", batch_date("ingestion_ts")))
+        stamps = rows.select(F.col("ingestion_ts").alias("stamp")).distinct()
+        with staged(passed.spark, stamps) as stamps:
+            days = partition_values(stamps, batch_date("stamp"))
+            known = conform(history.where(in_batch_dates("ingestion_ts", days)), rows.schema)
+            if passed.exists:
+                known = known.union(conform(passed.read(days), rows.schema))
+            rivals = known.join(stamps, F.col("ingestion_ts").eqNullSafe(stamps.stamp), "left_semi")
+            unseen = rows.distinct().subtract(rivals.distinct())
+            passed.update(unseen.withColumn("batch_date", batch_date("ingestion_ts")))
 
     return into_table(arrivals, path, "batch_date", append_unseen)
 

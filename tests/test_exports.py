@@ -5,6 +5,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import exports
@@ -54,6 +55,11 @@ def test_every_short_mix_of_troublesome_characters_survives_csv(spark, tmp_path)
     assert_same_rows(read_csv(spark, str(tmp_path)), rows)
 
 
+def test_a_row_that_csv_cannot_hold_fails_the_export(spark, tmp_path):
+    with pytest.raises(SparkRuntimeException, match="blank line"):
+        write_csv(spark.range(2).selectExpr("nullif(id, 1) AS n"), str(tmp_path))
+
+
 def test_an_empty_report_still_has_its_header(snapshots, tmp_path):
     report = daily_report(snapshots.where("firm_id < 0"), ReportOptions(TODAY, sources=["n"]))
     (file,) = csv_files(exports.export_report_csv(report, str(tmp_path), TODAY).files)
