@@ -5,6 +5,7 @@ closing, pulled towards the client's usual level, the more so the more of the da
 the last poll. One linear model on the logarithmic scale serves all clients.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -21,6 +22,9 @@ from tallyhouse.session import checkpointed
 # The number of days over which a client's usual level is taken.
 _USUAL_DAYS = 28
 
+# The logarithm of the largest backlog that can be stored.
+_HIGHEST_LEVEL = math.log(2**63)
+
 
 def forecast_backlog(snapshots: DataFrame, queues: Sequence[str], first_day: date) -> DataFrame:
     """Learn from the days before ``first_day`` and predict each day from then on, a day ahead.
@@ -37,8 +41,8 @@ def forecast_backlog(snapshots: DataFrame, queues: Sequence[str], first_day: dat
         scored = future.withColumn("prediction", F.log1p("previous"))
     else:
         scored = LinearRegression(solver="normal", regParam=1e-3).fit(past).transform(future)
-    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted")
-    return scored.select("client", "date", "previous", "actual", predicted)
+    level = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_HIGHEST_LEVEL))
+    return scored.select("client", "date", "previous", "actual", F.expm1(level).alias("predicted"))
 
 
 def _examples(snapshots: DataFrame, queues: Sequence[str]) -> DataFrame:

@@ -1,12 +1,8 @@
-"""Check the service's raw responses and turn the accepted ones into records."""
-
-import re
+"""Check the service's raw responses and choose the ones that become batches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyhouse import drift, schemas
 from tallyhouse.functions.batches import batch_date, batch_epoch
 
 BATCH_KEY = ("firm_id", "batch_epoch")
@@ -16,9 +12,6 @@ BATCH_COLUMNS = ("firm_id", "ingestion_ts", "response_id", "batch_epoch", "batch
 
 _RECORDS_PATH = "$[0].partnerships"
 
-# VARIANT stands for a key whose values differ in type. They are kept as text, nested ones as JSON.
-_COLUMN_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
-
 
 def check_responses(responses: DataFrame) -> DataFrame:
     """Add ``reason``, why a response must be refused, which is null if it is accepted.
@@ -69,60 +62,3 @@ def response_batches(responses: DataFrame) -> DataFrame:
         .select(*BATCH_KEY, "last.*", "records", "replaced")
         .withColumn("batch_date", batch_date("ingestion_ts"))
     )
-
-
-def infer_record_schema(batches: DataFrame) -> T.StructType:
-    """The declared record, extended by every other key that the batches hold at any depth."""
-    described = batches.agg(F.schema_of_variant_agg("records")).first()[0]
-    found = T.DataType.fromDDL(_as_ddl(described))
-    return drift.storable(_extended(T.ArrayType(schemas.RECORD), found)).elementType
-
-
-def batch_records(
-    batches: DataFrame, record_schema: T.StructType, known: T.StructType | None = None
-) -> DataFrame:
-    """One row per record, with a column per record key and the ``BATCH_COLUMNS``.
-
-    A value that cannot be read as its column's type is null. A record's own ``ingestion_ts`` is
-    replaced; other keys named like a batch column get the prefix ``record_``. Keys that differ
-    only in case are told apart by a suffix, the spellings in ``known`` staying as they are.
-    """
-    wanted = T.StructType([field for field in record_schema if field.name != "ingestion_ts"])
-    prefixed = T.StructType()
-    for field in wanted:
-        prefix = "record_" if field.name.lower() in BATCH_COLUMNS else ""
-        prefixed.add(prefix + field.name, field.dataType)
-    # Going through text makes 1.5 no whole number and 7 no truth value, where a direct cast from
-    # the variant would give 1 and true. The second cast also renames fields, by position.
-    as_text = F.try_variant_get("records", "$", _with_text_leaves(T.ArrayType(wanted)).json())
-    records = as_text.try_cast(T.ArrayType(drift.with_distinct_names(prefixed, known)))
-    return batches.select(F.inline(records), *BATCH_COLUMNS)
-
-
-def _with_text_leaves(kind: T.DataType) -> T.DataType:
-    if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_with_text_leaves(kind.elementType))
-    if isinstance(kind, T.StructType):
-        return T.StructType([T.StructField(f.name, _with_text_leaves(f.dataType)) for f in kind])
-    return T.StringType()
-
-
-def _as_ddl(variant_schema: str) -> str:
-    """Replace the types in a variant's schema by column types, leaving its keys alone."""
-    pattern = r"`[^`]*`|\b(OBJECT|DECIMAL|VARIANT)\b(?!:)(?:\(\d+,\d+\))?"
-    return re.sub(pattern, lambda match: _COLUMN_TYPES.get(match[1], match[0]), variant_schema)
-
-
-def _extended(declared: T.DataType, found: T.DataType | None) -> T.DataType:
-    """``declared`` with the fields that only ``found`` has. Declared types always stand."""
-    if isinstance(declared, T.ArrayType) and isinstance(found, T.ArrayType):
-        return T.ArrayType(_extended(declared.elementType, found.elementType))
-    if not (isinstance(declared, T.StructType) and isinstance(found, T.StructType)):
-        return declared
-    others = {field.name: field.dataType for field in found}
-    extended = T.StructType()
-    for field in declared:
-        extended.add(field.name, _extended(field.dataType, others.pop(field.name, None)))
-    for name, kind in others.items():
-        extended.add(name, kind)
-    return extended

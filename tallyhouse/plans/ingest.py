@@ -10,13 +10,8 @@ from tallyhouse.drift import union_widened
 from tallyhouse.functions.batches import batch_date, batch_key
 from tallyhouse.functions.instants import LAKE_ZONE
 from tallyhouse.functions.text import iso_text
-from tallyhouse.operators.responses import (
-    BATCH_KEY,
-    batch_records,
-    infer_record_schema,
-    check_responses,
-    response_batches,
-)
+from tallyhouse.operators.records import batch_records, infer_record_schema
+from tallyhouse.operators.responses import BATCH_KEY, check_responses, response_batches
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, partition_values
 

@@ -1,9 +1,11 @@
+import json
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tallyhouse import schemas
+from tallyhouse.drift import name_tag
 from tallyhouse.plans import daily_run
 from tallyhouse.plans.ingest import IngestReceipt, ingest, open_lake
 from tallyhouse.plans.report import ReportOptions
@@ -53,7 +55,30 @@ def test_unknown_keys_are_kept_and_stay_nested(lake, add):
     assert row["counters"] == unusual["counters"]
     assert row["OBJECT<a.b `c`>"] == [1.5, 2.0]
     assert (row["VARIANT"], row["blank"], row["unset"]) == (["1", '{"a":1}'], "{}", None)
-    assert (row["firm_id"], row["record_firm_id"]) == (1, "theirs")
+    assert (row["firm_id"], row[f"firm_id_{name_tag('firm_id')}"]) == (1, "theirs")
+
+
+def test_stray_values_hide_no_unknown_key_of_other_records(lake, add):
+    usual = {"tags": ["a"], "clientAccount": {"seats": 2}, "counters": [{"unit": "each"}]}
+    strays = [7, {"clientAccount": "none", "counters": 0}, {"counters": [True]}]
+    add(response(1, "03-09 06:00", [usual]), response(2, "03-09 07:00", strays))
+    kept = lake.read().where("response_id = 1")
+    assert tuples(kept.select("tags", "clientAccount.seats", "counters.unit")) == [
+        (["a"], 2, ["each"])
+    ]
+
+
+def test_an_object_keyed_by_data_is_kept_as_json(lake, add):
+    balances = {f"account {number}": number for number in range(5_000)}
+    add(response(1, "03-09 06:00", [{"ledger": {"year": 2024, "balances": balances}}]))
+    year, text = lake.read().select("ledger.year", "ledger.balances").first()
+    assert (year, json.loads(text)) == (2024, balances)
+
+
+def test_very_deep_values_end_in_json(lake, add):
+    deep = "[" * 100 + "]" * 100
+    add(response(1, "03-09 06:00", [{"deep": json.loads(deep)}]))
+    assert json.dumps(lake.read().first().deep).replace('"', "") == deep
 
 
 def test_keys_that_differ_in_case_stay_apart_across_runs(lake, add):
