@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import open_work
-from tallyhouse.functions.instants import MICROS_PER_DAY, day_of
+from tallyhouse.functions.instants import MICROS_PER_DAY, day_of, utc_midnight
 from tallyhouse.operators.counters import as_values, stack_values, value_columns, with_values
 from tallyhouse.operators.readings import (
     by_period,
@@ -83,21 +83,30 @@ def time_weighted_means(snapshots: DataFrame, sources: Sequence[str]) -> DataFra
 
     A reading holds until the next one, but for 24 hours at most, so it touches at most two days.
     """
-    start = F.unix_micros("read_at")
-    held = F.least(F.col("next_micros") - start, F.lit(MICROS_PER_DAY))
-    until_midnight = MICROS_PER_DAY - F.pmod(start, F.lit(MICROS_PER_DAY))
-    parts = F.array(F.least(held, until_midnight), held - until_midnight)
-    weighted = open_work("value").cast("double") * F.col("micros")
-    spans = with_next_times(readings(snapshots, sources), sources)
+    day = day_of("read_at")
+    start, midnight = F.unix_micros("read_at"), F.unix_micros(utc_midnight("date"))
+
+    def sums(index: int, value: Column) -> Column:
+        held = F.least(F.col("next_micros")[index], "until") - F.col("since")
+        micros = F.when(value.isNotNull(), F.greatest(held, F.lit(0)))
+        weighted = open_work(value).cast("double") * micros
+        return F.struct(F.sum(micros).alias("micros"), F.sum(weighted).alias("weighted"))
+
+    per_source = F.array(*(sums(*indexed) for indexed in enumerate(value_columns(sources))))
+    days = (
+        with_next_times(readings(snapshots, sources), sources)
+        .withColumn("date", F.explode(F.array(day, F.date_add(day, 1))))
+        .withColumn("since", F.greatest(start, midnight))
+        .withColumn("until", F.least(start, midnight) + MICROS_PER_DAY)
+        .groupBy(*CLIENT_DAY)
+        .agg(per_source.alias("values"))
+    )
+    covered = F.col("value.micros")
+    mean = (F.col("value.weighted") / covered).alias("mean_value")
     return (
-        stack_values(by_period(spans, "date", day_of("read_at")), sources, "next_micros")
-        .select("*", F.posexplode(parts).alias("days_later", "micros"))
-        .where(F.col("micros") > 0)
-        .groupBy("client", F.date_add("date", "days_later").alias("date"), "source")
-        .agg(
-            F.sum("micros").alias("covered_micros"),
-            (F.sum(weighted) / F.sum("micros")).alias("mean_value"),
-        )
+        stack_values(days, sources)
+        .where(covered > 0)
+        .select(*CLIENT_DAY, "source", covered.alias("covered_micros"), mean)
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UTC = "UTC"
+
+# The zone whose days name the lake's folders.
 LAKE_ZONE = "Europe/Madrid"
 
 ONE_DAY = timedelta(days=1)

@@ -16,8 +16,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # JSON that repeats a key is still well formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Applied only where the session does not set them itself.
+PREFERRED_SETTINGS = {
     # Otherwise a small cached result keeps all shuffle partitions, and is written as many files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The lookups of all counters, fused into one generated method, run slower than left apart.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
 }
 
 _SCRATCH = "spark.tallyhouse.scratch"
@@ -38,6 +44,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was started elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+# The region that requests to an S3-compatible service are signed for when none is given.
 DEFAULT_REGION = "us-east-1"
 
 

@@ -1,5 +1,6 @@
 """Changes to stored tables: repeatable, in any order, and only where needed."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -78,6 +79,13 @@ def test_carried_rows_vanish_when_the_day_turns(spark, tmp_path):
     assert report_cells(table) == [("Alba", 8, 1), ("Alba", 9, 2), ("Brisa", 9, 3)]
 
 
+def test_a_stored_report_refuses_rows_cut_another_way(spark, tmp_path):
+    history, corrected = frame(spark, HISTORY), frame(spark, [CORRECTION], schemas.ARRIVAL)
+    table = arrivals.store_report(history, str(tmp_path), OPTIONS)
+    with pytest.raises(ValueError, match="was made with layout"):
+        arrivals.refresh_report(history, corrected, table, replace(OPTIONS, zone="Europe/Madrid"))
+
+
 @pytest.mark.parametrize(
     "shrink",
     [upkeep.distinct_snapshots, lambda rows: upkeep.thinned_snapshots(rows, date(2024, 11, 1))],

@@ -1,3 +1,5 @@
+"""The commands, end to end. The landed bodies, sound and damaged, are made up for the tests."""
+
 import json
 import os
 from datetime import date

@@ -1,3 +1,5 @@
+"""CSV exports and the sheet. The troublesome texts are made up for the tests."""
+
 import csv
 import json
 from datetime import date

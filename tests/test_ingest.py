@@ -1,3 +1,5 @@
+"""Ingest and the daily run. The response bodies, sound and damaged, are made up for the tests."""
+
 import json
 from datetime import date
 from pathlib import Path

@@ -1,3 +1,5 @@
+"""Days, batch keys and text at midnight and across clock changes."""
+
 from datetime import date
 
 import pytest

@@ -1,10 +1,13 @@
+"""Finding and reading inputs, and the shared folder."""
+
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.session import shared_folder, work_folder
+from tallyhouse.session import configure, shared_folder, work_folder
 from tallyhouse.sources.catalog import MAX_LISTED, CounterCatalog
 from tallyhouse.sources.locations import input_uri, object_store_settings
 from tallyhouse.sources.tables import read_table
@@ -49,18 +52,26 @@ def test_the_catalog_is_collected_only_up_to_its_limit(spark):
         CounterCatalog.load(endless)
 
 
-def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
-    """Just enough of a session on a cluster, made up for the test."""
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
+def test_preferred_settings_yield_to_those_of_the_session(spark):
+    key, own = "spark.sql.codegen.hugeMethodLimit", spark.newSession()
+    own.conf.set(key, "9000")
+    assert configure(own).conf.get(key) == "9000"
+    assert configure(spark.newSession()).conf.get(key) == "4000"
+
+
+def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    """Just enough of a session, made up for the test."""
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_work_folders_lie_in_the_shared_folder():
-    session = cluster_session({"spark.checkpoint.dir": "hdfs://cluster/shared/"})
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs://cluster/shared/"})
     assert work_folder(session).startswith("hdfs://cluster/shared/tallyhouse-")
     assert work_folder(session) != work_folder(session)
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+def test_only_a_single_machine_falls_back_on_a_temporary_folder():
+    assert Path(shared_folder(session_on("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(session_on("yarn", {}))
