@@ -91,7 +91,7 @@ def lake_batches(lake: DataFrame) -> DataFrame:
 
 
 def _newer_than_stored(responses: DataFrame, lake: Table) -> DataFrame:
-    """The batches that the lake lacks or holds in an older version, which is then ``replaces``."""
+    """The batches that the lake lacks, or holds in an older version (``replaces`` is true)."""
     batches = response_batches(responses)
     if not lake.exists:
         return batches.withColumn("replaces", F.lit(False))

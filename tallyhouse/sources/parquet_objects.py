@@ -2,8 +2,8 @@
 
 Spark's own reader wants one physical type per column, and fails where one file holds whole numbers
 and the next fractions, or where a list was empty and so has no type. Here Spark hands the objects
-out to tasks, which open them with Arrow and convert them to one schema by name. A task holds one
-whole object at a time, which suits files of up to some hundred megabytes.
+out to tasks, which open them with Arrow and convert them to one schema by name. Objects are held
+whole in memory, so this is for small files; large ones are read with ``read_table``.
 """
 
 import json
