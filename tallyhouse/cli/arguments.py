@@ -11,13 +11,14 @@ from tallyhouse.functions.instants import UTC
 from tallyhouse.plans.ingest import STATUS_FOLDER
 from tallyhouse.plans.upkeep import FULL_DETAIL
 from tallyhouse.queries import named_queries
-from tallyhouse.schemas import REPORT_SOURCES
+from tallyhouse.schemas import INPUT_TABLES, REPORT_SOURCES
 from tallyhouse.sources.locations import bucket_uri, input_uri
+from tallyhouse.sources.tables import table_paths
 from tallyhouse.streaming.jobs import STREAMING_JOBS
 
 
 def parse_arguments(argv: Sequence[str] | None) -> Namespace:
-    """The checked settings. ``command`` is the function to run, ``input`` the resolved input."""
+    """The checked settings, with the ``command`` to run and its ``input`` or ``tables``."""
     parser = _parser()
     args = parser.parse_args(argv)
     if getattr(args, "landed", None) and args.firm is None:
@@ -27,6 +28,11 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
             args.input = input_uri(args.local, args.bucket, args.key)
         except (FileNotFoundError, ValueError) as error:
             parser.error(str(error))
+    if "data" in args:
+        elsewhere = {table: path for table in INPUT_TABLES if (path := getattr(args, table))}
+        args.tables = (table_paths(args.data) if args.data else {}) | elsewhere
+        if not args.tables:
+            parser.error("Name --data or the path of each table that the job reads.")
     return args
 
 
@@ -130,7 +136,10 @@ def _arrivals(sub: ArgumentParser) -> None:
 
 
 def _data(sub: ArgumentParser) -> None:
-    sub.add_argument("--data", required=True, type=_named, help="folder of <table>.parquet inputs")
+    sub.add_argument("--data", type=_named, help="folder of <table>.parquet inputs")
+    for table in INPUT_TABLES:
+        option = f"--{table.replace('_', '-')}"
+        sub.add_argument(option, type=_named, metavar="PATH", help="this table, if it is elsewhere")
 
 
 def _out(sub: ArgumentParser) -> None:

@@ -112,7 +112,7 @@ def audit_bucket(spark: SparkSession, args: Namespace) -> Receipts:
 
 def stream(spark: SparkSession, args: Namespace) -> Receipts:
     """Keep a table up to date with the files that land in a data folder."""
-    tables = DataFolder(spark, args.data, args.bytes_per_batch)
+    tables = DataFolder(spark, args.tables, args.bytes_per_batch)
     writer = STREAMING_JOBS[args.job](tables, args.target)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
@@ -125,7 +125,7 @@ def query(spark: SparkSession, args: Namespace) -> Receipts:
     """Run a named query over a data folder and publish its result."""
     run = named_queries()[args.name]
     dates = {"today": _today(args)} if "today" in inspect.signature(run).parameters else {}
-    yield _table_receipt(publish_table(run(spark, args.data, **dates), args.target))
+    yield _table_receipt(publish_table(run(spark, args.tables, **dates), args.target))
 
 
 def versions(spark: SparkSession, args: Namespace) -> Receipts:

@@ -1,7 +1,9 @@
 """Named queries: each job, applied to the tables of one data folder.
 
-Every query takes a session and the folder and returns a DataFrame. A job that writes does so in a
-new work folder under ``spark.checkpoint.dir``, and the query returns what it reads back from there.
+Every query takes a session and the folder, or the paths of the tables, and returns a DataFrame. A
+job that writes does so in a new work folder under ``spark.checkpoint.dir``, and the query returns
+what it reads back from there.
+
 Where SQL can state a query's result, ``sql/<name>.sql`` does, and the tests compare the two.
 """
 

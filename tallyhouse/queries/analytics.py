@@ -9,158 +9,158 @@ from tallyhouse.models import anomalies, dropout, forecast, segments
 from tallyhouse.queries.common import TODAY
 from tallyhouse.session import work_folder
 from tallyhouse.sinks.table import publish_table
-from tallyhouse.sources.tables import DataFolder
+from tallyhouse.sources.tables import Data, DataFolder
 
 FORECAST_DAYS = 14
 
 
-def opening_vs_previous_closing(spark: SparkSession, data: str) -> DataFrame:
+def opening_vs_previous_closing(spark: SparkSession, data: Data) -> DataFrame:
     """Where a day's opening value differs from the closing value of the day before."""
     tables = DataFolder(spark, data)
     return counters.overnight_differences(tables.snapshots(), tables.catalog().sources)
 
 
-def daily_counter_changes(spark: SparkSession, data: str) -> DataFrame:
+def daily_counter_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Each reported value with its daily and weekly change and its seven-day mean."""
     tables = DataFolder(spark, data)
     return counters.daily_changes(tables.snapshots(), tables.catalog().sources)
 
 
-def intraday_counter_range(spark: SparkSession, data: str) -> DataFrame:
+def intraday_counter_range(spark: SparkSession, data: Data) -> DataFrame:
     """Each counter's first, last, lowest and highest reading per client and day."""
     tables = DataFolder(spark, data)
     return counters.intraday_ranges(tables.snapshots(), tables.catalog().sources)
 
 
-def time_weighted_counters(spark: SparkSession, data: str) -> DataFrame:
+def time_weighted_counters(spark: SparkSession, data: Data) -> DataFrame:
     """Each counter's daily mean, weighted by how long each reading held."""
     tables = DataFolder(spark, data)
     return counters.time_weighted_means(tables.snapshots(), tables.catalog().sources)
 
 
-def monthly_counter_usage(spark: SparkSession, data: str) -> DataFrame:
+def monthly_counter_usage(spark: SparkSession, data: Data) -> DataFrame:
     """Each partnership's monthly use of the running totals, allowing for restarts."""
     tables = DataFolder(spark, data)
     return counters.monthly_usage(tables.snapshots(), tables.catalog().running_totals)
 
 
-def counter_value_history(spark: SparkSession, data: str) -> DataFrame:
+def counter_value_history(spark: SparkSession, data: Data) -> DataFrame:
     """Publish each counter's values with the periods in which they held."""
     tables = DataFolder(spark, data)
     history = counters.value_history(tables.snapshots(), tables.catalog().sources)
     return publish_table(history, work_folder(spark)).read()
 
 
-def sync_error_episodes(spark: SparkSession, data: str) -> DataFrame:
+def sync_error_episodes(spark: SparkSession, data: Data) -> DataFrame:
     """The periods in which a client's bank connection reported errors."""
     return counters.fault_episodes(DataFolder(spark, data).snapshots())
 
 
-def backlog_rollup(spark: SparkSession, data: str) -> DataFrame:
+def backlog_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's open work by counter, by area and overall."""
     tables = DataFolder(spark, data)
     return backlog.rollup(tables.snapshots(), tables.catalog().queue_areas)
 
 
-def top_backlog_clients(spark: SparkSession, data: str) -> DataFrame:
+def top_backlog_clients(spark: SparkSession, data: Data) -> DataFrame:
     """The twenty clients with the most open work on each day."""
     tables = DataFolder(spark, data)
     return backlog.top_clients(tables.snapshots(), tables.catalog().queues)
 
 
-def counter_spikes(spark: SparkSession, data: str) -> DataFrame:
+def counter_spikes(spark: SparkSession, data: Data) -> DataFrame:
     """The queues that jump far above the client's own recent level."""
     tables = DataFolder(spark, data)
     return backlog.spikes(tables.snapshots(), tables.catalog().queues)
 
 
-def counter_trends(spark: SparkSession, data: str) -> DataFrame:
+def counter_trends(spark: SparkSession, data: Data) -> DataFrame:
     """The straight-line trend of each client's queues."""
     tables = DataFolder(spark, data)
     return backlog.trends(tables.snapshots(), tables.catalog().queues)
 
 
-def backlog_age(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def backlog_age(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """How long each open queue has gone without being emptied."""
     tables = DataFolder(spark, data)
     return backlog.ages(tables.snapshots(), tables.catalog().queues, today)
 
 
-def weekly_backlog_flow(spark: SparkSession, data: str) -> DataFrame:
+def weekly_backlog_flow(spark: SparkSession, data: Data) -> DataFrame:
     """The work that arrived and was cleared per client, queue and week."""
     tables = DataFolder(spark, data)
     return backlog.weekly_flow(tables.snapshots(), tables.catalog().queues)
 
 
-def backlog_source_combinations(spark: SparkSession, data: str) -> DataFrame:
+def backlog_source_combinations(spark: SparkSession, data: Data) -> DataFrame:
     """The sets of queues that are often long for one client on one day."""
     tables = DataFolder(spark, data)
     return backlog.long_together(tables.snapshots(), tables.catalog().queues)
 
 
-def firm_daily_backlog(spark: SparkSession, data: str) -> DataFrame:
+def firm_daily_backlog(spark: SparkSession, data: Data) -> DataFrame:
     """Each firm's open work per day, over all its partnerships."""
     tables = DataFolder(spark, data)
     return firms.firm_workload(tables.snapshots(), tables.catalog().queues)
 
 
-def backlog_hidden_by_shared_names(spark: SparkSession, data: str) -> DataFrame:
+def backlog_hidden_by_shared_names(spark: SparkSession, data: Data) -> DataFrame:
     """The open work that the report leaves out where partnerships share a name."""
     tables = DataFolder(spark, data)
     return firms.hidden_work(tables.snapshots(), tables.catalog().queues)
 
 
-def counter_correlations(spark: SparkSession, data: str) -> DataFrame:
+def counter_correlations(spark: SparkSession, data: Data) -> DataFrame:
     """Which counters are high together across clients and days."""
     tables = DataFolder(spark, data)
     return distributions.correlations(tables.snapshots(), tables.catalog().sources)
 
 
-def approx_counter_quantiles(spark: SparkSession, data: str) -> DataFrame:
+def approx_counter_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Each counter's weekly median and tail, from a sketch."""
     tables = DataFolder(spark, data)
     return distributions.weekly_quantiles(tables.snapshots(), tables.catalog().sources)
 
 
-def client_reporting_gaps(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def client_reporting_gaps(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """The runs of days on which a client has no snapshot."""
     return presence.reporting_gaps(DataFolder(spark, data).snapshots(), today)
 
 
-def daily_client_movement(spark: SparkSession, data: str) -> DataFrame:
+def daily_client_movement(spark: SparkSession, data: Data) -> DataFrame:
     """The clients seen, new, returned and dropped on each day."""
     return presence.daily_movement(DataFolder(spark, data).snapshots())
 
 
-def client_cohort_retention(spark: SparkSession, data: str) -> DataFrame:
+def client_cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
     """The share of each week's new clients that still reports in later weeks."""
     return presence.cohort_retention(DataFolder(spark, data).snapshots())
 
 
-def approx_active_clients(spark: SparkSession, data: str) -> DataFrame:
+def approx_active_clients(spark: SparkSession, data: Data) -> DataFrame:
     """Store a sketch of each day's clients and estimate the active ones over 1, 7 and 28 days."""
     sketches = presence.daily_sketches(DataFolder(spark, data).snapshots())
     return presence.active_clients(publish_table(sketches, work_folder(spark)).read())
 
 
-def client_workload_segments(spark: SparkSession, data: str) -> DataFrame:
+def client_workload_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Five learned segments of clients with similar counters."""
     tables = DataFolder(spark, data)
     return segments.workload_segments(tables.snapshots(), tables.catalog().sources)
 
 
-def next_day_backlog_forecast(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def next_day_backlog_forecast(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """Day-ahead predictions of the backlog for the last two weeks, learned from the time before."""
     tables, first_day = DataFolder(spark, data), today - timedelta(FORECAST_DAYS - 1)
     return forecast.forecast_backlog(tables.snapshots(), tables.catalog().queues, first_day)
 
 
-def client_dropout_risk(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def client_dropout_risk(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """Each client's risk of dropping out as it looked two weeks ago, and what then happened."""
     return dropout.dropout_risk(DataFolder(spark, data).snapshots(), today - dropout.HORIZON)
 
 
-def unusual_client_days(spark: SparkSession, data: str) -> DataFrame:
+def unusual_client_days(spark: SparkSession, data: Data) -> DataFrame:
     """The days on which a client's mix of open work departs most from its normal one."""
     tables = DataFolder(spark, data)
     return anomalies.unusual_days(tables.snapshots(), tables.catalog().queues)

@@ -9,82 +9,82 @@ from tallyhouse.plans.ingest import STATUS_FOLDER
 from tallyhouse.queries.common import TODAY
 from tallyhouse.session import work_folder
 from tallyhouse.sinks.table import publish_table
-from tallyhouse.sources.tables import DataFolder
+from tallyhouse.sources.tables import Data, DataFolder
 
 
-def response_field_inventory(spark: SparkSession, data: str) -> DataFrame:
+def response_field_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """The keys and value types that the service's records carry, and when each was seen."""
     return polling.field_inventory(DataFolder(spark, data).responses())
 
 
-def polling_outages(spark: SparkSession, data: str) -> DataFrame:
+def polling_outages(spark: SparkSession, data: Data) -> DataFrame:
     """The periods in which a firm's polls kept failing."""
     return polling.outages(DataFolder(spark, data).responses())
 
 
-def missed_polling_days(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def missed_polling_days(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """The days on which fewer polls than usual were stored for a firm."""
     return polling.missed_polls(DataFolder(spark, data).snapshots(), today)
 
 
-def shrunken_batches(spark: SparkSession, data: str) -> DataFrame:
+def shrunken_batches(spark: SparkSession, data: Data) -> DataFrame:
     """The polls that held under half the clients of the firm's recent ones."""
     return polling.shrunken_batches(DataFolder(spark, data).snapshots())
 
 
-def reconcile_responses_with_snapshots(spark: SparkSession, data: str) -> DataFrame:
+def reconcile_responses_with_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each accepted response reached the history once and in full."""
     tables = DataFolder(spark, data)
     return polling.reconcile_batches(tables.responses(), tables.snapshots(), tables.arrivals())
 
 
-def lake_schema_drift(spark: SparkSession, data: str) -> DataFrame:
+def lake_schema_drift(spark: SparkSession, data: Data) -> DataFrame:
     """How the schemas of the bucket's snapshot files disagree."""
     return lake.schema_drift(DataFolder(spark, data).bucket_objects(), STATUS_FOLDER)
 
 
-def lake_object_audit(spark: SparkSession, data: str) -> DataFrame:
+def lake_object_audit(spark: SparkSession, data: Data) -> DataFrame:
     """A verdict on every object in the bucket: stray, broken, misfiled or sound."""
     return lake.object_audit(DataFolder(spark, data).bucket_objects())
 
 
-def snapshot_quality_by_day(spark: SparkSession, data: str) -> DataFrame:
+def snapshot_quality_by_day(spark: SparkSession, data: Data) -> DataFrame:
     """How many of each day's snapshots have each defect."""
     return snapshots.quality_by_day(DataFolder(spark, data).snapshots())
 
 
-def counter_source_inventory(spark: SparkSession, data: str) -> DataFrame:
+def counter_source_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """The counters that are sent but not listed, or listed but no longer sent."""
     tables = DataFolder(spark, data)
     return snapshots.source_inventory(tables.snapshots(), tables.counter_sources())
 
 
-def ambiguous_openings(spark: SparkSession, data: str) -> DataFrame:
+def ambiguous_openings(spark: SparkSession, data: Data) -> DataFrame:
     """The report rows that depend on a tie between differing snapshots."""
     return snapshots.ambiguous_openings(DataFolder(spark, data).snapshots())
 
 
-def shared_trade_names(spark: SparkSession, data: str) -> DataFrame:
+def shared_trade_names(spark: SparkSession, data: Data) -> DataFrame:
     """The names that several partnerships use."""
     return identity.shared_names(DataFolder(spark, data).snapshots())
 
 
-def trade_name_variants(spark: SparkSession, data: str) -> DataFrame:
+def trade_name_variants(spark: SparkSession, data: Data) -> DataFrame:
     """The spellings of one name, and the one to keep."""
     return identity.name_variants(DataFolder(spark, data).snapshots())
 
 
-def trade_name_history(spark: SparkSession, data: str) -> DataFrame:
+def trade_name_history(spark: SparkSession, data: Data) -> DataFrame:
     """Publish the names that each partnership has had, and when."""
     history = identity.name_history(DataFolder(spark, data).snapshots())
     return publish_table(history, work_folder(spark)).read()
 
 
-def approx_heavy_trade_names(spark: SparkSession, data: str) -> DataFrame:
+def approx_heavy_trade_names(spark: SparkSession, data: Data) -> DataFrame:
     """The placeholder names that hold a large share of all snapshots, from a sketch."""
     return identity.heavy_names(DataFolder(spark, data).snapshots())
 
 
-def client_identity_groups(spark: SparkSession, data: str) -> DataFrame:
+def client_identity_groups(spark: SparkSession, data: Data) -> DataFrame:
     """The partnerships that belong to one business, through shared names and tax ids."""
     return identity.identity_groups(DataFolder(spark, data).snapshots())

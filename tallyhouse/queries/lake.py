@@ -11,12 +11,12 @@ from tallyhouse.queries.common import RECORD_FIELDS, SNAPSHOT_SUMMARY, TODAY, fl
 from tallyhouse.session import work_folder
 from tallyhouse.sinks.table import Table, publish_table
 from tallyhouse.sources.folders import read_objects
-from tallyhouse.sources.tables import DataFolder
+from tallyhouse.sources.tables import Data, DataFolder
 
 BUCKET_FOLDERS = ("status", "invoices", "payroll")
 
 
-def ingest_status_responses(spark: SparkSession, data: str) -> DataFrame:
+def ingest_status_responses(spark: SparkSession, data: Data) -> DataFrame:
     """Ingest all responses into a new lake and show its rows."""
     lake = ingest.open_lake(spark, work_folder(spark))
     ingest.ingest(DataFolder(spark, data).responses(), lake)
@@ -24,17 +24,17 @@ def ingest_status_responses(spark: SparkSession, data: str) -> DataFrame:
     return flat_view(lake.read(), *batch, *RECORD_FIELDS)
 
 
-def ingest_batch_receipts(spark: SparkSession, data: str) -> DataFrame:
+def ingest_batch_receipts(spark: SparkSession, data: Data) -> DataFrame:
     """One receipt per batch: records, object key and Madrid time."""
     return ingest.batch_receipts(DataFolder(spark, data).responses())
 
 
-def rejected_responses(spark: SparkSession, data: str) -> DataFrame:
+def rejected_responses(spark: SparkSession, data: Data) -> DataFrame:
     """The responses that ingest refuses, with the reason."""
     return ingest.refused_responses(DataFolder(spark, data).responses())
 
 
-def compact_status_lake(spark: SparkSession, data: str) -> DataFrame:
+def compact_status_lake(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the bucket's snapshot files, whose schemas drift, and show the published table."""
     bucket, objects = work_folder(spark), DataFolder(spark, data).bucket_objects()
     folder = ingest.STATUS_FOLDER
@@ -44,7 +44,7 @@ def compact_status_lake(spark: SparkSession, data: str) -> DataFrame:
     return flat_view(drift.conform(rows, shown), "firm_id", "ingestion_ts", *RECORD_FIELDS)
 
 
-def compact_folders_with_receipts(spark: SparkSession, data: str) -> DataFrame:
+def compact_folders_with_receipts(spark: SparkSession, data: Data) -> DataFrame:
     """Compact each data set of the bucket and say what was published for it."""
     bucket, objects = work_folder(spark), DataFolder(spark, data).bucket_objects()
     receipts = [
@@ -54,7 +54,7 @@ def compact_folders_with_receipts(spark: SparkSession, data: str) -> DataFrame:
     return spark.createDataFrame(map(astuple, receipts), compaction.RECEIPT_SCHEMA)
 
 
-def upsert_snapshot_batches(spark: SparkSession, data: str) -> DataFrame:
+def upsert_snapshot_batches(spark: SparkSession, data: Data) -> DataFrame:
     """Store the history and merge the arrivals into it, a corrected batch replacing the old one."""
     tables = DataFolder(spark, data)
     stored = arrivals.store_by_day(tables.snapshots(), work_folder(spark))
@@ -62,14 +62,14 @@ def upsert_snapshot_batches(spark: SparkSession, data: str) -> DataFrame:
     return flat_view(stored.read(), *SNAPSHOT_SUMMARY, "arrived_at")
 
 
-def compact_new_arrivals(spark: SparkSession, data: str) -> DataFrame:
+def compact_new_arrivals(spark: SparkSession, data: Data) -> DataFrame:
     """Store the history by day, add the arrivals to the days they fall on, and count the rows."""
     tables = DataFolder(spark, data)
     stored = arrivals.store_by_day(tables.snapshots(), work_folder(spark))
     return arrivals.append_arrivals(tables.arrivals(), stored)
 
 
-def quarantine_invalid_snapshots(spark: SparkSession, data: str) -> DataFrame:
+def quarantine_invalid_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     """Set aside the snapshots that the report drops, with the reason."""
     invalid = upkeep.invalid_snapshots(DataFolder(spark, data).snapshots())
     quarantine = publish_table(invalid, work_folder(spark)).read()
@@ -77,14 +77,14 @@ def quarantine_invalid_snapshots(spark: SparkSession, data: str) -> DataFrame:
     return flat_view(quarantine, *columns)
 
 
-def dedupe_stored_snapshots(spark: SparkSession, data: str) -> DataFrame:
+def dedupe_stored_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     """Rewrite the history without exact copies, noting how many each row had."""
     distinct = upkeep.distinct_snapshots(DataFolder(spark, data).snapshots())
     table = publish_table(distinct, work_folder(spark))
     return flat_view(table.read(), *SNAPSHOT_SUMMARY, "copies")
 
 
-def thin_old_snapshots(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def thin_old_snapshots(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """Rewrite the history with only opening and closing snapshots beyond the last 30 days."""
     snapshots = DataFolder(spark, data).snapshots()
     kept = upkeep.thinned_snapshots(snapshots, today - upkeep.FULL_DETAIL)

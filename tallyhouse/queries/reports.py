@@ -16,47 +16,47 @@ from tallyhouse.sinks.csv import read_csv
 from tallyhouse.sinks.sheet import upload_ranges
 from tallyhouse.sinks.table import Table, publish_table
 from tallyhouse.sources.parquet_objects import parquet_objects, read_files
-from tallyhouse.sources.tables import DataFolder
+from tallyhouse.sources.tables import Data, DataFolder
 
 
-def daily_counters(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def daily_counters(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """Each client's opening counters per day, today's gaps filled, by date and client."""
     rows = daily_report(DataFolder(spark, data).snapshots(), ReportOptions(today))
     return rows.orderBy(*REPORT_ORDER)
 
 
-def daily_counters_csv(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def daily_counters_csv(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """Export the daily report as a dated CSV and read it back."""
     rows = daily_report(DataFolder(spark, data).snapshots(), ReportOptions(today))
     return read_csv(spark, exports.export_report_csv(rows, work_folder(spark), today).path)
 
 
-def daily_counters_sheet(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def daily_counters_sheet(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """Publish the daily report as a spreadsheet grid and show the grid."""
     rows = daily_report(DataFolder(spark, data).snapshots(), ReportOptions(today))
     return Table(spark, exports.export_report_sheet(rows, work_folder(spark)).target).read()
 
 
-def sheet_upload_ranges(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def sheet_upload_ranges(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """The published grid in blocks that a spreadsheet client can upload one request at a time."""
     return upload_ranges(daily_counters_sheet(spark, data, today))
 
 
-def firm_daily_counters_csv(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def firm_daily_counters_csv(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """Export every firm's own daily report as CSV and read them all back."""
     snapshots = DataFolder(spark, data).snapshots()
     export = exports.export_firm_reports(snapshots, work_folder(spark), ReportOptions(today))
     return read_csv(spark, export.path)
 
 
-def raw_snapshots_csv(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def raw_snapshots_csv(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """Dump the whole history to a dated CSV, nested values as JSON, and read it back."""
     export = exports.export_raw_csv(DataFolder(spark, data).snapshots(), work_folder(spark), today)
     json_cells = {"clientAccount": "client_account_json", "counters": "counters_json"}
     return read_csv(spark, export.path).withColumnsRenamed(json_cells)
 
 
-def responses_to_daily_report(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def responses_to_daily_report(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """Take the raw responses through lake, compaction and both exports, and read the CSV back."""
     root, responses = work_folder(spark), DataFolder(spark, data).responses()
     options = ReportOptions(today)
@@ -64,57 +64,61 @@ def responses_to_daily_report(spark: SparkSession, data: str, today: date = TODA
     return read_csv(spark, run.csv.path)
 
 
-def daily_counters_from_lake(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def daily_counters_from_lake(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """The daily report straight from the bucket's small files, without compacting them."""
     files = parquet_objects(DataFolder(spark, data).bucket_objects(), STATUS_FOLDER)
     return daily_report(read_files(files, schemas.REPORT_INPUT), ReportOptions(today))
 
 
-def daily_counters_zero_filled(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def daily_counters_zero_filled(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """The daily report with 0 for every missing counter, for sums and charts."""
     options = ReportOptions(today, null_to_zero=True)
     return daily_report(DataFolder(spark, data).snapshots(), options)
 
 
-def daily_counters_madrid_days(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def daily_counters_madrid_days(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """The daily report cut at midnight in Madrid, like the lake's folders."""
     return daily_report(DataFolder(spark, data).snapshots(), ReportOptions(today, zone=LAKE_ZONE))
 
 
-def daily_counters_by_partnership(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def daily_counters_by_partnership(
+    spark: SparkSession, data: Data, today: date = TODAY
+) -> DataFrame:
     """The daily report per partnership, which shared names and renames cannot disturb."""
     snapshots = DataFolder(spark, data).snapshots()
     return daily_report(snapshots, ReportOptions(today), key=["partnership_id"])
 
 
-def daily_counters_all_sources(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def daily_counters_all_sources(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """The daily report with a column for every source in the data, listed or not."""
     return report.all_sources_report(DataFolder(spark, data).snapshots(), ReportOptions(today))
 
 
-def daily_counters_forward_filled(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def daily_counters_forward_filled(
+    spark: SparkSession, data: Data, today: date = TODAY
+) -> DataFrame:
     """The daily report with up to seven days of every gap filled from the last snapshot."""
     return report.forward_filled_report(DataFolder(spark, data).snapshots(), ReportOptions(today))
 
 
-def carried_forward_today(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def carried_forward_today(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """The clients missing today, with yesterday's closing counters."""
     return report.carried_rows(DataFolder(spark, data).snapshots(), ReportOptions(today))
 
 
-def next_day_closing_report(spark: SparkSession, data: str) -> DataFrame:
+def next_day_closing_report(spark: SparkSession, data: Data) -> DataFrame:
     """Publish each client's closing counters per day, dated the following day."""
     closings = report.closing_report(DataFolder(spark, data).snapshots(), ReportOptions())
     return publish_table(closings, work_folder(spark)).read()
 
 
-def counters_long_table(spark: SparkSession, data: str) -> DataFrame:
+def counters_long_table(spark: SparkSession, data: Data) -> DataFrame:
     """Publish one row per counter entry of each day's opening snapshot."""
     entries = report.opening_entries(DataFolder(spark, data).snapshots())
     return publish_table(entries, work_folder(spark)).read()
 
 
-def merge_arrivals_into_report(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def merge_arrivals_into_report(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """Store the daily report, then rebuild only the dates that the arrivals affect."""
     tables, options = DataFolder(spark, data), ReportOptions(today)
     snapshots = tables.snapshots()
@@ -123,25 +127,25 @@ def merge_arrivals_into_report(spark: SparkSession, data: str, today: date = TOD
     return stored.read()
 
 
-def report_restatements(spark: SparkSession, data: str) -> DataFrame:
+def report_restatements(spark: SparkSession, data: Data) -> DataFrame:
     """The reported values that late and corrected batches change."""
     tables = DataFolder(spark, data)
     return arrivals.restated_values(tables.snapshots(), tables.arrivals(), tables.catalog().sources)
 
 
-def report_change_feed(spark: SparkSession, data: str) -> DataFrame:
+def report_change_feed(spark: SparkSession, data: Data) -> DataFrame:
     """The inserts, updates and deletes from each report run to the next."""
     tables = DataFolder(spark, data)
     return past_runs.change_feed(tables.snapshots(), tables.report_runs())
 
 
-def backfill_carried_rows(spark: SparkSession, data: str) -> DataFrame:
+def backfill_carried_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The carried rows that each past report run showed."""
     tables = DataFolder(spark, data)
     return past_runs.past_carried_rows(tables.snapshots(), tables.report_runs(), ReportOptions())
 
 
-def status_at_report_runs(spark: SparkSession, data: str) -> DataFrame:
+def status_at_report_runs(spark: SparkSession, data: Data) -> DataFrame:
     """Each client's latest backlog, and its age, at the start of every report run."""
     tables = DataFolder(spark, data)
     queues = tables.catalog().queues

@@ -9,35 +9,35 @@ from tallyhouse.operators import counters, snapshots
 from tallyhouse.operators.readings import readings
 from tallyhouse.queries.common import TODAY, flat_view
 from tallyhouse.schemas import REPORT_SOURCES
-from tallyhouse.sources.tables import DataFolder
+from tallyhouse.sources.tables import Data, DataFolder
 
 _SHOWN = ("client", "ingested_at", "date", "counters_json")
 
 
-def valid_snapshots(spark: SparkSession, data: str) -> DataFrame:
+def valid_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     """The snapshots that the report considers: those with a name and a stamp."""
     return flat_view(snapshots.valid_snapshots(DataFolder(spark, data).snapshots()), *_SHOWN)
 
 
-def earliest_per_day(spark: SparkSession, data: str) -> DataFrame:
+def earliest_per_day(spark: SparkSession, data: Data) -> DataFrame:
     """Each client's opening snapshot of each day, whole."""
     valid = snapshots.valid_snapshots(DataFolder(spark, data).snapshots())
     return flat_view(snapshots.first_snapshots(valid), *_SHOWN)
 
 
-def latest_per_day(spark: SparkSession, data: str) -> DataFrame:
+def latest_per_day(spark: SparkSession, data: Data) -> DataFrame:
     """Each client's closing snapshot of each day, whole."""
     valid = snapshots.valid_snapshots(DataFolder(spark, data).snapshots())
     return flat_view(snapshots.last_snapshots(valid), *_SHOWN)
 
 
-def yesterday_latest(spark: SparkSession, data: str, today: date = TODAY) -> DataFrame:
+def yesterday_latest(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """The snapshot that would stand in for each client, should it stay missing today."""
     rows = DataFolder(spark, data).snapshots().where(on_days("ingestion_ts", [today - ONE_DAY]))
     return flat_view(snapshots.last_snapshots(snapshots.valid_snapshots(rows)), *_SHOWN)
 
 
-def pivot_counters(spark: SparkSession, data: str) -> DataFrame:
+def pivot_counters(spark: SparkSession, data: Data) -> DataFrame:
     """The report's columns for every poll of every client, not just the first of the day."""
     values = readings(DataFolder(spark, data).snapshots(), REPORT_SOURCES)
     return counters.spread_values(values, REPORT_SOURCES)

@@ -7,61 +7,61 @@ from tallyhouse.plans.report import ReportOptions
 from tallyhouse.queries.common import SNAPSHOT_SUMMARY, flat_view
 from tallyhouse.session import work_folder
 from tallyhouse.sinks.table import Table
-from tallyhouse.sources.tables import DataFolder
+from tallyhouse.sources.tables import Data, DataFolder
 from tallyhouse.streaming import alerts, responses, snapshots
 from tallyhouse.streaming.runner import catch_up
 
 
-def stream_ingest_responses(spark: SparkSession, data: str) -> DataFrame:
+def stream_ingest_responses(spark: SparkSession, data: Data) -> DataFrame:
     """Ingest the responses as a stream and describe the lake's batches."""
     tables, path = DataFolder(spark, data), work_folder(spark)
     catch_up(responses.continuous_ingest(tables.response_stream(), path))
     return lake_batches(Table(spark, path).read())
 
 
-def stream_poll_health(spark: SparkSession, data: str) -> DataFrame:
+def stream_poll_health(spark: SparkSession, data: Data) -> DataFrame:
     """Polling success and record volume in three-hour windows that slide by the hour."""
     tables, path = DataFolder(spark, data), work_folder(spark)
     catch_up(responses.poll_health(tables.response_stream(), path))
     return Table(spark, path).read().drop("month")
 
 
-def stream_delivery_lag(spark: SparkSession, data: str) -> DataFrame:
+def stream_delivery_lag(spark: SparkSession, data: Data) -> DataFrame:
     """How long after its response each batch was delivered."""
     tables, path = DataFolder(spark, data), work_folder(spark)
     catch_up(responses.delivery_lag(tables.response_stream(), tables.arrival_stream(), path))
     return Table(spark, path).read().drop("date")
 
 
-def stream_daily_counters(spark: SparkSession, data: str) -> DataFrame:
+def stream_daily_counters(spark: SparkSession, data: Data) -> DataFrame:
     """The table of daily opening counters, kept up to date as snapshots arrive."""
     tables, path = DataFolder(spark, data), work_folder(spark)
     catch_up(snapshots.daily_openings(tables.snapshot_stream(), path, ReportOptions()))
     return Table(spark, path).read().drop("entries")
 
 
-def stream_current_status(spark: SparkSession, data: str) -> DataFrame:
+def stream_current_status(spark: SparkSession, data: Data) -> DataFrame:
     """The live status board: one row per client with its latest counters."""
     tables, path = DataFolder(spark, data), work_folder(spark)
     catch_up(snapshots.current_status(tables.snapshot_stream(), path, ReportOptions()))
     return Table(spark, path).read().drop("shard")
 
 
-def stream_dedupe_snapshots(spark: SparkSession, data: str) -> DataFrame:
+def stream_dedupe_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     """The arriving snapshots that were never seen before, each once."""
     tables, path = DataFolder(spark, data), work_folder(spark)
     catch_up(snapshots.unseen_snapshots(tables.arrival_stream(), tables.snapshots(), path))
     return flat_view(Table(spark, path).read(), *SNAPSHOT_SUMMARY)
 
 
-def stream_client_presence(spark: SparkSession, data: str) -> DataFrame:
+def stream_client_presence(spark: SparkSession, data: Data) -> DataFrame:
     """The unbroken spells in which each client kept reporting."""
     tables, path = DataFolder(spark, data), work_folder(spark)
     catch_up(snapshots.presence_spells(tables.snapshot_stream(), path))
     return Table(spark, path).read().drop("ended_in")
 
 
-def stream_backlog_alerts(spark: SparkSession, data: str) -> DataFrame:
+def stream_backlog_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Alerts that open when a queue reaches 100 and close once it is below 50."""
     tables, path = DataFolder(spark, data), work_folder(spark)
     rule = alerts.AlertRule(tables.catalog().queues)

@@ -67,3 +67,12 @@ BUCKET_OBJECT = _struct(object_key=_TEXT, modified_at=_INSTANT, content=T.Binary
 COUNTER_SOURCE = _struct(source=_TEXT, area=_TEXT, kind=_TEXT)
 
 REPORT_RUN = _struct(run_id=_WHOLE, started_at=_INSTANT, started_by=_TEXT)
+
+INPUT_TABLES = {
+    "status_snapshots": SNAPSHOT,
+    "incoming_snapshots": ARRIVAL,
+    "status_responses": RESPONSE,
+    "lake_objects": BUCKET_OBJECT,
+    "counter_sources": COUNTER_SOURCE,
+    "report_runs": REPORT_RUN,
+}

@@ -1,5 +1,8 @@
 """Read Parquet tables, in one go or as streams."""
 
+import posixpath
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,13 +14,25 @@ from tallyhouse.sinks.table import Table
 from tallyhouse.sources.catalog import CounterCatalog
 from tallyhouse.storage import Storage
 
+# A folder that holds each input table as <name>.parquet, or the path of each table by its name.
+Data = str | Mapping[str, str]
+
+
+def table_paths(folder: str) -> dict[str, str]:
+    """Where a data folder keeps each input table."""
+    return {name: posixpath.join(folder, f"{name}.parquet") for name in schemas.INPUT_TABLES}
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A published table, or else the Parquet file or dataset at ``path``, with all its columns."""
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A published table, or else the Parquet file or dataset at ``path``.
+
+    It has all its own columns, unless ``schema`` declares those of the Parquet files.
+    """
     if not Storage(spark, path).exists():
         raise FileNotFoundError(f"The input does not exist: {path}")
-    published = Table(spark, path)
-    return published.read() if published.exists else _with_instant_stamp(spark.read.parquet(path))
+    if (published := Table(spark, path)).exists:
+        return published.read()
+    return _with_instant_stamp(spark.read.load(path, "parquet", schema))
 
 
 def stream_table(
@@ -35,34 +50,34 @@ def stream_table(
 
 
 class DataFolder:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """The input tables. Each is a Parquet file, a folder of files or a published table."""
 
-    def __init__(self, spark: SparkSession, folder: str, bytes_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, data: Data, bytes_per_batch: int | None = None):
         self._spark = configure(spark)
-        self._folder = str(folder).rstrip("/")
+        self._paths = data if isinstance(data, Mapping) else table_paths(data)
         self._bytes_per_batch = bytes_per_batch
 
     def snapshots(self) -> DataFrame:
         """The compacted history."""
-        return self._with_own_schema("status_snapshots")
+        return self._read("status_snapshots")
 
     def arrivals(self) -> DataFrame:
         """The snapshots delivered since the history was compacted."""
-        return self._with_own_schema("incoming_snapshots")
+        return self._read("incoming_snapshots")
 
     def responses(self) -> DataFrame:
         """The service's raw answers."""
-        return spread(self._declared("status_responses", schemas.RESPONSE))
+        return spread(self._read("status_responses", schemas.RESPONSE))
 
     def bucket_objects(self) -> DataFrame:
         """A bucket of small files, one row per file."""
-        return spread(self._declared("lake_objects", schemas.BUCKET_OBJECT))
+        return spread(self._read("lake_objects", schemas.BUCKET_OBJECT))
 
     def report_runs(self) -> DataFrame:
-        return self._declared("report_runs", schemas.REPORT_RUN)
+        return self._read("report_runs", schemas.REPORT_RUN)
 
     def counter_sources(self) -> DataFrame:
-        return self._declared("counter_sources", schemas.COUNTER_SOURCE)
+        return self._read("counter_sources", schemas.COUNTER_SOURCE)
 
     def catalog(self) -> CounterCatalog:
         return CounterCatalog.load(self.counter_sources())
@@ -77,13 +92,12 @@ class DataFolder:
         return self._stream("status_responses", schemas.RESPONSE)
 
     def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
-
-    def _with_own_schema(self, name: str) -> DataFrame:
-        return _with_instant_stamp(self._spark.read.parquet(self._path(name)))
+        if name not in self._paths:
+            raise ValueError(f"No path is given for the table {name}.")
+        return self._paths[name]
 
-    def _declared(self, name: str, schema: T.StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(self._path(name))
+    def _read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        return read_table(self._spark, self._path(name), schema)
 
     def _stream(self, name: str, schema: T.StructType) -> DataFrame:
         return stream_table(self._spark, self._path(name), schema, self._bytes_per_batch)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.queries import with_terms
-from tests.rows import TABLE_SCHEMAS
+from tallyhouse.schemas import INPUT_TABLES
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
@@ -20,7 +20,7 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a whole DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
+        for name in INPUT_TABLES:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return database.sql(statement).to_arrow_table()
 

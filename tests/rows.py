@@ -16,15 +16,6 @@ from tallyhouse import schemas
 A = "banking_reconcile_pending"
 B = "invoicing_inbox_new"
 
-TABLE_SCHEMAS = {
-    "status_snapshots": schemas.SNAPSHOT,
-    "incoming_snapshots": schemas.ARRIVAL,
-    "status_responses": schemas.RESPONSE,
-    "lake_objects": schemas.BUCKET_OBJECT,
-    "counter_sources": schemas.COUNTER_SOURCE,
-    "report_runs": schemas.REPORT_RUN,
-}
-
 _KINDS = {
     "banking_account_sync_error": "fault",
     "invoicing_scan_accountant_consumed": "total",
@@ -95,6 +86,6 @@ def files_under(root: Path | str) -> dict[str, bytes]:
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A data folder with these rows. Tables that are not named are empty, but for the catalog."""
     tables.setdefault("counter_sources", CATALOG)
-    for name, schema in TABLE_SCHEMAS.items():
+    for name, schema in schemas.INPUT_TABLES.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)

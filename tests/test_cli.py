@@ -55,12 +55,16 @@ def test_the_stages_one_by_one_from_landed_bodies(spark, run, tmp_path):
     assert os.path.isdir(f"{firms['files']}/firm_id=7")
 
 
-def test_the_daily_run(spark, run, data, tmp_path):
+def test_the_daily_run_and_a_query_over_its_history(spark, run, data, tmp_path):
     places = f"--bucket {tmp_path}/bucket --out {tmp_path}/out --target {tmp_path}/tab"
     run(f"daily --responses {data}/status_responses.parquet {places} --today 2024-10-31")
     expected = run_sql(data, sql_statements()["responses_to_daily_report"])
     assert_same_rows(read_csv(spark, f"{tmp_path}/out/counters_2024-10-31"), expected)
 
+    history = f"--status-snapshots {tmp_path}/bucket/status_grouped"
+    run(f"query daily_counters {history} --target {tmp_path}/again --today 2024-10-31")
+    assert_same_rows(Table(spark, f"{tmp_path}/again").read(), expected)
+
 
 def test_a_command_leaves_nothing_in_the_shared_folder(spark, run, data, tmp_path):
     def work_folders() -> list[str]:
@@ -119,11 +123,12 @@ def test_streams_and_named_queries(spark, run, data, tmp_path):
     assert [version["in_use"] for version in versions] == [False, True]
 
 
-def test_help_lists_every_query_with_its_purpose(capsys):
+def test_help_and_readme_list_every_query_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
-    shown = capsys.readouterr().out
-    assert all(name in shown and run.__doc__ in shown for name, run in named_queries().items())
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for text in (capsys.readouterr().out, readme):
+        assert all(name in text and run.__doc__ in text for name, run in named_queries().items())
 
 
 @pytest.mark.parametrize(
@@ -135,6 +140,7 @@ def test_help_lists_every_query_with_its_purpose(capsys):
         (["sheet", "--local", ".", "--target", ""], "must not be empty"),
         (["report", "--out", "o"], "bucket and a key"),
         (["report", "--out", "o", "--zone", "Mars/Olympus"], "unknown time zone"),
+        (["query", "daily_counters", "--target", "t"], "Name --data"),
         (["raw", "--out", "o", "--local", "/no/such/file"], "does not exist"),
     ],
 )
