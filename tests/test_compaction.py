@@ -115,6 +115,14 @@ def test_drifting_schemas_are_reconciled_by_name(spark, tmp_path):
     )
 
 
+def test_a_column_that_is_nested_here_and_plain_there_fails_the_run(spark, tmp_path):
+    plain = parquet_bytes([{"counters": "none"}])
+    bucket = write_files(tmp_path, {"status/1.parquet": TWO_ROWS, "status/2.parquet": plain})
+    with pytest.raises(PythonException, match="Cannot read status/"):
+        compact_folder(spark, bucket, "status")
+    assert not Table(spark, f"{bucket}/status_grouped").exists
+
+
 def test_columns_that_differ_in_case_are_both_kept(spark, tmp_path):
     files = {
         "status/1.parquet": parquet_bytes([{"note": "a", "inner": {"x": 1}}]),
