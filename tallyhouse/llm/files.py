@@ -1,0 +1,57 @@
+"""Files that tasks read and write themselves, in a folder that all executors share."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from tallyhouse.storage import Storage
+
+# Hadoop's names for the file systems that Arrow calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def full_name(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same in every task."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.makeQualified(hadoop_path).toString()
+
+
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """The full name of an output folder, which must not exist yet."""
+    if Storage(spark, folder).exists():
+        raise FileExistsError(f"The output folder exists: {folder}")
+    return full_name(spark, folder)
+
+
+def open_file(name: str) -> pa.NativeFile:
+    """Open a file, given by its full name, for reading at any position."""
+    files, path = _locate(name)
+    return files.open_input_file(path)
+
+
+@contextmanager
+def whole_file(name: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears only once it is complete.
+
+    Each attempt of a task has its own hidden draft, so a retry simply takes the place of an attempt
+    that was lost.
+    """
+    files, path = _locate(name)
+    folder, base = posixpath.split(path)
+    draft = f"{folder}/.{base}.{uuid.uuid4().hex}.draft"
+    files.create_dir(folder)
+    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    files.move(draft, path)
+
+
+def _locate(name: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = name.partition(":")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
