@@ -26,7 +26,11 @@ _SET_WEIGHT = 256
 
 
 def similar_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_weight: int = 1 << 20
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    tile_weight: int = 1 << 20,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Per row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -39,12 +43,13 @@ def similar_groups(
     a null id, whose component is null. Rows that share an id are each compared by their own text
     and share a component. Other columns are ignored.
 
-    A task holds about twice ``tile_weight`` tokens at most; larger cells are cut into tiles.
+    A task holds about ``block_bytes`` of text at a time, or twice ``tile_weight`` tokens; larger
+    cells are cut into tiles. Neither size changes the result.
     """
     if not (0 < percent <= 100 and shingle_words > 0):
         raise ValueError("Shingles need a word, and the similarity is 1 to 100 percent.")
     with work_tables(docs.sparkSession) as store:
-        rows = store(shingle_sets(docs, shingle_words, percent))
+        rows = store(shingle_sets(docs, shingle_words, percent, block_bytes))
         hopeful = rows.where("digest IS NOT NULL")
         first, tokens = F.min("doc_id").alias("doc_id"), F.any_value("tokens").alias("tokens")
         sets = store(hopeful.groupBy("digest").agg(first, tokens))

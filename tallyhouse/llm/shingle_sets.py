@@ -21,7 +21,7 @@ _REPLY = "sender int, bucket int, levels binary"
 _SET = "doc_id long, n_shingles long, digest binary, tokens binary"
 
 
-def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int = 4 << 20) -> DataFrame:
+def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, the set's ordered ``tokens`` and their ``digest``.
 
     The last two are null where the set can have no partner of that similarity: it is empty, has no

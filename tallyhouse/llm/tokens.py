@@ -3,9 +3,11 @@
 import os
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -17,9 +19,13 @@ ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 4 << 20
 
 _CACHED_WORDS = 1 << 20
-_WORDS_PER_CALL = 1024
 # The first UTF-8 bytes of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# The bytes of a blank and Latin-1 letters, which the byte-level pattern leaves in one piece.
+_PLAIN_WORD = r"^ ?([A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
+# A byte-level vocabulary spells the bytes that do not print as the characters from 256 on.
+_UNPRINTED = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SPELLING = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
 
 
 @dataclass(frozen=True)
@@ -36,17 +42,25 @@ class Encoding:
 
 
 class Encoder:
-    """One task's tokenizer, with a bounded memory of the words that it has encoded."""
+    """One task's tokenizer, with a bounded memory of the words that it has encoded.
+
+    Only texts for a plain byte-level tokenizer are cut into words. For any other they stay whole.
+    """
 
     def __init__(self, encoding: Encoding):
         self._tokenizer = Tokenizer.from_str(encoding.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._opens_word = _word_openers(self._tokenizer)
+        self._byte_level = _is_plain_byte_level(self._tokenizer)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._letter = _one_of(ascii_letters.encode())
+        self._ends_letters = (np.arange(256) < 128) & ~self._letter & ~_one_of("".join(added).encode())
+        unsafe = _WIDE_SPACE_LEADS + bytes(token.encode()[0] for token in added)
+        self._visible = (np.arange(256) > ord(" ")) & ~_one_of(unsafe)
         # The empty word stands for the end of a document.
         self._words = pa.array([b""], pa.large_binary())
         self._ids = np.array([encoding.end_id], ID_TYPE)
-        self._sizes = np.ones(1, np.int64)
+        self._bounds = np.array([0, 1])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's ids.
@@ -54,17 +68,30 @@ class Encoder:
         Null counts as empty. No special tokens are added.
         """
         data, limits = flat_bytes(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        cuts = self._token_edges(data) if self._byte_level else np.zeros(len(data) + 1, bool)
+        # The last byte of a text was judged by the first of the next.
         cuts[limits[limits > 0] - 1] = False
         cuts[limits] = True
         starts = np.flatnonzero(cuts)
         ends = np.searchsorted(starts, limits[1:])
         entries = self._entries(binaries(data, np.insert(starts, ends, limits[1:])))
-        sizes = self._sizes[entries]
-        ids = self._ids[ranges(bounds_of(self._sizes)[entries], sizes)]
+        sizes = np.diff(self._bounds)[entries]
+        ids = self._ids[ranges(self._bounds[entries], sizes)]
         return ids, bounds_of(sizes)[np.append(0, ends + np.arange(1, len(limits)))]
 
+    def _token_edges(self, data: np.ndarray) -> np.ndarray:
+        """Places before which the byte-level pattern always cuts, whatever surrounds them.
+
+        Those are the end of a run of letters, a blank or line break before a visible character, and
+        the end of such a line break. Places in or next to added tokens are left out.
+        """
+        cuts = np.zeros(len(data) + 1, bool)
+        before, visible = data[:-1], self._visible[data[1:]]
+        breaks = (before == ord("\n")) & visible
+        cuts[1 : len(data)] = breaks | self._letter[before] & self._ends_letters[data[1:]]
+        cuts[: len(before)] |= breaks | (before == ord(" ")) & visible
+        return cuts
+
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the memory, to which the new ones are added."""
         if len(self._words) > _CACHED_WORDS or len(self._ids) > 8 * _CACHED_WORDS:
@@ -72,40 +99,44 @@ class Encoder:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = coded.dictionary
-        ids, sizes = [self._ids], [self._sizes]
-        for start in range(known, len(self._words), _WORDS_PER_CALL):
-            raw = self._words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            new = [word.decode(errors="replace") for word in raw]
-            encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new)))
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        self._remember(self._words[known:])
         return coded.indices.to_numpy()[known:]
 
+    def _remember(self, words: pa.Array) -> None:
+        """Encode new words. Plain ones go straight to the model, which is three times as fast."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False) & self._byte_level
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], []
+        for word, is_plain in zip(words.to_numpy(False), plain.tolist()):
+            if is_plain:
+                ids += [token.id for token in tokenize(word.decode("latin-1").translate(_BYTE_SPELLING))]
+            else:
+                text = word.decode(errors="replace")
+                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            ends.append(len(ids))
+        self._bounds = np.append(self._bounds, np.array(ends, np.int64) + len(self._ids))
+        self._ids = np.append(self._ids, np.array(ids, ID_TYPE))
+
     def _forget_later_half(self) -> None:
         """Frequent words turn up early, so those are the ones to keep."""
         self._words = self._words[: (len(self._words) + 1) // 2]
-        self._sizes = self._sizes[: len(self._words)]
-        self._ids = self._ids[: self._sizes.sum()]
-
+        self._bounds = self._bounds[: len(self._words) + 1]
+        self._ids = self._ids[: self._bounds[-1]]
 
-def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
-    """The bytes that, after a blank, allow a cut before that blank without changing any id.
 
-    The byte-level pattern always starts a new token at a blank that precedes a visible character,
-    unless that character begins an added token. For other tokenizers texts stay whole.
-    """
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
-    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    opens = np.zeros(256, bool)
-    if (
+    return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(b" " in token for token in added)
-        and not any(token.rstrip for token in tokenizer.get_added_tokens_decoder().values())
-    ):
-        opens[ord(" ") + 1 :] = True
-        opens[_WIDE_SPACE_LEADS + [token[0] for token in added]] = False
-    return opens
+        and not any(
+            token.lstrip or token.rstrip or token.single_word or token.content.split() != [token.content]
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
+    )
+
+
+def _one_of(members: bytes) -> np.ndarray:
+    """A table that tells for each byte whether it is among ``members``."""
+    return np.isin(np.arange(256), list(members))
