@@ -58,13 +58,17 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         )
     )
     held = F.make_valid_utf8(F.col("doc.text").cast("string"))
-    terms = _disclosing_terms(_mentions(holders, held, policy), docs.select(text.alias("text")), policy)
-
-    spans = F.concat(F.transform("found", lambda span: span.dropFields("entity")), _term_spans(held))
-    marked = holders.join(terms, "holder", "left").select("doc", spans.alias("spans"))
-    rewritten = replaced(held, F.col("spans"), _replacement)
-    clean = docs.where(F.size(found) == 0).withColumns({"spans": F.array(), "sanitized_text": F.col("text")})
-    return marked.select("doc.*", "spans", rewritten.alias("sanitized_text")).union(clean)
+    mentions = _mentions(holders, held, policy)
+    terms = _disclosing_terms(mentions, docs.select(text.alias("text")), policy)
+
+    spans = F.concat(F.transform("found", lambda at: at.dropFields("entity")), _term_spans(held))
+    rewritten = (
+        holders.join(terms, "holder", "left")
+        .select("doc", spans.alias("spans"))
+        .withColumn("sanitized_text", replaced(held, F.col("spans"), _replacement))
+        .select("doc.*", "spans", "sanitized_text")
+    )
+    return rewritten.union(docs.where(F.size(found) == 0).select("*", F.array(), "text"))
 
 
 def _mentions(holders: DataFrame, text: Column, policy: Policy) -> DataFrame:

@@ -3,6 +3,7 @@
 Offsets count code points from 0, and ends are exclusive.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from operator import add
 
@@ -10,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCAN_BLOCK = 256
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
 
 Slicer = Callable[[Column, Column], Column]
 
@@ -28,7 +28,7 @@ def with_slices(text: Column, body: Callable[[Slicer], Column]) -> Column:
 
     def cut(wide: Column, start: Column, end: Column) -> Column:
         part = F.substring(wide, 4 * start + 1, 4 * (end - start))
-        return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
     return let(F.encode(text, "UTF-32"), lambda wide: body(lambda *ends: cut(wide, *ends)))
 
