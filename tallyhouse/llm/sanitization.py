@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.personal_data import personal_spans
+from tallyhouse.llm.tasks import Store, work_tables
 from tallyhouse.llm.text_spans import Slicer, matches, replaced, with_slices
 from tallyhouse.session import materialized
 
@@ -58,8 +59,9 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         )
     )
     held = F.make_valid_utf8(F.col("doc.text").cast("string"))
-    mentions = _mentions(holders, held, policy)
-    terms = _disclosing_terms(mentions, docs.select(text.alias("text")), policy)
+    with work_tables(docs.sparkSession) as store:
+        mentions, corpus = store(_mentions(holders, held, policy)), docs.select(text.alias("text"))
+        terms = materialized(_disclosing_terms(mentions, corpus, policy, store))
 
     spans = F.concat(F.transform("found", lambda at: at.dropFields("entity")), _term_spans(held))
     rewritten = (
@@ -86,10 +88,12 @@ def _mentions(holders: DataFrame, text: Column, policy: Policy) -> DataFrame:
         return F.transform("found", mention)
 
     padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return materialized(holders.select("holder", F.inline_outer(with_slices(padded, contexts))))
+    return holders.select("holder", F.inline_outer(with_slices(padded, contexts)))
 
 
-def _disclosing_terms(mentions: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
+def _disclosing_terms(
+    mentions: DataFrame, corpus: DataFrame, policy: Policy, store: Store
+) -> DataFrame:
     """Per ``holder``, the terms to be ``generalized`` and those to be ``removed``."""
 
     def attested(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -99,7 +103,7 @@ def _disclosing_terms(mentions: DataFrame, corpus: DataFrame, policy: Policy) ->
 
     mentions = mentions.withColumn("place", F.xxhash64("context"))
     entities = attested(mentions, ["entity"], "n_entity")
-    meetings = materialized(
+    meetings = store(
         mentions.join(entities, "entity").select(
             "holder", "entity", "n_entity", "place", _each_term(F.col("context"))
         )
