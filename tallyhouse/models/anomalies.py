@@ -1,4 +1,4 @@
-"""Days on which a client's mix of open work departs from its own normal mix."""
+"""Days on which a client's mix of counters departs from its own normal mix."""
 
 from collections.abc import Sequence
 
@@ -7,53 +7,66 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import log_work
 from tallyhouse.operators.numbering import with_row_numbers
-from tallyhouse.operators.readings import daily_series
+from tallyhouse.operators.readings import SERIES, daily_series
 from tallyhouse.operators.snapshots import CLIENT_DAY
 from tallyhouse.session import checkpointed
 
-# Scales a median absolute deviation to the standard deviation of a normal distribution.
-_MAD_TO_SIGMA = 1.4826
+# Scale a median and a mean absolute deviation to the standard deviation of a normal distribution.
+_MEDIAN_TO_SIGMA, _MEAN_TO_SIGMA = 1.4826, 1.2533
 
-# The least spread assumed on the logarithmic scale, so that a steady queue may move a little.
+# The least spread assumed on the logarithmic scale, so that a steady counter may move a little.
 _MIN_SPREAD = 0.35
 
-_MIN_QUEUES = 3
-
 
 def unusual_days(
-    snapshots: DataFrame, queues: Sequence[str], min_score: float = 5.0, min_days: int = 14
+    snapshots: DataFrame,
+    sources: Sequence[str],
+    running_totals: Sequence[str] = (),
+    min_score: float = 5.0,
+    pooled_days: float = 7.0,
 ) -> DataFrame:
-    """Rank the client-days whose mix of ``queues`` is unusual for that client.
+    """Score every client-day by its mix of ``sources``, and rank those that reach ``min_score``.
+
+    On the logarithmic scale, a value is expected to be the client's usual level for the counter
+    plus the level of the day. A day on which all counters are high, or all were cleared, is thus
+    normal. ``score`` is the largest departure from that, in units of the counter's usual spread,
+    and ``source`` the counter that departs. Levels are medians, so odd days cannot hide themselves.
 
-    On the logarithmic scale, a value is expected to be the client's usual level for the queue plus
-    the level of the day. A day on which all queues are long, or all were cleared, is thus normal.
-    ``score`` is the largest departure from that, in units of the queue's usual spread, and
-    ``source`` the queue that departs. All three are medians, so odd days cannot hide themselves.
+    The ``running_totals`` among the sources count by their rise per day. A client's own spread is
+    blended with that of all clients, which weighs as much as ``pooled_days`` of its history, so
+    short histories are scored too.
     """
-    queue, day = Window.partitionBy("client", "source"), Window.partitionBy(*CLIENT_DAY)
-    level, departure = F.col("level"), F.col("departure")
-    spread = F.greatest(_MAD_TO_SIGMA * F.median(F.abs(departure)).over(queue), F.lit(_MIN_SPREAD))
+    series, day = Window.partitionBy(*SERIES), Window.partitionBy(*CLIENT_DAY)
+    level, departure, days_known = F.col("level"), F.col("departure"), F.col("days_known")
+    own_spread = _MEDIAN_TO_SIGMA * F.median(F.abs(departure)).over(series)
+    departures = checkpointed(
+        _with_rises(daily_series(snapshots, sources), running_totals)
+        .withColumn("level", log_work(F.col("value")))
+        .withColumn("lift", level - F.median(level).over(series))
+        .withColumn("departure", F.col("lift") - F.median("lift").over(day))
+        .withColumns({"days_known": F.count("*").over(series), "own": own_spread})
+    )
+    pooled = departures.groupBy("source").agg(
+        (_MEAN_TO_SIGMA * F.avg(F.abs(departure))).alias("pooled")
+    )
+    blend = (days_known * F.col("own") + pooled_days * F.col("pooled")) / (days_known + pooled_days)
     expected = F.greatest(F.expm1(level - departure), F.lit(0.0)).alias("expected")
-    worst = F.max(F.struct("score", "source", "value", expected)).alias("worst")
     days = (
-        daily_series(snapshots, queues)
-        .withColumn("level", log_work(F.col("value")))
-        .withColumns(
-            {"days": F.count("*").over(queue), "lift": level - F.median(level).over(queue)}
-        )
-        .where(F.col("days") >= min_days)
-        .withColumns(
-            {
-                "queues": F.count("*").over(day),
-                "departure": F.col("lift") - F.median("lift").over(day),
-            }
-        )
-        .where(F.col("queues") >= _MIN_QUEUES)
-        .withColumn("score", F.abs(departure) / spread)
+        departures.join(pooled, "source")
+        .withColumn("score", F.abs(departure) / F.greatest(blend, F.lit(_MIN_SPREAD)))
         .where(F.col("score") >= min_score)
         .groupBy(*CLIENT_DAY)
-        .agg(worst)
+        .agg(F.max(F.struct("score", "source", "value", expected)).alias("worst"))
         .select(*CLIENT_DAY, "worst.*")
     )
     ranked = with_row_numbers(checkpointed(days).orderBy(F.desc("score"), *CLIENT_DAY), "rank")
     return ranked.select("rank", *days.columns)
+
+
+def _with_rises(series: DataFrame, running_totals: Sequence[str]) -> DataFrame:
+    """Replace each running total by its rise per day. One that fell has restarted from 0."""
+    in_order, value = Window.partitionBy(*SERIES).orderBy("date"), F.col("value").cast("double")
+    before, elapsed = F.lag(value).over(in_order), F.datediff("date", F.lag("date").over(in_order))
+    rise = F.when(value < before, value).otherwise(value - before) / elapsed
+    measured = F.when(F.col("source").isin(*running_totals), rise).otherwise(value)
+    return series.withColumn("value", measured).where(F.col("value").isNotNull())

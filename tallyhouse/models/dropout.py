@@ -23,19 +23,25 @@ from tallyhouse.session import checkpointed
 _WEEK = 7
 HORIZON = timedelta(weeks=2)
 
-_HISTORY_DAYS = 42
-_TRAINING_DAYS = tuple(HORIZON + timedelta(days) for days in (0, 3, 7, 10))
-
 
 def dropout_risk(
-    snapshots: DataFrame, scoring_day: date, sources: Sequence[str] = REPORT_SOURCES
+    snapshots: DataFrame,
+    scoring_day: date,
+    sources: Sequence[str] = REPORT_SOURCES,
+    training_lags: Sequence[int] = (0, 3, 7, 10),
 ) -> DataFrame:
     """Each current client's ``risk`` of dropping out, from snapshots up to ``scoring_day`` only.
 
     ``dropped_out`` is what then happened, for evaluating the model; it means something only once
     the history reaches two weeks past the scoring day.
+
+    ``training_lags`` bounds the labelled sample: the model learns from one row per client for each
+    of these numbers of days before the last day whose outcome is known. The features of each row
+    use the client's whole history up to that day.
     """
-    days = [scoring_day, *(scoring_day - earlier for earlier in _TRAINING_DAYS)]
+    if min(training_lags, default=-1) < 0:
+        raise ValueError("Training needs at least one day, and none whose outcome is still open.")
+    days = [scoring_day, *(scoring_day - HORIZON - timedelta(lag) for lag in set(training_lags))]
     examples = checkpointed(_examples(_daily_activity(snapshots, sources), days))
     examples = examples.withColumns(
         {"features": array_to_vector("features"), "label": F.col("dropped_out").cast("double")}
@@ -87,12 +93,12 @@ def _examples(activity: DataFrame, scoring_days: list[date]) -> DataFrame:
     def change(measure: str, recent_days: int) -> Column:
         """The log ratio of a measure's recent mean to its mean before the last two weeks."""
         recent = F.avg(within(0, recent_days - 1, measure))
-        earlier = F.avg(within(2 * _WEEK, _HISTORY_DAYS, measure))
+        earlier = F.avg(F.when(age >= 2 * _WEEK, F.col(measure)))
         return F.log((recent + 0.02) / (earlier + 0.02))
 
     days_unseen = F.min(within(0, _WEEK - 1, age))
-    days_known = F.max(within(0, _HISTORY_DAYS, age))
-    last_cleared = F.min(within(0, _HISTORY_DAYS, F.when(F.col("clearing") > 0.2, age)))
+    days_known = F.max(age)
+    last_cleared = F.min(F.when((age >= 0) & (F.col("clearing") > 0.2), age))
     days_uncleared = F.least(F.coalesce(last_cleared, days_known), F.lit(3 * _WEEK))
     features = [
         days_unseen,
@@ -108,7 +114,7 @@ def _examples(activity: DataFrame, scoring_days: list[date]) -> DataFrame:
     return (
         activity.withColumn("scoring_day", F.explode(F.lit(scoring_days)))
         .withColumn("age", F.datediff("scoring_day", "date"))
-        .where(age.between(-2 * _WEEK, _HISTORY_DAYS))
+        .where(age >= -2 * _WEEK)
         .groupBy("client", "scoring_day")
         .agg(
             F.max(within(0, _WEEK - 1, "date")).alias("last_seen_on"),

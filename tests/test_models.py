@@ -124,19 +124,44 @@ def test_a_changed_mix_is_unusual_but_a_busy_day_is_not(spark):
     )
 
 
+def test_a_week_of_history_shows_an_unusual_queue_or_rise(spark):
+    pick, sources, rows = random.Random(2), [*QUEUES[:4], "scans"], []
+    for client in "Alba", "Brisa", "Cedro", "Duna":
+        scans = 0
+        for day in range(1, 8):
+            counts = [pick.randint(35, 45) for _ in range(4)]
+            counts[0] *= 200 if (client, day) == ("Alba", 4) else 1
+            scans += 5_000 if (client, day) == ("Brisa", 3) else 10
+            rows.append(snapshot(client, f"03-0{day} 06:00", list(zip(sources, [*counts, scans]))))
+    found = unusual_days(frame(spark, rows), sources, ["scans"]).select("client", "date", "source")
+    assert_same_rows(
+        found, [("Alba", date(2024, 3, 4), QUEUES[0]), ("Brisa", date(2024, 3, 3), "scans")]
+    )
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "awkward"])
 def test_unusual_days_equal_a_plain_computation(spark, data_folders, folder):
     expected = """
-        WITH lifts AS (
-            SELECT *, ln(1 + greatest(value, 0)) AS level, level - median(level) OVER queue AS lift
-            FROM daily_values WHERE kind = 'backlog'
-            WINDOW queue AS (PARTITION BY client, source) QUALIFY count(*) OVER queue >= 14
+        WITH measures AS (
+            SELECT client, date, source, CASE
+                WHEN kind <> 'total' THEN value
+                WHEN value < lag(value) OVER days THEN value / (date - lag(date) OVER days)
+                ELSE (value - lag(value) OVER days) / (date - lag(date) OVER days)
+            END AS measure
+            FROM daily_values
+            WINDOW days AS (PARTITION BY client, source ORDER BY date) QUALIFY measure IS NOT NULL
+        ), lifts AS (
+            SELECT *, ln(1 + greatest(measure, 0)) AS level,
+                level - median(level) OVER (PARTITION BY client, source) AS lift
+            FROM measures
         ), departures AS (
-            SELECT *, abs(lift - median(lift) OVER day) AS departure FROM lifts
-            WINDOW day AS (PARTITION BY client, date) QUALIFY count(*) OVER day >= 3
+            SELECT *, abs(lift - median(lift) OVER (PARTITION BY client, date)) AS departure
+            FROM lifts
         ), spreads AS (
-            SELECT *, 1.4826 * median(departure) OVER (PARTITION BY client, source) AS spread
-            FROM departures
+            SELECT *, count(*) OVER own AS known,
+                1.2533 * avg(departure) OVER (PARTITION BY source) AS pooled,
+                (known * 1.4826 * median(departure) OVER own + 7 * pooled) / (known + 7) AS spread
+            FROM departures WINDOW own AS (PARTITION BY client, source)
         )
         SELECT client, date, max(departure / greatest(spread, 0.35)) AS score
         FROM spreads GROUP BY ALL HAVING score >= 5"""
