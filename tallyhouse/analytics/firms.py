@@ -33,18 +33,20 @@ def firm_workload(snapshots: DataFrame, queues: Sequence[str]) -> DataFrame:
 def hidden_work(snapshots: DataFrame, queues: Sequence[str]) -> DataFrame:
     """For each day on which partnerships share a name, the open work that its one row leaves out.
 
-    ``shown`` is the backlog of the first of their opening snapshots, ``hidden`` that of the others.
+    ``shown`` is the backlog of the report's own row, whose snapshot may lack a partnership id.
+    ``hidden`` is that of the opening snapshots of all partnerships but the one shown.
     """
-    key = ("partnership_id", "client")
-    openings = first_snapshots(valid_snapshots(snapshots, key), (*key, "date"))
-    shown = F.min_by("backlog", "order")
+    valid = valid_snapshots(snapshots, keep=["partnership_id"])
+    openings = first_snapshots(valid, ("partnership_id", *CLIENT_DAY))
+    known = F.col("partnership_id").isNotNull()
+    known_backlog = F.when(known, F.col("backlog")).otherwise(0)
     return (
-        with_backlog(openings.withColumn("order", snapshot_order()), queues)
+        with_backlog(openings.withColumn("order", snapshot_order(~known)), queues)
         .groupBy(*CLIENT_DAY)
         .agg(
-            F.count("*").alias("partnerships"),
-            shown.alias("shown"),
-            (F.sum("backlog") - shown).alias("hidden"),
+            F.count_if(known).alias("partnerships"),
+            F.min_by("backlog", "order").alias("shown"),
+            (F.sum(known_backlog) - F.min_by(known_backlog, "order")).alias("hidden"),
         )
         .where(F.col("partnerships") > 1)
     )

@@ -1,6 +1,7 @@
 """Check the bucket's files before they are compacted. No file can fail these jobs."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.batches import batch_key_ending
 from tallyhouse.operators.tasks import Batches, map_to_rows
+from tallyhouse.sources.bucket import object_files
 from tallyhouse.sources.parquet_objects import (
     UnreadableObjectError,
     is_parquet_key,
-    keyed_contents,
     opened,
     parquet_objects,
 )
@@ -29,7 +30,7 @@ _TYPE_NAMES = {
 def schema_drift(objects: DataFrame, folder: str) -> DataFrame:
     """Each leaf field and type in the readable files of ``folder``, with the files that have it."""
     leaves = map_to_rows(
-        parquet_objects(objects, folder).select("object_key", "content"),
+        parquet_objects(objects, folder),
         _describe_leaves,
         "object_key string, file_rows long, field string, field_type string",
     )
@@ -46,7 +47,7 @@ def object_audit(objects: DataFrame) -> DataFrame:
     A file is filed rightly if its key names the Madrid day and the second of all its rows.
     """
     inspected = map_to_rows(
-        objects.select("object_key", "content"),
+        objects,
         _inspect,
         "object_key string, size_bytes long, records long, first_micros long, last_micros long",
     )
@@ -62,24 +63,35 @@ def object_audit(objects: DataFrame) -> DataFrame:
         .when(~(first & last), "misfiled")
         .otherwise("ok")
     )
-    records = F.when(is_parquet_key(), F.col("records")).alias("records")
-    return inspected.select("object_key", "size_bytes", records, verdict.alias("verdict"))
+    return inspected.select("object_key", "size_bytes", "records", verdict.alias("verdict"))
 
 
-def _rows_if_readable(key: str, content: pa.Buffer) -> pa.Table | None:
-    """All of a file is read, since a sound footer can sit on damaged pages."""
+class _Contents(NamedTuple):
+    """``stamps`` is the least and greatest in Unix microseconds, if every row has one."""
+
+    schema: pa.Schema
+    rows: int
+    stamps: tuple[int | None, int | None]
+
+
+def _contents_if_readable(key: str, source: pa.NativeFile) -> _Contents | None:
+    """All of a file is decoded, since a sound footer can sit on damaged pages."""
     try:
-        with opened(key, content) as file:
-            return file.read(use_threads=False)
+        with opened(key, source) as file:
+            ends = [
+                end for rows in file.iter_batches(use_threads=False) for end in _stamp_range(rows)
+            ]
+            stamps = (min(ends), max(ends)) if ends and None not in ends else (None, None)
+            return _Contents(file.schema_arrow, file.metadata.num_rows, stamps)
     except UnreadableObjectError:
         return None
 
 
 def _describe_leaves(batches: Batches) -> Iterator[tuple]:
-    for key, content in keyed_contents(batches):
-        if (rows := _rows_if_readable(key, content)) is not None:
-            leaves = {leaf for column in rows.schema for leaf in _leaves(column.name, column.type)}
-            yield from ((key, rows.num_rows, *leaf) for leaf in leaves)
+    for row, source in object_files(batches):
+        if found := _contents_if_readable(row["object_key"], source):
+            leaves = {leaf for column in found.schema for leaf in _leaves(column.name, column.type)}
+            yield from ((row["object_key"], found.rows, *leaf) for leaf in leaves)
 
 
 def _leaves(path: str, kind: pa.DataType) -> Iterator[tuple[str, str]]:
@@ -95,14 +107,15 @@ def _leaves(path: str, kind: pa.DataType) -> Iterator[tuple[str, str]]:
 
 
 def _inspect(batches: Batches) -> Iterator[tuple]:
-    for key, content in keyed_contents(batches):
-        if (rows := _rows_if_readable(key, content)) is None:
-            yield key, content.size, None, None, None
+    for row, source in object_files(batches):
+        key, size = row["object_key"], row["size_bytes"]
+        if key.endswith(".parquet") and (found := _contents_if_readable(key, source)):
+            yield key, size, found.rows, *found.stamps
         else:
-            yield key, content.size, rows.num_rows, *_stamp_range(rows)
+            yield key, size, None, None, None
 
 
-def _stamp_range(rows: pa.Table) -> tuple[int | None, int | None]:
+def _stamp_range(rows: pa.RecordBatch) -> tuple[int | None, int | None]:
     """The least and greatest stamp in Unix microseconds, or nothing unless every row has one."""
     index = rows.schema.get_field_index("ingestion_ts")
     if index < 0 or rows[index].null_count or not pa.types.is_timestamp(rows[index].type):

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse import schemas
+
 
 def widen(left: T.DataType, right: T.DataType) -> T.DataType:
     """The type that holds values of both types.
@@ -31,6 +33,22 @@ def widen(left: T.DataType, right: T.DataType) -> T.DataType:
     return T.StringType()
 
 
+def pinned(kind: T.DataType, declared: T.DataType | None = schemas.SNAPSHOT) -> T.DataType:
+    """``kind`` with each declared number in its declared type.
+
+    pandas writes ids as doubles as soon as one is null. That must not turn all ids into doubles.
+    """
+    if isinstance(kind, T.StructType) and isinstance(declared, T.StructType):
+        known = _field_types(declared)
+        return _struct(
+            {field.name: pinned(field.dataType, known.get(field.name)) for field in kind}
+        )
+    if isinstance(kind, T.ArrayType) and isinstance(declared, T.ArrayType):
+        return T.ArrayType(pinned(kind.elementType, declared.elementType))
+    both_numbers = isinstance(kind, T.NumericType) and isinstance(declared, T.NumericType)
+    return declared if both_numbers or (declared and isinstance(kind, T.NullType)) else kind
+
+
 def storable(kind: T.DataType) -> T.DataType:
     """``kind`` with text in place of whatever has no type yet: nulls and field-less structs."""
     if isinstance(kind, T.ArrayType):
@@ -88,12 +106,12 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def union_widened(left: DataFrame, right: DataFrame) -> DataFrame:
     """All rows of both sides, under the schema that holds them both."""
-    schema = widen(left.schema, right.schema)
+    schema = pinned(widen(left.schema, right.schema))
     return conform(left, schema).union(conform(right, schema))
 
 
 def converted(value: Column, actual: T.DataType | None, wanted: T.DataType) -> Column:
-    """Like a cast, which would pair struct fields by position instead of by name."""
+    """Like a cast, but it pairs struct fields by name and fails where a number would change."""
     if actual is None or isinstance(actual, T.NullType):
         return F.lit(None).cast(wanted)
     if actual.simpleString() == wanted.simpleString():
@@ -114,6 +132,11 @@ def converted(value: Column, actual: T.DataType | None, wanted: T.DataType) -> C
         return F.lit(None).cast(wanted)
     if isinstance(wanted, T.StringType) and not isinstance(actual, T.AtomicType):
         return F.to_json(value, {"ignoreNullFields": "false"})
+    numbers = isinstance(actual, T.NumericType) and isinstance(wanted, T.NumericType)
+    if numbers and isinstance(actual, T.IntegralType) != isinstance(wanted, T.IntegralType):
+        exact = value.try_cast(wanted).try_cast(actual).eqNullSafe(value)
+        message = F.format_string(f"%s does not fit a {wanted.simpleString()} exactly.", value)
+        return F.when(exact, value.cast(wanted)).otherwise(F.raise_error(message))
     return value.cast(wanted)
 
 

@@ -1,12 +1,13 @@
 """How a batch is named and filed. A batch is what one firm fetched in one whole second."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime, time
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.instants import LAKE_ZONE, day_of, on_days
+from tallyhouse.functions.instants import LAKE_ZONE, UTC, day_of, on_days
 
 UNSTAMPED = "unstamped"
 
@@ -29,6 +30,18 @@ def in_batch_dates(stamp: str, folders: Collection[str]) -> Column:
     return stamped | F.col(stamp).isNull() if UNSTAMPED in folders else stamped
 
 
+def snapshots_on(snapshots: DataFrame, days: Collection[date], zone: str = UTC) -> DataFrame:
+    """The rows stamped on these days. Of a table stored by day, no other folder is opened."""
+    rows = snapshots.where(on_days("ingestion_ts", days, zone))
+    if "batch_date" not in snapshots.columns:
+        return rows
+    ends = (
+        datetime.combine(day, end, ZoneInfo(zone)) for day in days for end in (time.min, time.max)
+    )
+    folders = {f"{end.astimezone(ZoneInfo(LAKE_ZONE)):%Y%m%d}" for end in ends}
+    return rows.where(F.col("batch_date").isin(*folders))
+
+
 def batch_key_ending(stamp: Column | str) -> Column:
     """How the object key of a batch ends: ``/<yyyyMMdd>/<epoch>_0.parquet``."""
     return F.format_string("/%s/%s_0.parquet", batch_date(stamp), batch_epoch(stamp))

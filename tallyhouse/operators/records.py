@@ -1,96 +1,86 @@
-"""Turn the JSON records of batches, whose keys nobody declares, into typed rows."""
+"""Turn the JSON records of batches into typed rows, by a rule that does not depend on the data.
 
-import re
+Declared keys become columns of their declared types. Everything else in a record stays nested, as
+it was sent, in the variant ``other_keys``. No response can therefore change the type of a column,
+and no schema has to be inferred.
 
-from pyspark.sql import DataFrame
+The expressions follow the shape of the declared record, and are written as SQL text.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse import drift, schemas
 from tallyhouse.operators.responses import BATCH_COLUMNS
+from tallyhouse.schemas import OTHER_KEYS, RECORD
 
-# VARIANT stands for a key whose values differ in type. They are kept as text, nested ones as JSON.
-_COLUMN_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING"}
-
-# An undeclared value with more keys or levels than this is shaped by data. It is kept as JSON.
-_MAX_FIELDS = 200
-_MAX_DEPTH = 16
+# For each declared type, how the JSON types that it can be read from begin their names.
+_NUMBERS = "'BIG', 'DEC', 'DOU'"
+_JSON_TYPES = {"string": "'STR'", "boolean": "'BOO'", "double": _NUMBERS, "bigint": _NUMBERS}
 
 
-def infer_record_schema(batches: DataFrame) -> T.StructType:
-    """The declared record, extended by every other key that the batches hold at any depth."""
-    lists = batches.select(F.col("records").alias("value"))
-    extended = _extended(T.ArrayType(schemas.RECORD), _type_of(lists), lists)
-    return drift.storable(extended.elementType)
+def batch_records(batches: DataFrame) -> DataFrame:
+    """One row per record, with the fields of ``typed_records`` and the ``BATCH_COLUMNS``."""
+    each = F.explode(F.col("records").cast("array<variant>")).alias("record")
+    records = batches.select(each, *BATCH_COLUMNS)
+    return records.select(F.inline(F.array(F.expr(_record("record")))), *BATCH_COLUMNS)
 
 
-def batch_records(
-    batches: DataFrame, record_schema: T.StructType, known: T.StructType | None = None
-) -> DataFrame:
-    """One row per record, with a column per record key and the ``BATCH_COLUMNS``.
+def typed_records() -> Column:
+    """A batch's ``records`` as a list of structs: the declared fields, then ``other_keys``.
 
-    A value that cannot be read as its column's type is null. A record's own ``ingestion_ts`` is
-    replaced. Any other key named like a batch column gets a suffix, as does one that differs only
-    in case from another key or from a column in ``known``.
+    A declared field is null unless its JSON type fits: text for a string, true or false for a
+    boolean, a number for a double and a whole one for a bigint. ``other_keys`` has the shape of the
+    record, less the declared values that could be read; it is null if nothing is left.
     """
-    wanted = T.StructType([field for field in record_schema if field.name != "ingestion_ts"])
-    renamed = T.StructType()
-    for field in wanted:
-        suffix = f"_{drift.name_tag(field.name)}" if field.name.lower() in BATCH_COLUMNS else ""
-        renamed.add(field.name + suffix, field.dataType)
-    # Going through text makes 1.5 no whole number and 7 no truth value, where a direct cast from
-    # the variant would give 1 and true. The second cast also renames fields, by position.
-    as_text = F.try_variant_get("records", "$", _with_text_leaves(T.ArrayType(wanted)).json())
-    records = as_text.try_cast(T.ArrayType(drift.with_distinct_names(renamed, known)))
-    return batches.select(F.inline(records), *BATCH_COLUMNS)
-
-
-def _with_text_leaves(kind: T.DataType) -> T.DataType:
-    if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_with_text_leaves(kind.elementType))
-    if isinstance(kind, T.StructType):
-        return T.StructType([T.StructField(f.name, _with_text_leaves(f.dataType)) for f in kind])
-    return T.StringType()
-
-
-def _type_of(values: DataFrame) -> T.DataType:
-    """The column type that holds all the variants in ``value``."""
-    described = values.agg(F.schema_of_variant_agg("value")).first()[0]
-    key_or_type = r"`[^`]*`|\b(OBJECT|DECIMAL|VARIANT)\b(?!:)(?:\(\d+,\d+\))?"
-    ddl = re.sub(key_or_type, lambda match: _COLUMN_TYPES.get(match[1], match[0]), described)
-    return T.DataType.fromDDL(ddl)
-
-
-def _extended(declared: T.DataType, found: T.DataType | None, values: DataFrame) -> T.DataType:
-    """A declared list or struct with the fields that only its ``values``, typed ``found``, have."""
-    if isinstance(found, T.StringType):
-        # A stray value of another type hides the fields of all the rest, so look again without it.
-        shape = "ARRAY" if isinstance(declared, T.ArrayType) else "OBJECT"
-        found = _type_of(values.where(F.schema_of_variant("value").startswith(shape)))
-    if not isinstance(found, type(declared)):
-        return declared
-    if isinstance(declared, T.ArrayType):
-        items = F.explode(F.try_variant_get("value", "$", "array<variant>")).alias("value")
-        return T.ArrayType(_extended(declared.elementType, found.elementType, values.select(items)))
-
-    others = {field.name: field.dataType for field in found}
-    extended = T.StructType()
-    for field in declared:
-        kind, seen = field.dataType, others.pop(field.name, None)
-        if isinstance(kind, T.ArrayType | T.StructType):
-            inner = F.try_variant_get("value", f"$.{field.name}", "variant").alias("value")
-            kind = _extended(kind, seen, values.select(inner))
-        extended.add(field.name, kind)
-    for name, kind in others.items():
-        extended.add(name, _narrowed(kind))
-    return extended
-
-
-def _narrowed(kind: T.DataType, depth: int = 0) -> T.DataType:
-    if depth > _MAX_DEPTH or (isinstance(kind, T.StructType) and len(kind) > _MAX_FIELDS):
-        return T.StringType()
-    if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_narrowed(kind.elementType, depth + 1))
+    return F.expr(f"transform(CAST(records AS array<variant>), record -> {_record('record')})")
+
+
+def _record(value: str) -> str:
+    fields = "".join(f"read.typed.{name} AS {name}, " for name in RECORD.names)
+    return _let("read", _split(value, RECORD), f"struct({fields}read.rest AS {OTHER_KEYS})")
+
+
+def _split(value: str, kind: T.DataType) -> str:
+    """A variant as a struct of the part that is ``typed`` as ``kind`` and the ``rest``."""
+    unread = f"""named_struct(
+        'typed', CAST(NULL AS {kind.simpleString()}),
+        'rest', IF(is_variant_null(given), NULL, given))"""
     if isinstance(kind, T.StructType):
-        return T.StructType([T.StructField(f.name, _narrowed(f.dataType, depth + 1)) for f in kind])
-    return kind
+        parsed, read = "try_cast(given AS map<string, variant>)", _split_object(kind)
+    elif isinstance(kind, T.ArrayType):
+        parsed, read = "try_cast(given AS array<variant>)", _split_list(kind)
+    else:
+        parsed, read = _leaf("given", kind), "named_struct('typed', parsed, 'rest', NULL)"
+    return _let("given", value, _let("parsed", parsed, f"IF(parsed IS NULL, {unread}, {read})"))
+
+
+def _split_object(kind: T.StructType) -> str:
+    members = (f"{_split(f'parsed[{f.name!r}]', f.dataType)} AS {f.name}" for f in kind)
+    typed = ", ".join(f"members.{name}.typed AS {name}" for name in kind.names)
+    cases = " ".join(f"WHEN {name!r} THEN members.{name}.rest" for name in kind.names)
+    left = f"""map_filter(
+        transform_values(parsed, (name, member) -> CASE name {cases} ELSE member END),
+        (name, member) -> member IS NOT NULL)"""
+    rest = _let("remains", left, "IF(size(remains) > 0, to_variant_object(remains), NULL)")
+    both = f"named_struct('typed', struct({typed}), 'rest', {rest})"
+    return _let("members", f"struct({', '.join(members)})", both)
+
+
+def _split_list(kind: T.ArrayType) -> str:
+    items = f"transform(parsed, item -> {_split('item', kind.elementType)})"
+    rest = "IF(exists(items, item -> item.rest IS NOT NULL), to_variant_object(items.rest), NULL)"
+    return _let("items", items, f"named_struct('typed', items.typed, 'rest', {rest})")
+
+
+def _leaf(value: str, kind: T.DataType) -> str:
+    typed = f"try_cast({value} AS {kind.simpleString()})"
+    fits = f"left(schema_of_variant({value}), 3) IN ({_JSON_TYPES[kind.simpleString()]})"
+    if isinstance(kind, T.LongType):
+        fits += f" AND {typed} = try_cast({value} AS decimal(38, 18))"
+    return f"IF({fits}, {typed}, NULL)"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, however often ``body`` refers to it by ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,6 +1,6 @@
 """Check the service's raw responses and choose the ones that become batches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.batches import batch_date, batch_epoch
@@ -12,6 +12,9 @@ BATCH_COLUMNS = ("firm_id", "ingestion_ts", "response_id", "batch_epoch", "batch
 
 _RECORDS_PATH = "$[0].partnerships"
 
+# An escaped backslash or a whole surrogate pair, or else the backslash and the rest of half a pair.
+_SURROGATE_ESCAPE = r"(?i)(\\\\|\\ud[89ab]\w\w\\ud[c-f])|(\\)((?-i:u)d[89a-f]\p{XDigit}{2})"
+
 
 def check_responses(responses: DataFrame) -> DataFrame:
     """Add ``reason``, why a response must be refused, which is null if it is accepted.
@@ -21,7 +24,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     # Spark's parser stops after the first JSON value. Listing the body with a seal behind it shows
     # whether anything else followed. The generator keeps later filters from parsing it again.
     seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), _encodable("body"), F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = responses.withColumn("_parsed", F.explode(F.array(F.try_parse_json(sealed))))
 
     answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
@@ -62,3 +65,10 @@ def response_batches(responses: DataFrame) -> DataFrame:
         .select(*BATCH_KEY, "last.*", "records", "replaced")
         .withColumn("batch_date", batch_date("ingestion_ts"))
     )
+
+
+def _encodable(body: str) -> Column:
+    """JSON can spell half of a surrogate pair, which UTF-8 cannot. Such an escape stays as text."""
+    suspect = F.col(body).contains(r"\ud") | F.col(body).contains(r"\uD")
+    spelled_out = F.regexp_replace(body, _SURROGATE_ESCAPE, "$1$2$2$3")
+    return F.when(suspect, spelled_out).otherwise(F.col(body))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.drift import union_widened
-from tallyhouse.functions.batches import batch_date
-from tallyhouse.functions.instants import ONE_DAY, day_of, on_days
+from tallyhouse.functions.batches import batch_date, snapshots_on
+from tallyhouse.functions.instants import ONE_DAY, day_of
 from tallyhouse.operators.counters import stack_values, with_values
 from tallyhouse.operators.deliveries import (
     mark_superseded,
@@ -39,7 +39,8 @@ def upsert_batches(arrivals: DataFrame, table: Table) -> None:
     """
     arrivals = _with_batch_date(arrivals)
     days = partition_values(arrivals, "batch_date")
-    table.update(merge_deliveries(table.read(days), arrivals), replacing=days)
+    stored = table.read(days) if table.exists else arrivals.limit(0)
+    table.update(merge_deliveries(stored, arrivals), replacing=days)
 
 
 def append_arrivals(arrivals: DataFrame, table: Table) -> DataFrame:
@@ -73,21 +74,28 @@ def store_report(snapshots: DataFrame, path: str, options: ReportOptions) -> Tab
 def refresh_report(
     snapshots: DataFrame, arrivals: DataFrame, table: Table, options: ReportOptions
 ) -> None:
-    """Make the stored report of ``snapshots`` equal to a full rebuild with ``arrivals`` merged in.
+    """Make the stored report of ``snapshots`` equal to a full rebuild with all arrivals merged in.
 
-    Only the dates that can differ are rebuilt: those with arrivals, today if yesterday has any,
-    and, when the day has turned, the date that holds the outdated carried rows.
+    The deliveries applied so far are kept beside the report, so they may come in separate runs, in
+    any order and twice. Only the dates that can differ are rebuilt: those with arrivals, today if
+    yesterday has any, and, when the day has turned, the date that holds the outdated carried rows.
     """
     table.require_note("layout", options.layout)
+    applied = open_lake(table.spark, f"{table.path}/_arrivals")
+    upsert_batches(arrivals, applied)
+
     today, yesterday = options.today, options.today - ONE_DAY
     dates = partition_values(arrivals, day_of("ingestion_ts", options.zone))
     stored_today = date.fromisoformat(table.notes["today"])
     if yesterday in dates or stored_today != today:
         dates |= {stored_today, today}
-    needed = on_days("ingestion_ts", dates | {yesterday} if today in dates else dates, options.zone)
-    rebuilt = daily_report(merge_deliveries(snapshots.where(needed), arrivals), options)
+    needed = dates | {yesterday} if today in dates else dates
+    stored, delivered = (
+        snapshots_on(rows, needed, options.zone) for rows in (snapshots, applied.read())
+    )
+    merged = merge_deliveries(stored, delivered)
     table.notes["today"] = str(today)
-    table.update(rebuilt.where(F.col("date").isin(*dates)), replacing=dates)
+    table.update(daily_report(merged, options).where(F.col("date").isin(*dates)), replacing=dates)
 
 
 def restated_values(snapshots: DataFrame, arrivals: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -97,7 +105,7 @@ def restated_values(snapshots: DataFrame, arrivals: DataFrame, sources: Sequence
     taken apart.
     """
     days = partition_values(arrivals, day_of("ingestion_ts"))
-    stored = snapshots.where(on_days("ingestion_ts", days)).withColumn("stored", F.lit(True))
+    stored = snapshots_on(snapshots, days).withColumn("stored", F.lit(True))
     fresh = without_deliveries_of(arrivals, stored).withColumn("stored", F.lit(False))
     openings = (
         valid_snapshots(mark_superseded(stored, fresh), keep=("stored", "superseded"))

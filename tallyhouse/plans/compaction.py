@@ -1,18 +1,24 @@
-"""Merge a folder's many small files into a table of a few large ones."""
+"""Merge a folder's many small files into a few large ones, with a subfolder per Madrid day."""
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sinks.table import publish_table
+from tallyhouse.sinks.outputs import replace_file, replace_folder
 from tallyhouse.sources.folders import FolderContents, read_folder
+from tallyhouse.storage import Storage
 
 RECEIPT_SCHEMA = "folder string, files_read bigint, records_processed bigint, file_path string"
+SINGLE_FILE = "single.parquet"
+
+# Says which inputs the days of a compacted table were made from.
+_INPUTS = "_inputs.json"
 
 
 @dataclass(frozen=True)
 class CompactionReceipt:
-    """``file_path`` is the table's key in the bucket, or None if there was nothing to publish."""
+    """``file_path`` is the output's key in the bucket, or None if there was nothing to publish."""
 
     folder: str
     files_read: int
@@ -21,25 +27,64 @@ class CompactionReceipt:
 
 
 def compact_folder(
-    spark: SparkSession, bucket: str, folder: str, files: int | None = None
+    spark: SparkSession, bucket: str, folder: str, single_file: bool = False
 ) -> CompactionReceipt:
     """Publish all rows found under ``<bucket>/<folder>`` as ``<bucket>/<folder>_grouped``."""
     folder = folder.strip("/")
-    return compact(read_folder(spark, bucket, folder), bucket, folder, files)
+    return compact(read_folder(spark, bucket, folder), bucket, folder, single_file)
 
 
 def compact(
-    contents: FolderContents, bucket: str, folder: str, files: int | None = None
+    contents: FolderContents, bucket: str, folder: str, single_file: bool = False
 ) -> CompactionReceipt:
     """Publish the contents of ``folder``, wherever they were read, as its ``_grouped`` sibling.
 
     Nothing is filtered or deduplicated and the input stays as it is. An unreadable file fails the
-    run, which leaves the earlier table in place. The number of output files follows from the size
-    of the data, unless ``files`` sets it.
+    run, which leaves the earlier table in place. Only the days whose input has changed are read and
+    rewritten, unless the columns have changed too. ``single_file`` is for folders small enough for
+    one task: it writes ``single.parquet`` anew and touches nothing beside it.
     """
-    if contents.rows is None:
+    if not contents.days:
         return CompactionReceipt(folder, contents.files, 0, None)
-    key = f"{folder}_grouped"
-    rows = contents.rows.repartition(files) if files else contents.rows.hint("rebalance")
-    published = publish_table(rows, f"{bucket}/{key}").read()
-    return CompactionReceipt(folder, contents.files, published.count(), key)
+    key, rows = f"{folder}_grouped", contents.read()
+    if not single_file:
+        _publish_changed_days(contents, rows, f"{bucket}/{key}")
+    elif Storage(rows.sparkSession, f"{bucket}/{key}").exists(_INPUTS):
+        raise ValueError(f"{key} is compacted by day. A single file in it would repeat every row.")
+    else:
+        key, ordered = f"{key}/{SINGLE_FILE}", _by_time(rows.repartition(1)).drop("batch_date")
+        replace_file(rows.sparkSession, f"{bucket}/{key}", ordered.write.parquet)
+    return CompactionReceipt(folder, contents.files, contents.records, key)
+
+
+def _publish_changed_days(contents: FolderContents, rows: DataFrame, path: str) -> None:
+    spark = rows.sparkSession
+    inputs = {"schema": rows.schema.toNullable().json(), "days": contents.days}
+    current = _current_days(Storage(spark, path), inputs)
+    if current is None:
+        return
+    if current:
+        rows = contents.read(contents.days.keys() - current)
+
+    def write(draft: str) -> None:
+        # Gathers each day's rows, splitting large days over several files.
+        by_day = _by_time(rows.hint("rebalance", "batch_date"))
+        by_day.write.parquet(draft, partitionBy="batch_date")
+        Storage(spark, draft).create_text(_INPUTS, json.dumps(inputs))
+
+    replace_folder(spark, path, write, keeping={f"batch_date={day}" for day in current})
+
+
+def _current_days(table: Storage, inputs: dict) -> set[str] | None:
+    """The days that the table already holds as they should be; None if nothing is left to do."""
+    earlier = json.loads(table.read_text(_INPUTS)) if table.exists(_INPUTS) else {}
+    if earlier.get("schema") != inputs["schema"]:
+        return set()
+    present = {name.removeprefix("batch_date=") for name in table.children()}
+    same = {day for day, own in inputs["days"].items() if earlier["days"].get(day) == own} & present
+    return None if same == inputs["days"].keys() == earlier["days"].keys() else same
+
+
+def _by_time(rows: DataFrame) -> DataFrame:
+    """Sorted within each file, so that a filter on the stamp can skip row groups."""
+    return rows.sortWithinPartitions("batch_date", *{"ingestion_ts"}.intersection(rows.columns))

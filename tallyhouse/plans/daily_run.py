@@ -10,7 +10,7 @@ from tallyhouse.plans.ingest import STATUS_FOLDER, IngestReceipt, ingest, open_l
 from tallyhouse.plans.report import ReportOptions, daily_report
 from tallyhouse.session import cached
 from tallyhouse.sinks.sheet import SheetReceipt
-from tallyhouse.sinks.table import Table
+from tallyhouse.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,8 @@ def run_daily(
 ) -> RunReceipt:
     """Take raw responses all the way to a CSV export under ``out`` and the tab at ``sheet``.
 
-    Each stage publishes in one step and can be repeated, so after a stop at any point it is enough
-    to start the run again.
+    Each stage publishes only what is complete and can be repeated, so after a stop at any point it
+    is enough to start the run again.
     """
     if not (bucket and out and sheet):
         raise ValueError("The bucket, the export folder and the sheet must all be named.")
@@ -40,7 +40,8 @@ def run_daily(
     lake = open_lake(spark, f"{bucket}/{folder}")
     ingested = ingest(responses, lake)
     compaction = compact_folder(spark, bucket, folder)
-    history = Table(spark, f"{bucket}/{compaction.file_path}") if compaction.file_path else lake
-    with cached(daily_report(history.read(), options)) as report:
+    key = compaction.file_path
+    history = read_table(spark, f"{bucket}/{key}") if key else lake.read()
+    with cached(daily_report(history, options)) as report:
         csv = export_report_csv(report, out, options.today)
         return RunReceipt(ingested, compaction, csv, export_report_sheet(report, sheet))

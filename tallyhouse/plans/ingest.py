@@ -1,16 +1,16 @@
 """From the service's raw responses to stamped batches in a lake with one folder per Madrid day."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.drift import union_widened
 from tallyhouse.functions.batches import batch_date, batch_key
 from tallyhouse.functions.instants import LAKE_ZONE
 from tallyhouse.functions.text import iso_text
-from tallyhouse.operators.records import batch_records, infer_record_schema
+from tallyhouse.operators.records import batch_records
 from tallyhouse.operators.responses import BATCH_KEY, check_responses, response_batches
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, partition_values
@@ -20,11 +20,15 @@ STATUS_FOLDER = "status"
 
 @dataclass(frozen=True)
 class IngestReceipt:
-    """What one run wrote. ``replaced`` counts the batches that took the place of a stored one."""
+    """What one run wrote, and into which ``folders``.
+
+    ``replaced`` counts the batches that took the place of a stored one.
+    """
 
     batches: int
     records: int
     replaced: int
+    folders: Sequence[str] = field(default=(), compare=False)
 
 
 def open_lake(spark: SparkSession, path: str) -> Table:
@@ -32,18 +36,13 @@ def open_lake(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by="batch_date")
 
 
-def ingest(
-    responses: DataFrame,
-    lake: Table,
-    record_schema: T.StructType | None = None,
-    strict: bool = False,
-) -> IngestReceipt:
+def ingest(responses: DataFrame, lake: Table, strict: bool = False) -> IngestReceipt:
     """Add the batches of ``responses`` to ``lake``, all or none of them.
 
     A refused response writes nothing; with ``strict`` it fails the run before any write. A batch
     that the lake already holds is replaced only by a later response of the same second, so
     responses may come twice and in any order. New batches are appended, and only a day in which one
-    is replaced is rewritten. Every record key becomes a column, unless ``record_schema`` is given.
+    is replaced is rewritten.
     """
     if strict and (refused := refused_responses(responses).first()):
         raise ValueError(f"Response {refused.response_id} is refused: {refused.reason}")
@@ -54,14 +53,14 @@ def ingest(
             F.count_if("replaces").alias("replaced"),
             F.collect_set(F.when(F.col("replaces"), F.col("batch_date"))).alias("rewritten"),
         ).first()
-        if totals.batches or not lake.exists:
-            record_schema = record_schema or infer_record_schema(batches)
-            rows = batch_records(batches, record_schema, lake.schema)
-            if totals.rewritten:
-                others = lake.read(totals.rewritten).join(batches, list(BATCH_KEY), "left_anti")
-                rows = union_widened(others, rows)
-            lake.update(rows, replacing=totals.rewritten)
-    return IngestReceipt(totals.batches, totals.records, totals.replaced)
+        if lake.exists and not totals.batches:
+            return IngestReceipt(0, 0, 0)
+        rows = batch_records(batches)
+        if totals.rewritten:
+            others = lake.read(totals.rewritten).join(batches, list(BATCH_KEY), "left_anti")
+            rows = union_widened(others, rows)
+        lake.update(rows, replacing=totals.rewritten)
+    return IngestReceipt(totals.batches, totals.records, totals.replaced, lake.newest_folders)
 
 
 def batch_receipts(responses: DataFrame, folder: str = STATUS_FOLDER) -> DataFrame:

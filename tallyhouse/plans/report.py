@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.drift import name_tag
-from tallyhouse.functions.instants import ONE_DAY, UTC, on_days, today_in
-from tallyhouse.functions.text import json_text
+from tallyhouse.functions.batches import snapshots_on
+from tallyhouse.functions.instants import ONE_DAY, UTC, today_in
 from tallyhouse.operators.counters import (
     declared_counters,
     spread_values,
@@ -28,10 +28,11 @@ from tallyhouse.operators.snapshots import (
     with_neighbouring_days,
 )
 from tallyhouse.schemas import REPORT_SOURCES
+from tallyhouse.sources.catalog import MAX_LISTED
 
 REPORT_ORDER = ("date", "client")
 
-_FIXED_COLUMNS = ("client", "ingested_at", "date", "other_counters")
+_FIXED_COLUMNS = ("client", "ingested_at", "date")
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def daily_report(
 def carried_rows(snapshots: DataFrame, options: ReportOptions) -> DataFrame:
     """Only the rows of the daily report that stand in for a missing client. Scans two days."""
     days = [options.today - ONE_DAY, options.today]
-    recent = snapshots.where(on_days("ingestion_ts", days, options.zone))
+    recent = snapshots_on(snapshots, days, options.zone)
     carried = carried_snapshots(valid_snapshots(recent, zone=options.zone), options.today)
     return with_counter_columns(carried, options)
 
@@ -118,28 +119,21 @@ def opening_entries(snapshots: DataFrame, zone: str = UTC) -> DataFrame:
     return unnest_counters(first_snapshots(valid_snapshots(snapshots, zone=zone)))
 
 
-def all_sources_report(
-    snapshots: DataFrame, options: ReportOptions, max_new_columns: int = 200
-) -> DataFrame:
+def all_sources_report(snapshots: DataFrame, options: ReportOptions) -> DataFrame:
     """The daily report with a further column for each source that is found but not listed.
 
-    Should the data hold more such sources than ``max_new_columns``, the most frequent get columns
-    and the entries of the rest are kept, as JSON, in ``other_counters``.
+    Fails if there are more such sources than a report can list.
     """
     found = (
         snapshots.select(F.explode(declared_counters(snapshots)["source"]).alias("source"))
         .where(F.col("source").isNotNull() & ~F.col("source").isin(*options.sources))
-        .groupBy("source")
-        .count()
-        .orderBy(F.desc("count"), "source")
-        .take(max_new_columns + 1)
+        .distinct()
+        .take(MAX_LISTED + 1)
     )
-    sources = [*options.sources, *sorted(row.source for row in found[:max_new_columns])]
-    reported = reported_snapshots(valid_snapshots(snapshots, zone=options.zone), options.today)
-    if len(found) > max_new_columns:
-        others = F.filter("counters", lambda entry: ~entry["source"].isin(sources))
-        reported = reported.withColumn("other_counters", json_text(others))
-    return with_counter_columns(reported, replace(options, sources=sources))
+    if len(found) > MAX_LISTED:
+        raise ValueError(f"The snapshots hold more than {MAX_LISTED} unlisted sources.")
+    sources = [*options.sources, *sorted(row.source for row in found)]
+    return daily_report(snapshots, replace(options, sources=sources))
 
 
 def with_counter_columns(snapshots: DataFrame, options: ReportOptions) -> DataFrame:

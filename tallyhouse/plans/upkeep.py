@@ -26,9 +26,13 @@ def invalid_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``. Earlier counts are added up."""
-    columns = [column_named(name) for name in snapshots.columns if name != "copies"]
     weight = F.coalesce("copies", F.lit(1)) if "copies" in snapshots.columns else F.lit(1)
-    return snapshots.groupBy(*columns).agg(F.sum(weight).alias("copies"))
+    names = [name for name in snapshots.columns if name != "copies"]
+    # Variants cannot be compared, but their JSON can: it lists keys in a fixed order.
+    variants = [name for name, kind in snapshots.dtypes if kind == "variant"]
+    comparable = snapshots.withColumns({name: F.to_json(column_named(name)) for name in variants})
+    counted = comparable.groupBy(*map(column_named, names)).agg(F.sum(weight).alias("copies"))
+    return counted.withColumns({name: F.parse_json(column_named(name)) for name in variants})
 
 
 def thinned_snapshots(snapshots: DataFrame, keep_from: date) -> DataFrame:

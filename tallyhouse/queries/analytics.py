@@ -8,7 +8,7 @@ from tallyhouse.analytics import backlog, counters, distributions, firms, presen
 from tallyhouse.models import anomalies, dropout, forecast, segments
 from tallyhouse.queries.common import TODAY
 from tallyhouse.session import work_folder
-from tallyhouse.sinks.table import publish_table
+from tallyhouse.sinks.outputs import publish_table
 from tallyhouse.sources.tables import Data, DataFolder
 
 FORECAST_DAYS = 14
@@ -48,7 +48,7 @@ def counter_value_history(spark: SparkSession, data: Data) -> DataFrame:
     """Publish each counter's values with the periods in which they held."""
     tables = DataFolder(spark, data)
     history = counters.value_history(tables.snapshots(), tables.catalog().sources)
-    return publish_table(history, work_folder(spark)).read()
+    return publish_table(history, work_folder(spark))
 
 
 def sync_error_episodes(spark: SparkSession, data: Data) -> DataFrame:
@@ -140,7 +140,7 @@ def client_cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
 def approx_active_clients(spark: SparkSession, data: Data) -> DataFrame:
     """Store a sketch of each day's clients and estimate the active ones over 1, 7 and 28 days."""
     sketches = presence.daily_sketches(DataFolder(spark, data).snapshots())
-    return presence.active_clients(publish_table(sketches, work_folder(spark)).read())
+    return presence.active_clients(publish_table(sketches, work_folder(spark)))
 
 
 def client_workload_segments(spark: SparkSession, data: Data) -> DataFrame:
@@ -161,6 +161,7 @@ def client_dropout_risk(spark: SparkSession, data: Data, today: date = TODAY) ->
 
 
 def unusual_client_days(spark: SparkSession, data: Data) -> DataFrame:
-    """The days on which a client's mix of open work departs most from its normal one."""
+    """The days on which a client's mix of counters departs most from its normal one."""
     tables = DataFolder(spark, data)
-    return anomalies.unusual_days(tables.snapshots(), tables.catalog().queues)
+    catalog = tables.catalog()
+    return anomalies.unusual_days(tables.snapshots(), catalog.sources, catalog.running_totals)

@@ -8,7 +8,7 @@ from tallyhouse.audits import identity, lake, polling, snapshots
 from tallyhouse.plans.ingest import STATUS_FOLDER
 from tallyhouse.queries.common import TODAY
 from tallyhouse.session import work_folder
-from tallyhouse.sinks.table import publish_table
+from tallyhouse.sinks.outputs import publish_table
 from tallyhouse.sources.tables import Data, DataFolder
 
 
@@ -77,7 +77,7 @@ def trade_name_variants(spark: SparkSession, data: Data) -> DataFrame:
 def trade_name_history(spark: SparkSession, data: Data) -> DataFrame:
     """Publish the names that each partnership has had, and when."""
     history = identity.name_history(DataFolder(spark, data).snapshots())
-    return publish_table(history, work_folder(spark)).read()
+    return publish_table(history, work_folder(spark))
 
 
 def approx_heavy_trade_names(spark: SparkSession, data: Data) -> DataFrame:

@@ -9,9 +9,9 @@ from tallyhouse import drift, schemas
 from tallyhouse.plans import arrivals, compaction, ingest, upkeep
 from tallyhouse.queries.common import RECORD_FIELDS, SNAPSHOT_SUMMARY, TODAY, flat_view
 from tallyhouse.session import work_folder
-from tallyhouse.sinks.table import Table, publish_table
+from tallyhouse.sinks.outputs import publish_table
 from tallyhouse.sources.folders import read_objects
-from tallyhouse.sources.tables import Data, DataFolder
+from tallyhouse.sources.tables import Data, DataFolder, read_table
 
 BUCKET_FOLDERS = ("status", "invoices", "payroll")
 
@@ -40,7 +40,7 @@ def compact_status_lake(spark: SparkSession, data: Data) -> DataFrame:
     folder = ingest.STATUS_FOLDER
     key = compaction.compact(read_objects(objects, folder), bucket, folder).file_path
     shown = drift.widen(schemas.SNAPSHOT, schemas.RECORD)
-    rows = Table(spark, f"{bucket}/{key}").read() if key else drift.no_rows(spark, shown)
+    rows = read_table(spark, f"{bucket}/{key}") if key else drift.no_rows(spark, shown)
     return flat_view(drift.conform(rows, shown), "firm_id", "ingestion_ts", *RECORD_FIELDS)
 
 
@@ -72,7 +72,7 @@ def compact_new_arrivals(spark: SparkSession, data: Data) -> DataFrame:
 def quarantine_invalid_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     """Set aside the snapshots that the report drops, with the reason."""
     invalid = upkeep.invalid_snapshots(DataFolder(spark, data).snapshots())
-    quarantine = publish_table(invalid, work_folder(spark)).read()
+    quarantine = publish_table(invalid, work_folder(spark))
     columns = ("partnership_id", "firm_id", "trade_name", "ingestion_ts", "counters_json", "reason")
     return flat_view(quarantine, *columns)
 
@@ -81,7 +81,7 @@ def dedupe_stored_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     """Rewrite the history without exact copies, noting how many each row had."""
     distinct = upkeep.distinct_snapshots(DataFolder(spark, data).snapshots())
     table = publish_table(distinct, work_folder(spark))
-    return flat_view(table.read(), *SNAPSHOT_SUMMARY, "copies")
+    return flat_view(table, *SNAPSHOT_SUMMARY, "copies")
 
 
 def thin_old_snapshots(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
@@ -89,4 +89,4 @@ def thin_old_snapshots(spark: SparkSession, data: Data, today: date = TODAY) ->
     snapshots = DataFolder(spark, data).snapshots()
     kept = upkeep.thinned_snapshots(snapshots, today - upkeep.FULL_DETAIL)
     table = publish_table(kept, work_folder(spark))
-    return flat_view(table.read(), "trade_name", "ingestion_ts", "counters_json")
+    return flat_view(table, "trade_name", "ingestion_ts", "counters_json")

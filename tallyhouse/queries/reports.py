@@ -13,10 +13,10 @@ from tallyhouse.plans.report import REPORT_ORDER, ReportOptions, daily_report
 from tallyhouse.queries.common import TODAY
 from tallyhouse.session import work_folder
 from tallyhouse.sinks.csv import read_csv
+from tallyhouse.sinks.outputs import publish_table
 from tallyhouse.sinks.sheet import upload_ranges
-from tallyhouse.sinks.table import Table, publish_table
 from tallyhouse.sources.parquet_objects import parquet_objects, read_files
-from tallyhouse.sources.tables import Data, DataFolder
+from tallyhouse.sources.tables import Data, DataFolder, read_table
 
 
 def daily_counters(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
@@ -34,7 +34,7 @@ def daily_counters_csv(spark: SparkSession, data: Data, today: date = TODAY) ->
 def daily_counters_sheet(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """Publish the daily report as a spreadsheet grid and show the grid."""
     rows = daily_report(DataFolder(spark, data).snapshots(), ReportOptions(today))
-    return Table(spark, exports.export_report_sheet(rows, work_folder(spark)).target).read()
+    return read_table(spark, exports.export_report_sheet(rows, work_folder(spark)).target)
 
 
 def sheet_upload_ranges(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
@@ -109,13 +109,13 @@ def carried_forward_today(spark: SparkSession, data: Data, today: date = TODAY)
 def next_day_closing_report(spark: SparkSession, data: Data) -> DataFrame:
     """Publish each client's closing counters per day, dated the following day."""
     closings = report.closing_report(DataFolder(spark, data).snapshots(), ReportOptions())
-    return publish_table(closings, work_folder(spark)).read()
+    return publish_table(closings, work_folder(spark))
 
 
 def counters_long_table(spark: SparkSession, data: Data) -> DataFrame:
     """Publish one row per counter entry of each day's opening snapshot."""
     entries = report.opening_entries(DataFolder(spark, data).snapshots())
-    return publish_table(entries, work_folder(spark)).read()
+    return publish_table(entries, work_folder(spark))
 
 
 def merge_arrivals_into_report(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:

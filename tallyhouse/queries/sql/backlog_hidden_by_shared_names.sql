@@ -1,12 +1,17 @@
 SELECT client, date,
   count(*) AS partnerships,
-  arg_min(backlog, place) AS shown,
-  (sum(backlog) - shown)::BIGINT AS hidden
+  reported.backlog AS shown,
+  (sum(own.backlog) - CASE
+    WHEN bool_or(own.ingested_at = reported.ingested_at
+      AND own.counters IS NOT DISTINCT FROM reported.counters)
+    THEN shown ELSE 0
+  END)::BIGINT AS hidden
 FROM (
   SELECT *
   FROM backlogs
   WHERE partnership_id IS NOT NULL
   QUALIFY place = min(place) OVER (PARTITION BY client, date, partnership_id)
-)
-GROUP BY client, date
+) own
+JOIN (SELECT * FROM backlogs WHERE opens) reported USING (client, date)
+GROUP BY client, date, shown
 HAVING partnerships > 1

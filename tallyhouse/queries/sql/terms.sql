@@ -47,7 +47,10 @@ merged AS (
 
 -- Stamped snapshots of each origin. place is their rank in snapshot order, cells their counters.
 stamped AS (
-  SELECT origin, partnership_id, firm_id, counters,
+  SELECT origin, partnership_id, firm_id, counters, active, monthly_fee, note,
+    CASE WHEN clientAccount IS NOT NULL THEN to_json({
+      'tradeName': clientAccount.tradeName, 'taxId': clientAccount.taxId, 'plan': clientAccount.plan
+    })::VARCHAR END AS client_account_json,
     clientAccount.tradeName AS client,
     clientAccount.taxId AS tax_id,
     ingestion_ts AS ingested_at,
@@ -59,7 +62,9 @@ stamped AS (
           entry IS NOT NULL, entry.source IS NOT NULL, entry.source,
           entry.count IS NOT NULL, entry.count
         )) NULLS FIRST,
-        clientAccount.tradeName NULLS FIRST
+        clientAccount.tradeName NULLS FIRST,
+        partnership_id NULLS FIRST, firm_id NULLS FIRST, client_account_json NULLS FIRST,
+        active NULLS FIRST, monthly_fee NULLS FIRST, note NULLS FIRST
     ) AS place,
     (SELECT struct_pack(
       accounting_entries_review_pending :=

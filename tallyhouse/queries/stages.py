@@ -3,41 +3,55 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.instants import ONE_DAY, on_days
+from tallyhouse.drift import column_named
+from tallyhouse.functions.batches import snapshots_on
+from tallyhouse.functions.instants import ONE_DAY
+from tallyhouse.functions.text import flat_value, json_text
 from tallyhouse.operators import counters, snapshots
 from tallyhouse.operators.readings import readings
-from tallyhouse.queries.common import TODAY, flat_view
+from tallyhouse.queries.common import TODAY
 from tallyhouse.schemas import REPORT_SOURCES
 from tallyhouse.sources.tables import Data, DataFolder
 
-_SHOWN = ("client", "ingested_at", "date", "counters_json")
-
 
 def valid_snapshots(spark: SparkSession, data: Data) -> DataFrame:
     """The snapshots that the report considers: those with a name and a stamp."""
-    return flat_view(snapshots.valid_snapshots(DataFolder(spark, data).snapshots()), *_SHOWN)
+    return _shown(_whole(DataFolder(spark, data).snapshots()))
 
 
 def earliest_per_day(spark: SparkSession, data: Data) -> DataFrame:
     """Each client's opening snapshot of each day, whole."""
-    valid = snapshots.valid_snapshots(DataFolder(spark, data).snapshots())
-    return flat_view(snapshots.first_snapshots(valid), *_SHOWN)
+    return _shown(snapshots.first_snapshots(_whole(DataFolder(spark, data).snapshots())))
 
 
 def latest_per_day(spark: SparkSession, data: Data) -> DataFrame:
     """Each client's closing snapshot of each day, whole."""
-    valid = snapshots.valid_snapshots(DataFolder(spark, data).snapshots())
-    return flat_view(snapshots.last_snapshots(valid), *_SHOWN)
+    return _shown(snapshots.last_snapshots(_whole(DataFolder(spark, data).snapshots())))
 
 
 def yesterday_latest(spark: SparkSession, data: Data, today: date = TODAY) -> DataFrame:
     """The snapshot that would stand in for each client, should it stay missing today."""
-    rows = DataFolder(spark, data).snapshots().where(on_days("ingestion_ts", [today - ONE_DAY]))
-    return flat_view(snapshots.last_snapshots(snapshots.valid_snapshots(rows)), *_SHOWN)
+    rows = snapshots_on(DataFolder(spark, data).snapshots(), [today - ONE_DAY])
+    return _shown(snapshots.last_snapshots(_whole(rows)))
 
 
 def pivot_counters(spark: SparkSession, data: Data) -> DataFrame:
     """The report's columns for every poll of every client, not just the first of the day."""
     values = readings(DataFolder(spark, data).snapshots(), REPORT_SOURCES)
     return counters.spread_values(values, REPORT_SOURCES)
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    """The valid snapshots with all their further columns, which also settle remaining ties."""
+    further = [name for name in rows.columns if name not in ("counters", "ingestion_ts")]
+    cells = {name: flat_value(column_named(name), rows.schema[name].dataType) for name in further}
+    rest = F.struct(*(cell.alias(name) for name, cell in cells.items()))
+    return snapshots.valid_snapshots(rows.withColumn("rest", rest), keep=["rest"])
+
+
+def _shown(whole: DataFrame) -> DataFrame:
+    counters_json = json_text("counters").alias("counters_json")
+    rows = whole.select("client", "ingested_at", "date", counters_json, "rest.*")
+    return rows.withColumnRenamed("clientAccount", "client_account_json")

@@ -38,6 +38,9 @@ RECORD = _struct(
     note=_TEXT,
 )
 
+# The column in which ingest keeps the rest of a record, as a variant.
+OTHER_KEYS = "other_keys"
+
 # A record as stored, with the firm that polled it and the instant of the poll.
 SNAPSHOT = _struct(
     partnership_id=_WHOLE,

@@ -16,6 +16,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # JSON that repeats a key is still well formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Variants are stored in one fixed layout that any Parquet reader can open and copy.
+    "spark.sql.variant.inferShreddingSchema": "false",
+    "spark.sql.parquet.variant.annotateLogicalType.enabled": "false",
 }
 
 # Applied only where the session does not set them itself.
@@ -74,7 +77,7 @@ def work_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Gather the work folders and checkpoints of a block, and remove them when it ends."""
-    with _own_folder(spark) as folder:
+    with own_folder(spark) as folder:
         shared = shared_folder(spark)
         spark.conf.set(_SCRATCH, folder)
         spark.sparkContext.setCheckpointDir(folder)
@@ -96,7 +99,7 @@ def materialized(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialized``, but the table belongs to ``spark`` and is removed after the block."""
-    with _own_folder(spark) as folder:
+    with own_folder(spark) as folder:
         yield _written(spark, rows, folder)
 
 
@@ -117,7 +120,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _own_folder(spark: SparkSession) -> Iterator[str]:
+def own_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. What is written there is removed after the block."""
     storage = Storage(spark, shared_folder(spark))
     name = storage.reserve("tallyhouse")
     try:

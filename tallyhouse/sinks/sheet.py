@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.drift import column_named
 from tallyhouse.functions.text import cell_text
 from tallyhouse.operators.numbering import with_row_numbers
-from tallyhouse.sinks.table import Table
+from tallyhouse.sinks.outputs import publish_table
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,10 @@ def sheet_grid(ordered: DataFrame) -> DataFrame:
 
 def write_sheet(ordered: DataFrame, target: str) -> SheetReceipt:
     """Replace all content of the tab that ``target`` stands for."""
-    tab = Table(ordered.sparkSession, target)
-    tab.replace(sheet_grid(ordered))
-    return SheetReceipt(tab.path, rows=tab.read().count() - 1, columns=len(ordered.columns))
+    if not target:
+        raise ValueError("The target must be named.")
+    tab = publish_table(sheet_grid(ordered), target)
+    return SheetReceipt(target, rows=tab.count() - 1, columns=len(ordered.columns))
 
 
 def upload_ranges(grid: DataFrame, rows_per_range: int = 2_000) -> DataFrame:

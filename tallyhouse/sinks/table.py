@@ -1,24 +1,30 @@
-"""Parquet tables that are replaced, whole or by partition, in one step."""
+"""Parquet tables that jobs keep up to date, changing several partitions or keys in one step."""
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse import drift
 from tallyhouse.session import staged
 from tallyhouse.sinks.versions import Manifest, VersionedFolder
 
-# A partition spread over this many writes is rewritten by the next, so appends stay few files.
+# A partition spread over this many writes is merged by the next, so appends stay few files.
 _CROWDED = 16
+# In a table with a key, a partition's first and largest write takes part only this often.
+_FULL_MERGE_EVERY = 256
+
+# The rows of a table with a key carry the number of their write, and whether they end their key.
+_WRITE, _REMOVED = "_write", "_removed"
 
 
 class Table:
-    """A published table: a list of *segments*, each the surviving partitions of one write.
+    """A versioned table: a list of *segments*, each the surviving partitions of one write.
 
     ``partition_by`` names a column with few, plain, non-null values, such as a day. A table that
     exists remembers its own. Whatever a writer puts in ``notes``, such as a stream's progress, is
@@ -44,7 +50,21 @@ class Table:
 
     @property
     def partitions(self) -> list[str]:
-        return sorted({value for segment in self._segments for value in segment["partitions"]})
+        return sorted(self.writes)
+
+    @property
+    def writes(self) -> dict[str, list[str]]:
+        """For each partition, the versions that hold its rows, oldest first."""
+        versions = defaultdict(list)
+        for segment in self._segments:
+            for value in segment["partitions"]:
+                versions[value].append(segment["version"])
+        return dict(versions)
+
+    @property
+    def newest_folders(self) -> list[str]:
+        """The folders that the last write filled."""
+        return [path for segment in self._segments[-1:] for path in self._segment_folders(segment)]
 
     def partitions_from(self, first: object) -> list[str]:
         """The partitions that sort at or after ``first``."""
@@ -55,71 +75,118 @@ class Table:
         if self.notes.setdefault(name, value) != value:
             raise ValueError(f"{self.path} was made with {name} {self.notes[name]}, not {value}.")
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows of the table, or of some partitions without listing the others."""
-        schema = self.schema
-        if schema is None:
+    def read(
+        self, partitions: Iterable[object] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of the table, or of some partitions without listing the others.
+
+        ``among`` has some key columns, and limits the rows to those with its values.
+        """
+        if not self.exists:
             raise FileNotFoundError(f"No table is published at {self.path}.")
         wanted = set(self.partitions if partitions is None else map(str, partitions))
-        folders = defaultdict(list)
-        for segment in self._segments:
-            folders[segment["schema"]] += self._segment_folders(segment, wanted)
-        scans = [
-            drift.conform(self._scan(paths, _parse_schema(written)), schema)
-            for written, paths in folders.items()
-            if paths
-        ]
-        return reduce(DataFrame.union, scans) if scans else drift.no_rows(self.spark, schema)
+
+        def rows_of(values: set[str]) -> DataFrame:
+            rows = self._scan(_limited(self._segments, values))
+            if among is None:
+                return rows
+            return rows.join(among, among.columns, "left_semi").select(rows["*"])
+
+        if not self._key:
+            return rows_of(wanted)
+        revised = {value for value, versions in self.writes.items() if len(versions) > 1} & wanted
+        current = rows_of(wanted - revised).union(self._latest(rows_of(revised), self._key))
+        return current.where(~F.col(_REMOVED)).drop(_WRITE, _REMOVED)
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` in place of all earlier content."""
-        self._publish(rows, [], rows.schema)
+        self._publish(rows, [], rows.schema, key=None)
 
     def update(self, rows: DataFrame, replacing: Iterable[object] = ()) -> None:
         """Drop the partitions named in ``replacing`` and add ``rows``. Other files stay as is."""
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions and can only be replaced whole.")
+        if self._key or not self.partition_by:
+            raise ValueError(f"{self.path} can only be upserted into or replaced whole.")
         dropped = set(map(str, replacing))
-        writes = Counter(value for segment in self._segments for value in segment["partitions"])
-        crowded = {value for value, count in writes.items() if count >= _CROWDED} - dropped
-        if crowded:
+        if crowded := self._spread_over(_CROWDED) - dropped:
             rows = drift.union_widened(self.read(crowded), rows)
-        kept = [
-            {**segment, "partitions": sorted(left)}
-            for segment in self._segments
-            if (left := set(segment["partitions"]) - dropped - crowded)
-        ]
-        schema = drift.widen(self.schema or rows.schema, rows.schema)
-        self._publish(rows, kept, schema)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let ``rows`` replace the stored rows with their keys. A key lives in one partition."""
-        with staged(self.spark, rows) as changes:
-            if not self.exists:
-                self.replace(changes)
-                return
-            touched = partition_values(changes, self.partition_by)
-            keys = changes.select(*key).distinct()
-            others = self.read(touched).join(keys, list(key), "left_anti")
-            self.update(drift.union_widened(others, changes), touched)
+        self._add(rows, _limited(self._segments, set(self.partitions) - dropped - crowded))
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], instead_of: DataFrame | None = None
+    ) -> None:
+        """Let ``rows`` replace the stored rows with their key and partition.
+
+        Only the changes are written; a read takes the latest row of each key. If ``instead_of``
+        gives the stored rows that ``rows`` were worked out from, those that are no longer among
+        them go, and those that are unchanged are not written again.
+        """
+        key = list(dict.fromkeys([*key, self.partition_by]))
+        if self.exists and key != self._key:
+            raise ValueError(f"{self.path} does not have the key {key}.")
+        number = self._folder.manifest.get("number", 0) + 1
+        changes = _differences(rows, instead_of, key).withColumn(_WRITE, F.lit(number))
+        in_full = number % _FULL_MERGE_EVERY == 0
+        if not (crowded := self._spread_over(2 if in_full else _CROWDED)):
+            self._add(changes, self._segments, key)
+            return
+        kept, merged, writes = [], [], self.writes
+        for segment in self._segments:
+            taken = {
+                value for value in crowded if in_full or writes[value][0] != segment["version"]
+            }
+            merged += _limited([segment], taken)
+            kept += _limited([segment], writes.keys() - taken)
+        with staged(self.spark, changes) as changes:
+            changes = self._latest(drift.union_widened(self._scan(merged), changes), key)
+            if in_full:
+                has_older_rows = ~F.col(self.partition_by).cast("string").isin(*crowded)
+                changes = changes.where(~F.col(_REMOVED) | has_older_rows)
+            self._add(changes, kept, key)
 
     @property
     def _segments(self) -> list[Manifest]:
         return self._folder.manifest.get("segments", [])
 
-    def _segment_folders(self, segment: Manifest, wanted: set[str]) -> list[str]:
+    @property
+    def _key(self) -> list[str] | None:
+        return self._folder.manifest.get("key")
+
+    def _spread_over(self, writes: int) -> set[str]:
+        return {value for value, versions in self.writes.items() if len(versions) >= writes}
+
+    def _segment_folders(self, segment: Manifest) -> list[str]:
         folder = f"{self.path}/{segment['version']}"
         if not self.partition_by:
             return [folder]
-        values = sorted(wanted.intersection(segment["partitions"]))
-        return [f"{folder}/{self.partition_by}={value}" for value in values]
+        return [f"{folder}/{self.partition_by}={value}" for value in segment["partitions"]]
 
-    def _scan(self, paths: list[str], schema: T.StructType) -> DataFrame:
+    def _scan(self, segments: list[Manifest]) -> DataFrame:
+        folders, schema = defaultdict(list), self.schema
+        for segment in segments:
+            folders[segment["schema"]] += self._segment_folders(segment)
         # The second option lets one scan find partition folders under several version folders.
         options = {"basePath": self.path, "ignoreInvalidPartitionPaths": "true"}
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+        reader = self.spark.read.options(**options)
+        scans = [
+            drift.conform(reader.schema(_parse_schema(own)).parquet(*paths), schema)
+            for own, paths in folders.items()
+            if paths
+        ]
+        return reduce(DataFrame.union, scans) if scans else drift.no_rows(self.spark, schema)
 
-    def _publish(self, rows: DataFrame, kept: list[Manifest], schema: T.StructType) -> None:
+    @staticmethod
+    def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The window sees at most one row per write."""
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_WRITE)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _add(self, rows: DataFrame, kept: list[Manifest], key: list[str] | None = None) -> None:
+        schema = drift.pinned(drift.widen(self.schema or rows.schema, rows.schema))
+        self._publish(rows, [segment for segment in kept if segment["partitions"]], schema, key)
+
+    def _publish(
+        self, rows: DataFrame, kept: list[Manifest], schema: T.StructType, key: list[str] | None
+    ) -> None:
         if self.partition_by:
             # Gathers each partition's rows, splitting large partitions and merging small ones.
             rows = rows.hint("rebalance", self.partition_by)
@@ -131,6 +198,7 @@ class Table:
             added = {"version": version, "schema": _schema_text(rows.schema), "partitions": values}
             return {
                 "partition_by": self.partition_by,
+                "key": key,
                 "schema": _schema_text(schema),
                 "segments": [*kept, added],
                 "builds_on": [segment["version"] for segment in kept],
@@ -140,18 +208,29 @@ class Table:
         self._folder.publish(write)
 
 
-def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> Table:
-    """Replace the table at ``path`` by ``rows``."""
-    table = Table(rows.sparkSession, path, partition_by)
-    table.replace(rows)
-    return table
-
-
 def partition_values(rows: DataFrame, partition: Column | str) -> set:
     """The partitions that ``rows`` touch. Meant for days and shards, which are few."""
     return {row[0] for row in rows.select(partition).distinct().collect()} - {None}
 
 
+def _limited(segments: list[Manifest], values: set[str]) -> list[Manifest]:
+    return [
+        {**own, "partitions": sorted(values.intersection(own["partitions"]))} for own in segments
+    ]
+
+
+def _differences(rows: DataFrame, before: DataFrame | None, key: list[str]) -> DataFrame:
+    """The new and changed ``rows``, and those of ``before`` that are gone, marked as removed."""
+    if before is None:
+        return rows.withColumn(_REMOVED, F.lit(False))
+    whole = F.struct(*map(drift.column_named, rows.columns))
+    new, old = rows.select(*key, whole.alias("_new")), before.select(*key, whole.alias("_old"))
+    differing = new.join(old, key, "full").where("NOT _new <=> _old")
+    return differing.select(
+        F.inline(F.array(F.coalesce("_new", "_old"))), F.isnull("_new").alias(_REMOVED)
+    )
+
+
 def _schema_text(schema: T.StructType) -> str:
     return schema.toNullable().json()
 

@@ -1,4 +1,4 @@
-"""Replace an output in one step, on file systems that cannot rename a folder in one step.
+"""Change a table in one step, on file systems that cannot rename a folder in one step.
 
 Each write goes to a new folder and becomes visible when a small numbered manifest appears::
 
@@ -11,7 +11,9 @@ writer therefore changes nothing. Earlier versions stay, since a reader may stil
 
 import json
 import re
+from bisect import bisect
 from collections.abc import Callable
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,7 @@ from tallyhouse.storage import Storage
 
 Manifest = dict[str, Any]
 
+MANIFESTS = "_manifests"
 VERSION_PATTERN = r"v(\d{8})-[0-9a-f]{12}"
 
 
@@ -50,7 +53,7 @@ class VersionedFolder:
             self.storage.discard(version)
             raise
         try:
-            self.storage.create_text(f"_manifests/{number:08d}.json", json.dumps(manifest))
+            self.storage.create_text(_manifest_name(number), json.dumps(manifest))
         except FileExistsError as error:
             self.storage.discard(version)
             raise ConcurrentWriteError(f"{self.path} changed while this run wrote.") from error
@@ -73,5 +76,15 @@ class VersionedFolder:
         }
 
     def _latest_manifest(self) -> Manifest:
-        name = self.storage.last_match("_manifests/*.json")
-        return json.loads(self.storage.read_text(f"_manifests/{name}")) if name else {}
+        """Manifests are numbered without gaps, so the last is found without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not self.storage.exists(_manifest_name(number))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        latest = bisect(range(1, beyond), False, beyond // 2, key=is_missing)
+        return json.loads(self.storage.read_text(_manifest_name(latest))) if latest else {}
+
+
+def _manifest_name(number: int) -> str:
+    return f"{MANIFESTS}/{number:08d}.json"

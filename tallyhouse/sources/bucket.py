@@ -1,37 +1,72 @@
-"""A bucket as a table of objects: ``object_key``, ``modified_at`` and ``content``."""
+"""A bucket as a table of objects, listed by tasks.
 
+An object has an ``object_key``, a ``modified_at`` and a ``size_bytes``. Its bytes are either in its
+row, as ``content``, or in the file with that key under the URI in ``bucket``.
+"""
+
+import posixpath
+import re
+from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import schemas
-from tallyhouse.drift import no_rows
-from tallyhouse.sinks.versions import VERSION_PATTERN
+from tallyhouse.operators.tasks import Batches, map_to_rows
+from tallyhouse.sinks.outputs import HISTORY_SUFFIX
+from tallyhouse.sinks.versions import MANIFESTS, VERSION_PATTERN
 from tallyhouse.storage import Storage
+from tallyhouse.task_files import TaskFiles, task_uri
+
+# Folders at this many levels are dealt out anew; each task walks what lies below its own.
+_SHARED_LEVELS = 2
+# A folder that is still to be listed has no size.
+_ENTRY = "bucket string, object_key string, modified_at timestamp, size_bytes long"
 
 
-def read_bucket(spark: SparkSession, bucket: str, folder: str = "") -> DataFrame:
-    """The loose files at any depth under ``folder``, that is, all but those of published outputs.
+def read_bucket(
+    spark: SparkSession, bucket: str, folder: str = "", managed: bool = False
+) -> DataFrame:
+    """Every file at any depth under ``folder``, whatever its name or size, and without opening it.
 
-    Keys are relative to ``bucket``, and a filter on them is applied before any file is opened. As
-    in any Spark scan, files of zero bytes and names that start with a dot or an underscore are
-    passed over. A folder that does not exist has no objects.
+    Keys are relative to ``bucket``. The folders of versioned tables and the history of outputs are
+    not entered unless ``managed`` is set. A folder that does not exist has no objects.
     """
-    storage = Storage(spark, bucket)
-    if not storage.exists():
+    if not Storage(spark, bucket).exists():
         raise FileNotFoundError(f"The bucket does not exist: {bucket}")
-    if not storage.exists(folder):
-        return no_rows(spark, schemas.BUCKET_OBJECT)
-    files = spark.read.load(f"{storage.root}/{folder}", "binaryFile", recursiveFileLookup=True)
-    encoded = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    objects = files.select(
-        F.substr(path, F.lit(len(storage.absolute_path()) + 2)).alias("object_key"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
+    entries = spark.range(1, numPartitions=1).select(
+        F.lit(task_uri(spark, bucket)).alias("bucket"),
+        F.lit(folder).alias("object_key"),
+        F.lit(None).cast("timestamp").alias("modified_at"),
+        F.lit(None).cast("long").alias("size_bytes"),
     )
-    return objects.where(~F.col("object_key").rlike(f"(^|/){VERSION_PATTERN}/"))
+    for level in range(_SHARED_LEVELS + 1):
+        expand = partial(_expand, whole=level == _SHARED_LEVELS, managed=managed)
+        entries = map_to_rows(entries, expand, _ENTRY)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "object_key")
+    return entries
+
+
+def has_loose_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``read_bucket`` could find anything in this folder."""
+    storage = Storage(spark, path)
+    return storage.exists() and not all(map(_is_managed, storage.each_child()))
+
+
+def object_files(batches: Batches) -> Iterator[tuple[dict, pa.NativeFile]]:
+    """The other columns and the open file of each object that a task was given."""
+    buckets = {}
+    for batch in batches:
+        if "content" in batch.column_names:
+            contents = (pa.BufferReader(content.as_buffer()) for content in batch["content"])
+            yield from zip(batch.drop_columns("content").to_pylist(), contents)
+            continue
+        for row in batch.to_pylist():
+            files = buckets.setdefault(row["bucket"], TaskFiles(row["bucket"]))
+            with files.open(row["object_key"]) as file:
+                yield row, file
 
 
 def read_landed_responses(
@@ -41,12 +76,44 @@ def read_landed_responses(
 
     Each counts as fetched when its file was stored, unless ``fetched_at`` is given.
     """
+
+    def load(batches: Batches) -> Batches:
+        for row, file in object_files(batches):
+            yield pa.RecordBatch.from_pylist([{**row, "content": file.read()}])
+
     stamp = F.col("modified_at") if fetched_at is None else F.lit(fetched_at)
-    bodies = read_bucket(spark, folder).where(F.col("object_key").endswith(".json"))
-    return bodies.select(
+    files = read_bucket(spark, folder).where(F.col("object_key").endswith(".json"))
+    bodies = files.select("bucket", "object_key", F.unix_micros(stamp).alias("micros"))
+    loaded = bodies.mapInArrow(load, f"{bodies.schema.toNullable().toDDL()}, content binary")
+    return loaded.select(
         F.xxhash64(F.lit(firm_id), "object_key").alias("response_id"),
         F.lit(firm_id).cast("long").alias("firm_id"),
-        stamp.alias("fetched_at"),
+        F.timestamp_micros("micros").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
+
+
+def _is_managed(name: str) -> bool:
+    return name == MANIFESTS or HISTORY_SUFFIX in name or bool(re.fullmatch(VERSION_PATTERN, name))
+
+
+def _expand(batches: Batches, whole: bool, managed: bool) -> Iterator[tuple]:
+    """Pass files on, and replace a folder by its entries or, with ``whole``, by all its files."""
+    files = None
+    for entry in (row for batch in batches for row in batch.to_pylist()):
+        if entry["size_bytes"] is not None:
+            yield tuple(entry.values())
+            continue
+        files, folders = files or TaskFiles(entry["bucket"]), [entry["object_key"]]
+        while folders:
+            for child in files.children(folder := folders.pop()):
+                key = posixpath.join(folder, child.base_name)
+                if child.is_file:
+                    yield files.uri, key, child.mtime, child.size
+                elif not managed and _is_managed(child.base_name):
+                    continue
+                elif whole:
+                    folders.append(key)
+                else:
+                    yield files.uri, key, None, None

@@ -1,39 +1,90 @@
-"""Everything that one folder of a bucket holds, as one table."""
+"""Everything that one folder of a bucket holds, as one table that can be read day by day."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyhouse.drift import union_widened
+from tallyhouse.drift import name_tag, union_widened
+from tallyhouse.functions.batches import UNSTAMPED, batch_date
+from tallyhouse.session import materialized
 from tallyhouse.sinks.table import Table
-from tallyhouse.sources.bucket import read_bucket
-from tallyhouse.sources.parquet_objects import parquet_objects, read_files, summarize_files
+from tallyhouse.sources.bucket import has_loose_files, read_bucket
+from tallyhouse.sources.parquet_objects import (
+    FileSummary,
+    parquet_objects,
+    read_files,
+    summarize_files,
+    survey_files,
+)
+from tallyhouse.storage import Storage
 
 
-@dataclass(frozen=True)
 class FolderContents:
-    """``rows`` has every column that any of the ``files`` has. It is None if they hold no rows."""
+    """Loose Parquet files, an ingested lake, or both where ingest has taken over from single files.
 
-    files: int
-    rows: DataFrame | None
+    ``days`` describes the input of each Madrid day that has rows. While a day's description stays
+    the same, so do its rows.
+    """
+
+    def __init__(self, loose: DataFrame | None, lake: Table | None = None):
+        self._loose, self._lake = loose, lake if lake and lake.partitions else None
+        self._summary = FileSummary(0, 0, T.StructType(), {})
+        if loose is not None:
+            self._summary = summarize_files(survey_files(loose))
+        stored = self._lake.writes if self._lake else {}
+        self.days = {
+            day: [self._summary.days.get(day), *stored.get(day, [])]
+            for day in sorted(self._summary.days | stored)
+        }
+
+    @property
+    def files(self) -> int:
+        stored = len(self._lake.read()._jdf.inputFiles()) if self._lake else 0
+        return self._summary.files + stored
+
+    @property
+    def records(self) -> int:
+        return self._summary.rows + (self._lake.read().count() if self._lake else 0)
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of some or all ``days``, with ``batch_date`` and every column of any file."""
+        parts = [self._lake.read(days)] if self._lake else []
+        if self._summary.rows:
+            parts.append(self._loose_rows(days))
+        if not parts:
+            raise FileNotFoundError("The folder holds no rows.")
+        return reduce(union_widened, parts)
+
+    def _loose_rows(self, days: Collection[str] | None) -> DataFrame:
+        files, wanted = self._loose, F.lit(sorted(days or [])).cast("array<string>")
+        if days is not None:
+            touching = survey_files(files).where(F.arrays_overlap("days", wanted))
+            files = files.join(touching, "object_key", "left_semi")
+            files = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+        rows = read_files(files, self._summary.schema)
+        stamped = dict(rows.dtypes).get("ingestion_ts") == "timestamp"
+        rows = rows.withColumnRenamed("batch_date", f"batch_date_{name_tag('batch_date')}")
+        rows = rows.withColumn(
+            "batch_date", batch_date("ingestion_ts") if stamped else F.lit(UNSTAMPED)
+        )
+        return rows if days is None else rows.where(F.array_contains(wanted, F.col("batch_date")))
 
 
 def read_objects(objects: DataFrame, folder: str) -> FolderContents:
     """The Parquet files at any depth under ``folder``, out of a table of bucket objects."""
-    files = parquet_objects(objects, folder)
-    summary = summarize_files(files)
-    rows = read_files(files, summary.schema) if summary.rows else None
-    return FolderContents(summary.files, rows)
+    return FolderContents(parquet_objects(objects, folder))
 
 
 def read_folder(spark: SparkSession, bucket: str, folder: str) -> FolderContents:
-    """The loose Parquet files under ``<bucket>/<folder>`` and the lake published there, if any.
-
-    A folder has both when ingest has taken over from a writer of single files.
-    """
-    loose = read_objects(read_bucket(spark, bucket, folder), folder)
-    lake = Table(spark, f"{bucket}/{folder}")
-    if not lake.exists or (published := lake.read()).isEmpty():
-        return loose
-    rows = published if loose.rows is None else union_widened(published, loose.rows)
-    return FolderContents(loose.files + len(published.inputFiles()), rows)
+    """The loose Parquet files under ``<bucket>/<folder>`` and the lake published there, if any."""
+    if not Storage(spark, bucket).exists():
+        raise FileNotFoundError(f"The bucket does not exist: {bucket}")
+    path, loose = f"{bucket}/{folder}", None
+    if has_loose_files(spark, path):
+        # Listed once, so that every step sees the same files.
+        listed = materialized(parquet_objects(read_bucket(spark, bucket, folder), folder))
+        loose = listed.repartition(spark.sparkContext.defaultParallelism, "object_key")
+    return FolderContents(loose, Table(spark, path))

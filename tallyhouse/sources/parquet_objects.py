@@ -1,9 +1,9 @@
-"""Read small Parquet objects whose schemas disagree.
+"""Read Parquet objects whose schemas disagree.
 
 Spark's own reader wants one physical type per column, and fails where one file holds whole numbers
-and the next fractions, or where a list was empty and so has no type. Here Spark hands the objects
-out to tasks, which open them with Arrow and convert them to one schema by name. Objects are held
-whole in memory, so this is for small files; large ones are read with ``read_table``.
+and the next fractions, or where a list was empty and so has no type. It also passes over some
+names. Here Spark hands the objects out to tasks, which read them with Arrow, a batch at a time, and
+convert them to one schema by name.
 """
 
 import json
@@ -13,14 +13,21 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from tallyhouse.drift import storable, widen, with_distinct_names
+from tallyhouse.drift import pinned, storable, widen, with_distinct_names
+from tallyhouse.functions.batches import batch_date
+from tallyhouse.functions.instants import SECONDS_PER_HOUR
 from tallyhouse.operators.tasks import ROWS_PER_BATCH, Batches, map_to_rows
+from tallyhouse.sources.bucket import object_files
+
+_SURVEY = "object_key string, version long, rows long, hours array<long>, schema string"
+_SECONDS = pa.timestamp("s", "UTC")
 
 
 class UnreadableObjectError(ValueError):
@@ -29,11 +36,16 @@ class UnreadableObjectError(ValueError):
 
 @dataclass(frozen=True)
 class FileSummary:
-    """What a set of files holds. ``schema`` has every column and field that any of them has."""
+    """What a set of files holds.
+
+    ``schema`` has every column and field that any of them has. ``days`` has a number for each
+    Madrid day with rows, which changes when a file with rows of that day comes, goes or changes.
+    """
 
     files: int
     rows: int
     schema: T.StructType
+    days: dict[str, int]
 
 
 def is_parquet_key() -> Column:
@@ -45,21 +57,43 @@ def parquet_objects(objects: DataFrame, folder: str) -> DataFrame:
     return objects.where(F.col("object_key").startswith(f"{folder}/") & is_parquet_key())
 
 
-def summarize_files(files: DataFrame) -> FileSummary:
-    """Read every footer. Each task merges its own schemas, so at most one per task is collected."""
-    per_task = map_to_rows(
-        files.select("object_key", "content"), _summarize, "schema string, files long, rows long"
+def survey_files(files: DataFrame) -> DataFrame:
+    """Each file's ``rows`` and Madrid ``days``, from its footer and its stamps alone.
+
+    Each task adds one row without a key, which holds the merged ``schema`` of its files.
+    """
+    version = F.xxhash64("object_key", "modified_at", "size_bytes")
+    surveyed = map_to_rows(
+        files.withColumn("version", version).drop("modified_at"), _survey, _SURVEY
     )
-    parts = per_task.groupBy("schema").agg(F.sum("files"), F.sum("rows")).collect()
-    return FileSummary(
-        files=sum(count for _, count, _ in parts),
-        rows=sum(rows for _, _, rows in parts),
-        schema=_merged([T.StructType.fromJson(json.loads(text)) for text, _, _ in parts]),
+    days = F.transform("hours", lambda seconds: batch_date(F.timestamp_seconds(seconds)))
+    return surveyed.withColumn("days", F.array_distinct(days)).drop("hours")
+
+
+def summarize_files(survey: DataFrame) -> FileSummary:
+    """Add up a survey. One row per day and at most one per task is collected."""
+    first = F.coalesce(F.col("place"), F.lit(0)) == 0
+    parts = (
+        survey.select("*", F.posexplode_outer("days").alias("place", "day"))
+        .groupBy("day", "schema")
+        .agg(
+            F.count(F.when(first, F.col("object_key"))).alias("files"),
+            F.zeroifnull(F.sum(F.when(first, F.col("rows")))).alias("rows"),
+            F.bit_xor("version").alias("version"),
+        )
+        .collect()
     )
+    files, rows = sum(part.files for part in parts), sum(part.rows for part in parts)
+    found = [T.StructType.fromJson(json.loads(part.schema)) for part in parts if part.schema]
+    days = {part.day: part.version for part in parts if part.day}
+    return FileSummary(files, rows, pinned(_merged(found)), days)
 
 
 def read_files(files: DataFrame, schema: T.StructType) -> DataFrame:
-    """The rows of all ``files`` under ``schema``. An unreadable file fails the job."""
+    """The rows of all ``files`` under ``schema``.
+
+    An unreadable file fails the job, as does a number that its column cannot hold exactly.
+    """
     result_schema = with_distinct_names(storable(schema))
     by_name, renamed = to_arrow_schema(storable(schema)), to_arrow_schema(result_schema)
 
@@ -69,9 +103,9 @@ def read_files(files: DataFrame, schema: T.StructType) -> DataFrame:
 
     def decode(batches: Batches) -> Batches:
         pieces, rows = [], 0
-        for key, content in keyed_contents(batches):
-            with opened(key, content) as file:
-                for piece in _pieces(file, by_name):
+        for row, source in object_files(batches):
+            with opened(row["object_key"], source) as file:
+                for piece in conformed_batches(file, by_name):
                     pieces.append(piece)
                     rows += piece.num_rows
                     if rows >= ROWS_PER_BATCH:
@@ -80,41 +114,25 @@ def read_files(files: DataFrame, schema: T.StructType) -> DataFrame:
         if pieces:
             yield joined(pieces)
 
-    return files.select("object_key", "content").mapInArrow(decode, result_schema)
-
-
-def keyed_contents(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
-    """The key and bytes of each object that a task was given."""
-    for batch in batches:
-        contents = (content.as_buffer() for content in batch["content"])
-        yield from zip(batch["object_key"].to_pylist(), contents)
+    return files.drop("modified_at").mapInArrow(decode, result_schema)
 
 
 @contextmanager
-def opened(key: str, content: pa.Buffer) -> Iterator[pq.ParquetFile]:
+def opened(key: str, source: pa.NativeFile) -> Iterator[pq.ParquetFile]:
     """Open an object. Whatever goes wrong in reading it is reported with its key."""
     try:
-        yield pq.ParquetFile(pa.BufferReader(content))
+        yield pq.ParquetFile(source)
     except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
         raise UnreadableObjectError(f"Cannot read {key}: {error}") from error
 
 
-def _summarize(batches: Batches) -> Iterator[tuple[str, int, int]]:
-    files, rows, layouts = 0, 0, set()
-    for key, content in keyed_contents(batches):
-        with opened(key, content) as file:
-            files += 1
-            rows += file.metadata.num_rows
-            layouts.add(file.schema_arrow.remove_metadata().serialize().to_pybytes())
-    found = [from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(layout))) for layout in layouts]
-    yield _merged(found).json(), files, rows
-
-
-def _pieces(file: pq.ParquetFile, schema: pa.Schema) -> Batches:
+def conformed_batches(file: pq.ParquetFile, schema: pa.Schema) -> Batches:
+    """The columns of ``schema``, null where the file lacks them. Only nanoseconds may be lost."""
     present = [name for name in file.schema_arrow.names if name in schema.names]
+    casts = {field.name: pc.CastOptions(field.type, allow_time_truncate=True) for field in schema}
     for batch in file.iter_batches(ROWS_PER_BATCH, columns=present, use_threads=False):
         columns = [
-            batch[field.name].cast(field.type, safe=False)
+            batch[field.name].cast(options=casts[field.name])
             if field.name in present
             else pa.nulls(batch.num_rows, field.type)
             for field in schema
@@ -122,6 +140,30 @@ def _pieces(file: pq.ParquetFile, schema: pa.Schema) -> Batches:
         yield pa.record_batch(columns, schema)
 
 
+def _survey(batches: Batches) -> Iterator[tuple]:
+    layouts = set()
+    for row, source in object_files(batches):
+        with opened(row["object_key"], source) as file:
+            layout = file.schema_arrow
+            layouts.add(layout.remove_metadata().serialize().to_pybytes())
+            hours = _hours(file, layout)
+            yield row["object_key"], row["version"], file.metadata.num_rows, hours, None
+    found = [from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(layout))) for layout in layouts]
+    yield None, None, None, None, _merged(found).json()
+
+
+def _hours(file: pq.ParquetFile, layout: pa.Schema) -> list[int | None]:
+    """The Unix seconds at which the hours of a file's rows begin; None for rows without a stamp."""
+    index = layout.get_field_index("ingestion_ts")
+    if index < 0 or not pa.types.is_timestamp(layout[index].type):
+        return [None] if file.metadata.num_rows else []
+    hours = set()
+    for batch in file.iter_batches(columns=["ingestion_ts"], use_threads=False):
+        seconds = batch[0].unique().cast(_SECONDS, safe=False).view(pa.int64()).to_pylist()
+        hours.update(second and second - second % SECONDS_PER_HOUR for second in seconds)
+    return list(hours)
+
+
 def _merged(found: list[T.StructType]) -> T.StructType:
     """Merge schemas, the widest first so that it sets the order of the columns."""
     widest_first = sorted(found, key=lambda schema: (-len(schema), schema.json()))

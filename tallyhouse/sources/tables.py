@@ -24,21 +24,26 @@ def table_paths(folder: str) -> dict[str, str]:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A published table, or else the Parquet file or dataset at ``path``.
+    """A versioned table, or else the Parquet file or dataset at ``path``.
 
     It has all its own columns, unless ``schema`` declares those of the Parquet files.
     """
     if not Storage(spark, path).exists():
         raise FileNotFoundError(f"The input does not exist: {path}")
-    if (published := Table(spark, path)).exists:
-        return published.read()
-    return _with_instant_stamp(spark.read.load(path, "parquet", schema))
+    if (versioned := Table(spark, path)).exists:
+        return versioned.read()
+    rows = _with_instant_stamp(spark.read.load(path, "parquet", schema))
+    # The folders of a compacted table name days, which Spark would take for numbers.
+    by_day = dict(rows.dtypes).get("batch_date") == "int"
+    return rows.withColumn("batch_date", F.col("batch_date").cast("string")) if by_day else rows
 
 
 def stream_table(
     spark: SparkSession, path: str, schema: T.StructType, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that land in the folder ``path``, or of that one file."""
+    if Table(spark, path).exists:
+        raise ValueError(f"{path} is a versioned table, whose rows change. It cannot be streamed.")
     reader = spark.readStream.schema(schema)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
@@ -50,7 +55,7 @@ def stream_table(
 
 
 class DataFolder:
-    """The input tables. Each is a Parquet file, a folder of files or a published table."""
+    """The input tables: Parquet files, folders of them or, except for streams, versioned tables."""
 
     def __init__(self, spark: SparkSession, data: Data, bytes_per_batch: int | None = None):
         self._spark = configure(spark)
@@ -71,7 +76,8 @@ class DataFolder:
 
     def bucket_objects(self) -> DataFrame:
         """A bucket of small files, one row per file."""
-        return spread(self._read("lake_objects", schemas.BUCKET_OBJECT))
+        objects = spread(self._read("lake_objects", schemas.BUCKET_OBJECT))
+        return objects.withColumn("size_bytes", F.length("content").cast("long"))
 
     def report_runs(self) -> DataFrame:
         return self._read("report_runs", schemas.REPORT_RUN)

@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that they work on any path Spark can read."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -11,16 +12,19 @@ class Storage:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path("").getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path("").getFileSystem(self._settings)
         self._reserved: set[str] = set()
 
     def _path(self, name: str):
         return self._hadoop.Path(f"{self.root}/{name}")
 
-    def absolute_path(self) -> str:
-        """The path of ``root`` within its file system, without scheme or authority."""
-        return self._files.makeQualified(self._path("")).toUri().getPath().rstrip("/")
+    def full_name(self) -> str:
+        """``root`` as an absolute path with its scheme and authority."""
+        return self._files.makeQualified(self._path("")).toString()
+
+    def setting(self, key: str) -> str | None:
+        return self._settings.get(key)
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
@@ -30,13 +34,13 @@ class Storage:
 
     def children(self, name: str = "") -> list[str]:
         """The names directly inside a folder, sorted."""
-        entries = self._files.listStatus(self._path(name))
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(self.each_child(name))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The base name that sorts last among the paths matching a glob pattern."""
-        matches = self._files.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def each_child(self, name: str = "") -> Iterator[str]:
+        """The same names in no order, listed only as far as they are asked for."""
+        entries = self._files.listStatusIterator(self._path(name))
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -45,6 +49,9 @@ class Storage:
         finally:
             stream.close()
 
+    def create_folder(self, name: str = "") -> None:
+        self._files.mkdirs(self._path(name))
+
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear with all its content. Raises ``FileExistsError`` if it is there."""
         draft = self.reserve("_draft")
@@ -54,12 +61,16 @@ class Storage:
                 stream.write(text.encode())
             finally:
                 stream.close()
-            self._files.mkdirs(self._path(name).getParent())
-            if self.exists(name) or not self._files.rename(self._path(draft), self._path(name)):
-                raise FileExistsError(f"{self.root}/{name}")
+            self.move(draft, name)
         finally:
             self.discard(draft)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. Raises ``FileExistsError`` if the new name is taken."""
+        self._files.mkdirs(self._path(new_name).getParent())
+        if self.exists(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"{self.root}/{new_name}")
+
     def reserve(self, prefix: str) -> str:
         """A name that nothing else uses. Only such names can be discarded."""
         name = f"{prefix}-{uuid.uuid4().hex[:12]}"

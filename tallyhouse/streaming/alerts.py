@@ -17,6 +17,8 @@ from tallyhouse.streaming.runner import into_table, remember
 # Alerts are stored by the week in which they closed. This partition sorts after all weeks.
 _STILL_OPEN = "open"
 
+_ALERT_KEY = (*SERIES, "opened_at")
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -61,7 +63,7 @@ def backlog_alerts(snapshots: DataFrame, path: str, rule: AlertRule) -> DataStre
         with cached(readings(batch, rule.queues).withColumn("date", day_of("read_at"))) as news:
             history = remember(news, alerts, "_readings")
             if not alerts.exists:
-                alerts.replace(find_alerts(reading_series(news, rule.queues), rule))
+                alerts.upsert(find_alerts(reading_series(news, rule.queues), rule), _ALERT_KEY)
                 return
             with staged(alerts.spark, _touched_series(news, rule)) as touched:
                 _revise(alerts, touched, history, rule)
@@ -89,10 +91,10 @@ def _revise(alerts: Table, touched: DataFrame, history: Table, rule: AlertRule)
     first_week = touched.agg(week_of(day_of(F.min("since")))).first()[0]
     if first_week is None:
         return
-    weeks = alerts.partitions_from(first_week)
-    stored = alerts.read(weeks).join(touched, list(SERIES), "left")
-    final = F.col("since").isNull() | (F.col("closed_at") < F.col("since")).eqNullSafe(True)
-    running = stored.where(~final & (F.col("opened_at") < F.col("since")))
+    stored = alerts.read(alerts.partitions_from(first_week), among=touched.select(*SERIES))
+    final = (F.col("closed_at") < F.col("since")).eqNullSafe(True)
+    revisable = stored.join(touched, list(SERIES)).where(~final)
+    running = revisable.where(F.col("opened_at") < F.col("since"))
     cut = (F.col("first_low_at") < F.col("last_high_at")).eqNullSafe(True)
 
     starts = (
@@ -102,13 +104,13 @@ def _revise(alerts: Table, touched: DataFrame, history: Table, rule: AlertRule)
         .agg(F.min("since").alias("start"))
     )
     days = history.partitions_from(starts.agg(day_of(F.min("start"))).first()[0])
+    own_readings = history.read(days, among=touched.select("client").distinct())
     replayed = (
-        stack_values(history.read(days), rule.queues)
+        stack_values(own_readings, rule.queues)
         .join(starts, list(SERIES))
         .where(F.col("read_at") >= F.col("start"))
         .groupBy(*SERIES, "read_at")
         .agg(F.max("value").alias("value"))
         .union(running.where(~cut).select(*SERIES, "opened_at", "peak"))
     )
-    revised = find_alerts(replayed, rule)
-    alerts.update(revised.union(stored.where(final).select(*revised.columns)), replacing=weeks)
+    alerts.upsert(find_alerts(replayed, rule), _ALERT_KEY, instead_of=revisable)

@@ -24,12 +24,14 @@ from tallyhouse.streaming.runner import into_table, upsert_into_table
 # The status board is split this many ways by client.
 _SHARDS = 16
 
+_SPELL_KEY = ("client", "first_seen")
+
 
 def daily_openings(snapshots: DataFrame, path: str, options: ReportOptions) -> DataStreamWriter:
     """Keep each client's opening counters of each day, corrected when an earlier snapshot is late.
 
     The table also keeps each opening's ``entries``, which settle ties with later arrivals. Only the
-    dates in which some opening changes are rewritten.
+    openings that change are written.
     """
 
     def report_rows(openings: DataFrame) -> DataFrame:
@@ -39,9 +41,10 @@ def daily_openings(snapshots: DataFrame, path: str, options: ReportOptions) -> D
         report.require_note("layout", options.layout)
         openings = first_snapshots(valid)
         if not report.exists:
-            report.replace(report_rows(openings))
+            report.upsert(report_rows(openings), CLIENT_DAY)
             return
-        stored = report.read(partition_values(valid, "date")).select(
+        touched = valid.select(*CLIENT_DAY).distinct()
+        stored = report.read(partition_values(valid, "date"), among=touched).select(
             *CLIENT_DAY, F.struct("ingested_at", F.col("entries").alias("counters")).alias("stored")
         )
         earlier = F.col("stored").isNull() | (snapshot_order() < F.col("stored"))
@@ -98,6 +101,7 @@ def presence_spells(
     A late snapshot that bridges two spells joins them. Snapshots of one day always share a spell,
     so they are reduced to one piece per client and day before any client's rows come together.
     Spells are stored by the week of their end, and those out of a micro-batch's reach are not read.
+    Only its own clients' spells are joined anew, and only those that change are written.
     """
     if max_gap < ONE_DAY:
         raise ValueError("The gap that ends a spell must be at least a day.")
@@ -109,14 +113,15 @@ def presence_spells(
             F.count("*").alias("snapshots"),
         )
         if not spells.exists:
-            spells.replace(_joined_pieces(days, max_gap))
+            spells.upsert(_joined_pieces(days, max_gap), _SPELL_KEY)
             return
         with cached(days.drop("date")) as pieces:
             reach = week_of(day_of(shifted(F.min("first_seen"), -max_gap)))
             if first_week := pieces.agg(reach).first()[0]:
-                weeks = spells.partitions_from(first_week)
-                stored = spells.read(weeks).select(*pieces.columns)
-                spells.update(_joined_pieces(pieces.union(stored), max_gap), replacing=weeks)
+                clients = pieces.select(*CLIENT).distinct()
+                stored = spells.read(spells.partitions_from(first_week), among=clients)
+                joined = _joined_pieces(stored.select(*pieces.columns).union(pieces), max_gap)
+                spells.upsert(joined, _SPELL_KEY, instead_of=stored)
 
     return into_table(valid_snapshots(snapshots).drop("counters"), path, "ended_in", extend_spells)
 

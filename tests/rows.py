@@ -27,6 +27,12 @@ CATALOG = [
 ]
 QUEUES = sorted(entry["source"] for entry in CATALOG if entry["kind"] == "backlog")
 
+# Well-formed JSON that is nested very deeply, or spells characters that UTF-8 does not have.
+HOSTILE_BODIES = [
+    *('{"partnerships": [{"%s": %s}]}' % (key, "[" * 950 + "]" * 950) for key in ("deep", "note")),
+    r'{"partnerships": [{"\ud800": 1, "\udc00": 2, "a": "\ud83c\udf3f\\ud800"}]}',
+]
+
 
 def at(text: str | None) -> datetime | None:
     """A UTC instant in 2024, from text like ``03-09 06:00``."""

@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from tallyhouse.analytics import backlog, counters, distributions
+from tallyhouse.analytics.firms import hidden_work
 from tallyhouse.audits import identity
+from tallyhouse.queries import stages
 from tests.checks import assert_same_rows, tuples
-from tests.rows import A, B, at, frame, snapshot
+from tests.rows import A, B, at, frame, snapshot, write_tables
 
 
 def daily(spark, **counts_by_source: list[int]):
@@ -70,3 +72,32 @@ def test_a_name_links_up_to_ten_partnerships(spark):
     rows = [snapshot(name, None, partnership_id=number) for number, name in enumerate(names)]
     expected = [(number, 0, 10) if number < 10 else (number, number, 1) for number in range(21)]
     assert_same_rows(identity.identity_groups(frame(spark, rows)), expected)
+
+
+def test_shown_work_is_the_reports_even_without_a_partnership_id(spark):
+    def polled(day: int, *backlogs: tuple) -> list[dict]:
+        return [
+            snapshot("Alba", f"03-0{day} 0{hour}:00", [(A, count)], partnership_id=partnership)
+            for hour, (partnership, count) in enumerate(backlogs)
+        ]
+
+    rows = polled(1, (None, 1), (7, 20), (8, 300), (7, 9)) + polled(2, (7, 20), (None, 1), (8, 300))
+    found = hidden_work(frame(spark, rows + polled(3, (None, 1), (7, 20))), [A])
+    assert_same_rows(
+        found, [("Alba", date(2024, 3, 1), 2, 1, 320), ("Alba", date(2024, 3, 2), 2, 20, 300)]
+    )
+
+
+def test_the_stage_queries_return_whole_snapshots(spark, tmp_path):
+    further = {"partnership_id": 7, "firm_id": 3, "active": True, "monthly_fee": 9.5, "note": "n"}
+    rows = [
+        snapshot("Alba", "03-01 06:00", [], **further), snapshot("Alba", "03-01 07:00", firm_id=4)
+    ]
+    data = write_tables(tmp_path, status_snapshots=rows)
+    account = '{"tradeName":"Alba","taxId":null,"plan":null}'
+    assert tuples(stages.earliest_per_day(spark, data)) == [
+        ("Alba", at("03-01 06:00"), date(2024, 3, 1), "[]", 7, 3, account, True, 9.5, "n")
+    ]
+    assert tuples(stages.latest_per_day(spark, data)) == [
+        ("Alba", at("03-01 07:00"), date(2024, 3, 1), None, None, 4, account, None, None, None)
+    ]

@@ -72,6 +72,17 @@ def test_a_correction_updates_and_deletes_carried_rows_too(spark, tmp_path):
     assert table.read(["2024-03-08"]).inputFiles() == untouched
 
 
+def test_separate_deliveries_equal_one_full_rebuild(spark, tmp_path):
+    late = snapshot("Cedro", "03-09 07:00", [(A, 4)], firm_id=2, arrived_at=at("03-10 09:00"))
+    outdated = {**CORRECTION, "counters": None, "arrived_at": at("03-10 07:00")}
+    history = frame(spark, HISTORY)
+    table = arrivals.store_report(history, str(tmp_path), OPTIONS)
+    for delivery in CORRECTION, late, outdated:
+        arrivals.refresh_report(history, frame(spark, [delivery], schemas.ARRIVAL), table, OPTIONS)
+    rebuilt = daily_report(frame(spark, [HISTORY[0], CORRECTION, late]), OPTIONS)
+    assert_same_rows(table.read(), rebuilt)
+
+
 def test_carried_rows_vanish_when_the_day_turns(spark, tmp_path):
     history, nothing = frame(spark, HISTORY), frame(spark, [], schemas.ARRIVAL)
     table = arrivals.store_report(history, str(tmp_path), OPTIONS)

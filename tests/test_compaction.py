@@ -1,14 +1,17 @@
 """Compaction of a real folder of files. Damaged files are made up for the tests."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
 from tallyhouse import schemas
-from tallyhouse.plans.compaction import CompactionReceipt, compact_folder
+from tallyhouse.audits.lake import object_audit
+from tallyhouse.plans.compaction import CompactionReceipt, compact, compact_folder
 from tallyhouse.plans.ingest import ingest, open_lake
-from tallyhouse.sinks.table import Table
+from tallyhouse.session import materialized
 from tallyhouse.sources.bucket import read_bucket
+from tallyhouse.sources.folders import read_objects
 from tests.checks import assert_same_rows, tuples
 from tests.rows import (
     A,
@@ -39,11 +42,23 @@ def bucket(tmp_path) -> str:
 
 
 def grouped(spark, bucket):
-    return Table(spark, f"{bucket}/status_grouped").read()
+    return spark.read.parquet(f"{bucket}/status_grouped").drop("batch_date")
 
 
-def test_a_bucket_reads_as_keys_and_contents(spark, bucket):
-    assert dict(tuples(read_bucket(spark, bucket).select("object_key", "content"))) == FILES
+def test_a_bucket_lists_every_file_whatever_its_name_or_size(spark, tmp_path):
+    files = {**FILES, "status/_a/.b/c/d/_e.parquet": TWO_ROWS, "status/z.parquet": b"", "top": b""}
+    audit = object_audit(read_bucket(spark, write_files(tmp_path, files))).collect()
+    assert {
+        row.object_key: row.size_bytes for row in audit
+    } == {k: len(v) for k, v in files.items()}
+    assert {row.object_key: row.verdict for row in audit}["status/z.parquet"] == "unreadable"
+
+
+def test_hidden_names_are_merged_too(spark, tmp_path):
+    keys = ["a.parquet", "_retry/b.parquet", "_c.parquet", ".d/.e.parquet"]
+    bucket = write_files(tmp_path, {f"status/{key}": TWO_ROWS for key in keys})
+    assert compact_folder(spark, bucket, "status").files_read == 4
+    assert grouped(spark, bucket).count() == 8
 
 
 def test_all_depths_are_merged_with_copies_kept_and_inputs_untouched(spark, bucket):
@@ -52,17 +67,52 @@ def test_all_depths_are_merged_with_copies_kept_and_inputs_untouched(spark, buck
         receipt = compact_folder(spark, bucket, "status")
         assert receipt == CompactionReceipt("status", 3, 6, "status_grouped")
     assert files_under(f"{bucket}/status") == inputs
-    assert not [name for name in files_under(bucket) if "_temporary" in name or "_draft" in name]
+    assert pq.read_table(f"{bucket}/status_grouped").num_rows == grouped(spark, bucket).count() == 6
+    assert not [name for name in files_under(bucket) if "_temporary" in name or "draft" in name]
+
+
+def test_a_single_file_has_a_fixed_name_and_is_replaced(spark, tmp_path):
+    for number in range(2):
+        bucket = write_files(tmp_path, {f"status/{number}.parquet": TWO_ROWS})
+        receipt = compact_folder(spark, bucket, "status", single_file=True)
+    assert receipt.file_path == "status_grouped/single.parquet"
+    assert list(files_under(tmp_path / "status_grouped")) == ["single.parquet"]
+    assert pq.read_table(tmp_path / receipt.file_path).num_rows == 4
+
+
+def test_only_days_whose_files_changed_are_rewritten(spark, tmp_path):
+    def run(**files: list[str | None]) -> dict[str, str]:
+        for name, stamps in files.items():
+            rows = [snapshot("Alba", stamp, [(A, 1)]) for stamp in stamps]
+            write_files(tmp_path, {f"status/{name}.parquet": parquet_bytes(rows)})
+        receipt = compact_folder(spark, str(tmp_path), "status")
+        assert pq.read_table(tmp_path / "status_grouped").num_rows == receipt.records_processed
+        paths = (tmp_path / "status_grouped").glob("*/*.parquet")
+        return {path.parent.name.partition("=")[2]: path.name for path in paths}
+
+    first = run(a=["03-01 06:00", "03-01 23:30"], b=["03-05 06:00"])
+    second = run(b=["03-02 06:00", None])
+    assert sorted(first) == ["20240301", "20240302", "20240305"]
+    assert sorted(second) == ["20240301", "20240302", "unstamped"]
+    assert second["20240301"] == first["20240301"] and second["20240302"] != first["20240302"]
+
 
+def test_ids_stay_exact_beside_a_file_that_holds_them_as_doubles(spark, tmp_path):
+    def add(name: str, *ids) -> str:
+        rows = [{"partnership_id": each} for each in ids]
+        return write_files(tmp_path, {f"status/{name}.parquet": parquet_bytes(rows)})
 
-@pytest.mark.parametrize("files", [1, 2])
-def test_the_number_of_files_can_be_set(spark, bucket, files):
-    compact_folder(spark, bucket, "status", files)
-    assert len(grouped(spark, bucket).inputFiles()) == files
+    add("whole", 2**53 + 1)
+    compact_folder(spark, add("doubles", 7.0, None), "status")
+    assert_same_rows(grouped(spark, tmp_path), [(2**53 + 1,), (7,), (None,)])
+    with pytest.raises(PythonException, match="Cannot read status/fraction.parquet"):
+        compact_folder(spark, add("fraction", 7.5), "status")
 
 
 @pytest.mark.parametrize(
-    "damaged", [TWO_ROWS[:-9], TWO_ROWS[:4] + bytes(60) + TWO_ROWS[64:]], ids=["cut off", "pages"]
+    "damaged",
+    [TWO_ROWS[:-9], TWO_ROWS[:4] + bytes(60) + TWO_ROWS[64:], b""],
+    ids=["cut off", "pages", "empty"],
 )
 def test_an_unreadable_file_fails_the_run_and_keeps_the_earlier_table(spark, tmp_path, damaged):
     bucket = write_files(tmp_path, FILES)
@@ -120,7 +170,7 @@ def test_a_column_that_is_nested_here_and_plain_there_fails_the_run(spark, tmp_p
     bucket = write_files(tmp_path, {"status/1.parquet": TWO_ROWS, "status/2.parquet": plain})
     with pytest.raises(PythonException, match="Cannot read status/"):
         compact_folder(spark, bucket, "status")
-    assert not Table(spark, f"{bucket}/status_grouped").exists
+    assert not (tmp_path / "status_grouped").exists()
 
 
 def test_columns_that_differ_in_case_are_both_kept(spark, tmp_path):
@@ -144,9 +194,7 @@ def test_loose_files_and_an_ingested_lake_in_one_folder_are_both_merged(spark, b
 
 
 def test_objects_that_a_key_filter_rules_out_are_never_opened(spark, tmp_path):
-    bucket = write_files(tmp_path, {"status/1.parquet": TWO_ROWS, "status/huge.log": bytes(50_000)})
-    spark.conf.set("spark.sql.sources.binaryFile.maxLength", len(TWO_ROWS))
-    try:
-        assert compact_folder(spark, bucket, "status").records_processed == 2
-    finally:
-        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    bucket = write_files(tmp_path, {"status/1.parquet": TWO_ROWS, "status/huge.log": b""})
+    listed = materialized(read_bucket(spark, bucket))
+    (tmp_path / "status/huge.log").rename(tmp_path / "elsewhere.log")
+    assert compact(read_objects(listed, "status"), bucket, "status").records_processed == 2

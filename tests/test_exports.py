@@ -6,6 +6,7 @@ from datetime import date
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -15,10 +16,9 @@ from tallyhouse.plans.report import ReportOptions, daily_report
 from tallyhouse.queries.reports import daily_counters_sheet
 from tallyhouse.sinks.csv import read_csv, write_csv
 from tallyhouse.sinks.sheet import SheetReceipt, sheet_grid, upload_ranges, write_sheet
-from tallyhouse.sinks.table import Table
 from tallyhouse.sources.tables import DataFolder
 from tests.checks import assert_same_rows, tuples
-from tests.rows import at
+from tests.rows import at, files_under
 
 TODAY = date(2024, 10, 31)
 
@@ -44,7 +44,8 @@ def report_keys(folder: str | Path) -> list[tuple]:
 def test_csv_text(spark, tmp_path):
     rows = [(' a "q", b ', at("03-09 06:00:00.123456"), 1), ("", None, None), (None, None, 2)]
     table = spark.createDataFrame(rows, "a string, t timestamp, n long").coalesce(1)
-    (file,) = csv_files(write_csv(table, str(tmp_path)))
+    write_csv(table, str(tmp_path))
+    (file,) = csv_files(tmp_path)
     expected = 'a,t,n\n" a ""q"", b ",2024-03-09 06:00:00.123456+00:00,1\n"",,\n,,2\n'
     assert file.read_text() == expected
 
@@ -64,7 +65,7 @@ def test_a_row_that_csv_cannot_hold_fails_the_export(spark, tmp_path):
 
 def test_an_empty_report_still_has_its_header(snapshots, tmp_path):
     report = daily_report(snapshots.where("firm_id < 0"), ReportOptions(TODAY, sources=["n"]))
-    (file,) = csv_files(exports.export_report_csv(report, str(tmp_path), TODAY).files)
+    (file,) = csv_files(exports.export_report_csv(report, str(tmp_path), TODAY).path)
     assert file.read_text() == "client,ingested_at,date,n\n"
 
 
@@ -72,15 +73,15 @@ def test_an_empty_report_still_has_its_header(snapshots, tmp_path):
 def test_report_files_in_name_order_are_in_report_order(snapshots, tmp_path):
     report = daily_report(snapshots, ReportOptions(TODAY))
     export = exports.export_report_csv(report, str(tmp_path), TODAY)
-    keys = report_keys(export.files)
-    assert len(csv_files(export.files)) > 1
+    keys = report_keys(export.path)
+    assert len(csv_files(export.path)) > 1
     assert keys == sorted(set(keys)) and len(keys) == report.count()
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_each_firm_gets_its_own_ordered_folder(snapshots, tmp_path):
     export = exports.export_firm_reports(snapshots, str(tmp_path), ReportOptions(TODAY))
-    folders = sorted(Path(export.files).glob("firm_id=*"))
+    folders = sorted(Path(export.path).glob("firm_id=*"))
     assert [folder.name for folder in folders] == ["firm_id=1", "firm_id=2", "firm_id=3"]
     for folder in folders:
         assert len(csv_files(folder)) > 1
@@ -94,6 +95,17 @@ def test_a_rerun_replaces_only_that_days_export(spark, tmp_path):
     exports.export_raw_csv(spark.range(2), out, TODAY)
     assert read_csv(spark, f"{out}/raw_2024-10-30").count() == 9
     assert_same_rows(read_csv(spark, f"{out}/raw_2024-10-31"), [(0,), (1,)])
+    plain = spark.read.csv(f"{out}/raw_2024-10-31", header=True, recursiveFileLookup=True)
+    assert_same_rows(plain, [("0",), ("1",)])
+
+
+def test_a_single_file_has_a_fixed_name_and_survives_a_failed_rerun(spark, tmp_path):
+    for count in 5, 2:
+        exports.export_raw_csv(spark.range(count), str(tmp_path), TODAY, single_file=True)
+    failing = spark.range(3).where(F.assert_true(F.col("id") < 2).isNull())
+    with pytest.raises(SparkRuntimeException):
+        exports.export_raw_csv(failing, str(tmp_path), TODAY, single_file=True)
+    assert files_under(tmp_path) == {"raw_2024-10-31.csv": b"id\n0\n1\n"}
 
 
 def test_nested_cells_of_the_raw_dump_parse_back(spark, snapshots, tmp_path):
@@ -122,7 +134,7 @@ def test_sheet_cells_are_literal_text_and_a_refresh_leaves_no_stale_rows(spark,
     rows = [("=1+1", at("03-09 06:00"), 0), (None, None, None)]
     table = spark.createDataFrame(rows, "a string, t timestamp, n long")
     assert write_sheet(table, target) == SheetReceipt(target, rows=2, columns=3)
-    assert tuples(Table(spark, target).read().orderBy("row_no")) == [
+    assert tuples(pq.read_table(target).sort_by("row_no")) == [
         (1, "a", "t", "n"),
         (2, "=1+1", "2024-03-09 06:00:00.000000+00:00", "0"),
         (3, "", "", ""),

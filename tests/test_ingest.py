@@ -4,17 +4,18 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.drift import name_tag
 from tallyhouse.plans import daily_run
 from tallyhouse.plans.ingest import IngestReceipt, ingest, open_lake
-from tallyhouse.plans.report import ReportOptions
+from tallyhouse.plans.report import ReportOptions, carried_rows
+from tallyhouse.plans.upkeep import distinct_snapshots
 from tallyhouse.sinks.csv import read_csv
-from tallyhouse.sinks.table import Table
+from tallyhouse.sources.tables import read_table
 from tests.checks import assert_same_rows, tuples
-from tests.rows import A, at, files_under, frame, record, response
+from tests.rows import HOSTILE_BODIES, A, at, files_under, frame, record, response
 
 
 @pytest.fixture
@@ -33,7 +34,9 @@ def names(lake) -> list[str]:
 
 def test_a_batch_is_stamped_once_and_filed_by_madrid_day(lake, add):
     records = [record("Alba", [(A, 5)], ingestion_ts="1999-01-01"), record("Brisa", active=True)]
-    assert add(response(1, "03-09 23:30", records)) == IngestReceipt(1, 2, 0)
+    receipt = add(response(1, "03-09 23:30", records))
+    assert receipt == IngestReceipt(1, 2, 0)
+    assert [pq.read_table(folder).num_rows for folder in receipt.folders] == [2]
     stamp = (at("03-09 23:30"), "20240310", 1710027000)
     rows = lake.read().select("ingestion_ts", "batch_date", "batch_epoch", "active")
     assert_same_rows(rows, [(*stamp, None), (*stamp, True)])
@@ -41,57 +44,66 @@ def test_a_batch_is_stamped_once_and_filed_by_madrid_day(lake, add):
     assert len(list(Path(lake.path).glob("*/batch_date=20240310/*.parquet"))) == 1
 
 
+def other_keys(lake) -> list:
+    rows = lake.read().orderBy("response_id").selectExpr("to_json(other_keys)")
+    return [text and json.loads(text) for (text,) in tuples(rows)]
+
+
 def test_unknown_keys_are_kept_and_stay_nested(lake, add):
-    unusual = {
-        "clientAccount": {"tradeName": "Alba", "seats": {"used": 2}},
-        "counters": [{"source": A, "count": 1, "unit": "each"}],
+    unknown = {
         "OBJECT<a.b `c`>": [1.5, 2],
-        "VARIANT": [1, {"a": 1}],
+        "mixed": [1, {"a": 1}],
         "blank": {},
         "unset": None,
+        "Note": "differs in case",
         "firm_id": "theirs",
     }
-    add(response(1, "03-09 06:00", [unusual]))
-    (row,) = lake.read().toArrow().to_pylist()
-    assert row["clientAccount"]["seats"] == {"used": 2}
-    assert row["counters"] == unusual["counters"]
-    assert row["OBJECT<a.b `c`>"] == [1.5, 2.0]
-    assert (row["VARIANT"], row["blank"], row["unset"]) == (["1", '{"a":1}'], "{}", None)
-    assert (row["firm_id"], row[f"firm_id_{name_tag('firm_id')}"]) == (1, "theirs")
-
-
-def test_stray_values_hide_no_unknown_key_of_other_records(lake, add):
-    usual = {"tags": ["a"], "clientAccount": {"seats": 2}, "counters": [{"unit": "each"}]}
-    strays = [7, {"clientAccount": "none", "counters": 0}, {"counters": [True]}]
-    add(response(1, "03-09 06:00", [usual]), response(2, "03-09 07:00", strays))
-    kept = lake.read().where("response_id = 1")
-    assert tuples(kept.select("tags", "clientAccount.seats", "counters.unit")) == [
-        (["a"], 2, ["each"])
-    ]
-
-
-def test_an_object_keyed_by_data_is_kept_as_json(lake, add):
-    balances = {f"account {number}": number for number in range(5_000)}
-    add(response(1, "03-09 06:00", [{"ledger": {"year": 2024, "balances": balances}}]))
-    year, text = lake.read().select("ledger.year", "ledger.balances").first()
-    assert (year, json.loads(text)) == (2024, balances)
-
-
-def test_very_deep_values_end_in_json(lake, add):
-    deep = "[" * 100 + "]" * 100
-    add(response(1, "03-09 06:00", [{"deep": json.loads(deep)}]))
-    assert json.dumps(lake.read().first().deep).replace('"', "") == deep
+    account = {"tradeName": "Alba", "seats": {"used": 2}}
+    counters = [{"source": A, "count": 1}, {"source": A, "count": 2, "unit": "each"}]
+    unusual = {"clientAccount": account, "counters": counters, "note": "a", **unknown}
+    add(
+        response(1, "03-09 06:00", [unusual]),
+        response(2, "03-09 07:00", [record("Alba", [(A, 1)])]),
+    )
+    inner = {"clientAccount": {"seats": {"used": 2}}, "counters": [None, {"unit": "each"}]}
+    assert other_keys(lake) == [unknown | inner, None]
+    rows = lake.read().select("firm_id", "note", "counters.count")
+    assert_same_rows(rows, [(1, "a", [1, 2]), (1, None, [1])])
+
+
+def test_no_size_depth_or_stray_value_changes_a_type(lake, add):
+    add(response(0, "03-09 00:00", [{"tags": ["a"]}]))
+    schema = lake.schema
+    values = [{f"account {n}": n for n in range(keys)} for keys in (200, 201, 5_000)]
+    records = [{"tags": value} for value in (*values, json.loads("[" * 100 + "]" * 100), "x")]
+    records.append(values[-1])
+    add(*(response(n, f"03-09 0{n}:00", [each]) for n, each in enumerate(records, start=1)))
+    assert lake.schema == schema
+    assert other_keys(lake) == [{"tags": ["a"]}, *records]
+
+
+def test_a_hostile_body_stops_no_other_batch(lake, add):
+    answers = [response(n, "03-09 06:00", body, firm=n) for n, body in enumerate(HOSTILE_BODIES)]
+    assert add(*answers, response(9, "03-09 06:00", [record("Alba")], firm=9)).batches == 4
+    assert lake.read().where("clientAccount.tradeName = 'Alba'").count() == 1
+    assert other_keys(lake)[2] == {r"\ud800": 1, r"\udc00": 2, "a": "🌿\\ud800"}
+
+
+def test_values_of_another_json_type_are_not_coerced(lake, add):
+    wrong = {"monthly_fee": "12d", "active": "no", "clientAccount": {"tradeName": {"a": 1}}}
+    whole = '{"partnerships": [{"partnership_id": 9007199254740993, "counters": [{"count": 1e3}]}]}'
+    add(response(1, "03-09 06:00", [wrong]), response(2, "03-09 07:00", whole))
+    columns = "monthly_fee", "active", "clientAccount.tradeName", "partnership_id", "counters.count"
+    assert_same_rows(
+        lake.read().select(*columns), [(None,) * 5, (None, None, None, 2**53 + 1, [1000])]
+    )
+    assert other_keys(lake) == [wrong, None]
 
 
-def test_keys_that_differ_in_case_stay_apart_across_runs(lake, add):
-    add(response(1, "03-09 06:00", [{"note": "a", "Note": "b", "tag": "c"}]))
-    add(response(2, "03-09 07:00", [{"Note": "d", "TAG": "e"}]))
-    first, second = (
-        {value: key for key, value in row.items() if value in ("a", "b", "c", "d", "e")}
-        for row in lake.read().orderBy("response_id").toArrow().to_pylist()
-    )
-    assert (first["a"], first["c"]) == ("note", "tag")
-    assert first["b"] == second["d"] and second["e"].startswith("TAG_")
+def test_rows_with_unknown_keys_can_be_deduplicated(lake, add):
+    add(response(1, "03-09 06:00", [{"a": 1, "b": [2]}, {"b": [2], "a": 1}, {"a": 2}]))
+    counted = distinct_snapshots(lake.read()).selectExpr("to_json(other_keys)", "copies")
+    assert_same_rows(counted, [('{"a":1,"b":[2]}', 2), ('{"a":2}', 1)])
 
 
 def test_an_unreadable_value_costs_only_itself(lake, add):
@@ -162,4 +174,24 @@ def test_the_daily_run_can_be_restarted_after_a_stop(spark, tmp_path, monkeypatc
     assert receipt.compaction.records_processed == 1
     expected = [("Alba", at("03-09 06:00"), date(2024, 3, day), 5) for day in (9, 10)]
     assert_same_rows(read_csv(spark, receipt.csv.path), expected)
-    assert Table(spark, receipt.sheet.target).read().count() == 3
+    assert spark.read.parquet(receipt.sheet.target).count() == 3
+
+
+def test_a_daily_run_compacts_only_the_new_day(spark, tmp_path):
+    places = [str(tmp_path / name) for name in ("bucket", "out", "tab")]
+    grouped, options = f"{places[0]}/status_grouped", ReportOptions(date(2024, 3, 10), sources=[A])
+
+    def run(*days: int) -> set[str]:
+        answers = [response(day, f"03-0{day} 06:00", [record("Alba", tags=["a"])]) for day in days]
+        daily_run.run_daily(frame(spark, answers, schemas.RESPONSE), *places, options)
+        return {name for name in files_under(grouped) if name.endswith(".parquet")}
+
+    before, after = run(1, 2), run(9)
+    assert before < after and len(after) == 3
+    assert pq.read_table(grouped).num_rows == 3
+
+    carried = carried_rows(read_table(spark, grouped), options)
+    for name in before:
+        # Deliberately damaged for the test: the carry must not open the files of other days.
+        Path(grouped, name).write_bytes(b"")
+    assert tuples(carried.select("client", "date")) == [("Alba", date(2024, 3, 10))]

@@ -16,6 +16,7 @@ from tallyhouse.plans import report
 from tallyhouse.plans.report import REPORT_ORDER, ReportOptions, daily_report
 from tallyhouse.queries import reports
 from tallyhouse.schemas import REPORT_SOURCES
+from tallyhouse.sources.catalog import MAX_LISTED
 from tests.checks import assert_same_rows, select, tuples
 from tests.rows import A, B, at, entries, frame, snapshot
 
@@ -179,8 +180,13 @@ def test_all_sources_report_adds_the_unlisted_counters(spark, data_folders, fold
     assert_same_rows(cells, select(data, expected))
 
 
-def test_sources_beyond_the_column_limit_are_kept_as_json(spark):
-    rows = frame(spark, [snapshot("Alba", "03-10 06:00", [(A, 1), ("x", 2), ("x", 3), ("y", 4)])])
-    wide = report.all_sources_report(rows, OPTIONS, max_new_columns=1)
-    assert wide.columns[3:] == [A, B, "x", "other_counters"]
-    assert tuples(wide)[0][3:] == (1, None, 3, '[{"source":"y","count":4}]')
+def test_every_new_source_gets_a_column_or_the_report_fails(spark):
+    def with_sources(count: int):
+        pairs = [(f"new_{number:04}", number) for number in range(count)]
+        return report.all_sources_report(
+            frame(spark, [snapshot("Alba", "03-10 06:00", pairs)]), OPTIONS
+        )
+
+    assert tuples(with_sources(205))[0][5:] == tuple(range(205))
+    with pytest.raises(ValueError, match="unlisted sources"):
+        with_sources(MAX_LISTED + 1)

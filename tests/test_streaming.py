@@ -20,7 +20,17 @@ from tallyhouse.streaming.jobs import STREAMING_JOBS
 from tallyhouse.streaming.runner import catch_up
 from tallyhouse.streaming.snapshots import presence_spells
 from tests.checks import assert_same_rows, run_sql, tuples
-from tests.rows import CATALOG, A, arrow_table, at, snapshot
+from tests.rows import (
+    CATALOG,
+    HOSTILE_BODIES,
+    A,
+    arrow_table,
+    at,
+    record,
+    response,
+    snapshot,
+    write_tables,
+)
 
 # For each job: the query that states its result, and the tables that it reads as streams.
 CASES = {
@@ -111,6 +121,28 @@ def test_only_dates_whose_opening_changes_are_rewritten(deliver):
     assert second.read(["2024-03-08"]).inputFiles() == first.read(["2024-03-08"]).inputFiles()
 
 
+@pytest.mark.parametrize("job", ["status", "openings", "presence", "alerts"])
+def test_a_micro_batch_writes_about_as_many_rows_as_it_changes(deliver, job):
+    deliver(job, *(snapshot(f"client {n}", "03-08 06:00", [(A, 100)]) for n in range(10_000)))
+    table = deliver(job, *(snapshot(f"client {n}", "03-08 05:00", [(A, 200)]) for n in range(100)))
+    assert 100 <= sum(pq.read_table(folder).num_rows for folder in table.newest_folders) <= 200
+    assert table.read().count() == 10_000
+
+
+def test_hostile_bodies_do_not_stop_the_ingest_stream(spark, tmp_path):
+    bodies = [*HOSTILE_BODIES, [record("Alba")]]
+    answers = [response(n, "03-09 06:00", body, firm=n) for n, body in enumerate(bodies)]
+    tables = DataFolder(spark, write_tables(tmp_path, status_responses=answers))
+    catch_up(STREAMING_JOBS["ingest"](tables, str(tmp_path / "lake")))
+    assert Table(spark, str(tmp_path / "lake")).read().count() == len(bodies)
+
+
+def test_a_versioned_table_is_refused_as_a_stream(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(spark.range(1))
+    with pytest.raises(ValueError, match="cannot be streamed"):
+        DataFolder(spark, {"status_snapshots": str(tmp_path)}).snapshot_stream()
+
+
 def test_a_late_snapshot_joins_two_spells(deliver):
     apart = deliver("presence", snapshot("Alba", "03-01 00:00"), snapshot("Alba", "03-04 00:00"))
     assert apart.read().count() == 2

@@ -1,4 +1,4 @@
-"""Published tables: all or nothing, by partition, and across schema changes."""
+"""Versioned tables: all or nothing, by partition, and across schema changes."""
 
 from pathlib import Path
 
@@ -6,13 +6,20 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tallyhouse.sinks.table import Table, publish_table
+from tallyhouse.sinks import table as tables
+from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.versions import ConcurrentWriteError, VersionedFolder
 from tallyhouse.storage import Storage
 from tests.checks import assert_same_rows
 from tests.rows import files_under
 
 
+def publish_table(rows, path: str, partition_by: str | None = None) -> Table:
+    table = Table(rows.sparkSession, path, partition_by)
+    table.replace(rows)
+    return table
+
+
 @pytest.fixture
 def path(tmp_path) -> str:
     return str(tmp_path / "a table")
@@ -65,12 +72,37 @@ def test_update_replaces_drops_and_appends_by_partition(spark, path, days):
     assert reopened.read(["04"]).inputFiles() == untouched
 
 
-def test_upsert_replaces_rows_by_key(path, days):
-    table = publish_table(days(("01", 1), ("01", 2)).withColumn("v", F.lit("old")), path, "day")
+def test_upsert_replaces_rows_by_key(spark, path, days):
+    table = Table(spark, path, "day")
+    table.upsert(days(("01", 1), ("01", 2)).withColumn("v", F.lit("old")), ["n"])
     table.upsert(days(("01", 2), ("02", 3)).withColumn("v", F.lit("new")), ["n"])
     assert_same_rows(table.read(), [("01", 1, "old"), ("01", 2, "new"), ("02", 3, "new")])
 
 
+def test_upserts_are_merged_now_and_then_and_removed_rows_stay_away(spark, path, days, monkeypatch):
+    monkeypatch.setattr(tables, "_CROWDED", 3)
+    monkeypatch.setattr(tables, "_FULL_MERGE_EVERY", 6)
+    table, held = Table(spark, path, "day"), [("01", n) for n in range(6)]
+    table.upsert(days(*held), ["n"])
+    first = table.writes["01"][0]
+    for n in range(5):
+        assert table.writes["01"][0] == first and len(table.writes["01"]) <= 3
+        held[n] = ("02", n)
+        table.upsert(days(*held), ["n"], instead_of=table.read())
+        assert_same_rows(Table(spark, path).read(), held)
+    assert sum(spark.read.parquet(folder).count() for folder in table.newest_folders) == 6
+
+
+def test_whole_numbers_are_never_widened_with_loss(spark, path):
+    table = publish_table(
+        spark.sql(f"SELECT '01' day, {2**53 + 1} firm_id, firm_id n"), path, "day"
+    )
+    table.update(spark.sql("SELECT '02' day, 7D firm_id, 0.5D n"))
+    assert_same_rows(table.read().select("firm_id"), [(2**53 + 1,), (7,)])
+    with pytest.raises(SparkRuntimeException, match="does not fit a double"):
+        table.read().collect()
+
+
 def test_many_appends_stay_few_files(spark, path, days):
     table = Table(spark, path, "day")
     for n in range(18):
