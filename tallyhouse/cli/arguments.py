@@ -56,9 +56,8 @@ def _parser() -> ArgumentParser:
     sub = command("ingest", commands.ingest_responses, _responses, _bucket)
     sub.add_argument("--strict", action="store_true", help="fail if any response is refused")
 
-    sub = command("compact", commands.compact, _bucket)
+    sub = command("compact", commands.compact, _bucket, _single_file)
     sub.add_argument("--folders", nargs="+", type=_named, default=[STATUS_FOLDER])
-    sub.add_argument("--files", type=int, help="number of output files; 1 gives a single file")
 
     command("report", commands.export_csv, _input, _report, _closing, _out, _single_file)
     command("sheet", commands.export_sheet, _input, _report, _closing, _target)
@@ -77,6 +76,12 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--keep-days", type=int, default=FULL_DETAIL.days, help="days left whole")
 
     command("audit-bucket", commands.audit_bucket, _bucket, _target)
+    command("named-files", commands.named_files, _bucket, _folder, _report)
+    command("repair", commands.repair_bucket, _responses, _bucket, _target)
+
+    sub = command("erase", commands.erase, _bucket, _folder, _target)
+    sub.add_argument("--table", required=True, type=_named, help="the stored history")
+    sub.add_argument("--before", required=True, type=date.fromisoformat, help="the cut-off day")
 
     sub = command("stream", commands.stream, _data, _target)
     sub.add_argument("job", choices=STREAMING_JOBS)
@@ -98,6 +103,10 @@ def _responses(sub: ArgumentParser) -> None:
     source.add_argument("--responses", type=_named, help="table of raw responses")
     source.add_argument("--landed", type=_named, help="folder of response bodies as *.json")
     sub.add_argument("--firm", type=int, help="the firm that --landed belongs to")
+    _folder(sub)
+
+
+def _folder(sub: ArgumentParser) -> None:
     sub.add_argument("--folder", type=_named, default=STATUS_FOLDER, help="the lake in the bucket")
 
 
@@ -120,7 +129,7 @@ def _closing(sub: ArgumentParser) -> None:
 
 
 def _single_file(sub: ArgumentParser) -> None:
-    sub.add_argument("--single-file", action="store_true", help="one file; for small exports")
+    sub.add_argument("--single-file", action="store_true", help="one file; for small outputs")
 
 
 def _today(sub: ArgumentParser) -> None:

@@ -7,14 +7,17 @@ from dataclasses import asdict
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.audits import lake as lake_audits
 from tallyhouse.functions.instants import UTC, today_in
-from tallyhouse.plans import arrivals, compaction, exports, ingest, upkeep
+from tallyhouse.plans import arrivals, compaction, erasure, exports, ingest, repair, upkeep
 from tallyhouse.plans.daily_run import run_daily
+from tallyhouse.plans.named_files import publish_named_files
 from tallyhouse.plans.report import ReportOptions, closing_report, daily_report
 from tallyhouse.queries import named_queries
-from tallyhouse.sinks.table import Table, publish_table
+from tallyhouse.sinks.outputs import publish_table
+from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.versions import VersionedFolder
 from tallyhouse.sources.bucket import read_bucket, read_landed_responses
 from tallyhouse.sources.folders import read_folder
@@ -35,7 +38,7 @@ def ingest_responses(spark: SparkSession, args: Namespace) -> Receipts:
 def compact(spark: SparkSession, args: Namespace) -> Receipts:
     """Merge each folder's small files into <folder>_grouped."""
     for folder in args.folders:
-        yield asdict(compaction.compact_folder(spark, args.bucket, folder, args.files))
+        yield asdict(compaction.compact_folder(spark, args.bucket, folder, args.single_file))
 
 
 def export_csv(spark: SparkSession, args: Namespace) -> Receipts:
@@ -90,24 +93,44 @@ def update_report(spark: SparkSession, args: Namespace) -> Receipts:
 
 def quarantine(spark: SparkSession, args: Namespace) -> Receipts:
     """Publish the snapshots that the report drops, with the reason."""
-    yield _table_receipt(publish_table(upkeep.invalid_snapshots(_input(spark, args)), args.target))
+    yield _published(upkeep.invalid_snapshots(_input(spark, args)), args.target)
 
 
 def dedupe(spark: SparkSession, args: Namespace) -> Receipts:
     """Publish the snapshots without their exact copies."""
-    yield _table_receipt(publish_table(upkeep.distinct_snapshots(_input(spark, args)), args.target))
+    yield _published(upkeep.distinct_snapshots(_input(spark, args)), args.target)
 
 
 def thin(spark: SparkSession, args: Namespace) -> Receipts:
     """Publish the snapshots with only the first and last of each older day."""
     kept = upkeep.thinned_snapshots(_input(spark, args), _today(args) - timedelta(args.keep_days))
-    yield _table_receipt(publish_table(kept, args.target))
+    yield _published(kept, args.target)
 
 
 def audit_bucket(spark: SparkSession, args: Namespace) -> Receipts:
     """Publish a verdict on every object in a bucket, and count the verdicts."""
     verdicts = publish_table(lake_audits.object_audit(read_bucket(spark, args.bucket)), args.target)
-    yield {"table": verdicts.path, **dict(verdicts.read().groupBy("verdict").count().collect())}
+    yield {"table": args.target, **dict(verdicts.groupBy("verdict").count().collect())}
+
+
+def named_files(spark: SparkSession, args: Namespace) -> Receipts:
+    """Refresh a small bucket's compacted file, raw dump and report, each as one file."""
+    files = publish_named_files(spark, args.bucket, args.folder, _report_options(args))
+    yield asdict(files) if files else {}
+
+
+def repair_bucket(spark: SparkSession, args: Namespace) -> Receipts:
+    """Restore missing and damaged batch files from the responses, and publish the receipts."""
+    receipts = repair.repair_lake(_responses(spark, args), args.bucket, args.folder)
+    actions = publish_table(receipts, args.target).groupBy("action").count()
+    yield {"table": args.target, **dict(actions.collect())}
+
+
+def erase(spark: SparkSession, args: Namespace) -> Receipts:
+    """Erase long-departed partnerships from a table and the lake for good, and publish the log."""
+    log = erasure.erase_departed(spark, args.table, args.bucket, args.before, args.folder)
+    erased = publish_table(log, args.target).agg(F.sum("rows_erased")).first()[0]
+    yield {"table": args.target, "rows_erased": erased or 0}
 
 
 def stream(spark: SparkSession, args: Namespace) -> Receipts:
@@ -125,11 +148,11 @@ def query(spark: SparkSession, args: Namespace) -> Receipts:
     """Run a named query over a data folder and publish its result."""
     run = named_queries()[args.name]
     dates = {"today": _today(args)} if "today" in inspect.signature(run).parameters else {}
-    yield _table_receipt(publish_table(run(spark, args.tables, **dates), args.target))
+    yield _published(run(spark, args.tables, **dates), args.target)
 
 
 def versions(spark: SparkSession, args: Namespace) -> Receipts:
-    """List the version folders of a table or export, and which are in use."""
+    """List the version folders of a versioned table, and which are in use."""
     for folder, in_use in VersionedFolder(spark, args.target).versions().items():
         yield {"folder": folder, "in_use": in_use}
 
@@ -138,10 +161,7 @@ def _input(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.loose_files:
         return read_table(spark, args.input)
     bucket, _, folder = args.input.rstrip("/").rpartition("/")
-    rows = read_folder(spark, bucket, folder).rows
-    if rows is None:
-        raise FileNotFoundError(f"There are no rows under {args.input}.")
-    return rows
+    return read_folder(spark, bucket, folder).read().drop("batch_date")
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -164,3 +184,7 @@ def _report(spark: SparkSession, args: Namespace, options: ReportOptions) -> Dat
 
 def _table_receipt(table: Table) -> dict:
     return {"table": table.path, "rows": table.read().count()}
+
+
+def _published(rows: DataFrame, target: str) -> dict:
+    return {"table": target, "rows": publish_table(rows, target).count()}

@@ -38,8 +38,8 @@ def test_the_stages_one_by_one_from_landed_bodies(spark, run, tmp_path):
     bucket = f"--bucket {tmp_path}/bucket"
 
     assert run(f"ingest --landed {landed} --firm 7 {bucket}")[0]["records"] == 1
-    status, payroll = run(f"compact {bucket} --folders status payroll --files 1")
-    assert (status["file_path"], payroll["file_path"]) == ("status_grouped", None)
+    status, payroll = run(f"compact {bucket} --folders status payroll --single-file")
+    assert (status["file_path"], payroll["file_path"]) == ("status_grouped/single.parquet", None)
 
     source = f"{bucket} --key status_grouped --today 2024-03-10"
     (export,) = run(f"report {source} --out {tmp_path}/out --sources {A} {B} --zero-fill")
@@ -52,7 +52,7 @@ def test_the_stages_one_by_one_from_landed_bodies(spark, run, tmp_path):
     (raw,) = run(f"raw {source} --out {tmp_path}/out")
     assert raw["path"].endswith("/raw_2024-03-10")
     (firms,) = run(f"firm-reports {source} --out {tmp_path}/out")
-    assert os.path.isdir(f"{firms['files']}/firm_id=7")
+    assert os.path.isdir(f"{firms['path']}/firm_id=7")
 
 
 def test_the_daily_run_and_a_query_over_its_history(spark, run, data, tmp_path):
@@ -63,7 +63,7 @@ def test_the_daily_run_and_a_query_over_its_history(spark, run, data, tmp_path):
 
     history = f"--status-snapshots {tmp_path}/bucket/status_grouped"
     run(f"query daily_counters {history} --target {tmp_path}/again --today 2024-10-31")
-    assert_same_rows(Table(spark, f"{tmp_path}/again").read(), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/again"), expected)
 
 
 def test_a_command_leaves_nothing_in_the_shared_folder(spark, run, data, tmp_path):
@@ -74,7 +74,7 @@ def test_a_command_leaves_nothing_in_the_shared_folder(spark, run, data, tmp_pat
     before = work_folders()
     (receipt,) = run(f"query daily_counters_sheet --data {data} --target {tmp_path}")
     assert work_folders() == before
-    assert Table(spark, str(tmp_path)).read().count() == receipt["rows"] > 1
+    assert spark.read.parquet(str(tmp_path)).count() == receipt["rows"] > 1
 
 
 @pytest.mark.parametrize(
@@ -104,8 +104,7 @@ def test_loose_files_can_be_audited_and_reported_without_compaction(run, tmp_pat
 
     source = f"--bucket {bucket} --key status --loose-files"
     (export,) = run(f"report {source} --sources {A} --out {tmp_path}/out --single-file")
-    (file,) = Path(export["files"]).glob("*.csv")
-    assert file.read_text().splitlines() == [
+    assert Path(export["path"]).read_text().splitlines() == [
         f"client,ingested_at,date,{A}",
         "Brisa,2024-03-08 06:00:00.000000+00:00,2024-03-08,",
         "Alba,2024-03-09 06:00:00.000000+00:00,2024-03-09,5",
@@ -119,8 +118,20 @@ def test_streams_and_named_queries(spark, run, data, tmp_path):
     command = f"query carried_forward_today --data {data} --target {tmp_path}/carried --today"
     assert run(f"{command} 2024-10-31")[0]["rows"] > 0
     assert run(f"{command} 2020-01-01")[0]["rows"] == 0
-    versions = run(f"versions --target {tmp_path}/carried")
-    assert [version["in_use"] for version in versions] == [False, True]
+    assert len(list((tmp_path / "carried.history").iterdir())) == 1
+    assert [version["in_use"] for version in run(f"versions --target {tmp_path}/health")] == [True]
+
+
+def test_a_bucket_is_repaired_published_and_erased_from(run, tmp_path):
+    body = json.dumps({"partnerships": [record("Alba", [(A, 5)], partnership_id=1)]}).encode()
+    landed, bucket = write_files(tmp_path / "landed", {"1.json": body}), f"--bucket {tmp_path}/b"
+    os.utime(f"{landed}/1.json", (0, at("03-09 06:00").timestamp()))
+    assert run(
+        f"repair --landed {landed} --firm 7 {bucket} --target {tmp_path}/r"
+    )[0]["created"] == 1
+    (files,) = run(f"named-files {bucket}")
+    erase = f"erase {bucket} --table {files['compacted']} --before 2024-04-01 --target {tmp_path}/e"
+    assert run(erase)[0]["rows_erased"] == 2
 
 
 def test_help_and_readme_list_every_query_with_its_purpose(capsys):
