@@ -71,7 +71,9 @@ def near_duplicate_vectors(
         )
         found, counted, recall = _audited_links(nodes, threshold, options, store)
         n_links = F.col("n_found") + F.col("copies") - 1
-        totals = counted.select("vector", F.col("vec_id").alias("other_id"), n_links.alias("n_links"))
+        totals = counted.select(
+            "vector", F.col("vec_id").alias("other_id"), n_links.alias("n_links")
+        )
         rows = store(rows.join(totals, "vector", "left").drop("vector"))
         links = found.select("vec_id", "other_id").union(rows.select("vec_id", "other_id"))
         roots = component_roots(links).toDF("vec_id", "root")

@@ -154,7 +154,7 @@ def _verified(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     yield components[one], components[other]
 
     filled = tiles.join(sets, "doc_id").select("cell", "tile", "component_id", "tokens")
-    gathered = filled.repartition("cell", "tile").sortWithinPartitions("cell", "tile", "component_id")
+    gathered = filled.repartition("cell", "tile").sortWithinPartitions("cell", "tile")
     return map_rows(gathered, verify, "doc_id long, other_id long")
 
 

@@ -109,7 +109,8 @@ class _Scanner:
         owners, positions = owners_of(sizes), np.concatenate(chosen)
         fingerprints = grams[bounds[owners] + positions]
         order = np.argsort(fingerprints)
-        self._fingerprints, self._postings = fingerprints[order], np.stack([owners, positions])[:, order]
+        self._fingerprints = fingerprints[order]
+        self._postings = np.stack([owners, positions])[:, order]
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[fingerprints >> (64 - _FILTER_BITS)] = True
 
@@ -157,8 +158,8 @@ class _Scanner:
         for template, (matched, start, end) in sorted(found, key=precedence):
             if not taken[start:end].any():
                 taken[start:end] = True
-                edges = np.array([words.starts[first_word + start], words.ends[first_word + end - 1]])
-                span = code_points[edges - first_byte].tolist()
+                edges = words.starts[first_word + start], words.ends[first_word + end - 1]
+                span = code_points[np.subtract(edges, first_byte)].tolist()
                 coverage = matched / len(self._templates[template])
                 matches.append((self._licenses[template], coverage, *span))
         return sorted(matches, key=lambda match: match[2])

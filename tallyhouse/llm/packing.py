@@ -87,7 +87,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """One row per sequence: its padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """Per sequence: its padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda done, more: F.concat(done, more))
     return packed.groupBy("sequence_id").agg(

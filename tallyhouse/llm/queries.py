@@ -136,17 +136,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names or quotes, with their coverage and spans."""
+
+    def described(match: Column) -> Column:
+        coverage = F.round(match["coverage"], 3)
+        return F.concat_ws(":", match["license"], match["start"], match["end"], coverage)
+
     matches = F.col("license_matches")
-    spans = F.transform(
-        matches,
-        lambda at: F.concat_ws(":", at["license"], at["start"], at["end"], F.round(at["coverage"], 3)),
-    )
     return scan_licenses(corpus_table(spark, folder, "documents")).select(
         "doc_id",
         F.size(matches).cast("long").alias("n_matches"),
         F.array_join(F.sort_array(F.array_distinct(matches["license"])), ",").alias("licenses"),
         F.coalesce(F.array_max(matches["coverage"]), F.lit(0.0)).alias("coverage"),
-        F.array_join(spans, ",").alias("spans"),
+        F.array_join(F.transform(matches, described), ",").alias("spans"),
     )
 
 

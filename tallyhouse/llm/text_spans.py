@@ -67,9 +67,13 @@ def replaced(text: Column, spans: Column, replacement: Callable[[Column], Column
 
     def in_order(ordered: Column) -> Column:
         reaches = _running(ordered["end"], F.greatest)
-        return let(reaches, lambda reach: with_slices(text, lambda cut: rebuild(ordered, reach, cut)))
+        return let(
+            reaches, lambda reach: with_slices(text, lambda cut: rebuild(ordered, reach, cut))
+        )
 
-    keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
+    keyed = F.transform(
+        spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span"))
+    )
     return let(F.sort_array(keyed)["span"], in_order)
 
 

@@ -23,10 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.files import full_name, new_folder, open_file, whole_file
 from tallyhouse.llm.tasks import arrow_schema, batch_of, map_rows, shares_needed, text_slices
 from tallyhouse.llm.tokens import ID_TYPE, SLICE_BYTES, Encoder, Encoding
 from tallyhouse.operators.tasks import Batches
+from tallyhouse.task_files import TaskFiles, new_folder_uri, task_uri
 
 _SHARD = "shard long, n_records long, n_tokens long"
 _ENTRY = "shard long, offset long, size long, start long"
@@ -51,7 +51,7 @@ def write_records(
     other in a fixed order. Other columns are ignored, and no rows give a folder without shards.
     """
     spark = docs.sparkSession
-    folder, schema = new_folder(spark, folder), arrow_schema(_SHARD)
+    files, schema = TaskFiles(new_folder_uri(spark, folder)), arrow_schema(_SHARD)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shards = max(shares_needed(texts, text_per_shard), spark.sparkContext.defaultParallelism)
 
@@ -60,8 +60,8 @@ def write_records(
             return
         shard, n_records, offset, n_tokens = TaskContext.get().partitionId(), 0, 0, 0
         with (
-            whole_file(_shard_file(folder, shard, "index")) as index,
-            whole_file(_shard_file(folder, shard, "records")) as records,
+            files.writing(_shard_file(shard, "index")) as index,
+            files.writing(_shard_file(shard, "records")) as records,
         ):
             for doc_id, ids in _encoded(chain([first], batches), Encoder(encoding)):
                 size = records.write(frame(doc_id, ids))
@@ -81,18 +81,19 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
     (little-endian unsigned 32-bit). With a seed, only the index is shuffled, and the records are
     fetched in an order that is random but the same for that seed.
     """
-    folder = full_name(spark, folder)
+    files = TaskFiles(task_uri(spark, folder))
     # This window sees one row per shard.
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     listed = spark.read.schema(_SHARD).parquet(f"{folder}/shards")
     shards = listed.select("shard", "n_records", before.alias("before"))
-    shards = shards.repartitionByRange(max(listed.count(), 1), "shard")
+    tasks = max(listed.count(), 1)
+    shards = shards.repartitionByRange(tasks, "shard")
     if shuffle_seed is None:
-        return map_rows(shards, lambda rows: _fetch(folder, _entries(folder, rows)), _RECORD)
-    index = map_rows(shards, lambda rows: _entries(folder, rows), _ENTRY)
+        return map_rows(shards, lambda rows: _fetch(files, _entries(files, rows)), _RECORD)
+    index = map_rows(shards, lambda rows: _entries(files, rows), _ENTRY)
     place = F.xxhash64("start", F.lit(shuffle_seed))
-    shuffled = index.repartitionByRange(max(listed.count(), 1), place).sortWithinPartitions(place)
-    return map_rows(shuffled, lambda entries: _fetch(folder, entries), _RECORD)
+    shuffled = index.repartitionByRange(tasks, place).sortWithinPartitions(place)
+    return map_rows(shuffled, lambda entries: _fetch(files, entries), _RECORD)
 
 
 def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
@@ -119,8 +120,8 @@ def _checksum(data: bytes) -> bytes:
     return struct.pack(_CHECKSUM, ((crc >> 15 | crc << 17) + _MASK_DELTA) & 0xFFFFFFFF)
 
 
-def _shard_file(folder: str, shard: int, kind: str) -> str:
-    return f"{folder}/shard-{shard:07d}.{kind}"
+def _shard_file(shard: int, kind: str) -> str:
+    return f"shard-{shard:07d}.{kind}"
 
 
 def _encoded(batches: Batches, encoder: Encoder) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -130,9 +131,9 @@ def _encoded(batches: Batches, encoder: Encoder) -> Iterator[tuple[int | None, n
             yield from zip(batch["doc_id"][part].to_pylist(), np.split(ids, bounds[1:-1]))
 
 
-def _entries(folder: str, shards: Iterator[tuple]) -> Iterator[tuple]:
+def _entries(files: TaskFiles, shards: Iterator[tuple]) -> Iterator[tuple]:
     for shard, n_records, before in shards:
-        with open_file(_shard_file(folder, shard, "index")) as file:
+        with files.open(_shard_file(shard, "index")) as file:
             index = file.read()
         if len(index) != n_records * struct.calcsize(_INDEX_ENTRY):
             raise CorruptRecord(f"The index of shard {shard} does not list {n_records} records.")
@@ -140,9 +141,9 @@ def _entries(folder: str, shards: Iterator[tuple]) -> Iterator[tuple]:
             yield shard, offset, size, before + start
 
 
-def _fetch(folder: str, entries: Iterator[tuple]) -> Iterator[tuple]:
+def _fetch(files: TaskFiles, entries: Iterator[tuple]) -> Iterator[tuple]:
     for shard, in_shard in groupby(entries, itemgetter(0)):
-        with open_file(_shard_file(folder, shard, "records")) as file:
+        with files.open(_shard_file(shard, "records")) as file:
             for first, end, run in _adjacent_runs(in_shard):
                 data = file.read_at(end - first, first)
                 for _, offset, size, start in run:

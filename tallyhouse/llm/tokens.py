@@ -25,7 +25,9 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PLAIN_WORD = r"^ ?([A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
 # A byte-level vocabulary spells the bytes that do not print as the characters from 256 on.
 _UNPRINTED = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_SPELLING = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
+_BYTE_SPELLING = [
+    256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)
+]
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,8 @@ class Encoder:
         self._byte_level = _is_plain_byte_level(self._tokenizer)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._letter = _one_of(ascii_letters.encode())
-        self._ends_letters = (np.arange(256) < 128) & ~self._letter & ~_one_of("".join(added).encode())
+        in_added = _one_of("".join(added).encode())
+        self._ends_letters = (np.arange(256) < 128) & ~self._letter & ~in_added
         unsafe = _WIDE_SPACE_LEADS + bytes(token.encode()[0] for token in added)
         self._visible = (np.arange(256) > ord(" ")) & ~_one_of(unsafe)
         # The empty word stands for the end of a document.
@@ -108,7 +111,8 @@ class Encoder:
         tokenize, ids, ends = self._tokenizer.model.tokenize, [], []
         for word, is_plain in zip(words.to_numpy(False), plain.tolist()):
             if is_plain:
-                ids += [token.id for token in tokenize(word.decode("latin-1").translate(_BYTE_SPELLING))]
+                spelled = word.decode("latin-1").translate(_BYTE_SPELLING)
+                ids += [token.id for token in tokenize(spelled)]
             else:
                 text = word.decode(errors="replace")
                 ids += self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -124,16 +128,14 @@ class Encoder:
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(
-            token.lstrip or token.rstrip or token.single_word or token.content.split() != [token.content]
-            for token in tokenizer.get_added_tokens_decoder().values()
-        )
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(token.content.split() == [token.content] for token in added)
     )
 
 

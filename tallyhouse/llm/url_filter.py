@@ -73,7 +73,8 @@ def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
     cuts = F.filter(path_lengths, lambda length: length <= F.length("path"))
     expanded = urls.withColumn("suffix", F.explode(suffixes)).withColumn("cut", F.explode(cuts))
     digest = _digest(F.col("suffix"), F.left(F.col("path"), F.col("cut")))
-    return expanded.select(*_URL_KEY, digest.alias("digest")).withColumn("prefix", _prefix("digest"))
+    digests = expanded.select(*_URL_KEY, digest.alias("digest"))
+    return digests.withColumn("prefix", _prefix("digest"))
 
 
 def _rules_by_prefix(rules: DataFrame) -> DataFrame:

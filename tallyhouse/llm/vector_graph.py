@@ -16,7 +16,8 @@ def similarities(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns:
     products, step = np.empty(len(rows), left.dtype), max(1, _VALUES_AT_ONCE // left.shape[1])
     for start in range(0, len(rows), step):
         part = slice(start, start + step)
-        products[part] = np.einsum("ij,ij->i", left.take(rows[part], 0), right.take(columns[part], 0))
+        pairs = left.take(rows[part], axis=0), right.take(columns[part], axis=0)
+        products[part] = np.einsum("ij,ij->i", *pairs)
     return products
 
 
@@ -70,7 +71,9 @@ def greedy_search(
         seen[rows, found] = True
         near_scores = np.full(near.shape, -np.inf, np.float32)
         near_scores[new] = similarities(queries, rows, points, found)
-        merged = [np.hstack(two) for two in ((scores, near_scores), (nodes, near), (unexpanded, new))]
+        merged = [
+            np.hstack(two) for two in ((scores, near_scores), (nodes, near), (unexpanded, new))
+        ]
         kept = np.argsort(-merged[0], axis=1)[:, :beam] + every[:, None] * merged[0].shape[1]
         scores, nodes, unexpanded = (values.take(kept) for values in merged)
     return np.stack(visited, axis=1)
@@ -79,7 +82,7 @@ def greedy_search(
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
-    """Keep a node's closest candidate, drop those ``alpha`` times closer to that one, and repeat."""
+    """Keep a node's closest candidate, drop those ``alpha`` times closer to it, and repeat."""
     every, around = np.arange(len(nodes)), points[candidates]
 
     def distances(centres: np.ndarray) -> np.ndarray:

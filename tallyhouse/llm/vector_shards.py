@@ -23,7 +23,9 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def by_dimension(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def by_dimension(
+    vectors: pa.Array | pa.ChunkedArray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each length that occurs, with the positions and the unit vectors of that length."""
     lengths = pc.list_value_length(vectors).to_numpy()
     for dimension in np.unique(lengths).tolist():
@@ -44,7 +46,9 @@ def sampled(nodes: DataFrame, count: int, total: int, seed: int) -> pa.Table:
     return chosen.toArrow().sort_by("vec_id")
 
 
-def with_clusters(nodes: DataFrame, overlap: int, cluster_size: int, sample_values: int) -> DataFrame:
+def with_clusters(
+    nodes: DataFrame, overlap: int, cluster_size: int, sample_values: int
+) -> DataFrame:
     """Add ``clusters``: the numbers of each ``vector``'s ``overlap`` nearest centroids.
 
     The centroids come from spherical k-means on a sample of about ``sample_values`` components,

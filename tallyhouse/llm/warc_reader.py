@@ -7,15 +7,16 @@ records that start in the range, however far they reach beyond it.
 import re
 import zlib
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.files import open_file
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.llm.warc_writer import GZIP_WINDOW, payload_digest
+from tallyhouse.session import materialized
+from tallyhouse.sources.bucket import read_bucket
+from tallyhouse.task_files import TaskFiles
 
 _RECORD = (
     "archive string, offset long, record_type string, url string, headers map<string, string>, "
@@ -35,27 +36,27 @@ class DamagedArchive(ValueError):
     """The bytes at some offset are not a gzip member that holds one WARC record."""
 
 
-def read_archives(spark: SparkSession, path: str, range_bytes: int = 32 << 20) -> DataFrame:
-    """One row per record of the ``*.warc.gz`` files at or under ``path``.
+def read_archives(spark: SparkSession, folder: str, range_bytes: int = 32 << 20) -> DataFrame:
+    """One row per record of the ``*.warc.gz`` files at any depth under ``folder``.
 
     Returns the ``archive`` and ``offset`` of the record, its ``record_type`` and ``url``, its
     ``headers`` and ``http_headers`` by lower-case name, and its ``payload``. ``payload_bytes`` and
     ``payload_digest`` (base32 SHA-1) describe the full payload: they are computed from it, or for a
     revisit taken from its headers. A damaged archive fails the read; an empty one has no rows.
     """
-    # Without its content column this source only lists the files, whatever their size.
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes))
-    parts = files.select("_metadata.file_path", F.explode(starts).alias("start"))
+    files = read_bucket(spark, folder).where(F.col("object_key").endswith(".warc.gz"))
+    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes)))
+    parts = materialized(files.select("bucket", "object_key", starts.alias("start")))
 
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for uri, start in rows:
-            name = unquote(uri)
-            with open_file(name) as file:
+        for uri, name, start in rows:
+            with TaskFiles(uri).open(name) as file:
                 for offset, fields, block in _Archive(name, file).owned(start, start + range_bytes):
                     yield name, offset, *_describe(fields, block)
 
-    return map_rows(parts.repartitionByRange(max(parts.count(), 1), *parts.columns), read, _RECORD)
+    dealt = parts.repartitionByRange(max(parts.count(), 1), "object_key", "start")
+    return map_rows(dealt, read, _RECORD)
 
 
 class _Archive:

@@ -14,8 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.files import new_folder, whole_file
 from tallyhouse.llm.tasks import map_rows
+from tallyhouse.task_files import TaskFiles, new_folder_uri
 
 # Extension fields that tie a record to its row.
 PAGE_ID, REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
@@ -42,7 +42,7 @@ def write_archives(
 
     Each task writes one archive. The Parquet table ``_archives`` is committed last and lists them.
     """
-    folder = new_folder(pages.sparkSession, folder)
+    files = TaskFiles(new_folder_uri(pages.sparkSession, folder))
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -61,7 +61,7 @@ def write_archives(
         if (first := next(records, None)) is None:
             return
         name, count = f"part-{TaskContext.get().partitionId():07d}.warc.gz", 0
-        with whole_file(f"{folder}/{name}") as archive:
+        with files.writing(name) as archive:
             for count, record in enumerate(chain([first], records), start=1):
                 archive.write(zlib.compress(_record(date, *record), level, GZIP_WINDOW))
         yield name, count

@@ -11,7 +11,9 @@ from tallyhouse.llm.tasks import arrow_schema
 ODD_TEXTS = [None, "", " \t\n", "123 ... !?", "one", "A\x00b ÉÀ 😀 \u00a0x\u2003y \ufeffz"]
 
 
-def frame(spark: SparkSession, rows: list[tuple], ddl: str = "doc_id long, text string") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[tuple], ddl: str = "doc_id long, text string"
+) -> DataFrame:
     schema = arrow_schema(ddl)
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table).coalesce(3)

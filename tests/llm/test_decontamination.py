@@ -30,7 +30,9 @@ def brute_force(text: str | None, items: list[tuple], window: int) -> tuple:
 def test_search_equals_brute_force(spark, window, vocabulary, per_pass):
     rng = random.Random(window)
     passages = [" ".join(prose(rng, rng.randint(3, 30), vocabulary)) for _ in range(25)]
-    items = [*enumerate(passages + ODD_TEXTS), (0, passages[0]), (100, passages[1]), (None, "no id")]
+    items = [
+        *enumerate(passages + ODD_TEXTS), (0, passages[0]), (100, passages[1]), (None, "no id")
+    ]
     texts = [" ".join(prose(rng, rng.randint(1, 300), vocabulary)) for _ in range(60)]
     texts += [passages[2].upper().replace(" ", ",\n"), "No, ID", "w0 pad " * 30_000 + passages[3]]
     rows = [*enumerate(texts + ODD_TEXTS), (None, passages[4]), (0, texts[0])]

@@ -29,7 +29,9 @@ def test_links_are_true_and_nearly_all_are_found(spark):
     labels = smallest_linked(range(len(vectors)), np.argwhere(np.triu(linked, 1)).tolist())
 
     rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
-    found = near_duplicate_vectors(rows, 0.95, IndexOptions(shard_size=256)).sort("vec_id").toPandas()
+    found = near_duplicate_vectors(
+        rows, 0.95, IndexOptions(shard_size=256)
+    ).sort("vec_id").toPandas()
     assert (found.n_links <= degrees).all()
     assert found.audited_recall[0] == pytest.approx(found.n_links.sum() / degrees.sum(), abs=0.002)
     for group in degrees < 5, degrees >= 5:

@@ -8,13 +8,23 @@ from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.jaccard_join import similar_groups, spanning_links
 from tallyhouse.llm.prefix_signatures import signatures, tokens_of
 from tests.checks import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, prose, smallest_linked, with_clashing
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    frame,
+    prose,
+    smallest_linked,
+    with_clashing,
+)
 
 
 def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
     def shingles(text: str | None) -> set:
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        return {
+            tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))
+        } - {()}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     links = [
@@ -32,7 +42,9 @@ def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
 def test_sets_at_the_threshold_share_a_signature(percent, levels):
     rng = np.random.default_rng(percent)
     for union in [*range(1, 70), 127, 140, 270, 1100]:
-        tokens = tokens_of(rng.integers(2**64, size=union, dtype="u8"), rng.integers(*levels, union))
+        tokens = tokens_of(
+            rng.integers(2**64, size=union, dtype="u8"), rng.integers(*levels, union)
+        )
         spare = union * (100 - percent) // 100
         for differing in np.arange(spare), rng.permutation(min(2 * spare, union))[:spare]:
             for cut in 0, spare // 2:

@@ -21,7 +21,10 @@ SIZE = 60
 def profile(text: str) -> list[str]:
     words = "".join(letter if letter.isalpha() else " " for letter in text.lower()).split()
     counts = Counter(
-        f" {word} "[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) + 3 - n)
+        f" {word} "[at : at + n]
+        for word in words
+        for n in (1, 2, 3)
+        for at in range(len(word) + 3 - n)
     )
     del counts[" "]
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:SIZE]
@@ -33,7 +36,9 @@ def brute_force(text: str | None) -> tuple:
 
     def distance(language: str) -> int:
         known = profile(" ".join(text or "" for label, text in LABELLED if label == language))
-        return sum(abs(known.index(gram) - at) if gram in known else SIZE for at, gram in enumerate(own))
+        return sum(
+            abs(known.index(gram) - at) if gram in known else SIZE for at, gram in enumerate(own)
+        )
 
     best = min(["de", "en", "es"], key=distance)
     return best, pytest.approx(1 - distance(best) / (len(own) * SIZE))

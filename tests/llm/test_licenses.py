@@ -24,7 +24,9 @@ def best_score(template: list[int], words: list[int]) -> int:
     for symbol in template:
         row = [0]
         for at, word in enumerate(words):
-            row.append(max(0, above[at] + (2 if word == symbol else -1), above[at + 1] - 1, row[-1] - 1))
+            row.append(
+                max(0, above[at] + (2 if word == symbol else -1), above[at + 1] - 1, row[-1] - 1)
+            )
         best, above = max(best, *row), row
     return best
 

@@ -53,7 +53,8 @@ def test_sequences_hold_every_id_once(spark, encoding, token_ids):
         for start in range(0, len(ids), 64)
     )
     for number, row in sequences.items():
-        assert np.frombuffer(row.ids, "<u4")[filled[number] :].tolist() == [50256] * (64 - filled[number])
+        padding = np.frombuffer(row.ids, "<u4")[filled[number] :]
+        assert padding.tolist() == [50256] * (64 - filled[number])
     assert filled.total() > 0.97 * 64 * len(sequences)
 
 

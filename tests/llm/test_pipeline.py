@@ -55,7 +55,9 @@ def test_each_stage_takes_effect(spark, folder, token_ids):
         docs = materialized(stage(spark, docs, folder))
         assert docs.dtypes == types
         kept.append(sorted(row.doc_id or 0 for row in docs.collect()))
-    assert kept == [[0, 1, 2, 3, 4, 5, 10, 11, 11, 12], [1, 4, 5, 10, 11, 12], *[[1, 5, 10, 11, 12]] * 2]
+    assert kept == [
+        [0, 1, 2, 3, 4, 5, 10, 11, 11, 12], [1, 4, 5, 10, 11, 12], *[[1, 5, 10, 11, 12]] * 2
+    ]
 
     final = {row.doc_id: row for row in docs.collect()}
     assert final[5][:5] == (5, "the fox jumps to [EMAIL]", "en", "web", 24)

@@ -60,4 +60,6 @@ def test_licenses_are_found_where_they_are_named(spark, folder, docs):
         (doc["doc_id"], ",".join(name for name, words in names.items() if words in doc["text"]))
         for doc in docs
     ]
-    assert_same_rows(queries.document_licenses(spark, folder).select("doc_id", "licenses"), expected)
+    assert_same_rows(
+        queries.document_licenses(spark, folder).select("doc_id", "licenses"), expected
+    )

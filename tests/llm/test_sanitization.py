@@ -43,9 +43,13 @@ def spans_of(spark, texts: list) -> list[list[tuple]]:
 
 def test_patterns_equal_brute_force(spark):
     rng = random.Random(0)
-    parts = [*"a_@.-+ ()19é😀\n", "a@b.c", "1.2.", "255", "256", "00", "4111 1111-", "11111111", "+1 5"]
+    parts = [
+        *"a_@.-+ ()19é😀\n", "a@b.c", "1.2.", "255", "256", "00", "4111 1111-", "11111111", "+1 5"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(1500)]
-    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "99999999999.1.1.1", "x@y.z 1.1.1.1 " * 700]
+    texts += [
+        *ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "99999999999.1.1.1", "x@y.z 1.1.1.1 " * 700
+    ]
     expected = list(map(brute_force, texts))
     assert {span[0] for spans in expected for span in spans} == set(PATTERNS)
     assert spans_of(spark, texts) == expected

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import token_records
-from tallyhouse.llm.files import whole_file
 from tallyhouse.llm.token_records import CorruptRecord, read_records, write_records
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, with_clashing
 
 RNG = random.Random(0)
-TEXTS = [*(" ".join(prose(RNG, RNG.randint(1, 80))) for _ in range(200)), *ODD_TEXTS, "ab " * 50_000]
+TEXTS = [
+    *(" ".join(prose(RNG, RNG.randint(1, 80))) for _ in range(200)), *ODD_TEXTS, "ab " * 50_000
+]
 ROWS = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(TEXTS)]
 
 
@@ -22,7 +23,9 @@ def folder(spark, encoding, tmp_path_factory):
 
 
 def test_records_come_back_in_the_order_of_their_ids(spark, folder, token_ids):
-    start, records = 0, sorted(read_records(spark, str(folder)).collect(), key=lambda row: row.start)
+    start, records = 0, sorted(
+        read_records(spark, str(folder)).collect(), key=lambda row: row.start
+    )
     for (doc_id, text), record in zip(ROWS, records, strict=True):
         assert record == (doc_id, start, np.array(token_ids(text), "<u4").tobytes())
         start += len(record.ids) // 4
@@ -52,14 +55,3 @@ def test_an_existing_folder_is_left_alone(spark, folder, encoding):
 def test_no_documents_give_no_records(spark, encoding, tmp_path):
     write_records(documents(spark, []), str(tmp_path / "out"), encoding)
     assert not read_records(spark, str(tmp_path / "out")).collect()
-
-
-def test_a_lost_attempt_leaves_no_half_file(tmp_path):
-    with pytest.raises(InterruptedError), whole_file(f"file:{tmp_path}/shard") as file:
-        file.write(b"half")
-        raise InterruptedError
-    assert not (tmp_path / "shard").exists()
-    for _ in range(2):
-        with whole_file(f"file:{tmp_path}/shard") as file:
-            file.write(b"whole")
-    assert (tmp_path / "shard").read_bytes() == b"whole"

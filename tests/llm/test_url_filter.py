@@ -17,7 +17,9 @@ def test_verdicts_equal_brute_force(spark):
         ("a.com", "/en/lo", "block"),
         ("net", "", "block"),
     ]
-    hosts = ["com", "a.com", "ba.com", "w.a.com", "x.y.z.w.a.com", "a.com:80", "a.com.", "É.net", ""]
+    hosts = [
+        "com", "a.com", "ba.com", "w.a.com", "x.y.z.w.a.com", "a.com:80", "a.com.", "É.net", ""
+    ]
     paths = ["", "/", "/en", "/en/", "/EN/", "/en/long", "/x/en/", "/en/" + "y" * 100_000]
     rows = [(f"h://{host}{path}?to=s://net/#x", host, path) for host, path in product(hosts, paths)]
     rows += [(None, "", ""), ("", "", ""), ("a.com/en/", "", ""), ("H://A.COM#/en/", "a.com", "")]
@@ -42,7 +44,8 @@ def test_verdicts_equal_brute_force(spark):
 def test_an_equal_hash_prefix_alone_is_no_match(spark):
     seen = {}
     for host in (f"h{number}.test" for number in count()):
-        if (twin := seen.setdefault(hashlib.sha256(f"{host}#/".encode()).digest()[:4], host)) != host:
+        prefix = hashlib.sha256(f"{host}#/".encode()).digest()[:4]
+        if (twin := seen.setdefault(prefix, host)) != host:
             break
     pages = frame(spark, [(1, f"http://{host}/"), (2, f"http://{twin}/")], PAGES)
     found = judge_urls(pages, frame(spark, [(host, "/", "block")], RULES))
@@ -51,5 +54,7 @@ def test_an_equal_hash_prefix_alone_is_no_match(spark):
 
 def test_empty_tables(spark):
     pages, rules = frame(spark, [(1, "h://a/")], PAGES), frame(spark, [("a", "/", "block")], RULES)
-    assert judge_urls(pages, rules.limit(0), default="block").first()[2:] == ("a", "/", None, "block")
+    assert judge_urls(
+        pages, rules.limit(0), default="block"
+    ).first()[2:] == ("a", "/", None, "block")
     assert not judge_urls(pages.limit(0), rules).collect()

@@ -11,7 +11,9 @@ from tallyhouse.llm import tokens
 from tallyhouse.llm.tokens import Encoder, Encoding
 from tallyhouse.llm.words import ALPHANUMERIC, NON_BLANK, Words
 
-FRAGMENTS = [*"aB's1 \n\t\r.,_<|>é×ß語😀\x00\x1c\x7f\x85\xa0\u2003\u3000", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [
+    *"aB's1 \n\t\r.,_<|>é×ß語😀\x00\x1c\x7f\x85\xa0\u2003\u3000", "  ", "'ll", "<|endoftext|>"
+]
 TEXT = st.lists(st.sampled_from([*FRAGMENTS, "the", "x" * 15]), max_size=25).map("".join)
 TEXTS = st.lists(st.none() | TEXT | st.text(max_size=12), max_size=6)
 
@@ -34,7 +36,9 @@ def test_shingles_are_equal_exactly_where_their_words_are(rule, pattern, texts):
     assert words.spelled().to_pylist() == sum(expected, [])
     assert words.counts.tolist() == list(map(len, expected))
 
-    runs = [tuple(own[at : at + 3]) for own in expected if own for at in range(max(len(own) - 2, 1))]
+    runs = [
+        tuple(own[at : at + 3]) for own in expected if own for at in range(max(len(own) - 2, 1))
+    ]
     hashes = words.shingles(3)[0].tolist()
     assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes, strict=True)))
 
