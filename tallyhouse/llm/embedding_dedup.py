@@ -6,6 +6,7 @@ clusters, from the medoids of their shards, and what it finds is verified in dou
 are counted where they are found and never shuffled, so a large group does not become all its pairs.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,10 +19,11 @@ from tallyhouse.llm import vector_graph, vector_shards
 from tallyhouse.llm.arrays import lists
 from tallyhouse.llm.components import component_roots, smallest_reachable
 from tallyhouse.llm.tasks import Store, arrow_schema, table_of, work_tables
+from tallyhouse.llm.vector_shards import Sharding
 from tallyhouse.operators.tasks import Batches
 from tallyhouse.session import materialized
 
-_ADJACENCY = "node long, neighbours array<long>"
+_ADJACENCY = "node long, cluster long, neighbours array<long>"
 _FOUND = "node long, n_found long, vec_id long, other_id long"
 _ATTEMPTS = 3
 
@@ -30,16 +32,15 @@ _ATTEMPTS = 3
 class IndexOptions:
     """The shape of the index and the recall that it must reach.
 
-    Clusters aim at half of ``shard_size``, and are fitted on a sample of ``sample_values`` vector
-    components. The audit compares about ``audit_queries`` vectors with all others by brute force.
+    A node keeps ``degree`` neighbours per shard, pruned by the factor ``alpha``, and a search keeps
+    its ``beam`` best nodes. The audit compares about ``audit_queries`` vectors, chosen by their
+    hash, with all others by brute force.
     """
 
-    overlap: int = 3
-    shard_size: int = 2048
+    sharding: Sharding = Sharding()
     degree: int = 16
     beam: int = 24
     alpha: float = 1.2
-    sample_values: int = 1 << 23
     audit_queries: int = 2000
     min_recall: float = 0.9
 
@@ -98,23 +99,21 @@ def _audited_links(
 ) -> tuple[DataFrame, DataFrame, float]:
     """What the searches found, the nodes with their total ``n_found``, and the audited recall."""
     for _ in range(_ATTEMPTS):
-        clustered = vector_shards.with_clusters(
-            nodes, options.overlap, max(1, options.shard_size // 2), options.sample_values
-        )
-        members = vector_shards.shard_members(store(clustered), options.shard_size)
-        graph = store(_united_graph(members, options))
+        members = store(vector_shards.shard_members(nodes, threshold, options.sharding, store))
+        graph = store(_united_graph(members, options).join(nodes.select("node", "copies"), "node"))
         found = store(_search(members.join(graph, "node"), threshold, options))
         totals = found.groupBy("node").agg(F.sum("n_found").alias("n_found"))
         counted = nodes.join(totals, "node", "left").fillna({"n_found": 0})
         recall = _recall(nodes, counted, threshold, options.audit_queries)
         if recall >= options.min_recall:
             return found, counted, recall
-        options = replace(options, overlap=2 * options.overlap, beam=2 * options.beam)
+        wider = replace(options.sharding, overlap=2 * options.sharding.overlap)
+        options = replace(options, sharding=wider, beam=2 * options.beam)
     raise RuntimeError(f"The index finds only {recall:.1%} of the audited links.")
 
 
 def _united_graph(members: DataFrame, options: IndexOptions) -> DataFrame:
-    """Each ``node`` with the ``neighbours`` that it has in any of its shards."""
+    """Each ``node`` with its ``clusters`` and the ``neighbours`` that it has in any of them."""
     schema = arrow_schema(_ADJACENCY)
 
     def build(shard: pa.Table) -> pa.Table:
@@ -123,11 +122,13 @@ def _united_graph(members: DataFrame, options: IndexOptions) -> DataFrame:
         graph = vector_graph.build_graph(points, options.degree, options.beam, options.alpha)
         nodes, owners = shard["node"].to_numpy(), np.nonzero(graph >= 0)[0]
         neighbours = lists(pa.array(nodes[graph[graph >= 0]]), owners, len(nodes))
-        return table_of([nodes, neighbours], schema)
+        return table_of([nodes, shard["cluster"].to_numpy(), neighbours], schema)
 
-    built = members.groupBy("dimension", "cluster", "part").applyInArrow(build, _ADJACENCY)
+    built = members.groupBy("cluster", "part").applyInArrow(build, _ADJACENCY)
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
-    return built.groupBy("node").agg(united.alias("neighbours"))
+    return built.groupBy("node").agg(
+        united.alias("neighbours"), F.collect_list("cluster").alias("clusters")
+    )
 
 
 def _search(members: DataFrame, threshold: float, options: IndexOptions) -> DataFrame:
@@ -155,7 +156,7 @@ def _search(members: DataFrame, threshold: float, options: IndexOptions) -> Data
 
     meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     ends = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
-    searches = meetings.withColumns(ends).groupBy("dimension", "cluster", *ends)
+    searches = meetings.withColumns(ends).groupBy("cluster", *ends)
     return searches.applyInArrow(search, _FOUND)
 
 
@@ -169,7 +170,9 @@ def _local_graph(shard: pa.Table) -> np.ndarray:
 
 def _owned_pairs(shards: pa.Table, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
     """Keep the pairs that share no cluster with a lower number, so that each counts once."""
-    clusters = pc.list_flatten(shards["clusters"]).to_numpy().reshape(len(shards), -1).T
+    listed = shards["clusters"].combine_chunks()
+    owners, values = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()
+    clusters = vector_graph.padded_rows(len(shards), owners, values).T
     for own in np.where(clusters < shards["cluster"][0].as_py(), clusters, -1):
         for other in clusters:
             apart = own[left] != other[right]
@@ -186,7 +189,8 @@ def _tally(shards: pa.Table, left: np.ndarray, right: np.ndarray) -> list[np.nda
 
 def _recall(nodes: DataFrame, counted: DataFrame, threshold: float, queries: int) -> float:
     """The share of a sample's true links to other vectors that was found; 1 if it has none."""
-    sample = vector_shards.sampled(counted, queries, nodes.count(), seed=1)
+    every = max(1, math.ceil(nodes.count() / queries))
+    sample = counted.where(F.xxhash64("vector") % every == 0).toArrow()
     probes = {size: points for size, _, points in vector_shards.by_dimension(sample["vector"])}
 
     def count(batches: Batches) -> Batches:

@@ -1,7 +1,13 @@
-"""Deal vectors into overlapping clusters, and clusters into shards that fit a task."""
+"""Deal vectors into overlapping clusters, and clusters into shards that fit a task.
+
+Large clusters are split again with centroids of their own, so no task ever holds more than
+``fan_out`` centroids and their sample, however many vectors there are.
+"""
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +15,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import share_of
+from tallyhouse.llm.tasks import Store, arrow_schema, share_of, table_of
 
+_CENTROIDS = "cluster long, blocks long, centroids binary"
 _ITERATIONS = 8
 _SAMPLES_PER_CENTROID = 8
 _SCORES_AT_ONCE = 1 << 22
+# Up to this many shards, searching a cluster's shards for each other costs less than splitting it.
+_SHARDS_PER_CLUSTER = 4
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """Each vector joins its ``overlap`` nearest clusters, and one fewer in each further split.
+
+    Clusters aim at half of ``shard_size``. A split makes at most ``fan_out`` of them, by spherical
+    k-means on a sample of about eight times as many vectors.
+    """
+
+    overlap: int = 3
+    shard_size: int = 2048
+    fan_out: int = 1024
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -39,48 +61,68 @@ def score_blocks(rows: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
     return (rows[first : first + step] @ columns.T for first in range(0, len(rows), step))
 
 
-def sampled(nodes: DataFrame, count: int, total: int, seed: int) -> pa.Table:
-    """About ``count`` of the ``total`` rows, chosen by the hash of their ``vector``."""
-    every = min(max(1, math.ceil(total / count)), 1 << 30)
-    chosen = nodes.where(share_of(every, "vector", F.lit(seed)) == 0)
-    return chosen.toArrow().sort_by("vec_id")
-
-
-def with_clusters(
-    nodes: DataFrame, overlap: int, cluster_size: int, sample_values: int
+def shard_members(
+    nodes: DataFrame, threshold: float, sharding: Sharding, store: Store
 ) -> DataFrame:
-    """Add ``clusters``: the numbers of each ``vector``'s ``overlap`` nearest centroids.
+    """A row per ``node`` and ``cluster``, with the node's ``part`` among the cluster's ``parts``.
 
-    The centroids come from spherical k-means on a sample of about ``sample_values`` components,
-    which also bounds what is sent to the tasks. Vectors of each length are clustered apart.
+    Vectors of each length start as one cluster. A cluster that keeps over half of its parent is
+    mostly one group of near copies. No split would separate those, so it is only cut into parts.
     """
-    total, values = nodes.agg(F.count("*"), F.sum(F.size("vector"))).first()
-    sample = sampled(nodes, max(1, sample_values * total // (values or 1)), total, seed=0)
-    centroids = {}
-    for dimension, rows, points in by_dimension(sample["vector"]):
-        wanted = math.ceil(overlap * total * len(rows) / len(sample) / cluster_size)
-        count = min(wanted, len(rows) // _SAMPLES_PER_CENTROID)
-        if count > overlap:
-            centroids[dimension] = _k_means(points.astype(np.float32), count)
-
-    def assign(vectors: pa.Array) -> pa.Array:
-        clusters = np.zeros((len(vectors), overlap), np.int32)
-        for dimension, rows, points in by_dimension(vectors):
-            if dimension in centroids:
-                clusters[rows] = _nearest(points, centroids[dimension], overlap)
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * overlap, clusters.ravel())
-
-    return nodes.withColumn("clusters", F.arrow_udf(assign, "array<int>")("vector"))
-
-
-def shard_members(nodes: DataFrame, shard_size: int) -> DataFrame:
-    """A row per node and ``cluster``, with the node's ``part`` among the cluster's ``parts``."""
-    keys = ["dimension", "cluster"]
-    members = nodes.withColumn("dimension", F.size("vector"))
-    members = members.withColumn("cluster", F.explode(F.array_distinct("clusters")))
-    sizes = members.groupBy(keys).agg(F.ceil(F.count("*") / shard_size).cast("int").alias("parts"))
-    part = share_of(F.col("parts"), "vector", "cluster")
-    return members.join(sizes, keys).withColumn("part", part)
+    own = "node", "vec_id", "vector"
+    members = nodes.select(*own, F.size("vector").cast("long").alias("cluster"))
+    sizes = store(members.groupBy("cluster").count())
+    splits, settled, level = F.col("count") > sharding.shard_size, [], sharding
+    while True:
+        parts = F.ceil(F.col("count") / sharding.shard_size).cast("int").alias("parts")
+        settled.append(members.join(sizes.where(~splits).select("cluster", parts), "cluster"))
+        if (large := sizes.where(splits).select("cluster", "count")).isEmpty():
+            break
+        members = store(_split(members.select(*own, "cluster"), large, threshold, level))
+        sizes = store(members.groupBy("cluster", "parent_count").count())
+        too_large = F.col("count") > _SHARDS_PER_CLUSTER * sharding.shard_size
+        splits = too_large & (2 * F.col("count") <= F.col("parent_count"))
+        level = replace(sharding, overlap=max(1, sharding.overlap - 1))
+    part = share_of(F.col("parts"), "vector", "cluster").alias("part")
+    return reduce(
+        DataFrame.union, (rows.select(*own, "cluster", "parts", part) for rows in settled)
+    )
+
+
+def _split(members: DataFrame, large: DataFrame, threshold: float, sharding: Sharding) -> DataFrame:
+    """Move the members of the ``large`` clusters into new ones, noting their ``parent_count``."""
+    schema = arrow_schema(_CENTROIDS)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        cluster, count, blocks = (
+            sample[name][0].as_py() for name in ("cluster", "count", "blocks")
+        )
+        wanted = math.ceil(2 * sharding.overlap * count / sharding.shard_size)
+        points = unit_vectors(sample.sort_by("vec_id")["vector"]).astype(np.float32)
+        centroids = _k_means(points, min(wanted, sharding.fan_out, len(points)))
+        # Several centroids inside one group of near copies would part vectors that are linked.
+        repeated = np.triu(centroids @ centroids.T >= threshold, 1).any(axis=0)
+        return table_of([[cluster], [blocks], [centroids[~repeated].tobytes()]], schema)
+
+    def assign(block: pa.Table, model: pa.Table) -> pa.Table:
+        nearest = np.zeros((len(block), 1), np.int64)
+        if len(block) and len(model):
+            points = unit_vectors(block["vector"])
+            centroids = np.frombuffer(model["centroids"][0].as_py(), np.float32)
+            nearest = _nearest(points, centroids.reshape(-1, points.shape[1]), sharding.overlap)
+        rows = block.take(np.arange(len(block)).repeat(nearest.shape[1]))
+        return rows.append_column("child", pa.array(nearest.ravel()))
+
+    # A cluster is dealt into blocks at random, and its first block is the sample.
+    blocks = F.ceil(F.col("count") / (_SAMPLES_PER_CENTROID * sharding.fan_out))
+    dealt = members.join(large.withColumn("blocks", blocks), "cluster")
+    dealt = dealt.withColumn("block", share_of(F.col("blocks"), "cluster", "vector").cast("long"))
+    models = dealt.where("block = 0").groupBy("cluster").applyInArrow(fit, _CENTROIDS)
+    copies = models.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = dealt.groupBy("cluster", "block").cogroup(copies.groupBy("cluster", "block"))
+    assigned = pairs.applyInArrow(assign, f"{dealt.schema.toNullable().toDDL()}, child long")
+    child = F.shiftrightunsigned(F.xxhash64("cluster", "child"), 1).alias("cluster")
+    return assigned.select("node", "vec_id", "vector", child, F.col("count").alias("parent_count"))
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
@@ -94,5 +136,5 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    blocks = score_blocks(points, centroids)
+    blocks, count = score_blocks(points, centroids), min(count, len(centroids))
     return np.vstack([np.argpartition(-scores, count - 1)[:, :count].copy() for scores in blocks])

@@ -3,6 +3,7 @@ import pytest
 
 from tallyhouse.llm import vector_graph
 from tallyhouse.llm.embedding_dedup import IndexOptions, near_duplicate_vectors
+from tallyhouse.llm.vector_shards import Sharding
 from tests.checks import assert_same_rows
 from tests.llm.corpora import frame, smallest_linked, with_clashing
 
@@ -22,7 +23,12 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_links_are_true_and_nearly_all_are_found(spark):
+@pytest.mark.parametrize(
+    "sharding",
+    [Sharding(shard_size=256), Sharding(shard_size=64, fan_out=12)],
+    ids=["one split", "split again"],
+)
+def test_links_are_true_and_nearly_all_are_found(spark, sharding):
     vectors = planted()
     linked = unit(vectors.astype("f8")) @ unit(vectors.astype("f8")).T >= 0.95
     degrees = linked.sum(axis=1) - 1
@@ -30,7 +36,7 @@ def test_links_are_true_and_nearly_all_are_found(spark):
 
     rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
     found = near_duplicate_vectors(
-        rows, 0.95, IndexOptions(shard_size=256)
+        rows, 0.95, IndexOptions(sharding)
     ).sort("vec_id").toPandas()
     assert (found.n_links <= degrees).all()
     assert found.audited_recall[0] == pytest.approx(found.n_links.sum() / degrees.sum(), abs=0.002)
@@ -56,7 +62,7 @@ def test_a_poor_index_is_built_again(spark):
     base = rng.normal(size=(300, 32))
     vectors = np.vstack([base, base + rng.normal(size=base.shape) * 0.25])
     rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
-    found = near_duplicate_vectors(rows, 0.95, IndexOptions(overlap=1, shard_size=64))
+    found = near_duplicate_vectors(rows, 0.95, IndexOptions(Sharding(overlap=1, shard_size=64)))
     assert found.first().audited_recall >= 0.9
 
 
