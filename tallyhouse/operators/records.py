@@ -52,7 +52,12 @@ def _split(value: str, kind: T.DataType) -> str:
         parsed, read = "try_cast(given AS array<variant>)", _split_list(kind)
     else:
         parsed, read = _leaf("given", kind), "named_struct('typed', parsed, 'rest', NULL)"
-    return _let("given", value, _let("parsed", parsed, f"IF(parsed IS NULL, {unread}, {read})"))
+    split = _let("parsed", parsed, f"IF(parsed IS NULL, {unread}, {read})")
+    if isinstance(kind, T.ArrayType):
+        # Most lists have exactly their declared shape, and need not be taken apart.
+        whole = f"named_struct('typed', CAST(given AS {kind.simpleString()}), 'rest', NULL)"
+        split = f"IF(schema_of_variant(given) = '{_shape(kind)}', {whole}, {split})"
+    return _let("given", value, split)
 
 
 def _split_object(kind: T.StructType) -> str:
@@ -81,6 +86,16 @@ def _leaf(value: str, kind: T.DataType) -> str:
     return f"IF({fits}, {typed}, NULL)"
 
 
+def _shape(kind: T.DataType) -> str:
+    """How ``schema_of_variant`` describes JSON of this type."""
+    if isinstance(kind, T.StructType):
+        members = (f"{name}: {_shape(kind[name].dataType)}" for name in sorted(kind.names))
+        return f"OBJECT<{', '.join(members)}>"
+    if isinstance(kind, T.ArrayType):
+        return f"ARRAY<{_shape(kind.elementType)}>"
+    return kind.simpleString().upper()
+
+
 def _let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once, however often ``body`` refers to it by ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"
