@@ -1,5 +1,6 @@
 """The named queries on the given tables."""
 
+import hashlib
 import zlib
 
 import duckdb
@@ -9,6 +10,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tests.checks import assert_same_rows
+from tests.llm.test_sanitization import PATTERNS, brute_force
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +23,9 @@ def docs(folder) -> list[dict]:
     return pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id").to_pylist()
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "similar_documents", "url_verdicts"])
+@pytest.mark.parametrize(
+    "name", ["benchmark_contamination", "similar_documents", "url_verdicts", "web_archive_records"]
+)
 def test_query_equals_its_sql(spark, folder, name):
     with duckdb.connect() as database:
         for table in "documents", "benchmark", "pages":
@@ -63,3 +67,27 @@ def test_licenses_are_found_where_they_are_named(spark, folder, docs):
     assert_same_rows(
         queries.document_licenses(spark, folder).select("doc_id", "licenses"), expected
     )
+
+
+def test_packing_holds_the_whole_corpus_with_little_padding(spark, folder, docs, token_ids):
+    expected = [
+        (doc["doc_id"], start, len(piece), zlib.crc32(piece), len(ids))
+        for doc in docs
+        for ids in [np.array(token_ids(doc["text"]), "<u4")]
+        for start in range(0, len(ids), 2048)
+        for piece in [ids[start : start + 2048]]
+    ]
+    pieces = queries.packed_sequences(spark, folder).collect()
+    assert_same_rows([piece[:5] for piece in pieces], expected)
+    sequences = {piece.sequence_id for piece in pieces}
+    assert sum(piece.length for piece in pieces) > 0.99 * 2048 * len(sequences)
+
+
+def test_personal_data_digests_equal_brute_force(spark, folder, docs):
+    rows = queries.personal_data_spans(spark, folder).sort("doc_id").collect()
+    for row, doc in zip(rows, docs, strict=True):
+        spans = brute_force(doc["text"])
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        counts = (sum(span[0] == kind for span in spans) for kind in PATTERNS)
+        assert row[:6] == (doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest())
+        assert row.spans.startswith(listed)
