@@ -44,7 +44,7 @@ def erase_departed(
 
     Returns a log with a row per location: the file's key, or the name of the table.
     """
-    lake = read_bucket(spark, bucket, folder, managed=True).where(is_parquet_key())
+    lake = read_bucket(spark, bucket, folder, versions=True).where(is_parquet_key())
     lake = lake.withColumn("location", F.col("object_key")).select(_FILE)
     files = reduce(DataFrame.union, _table_files(spark, table), lake)
     with (
@@ -87,7 +87,7 @@ def _table_files(spark: SparkSession, table: str) -> Iterator[DataFrame]:
 
 
 def _files_under(spark: SparkSession, path: str, location: str) -> DataFrame:
-    files = read_bucket(spark, path, managed=True).where(is_parquet_key())
+    files = read_bucket(spark, path, versions=True).where(is_parquet_key())
     return files.withColumn("location", F.lit(location)).select(_FILE)
 
 

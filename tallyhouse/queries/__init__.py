@@ -24,6 +24,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for module in (reports, stages, lake, audits, analytics, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_")
     }
 
 

@@ -31,7 +31,7 @@ def replace_folder(
     rename fails, ``path`` is left as it was.
     """
     storage, name = _parent_and_name(spark, path)
-    draft = storage.reserve(f"{name}{HISTORY_SUFFIX}-draft")
+    draft = storage.reserve(f"{name}.draft")
     retired = f"{name}{HISTORY_SUFFIX}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     try:
         write(f"{storage.root}/{draft}")

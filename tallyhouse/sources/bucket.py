@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.tasks import Batches, map_to_rows
-from tallyhouse.sinks.outputs import HISTORY_SUFFIX
 from tallyhouse.sinks.versions import MANIFESTS, VERSION_PATTERN
 from tallyhouse.storage import Storage
 from tallyhouse.task_files import TaskFiles, task_uri
@@ -27,12 +26,12 @@ _ENTRY = "bucket string, object_key string, modified_at timestamp, size_bytes lo
 
 
 def read_bucket(
-    spark: SparkSession, bucket: str, folder: str = "", managed: bool = False
+    spark: SparkSession, bucket: str, folder: str = "", versions: bool = False
 ) -> DataFrame:
     """Every file at any depth under ``folder``, whatever its name or size, and without opening it.
 
-    Keys are relative to ``bucket``. The folders of versioned tables and the history of outputs are
-    not entered unless ``managed`` is set. A folder that does not exist has no objects.
+    Keys are relative to ``bucket``. The folders of a versioned table, which its manifest accounts
+    for, are entered only with ``versions``. A folder that does not exist has no objects.
     """
     if not Storage(spark, bucket).exists():
         raise FileNotFoundError(f"The bucket does not exist: {bucket}")
@@ -43,7 +42,7 @@ def read_bucket(
         F.lit(None).cast("long").alias("size_bytes"),
     )
     for level in range(_SHARED_LEVELS + 1):
-        expand = partial(_expand, whole=level == _SHARED_LEVELS, managed=managed)
+        expand = partial(_expand, whole=level == _SHARED_LEVELS, versions=versions)
         entries = map_to_rows(entries, expand, _ENTRY)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "object_key")
     return entries
@@ -52,7 +51,7 @@ def read_bucket(
 def has_loose_files(spark: SparkSession, path: str) -> bool:
     """Whether ``read_bucket`` could find anything in this folder."""
     storage = Storage(spark, path)
-    return storage.exists() and not all(map(_is_managed, storage.each_child()))
+    return storage.exists() and not all(map(_is_versioned, storage.each_child()))
 
 
 def object_files(batches: Batches) -> Iterator[tuple[dict, pa.NativeFile]]:
@@ -94,11 +93,11 @@ def read_landed_responses(
     )
 
 
-def _is_managed(name: str) -> bool:
-    return name == MANIFESTS or HISTORY_SUFFIX in name or bool(re.fullmatch(VERSION_PATTERN, name))
+def _is_versioned(name: str) -> bool:
+    return name == MANIFESTS or bool(re.fullmatch(VERSION_PATTERN, name))
 
 
-def _expand(batches: Batches, whole: bool, managed: bool) -> Iterator[tuple]:
+def _expand(batches: Batches, whole: bool, versions: bool) -> Iterator[tuple]:
     """Pass files on, and replace a folder by its entries or, with ``whole``, by all its files."""
     files = None
     for entry in (row for batch in batches for row in batch.to_pylist()):
@@ -111,7 +110,7 @@ def _expand(batches: Batches, whole: bool, managed: bool) -> Iterator[tuple]:
                 key = posixpath.join(folder, child.base_name)
                 if child.is_file:
                     yield files.uri, key, child.mtime, child.size
-                elif not managed and _is_managed(child.base_name):
+                elif not versions and _is_versioned(child.base_name):
                     continue
                 elif whole:
                     folders.append(key)

@@ -9,7 +9,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from functools import cached_property
 from urllib.parse import quote, urlencode, urlsplit
 
 import pyarrow as pa
@@ -49,13 +48,11 @@ class TaskFiles:
 
     def __init__(self, uri: str):
         self.uri = uri
-
-    @cached_property
-    def _location(self) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(self.uri)
+        self._location: tuple[fs.FileSystem, str] | None = None
 
     def _locate(self, key: str) -> tuple[fs.FileSystem, str]:
-        files, root = self._location
+        """The file system is connected to on first use, which is in a task."""
+        files, root = self._location = self._location or fs.FileSystem.from_uri(self.uri)
         return files, f"{root}/{key}" if key else root
 
     def exists(self, key: str) -> bool:
