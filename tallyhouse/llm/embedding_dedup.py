@@ -147,8 +147,9 @@ def _search(members: DataFrame, threshold: float, options: IndexOptions) -> Data
         exact = vector_shards.unit_vectors(shards["vector"])
         points = exact[first:].astype(np.float32)
         queries = exact[:first].astype(np.float32) if first else points
-        graph = _local_graph(shards[first:])
-        near = vector_graph.range_search(points, graph, queries, options.beam, least)
+        edges = _edges_into(shards[first:], shards)
+        known = edges[:first] if first else np.arange(len(points))[:, None]
+        near = vector_graph.range_search(points, edges[first:], queries, options.beam, least, known)
         left, right = np.nonzero(near if first else np.triu(near | near.T, 1))
         left, right = _owned_pairs(shards, left, right + first)
         linked = vector_graph.similarities(exact, left, exact, right) >= threshold
@@ -160,12 +161,12 @@ def _search(members: DataFrame, threshold: float, options: IndexOptions) -> Data
     return searches.applyInArrow(search, _FOUND)
 
 
-def _local_graph(shard: pa.Table) -> np.ndarray:
-    """The edges of the united graph that have both ends in this shard, by position."""
-    neighbours = shard["neighbours"].combine_chunks()
+def _edges_into(shard: pa.Table, rows: pa.Table) -> np.ndarray:
+    """For each row, the positions in ``shard`` of its neighbours in the united graph."""
+    neighbours = rows["neighbours"].combine_chunks()
     targets = pc.index_in(neighbours.flatten(), value_set=shard["node"]).fill_null(-1).to_numpy()
     owners = neighbours.value_parent_indices().to_numpy()
-    return vector_graph.padded_rows(len(shard), owners[targets >= 0], targets[targets >= 0])
+    return vector_graph.padded_rows(len(rows), owners[targets >= 0], targets[targets >= 0])
 
 
 def _owned_pairs(shards: pa.Table, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -100,13 +100,18 @@ def robust_prune(
 
 
 def range_search(
-    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int, least: float
+    points: np.ndarray,
+    graph: np.ndarray,
+    queries: np.ndarray,
+    beam: int,
+    least: float,
+    known: np.ndarray | None = None,
 ) -> np.ndarray:
     """Which points each query finds with a similarity of ``least`` or more, as a boolean matrix.
 
     A greedy search from the medoid finds the first. From those the search expands along edges in
-    either direction for as long as it stays in range, so results are not limited by the beam. When
-    the queries are the points themselves, each also expands from its own node.
+    either direction for as long as it stays in range, so results are not limited by the beam. It
+    also expands from the nodes that are ``known`` to lie near each query.
     """
     edges = np.zeros((len(points), len(points) + 1), bool)
     edges[np.arange(len(points))[:, None], graph] = True
@@ -115,8 +120,8 @@ def range_search(
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         own = np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries)))
         visited = greedy_search(points, graph, start, queries[own], beam)
-        if queries is points:
-            visited = np.column_stack([visited, own])
+        if known is not None:
+            visited = np.hstack([visited, known[own]])
         reached = np.zeros((len(own), len(points) + 1), bool)
         reached[own[:, None] - first, visited] = True
         reached = reached[:, :-1]
