@@ -5,16 +5,20 @@ but the last return documents with the columns that they were given. ``run`` wri
 the shared folder as Parquet, so a lost executor costs only part of one stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.jaccard_join import similar_groups
 from tallyhouse.llm.language import UNDETERMINED, language_of, learn_profiles
-from tallyhouse.llm.queries import corpus_table, packing_layout
+from tallyhouse.llm.packing import cut_into_pieces, pack
+from tallyhouse.llm.queries import TOKENIZER, corpus_table
 from tallyhouse.llm.sanitization import sanitize
 from tallyhouse.llm.tasks import configure_for_corpus
-from tallyhouse.session import materialized
+from tallyhouse.llm.tokens import Encoding
+from tallyhouse.session import materialized, scratch_space, start_session
 
 # Below this score a text has next to nothing in common with any learned language.
 MIN_LANGUAGE_SCORE = 0.1
@@ -70,9 +74,12 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out all documents in sequences of 2,048 tokens, one row per piece. Null is empty."""
+    """Lay out all documents in sequences of 2,048 tokens. A null text is empty.
+
+    Returns a row per piece with its place and its 16-bit ``ids``, ready for ``packing.assemble``.
+    """
     configure_for_corpus(spark)
-    return packing_layout(docs)
+    return pack(cut_into_pieces(docs, Encoding.load(TOKENIZER, end_id=1), id_bytes=2))
 
 
 STAGES = [
@@ -92,6 +99,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    spark = start_session("corpus pipeline")
+    with scratch_space(spark):
+        run(spark, args.data).write.parquet(args.target)
+
+
 def _whole_row(docs: DataFrame) -> Column:
     """All columns as one, where no column that an operator adds can replace them."""
     return F.struct(docs["*"]).alias("row")
+
+
+if __name__ == "__main__":
+    main()

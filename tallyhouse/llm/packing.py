@@ -32,12 +32,15 @@ _RANK_PARTS = 256
 Pattern = tuple[tuple[int, ...], int]
 
 
-def cut_into_pieces(docs: DataFrame, encoding: Encoding, capacity: int = 2048) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, encoding: Encoding, capacity: int = 2048, id_bytes: int = 4
+) -> DataFrame:
     """Encode each ``text`` and cut its ids, end id included, after every ``capacity`` of them.
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``
-    and ``ids`` (little-endian unsigned 32-bit). A null or empty text is the end id alone. Every row
-    counts as a document, even if its id is null or repeated. Other columns are ignored.
+    and ``ids``, as little-endian unsigned integers of ``id_bytes`` each; an id that does not fit
+    fails the job. A null or empty text is the end id alone. Every row counts as a document, even if
+    its id is null or repeated. Other columns are ignored.
     """
     schema = arrow_schema(_PIECE)
 
@@ -47,13 +50,15 @@ def cut_into_pieces(docs: DataFrame, encoding: Encoding, capacity: int = 2048) -
             encoder = encoder or Encoder(encoding)
             for part in text_slices(batch["text"], SLICE_BYTES):
                 ids, bounds = encoder.encode(batch["text"][part])
+                if int(ids.max()) >> 8 * id_bytes:
+                    raise ValueError(f"The id {ids.max()} does not fit {id_bytes} bytes.")
                 totals = np.diff(bounds)
                 counts = -(-totals // capacity)
                 owners = owners_of(counts)
                 starts = ranges(np.zeros_like(counts), counts) * capacity
                 lengths = np.minimum(totals[owners] - starts, capacity)
                 doc_ids = batch["doc_id"][part].take(owners)
-                pieces = binaries(ids, bounds_of(lengths))
+                pieces = binaries(ids.astype(f"<u{id_bytes}", copy=False), bounds_of(lengths))
                 yield batch_of([doc_ids, starts, lengths, totals[owners], pieces], schema)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -86,12 +91,12 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
-def assemble(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+def assemble(packed: DataFrame, pad_id: int, capacity: int = 2048, id_bytes: int = 4) -> DataFrame:
     """Per sequence: its padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda done, more: F.concat(done, more))
     return packed.groupBy("sequence_id").agg(
-        F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        F.rpad(ids, id_bytes * capacity, F.lit(pad_id.to_bytes(id_bytes, "little"))).alias("ids"),
         pieces["doc_id"].alias("doc_ids"),
         pieces["length"].alias("lengths"),
     )

@@ -68,7 +68,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's ids.
 
-        Null counts as empty. No special tokens are added.
+        Null counts as empty. No special tokens are added; one that a text spells out gets its id.
         """
         data, limits = flat_bytes(texts)
         cuts = self._token_edges(data) if self._byte_level else np.zeros(len(data) + 1, bool)

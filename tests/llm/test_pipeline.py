@@ -1,8 +1,9 @@
 """The stages in a row, over documents with planted cases. The address in them is made up."""
 
 import random
-from collections import Counter
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -63,10 +64,10 @@ def test_each_stage_takes_effect(spark, folder, token_ids):
     assert final[5][:5] == (5, "the fox jumps to [EMAIL]", "en", "web", 24)
     assert all(row[:5] in rows or row.doc_id == 5 for row in final.values())
     assert {value for row in final.values() for value in row[5:]} == {"extra"}
-    packed = Counter()
-    for piece in pack(spark, docs, folder).collect():
-        packed[piece.doc_id] += piece.length
-    assert packed == {doc_id: len(token_ids(row.text)) for doc_id, row in final.items()}
+    packed = defaultdict(list)
+    for piece in pack(spark, docs, folder).sort("start").collect():
+        packed[piece.doc_id] += np.frombuffer(piece.ids, "<u2").tolist()
+    assert packed == {doc_id: token_ids(row.text) for doc_id, row in final.items()}
 
 
 def test_no_documents_give_no_pieces(spark, folder):
