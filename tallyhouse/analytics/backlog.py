@@ -6,6 +6,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tallyhouse.operators.readings import (
     with_previous_values,
 )
 from tallyhouse.operators.snapshots import CLIENT_DAY, first_snapshots, valid_snapshots
+from tallyhouse.session import materialized
 
 ALL = "all"
 
@@ -150,27 +152,18 @@ def long_together(
 ) -> DataFrame:
     """The sets of queues that are all long on at least ``min_percent`` of the client-days.
 
-    Client-days are first counted by their exact set of long queues. The number of such sets, and
-    of their subsets, depends on the number of queues only and not on the size of the data.
+    FP-growth extends only the sets that are frequent, so the work follows the size of the result
+    and not the number of all possible sets.
     """
-    queues = sorted(queues)
     long = [F.when(value >= long_from, name) for name, value in zip(queues, value_columns(queues))]
-    patterns = daily_values(snapshots, queues).groupBy(F.array(*long).alias("long")).count()
-    subsets = F.aggregate(
-        F.array_compact("long").cast("array<string>"),
-        F.array(F.array()).cast("array<array<string>>"),
-        lambda sets, name: F.concat(sets, F.transform(sets, lambda s: F.array_append(s, name))),
-    )
-    supports = (
-        patterns.select(F.explode(subsets).alias("members"), "count")
-        .groupBy("members")
-        .agg(F.sum("count").alias("client_days"))
-    )
-    all_days = patterns.agg(F.sum("count")).scalar()
-    frequent = F.col("client_days") * 100 >= all_days * min_percent
-    return supports.where((F.array_size("members") > 0) & frequent).select(
-        F.array_join("members", ",").alias("sources"),
-        F.array_size("members").alias("set_size"),
-        "client_days",
-        (F.col("client_days") / all_days).alias("support"),
+    items = F.array_compact(F.array(*long)).cast("array<string>").alias("items")
+    days = materialized(daily_values(snapshots, queues).select(items))
+    # Mined a hair lower, so that rounding loses no set that lies exactly on the limit.
+    found = FPGrowth(minSupport=min_percent / 100 * (1 - 1e-9)).fit(days).freqItemsets
+    all_days = days.count()
+    return found.where(F.col("freq") * 100 >= all_days * min_percent).select(
+        F.array_join(F.sort_array("items"), ",").alias("sources"),
+        F.array_size("items").alias("set_size"),
+        F.col("freq").alias("client_days"),
+        F.try_divide("freq", F.lit(all_days)).alias("support"),
     )
