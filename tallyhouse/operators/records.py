@@ -41,41 +41,50 @@ def _record(value: str) -> str:
     return _let("read", _split(value, RECORD), f"struct({fields}read.rest AS {OTHER_KEYS})")
 
 
-def _split(value: str, kind: T.DataType) -> str:
+def _split(value: str, kind: T.StructType | T.ArrayType) -> str:
     """A variant as a struct of the part that is ``typed`` as ``kind`` and the ``rest``."""
-    unread = f"""named_struct(
-        'typed', CAST(NULL AS {kind.simpleString()}),
-        'rest', IF(is_variant_null(given), NULL, given))"""
-    if isinstance(kind, T.StructType):
-        parsed, read = "try_cast(given AS map<string, variant>)", _split_object(kind)
-    elif isinstance(kind, T.ArrayType):
-        parsed, read = "try_cast(given AS array<variant>)", _split_list(kind)
-    else:
-        parsed, read = _leaf("given", kind), "named_struct('typed', parsed, 'rest', NULL)"
-    split = _let("parsed", parsed, f"IF(parsed IS NULL, {unread}, {read})")
-    if isinstance(kind, T.ArrayType):
-        # Most lists have exactly their declared shape, and need not be taken apart.
-        whole = f"named_struct('typed', CAST(given AS {kind.simpleString()}), 'rest', NULL)"
-        split = f"IF(schema_of_variant(given) = '{_shape(kind)}', {whole}, {split})"
-    return _let("given", value, split)
+    is_list = isinstance(kind, T.ArrayType)
+    parsed = f"try_cast({value} AS {'array<variant>' if is_list else 'map<string, variant>'})"
+    read = _let("parsed", parsed, _split_list(kind) if is_list else _split_object(kind))
+    split = f"coalesce({read}, named_struct('typed', NULL, 'rest', {_unless_null(value)}))"
+    if not is_list:
+        return split
+    # Most lists have exactly their declared shape, and need not be taken apart.
+    whole = f"named_struct('typed', CAST({value} AS {kind.simpleString()}), 'rest', NULL)"
+    return f"IF(schema_of_variant({value}) = '{_shape(kind)}', {whole}, {split})"
 
 
 def _split_object(kind: T.StructType) -> str:
-    members = (f"{_split(f'parsed[{f.name!r}]', f.dataType)} AS {f.name}" for f in kind)
-    typed = ", ".join(f"members.{name}.typed AS {name}" for name in kind.names)
-    cases = " ".join(f"WHEN {name!r} THEN members.{name}.rest" for name in kind.names)
+    members, typed, cases = zip(*map(_member, kind))
     left = f"""map_filter(
-        transform_values(parsed, (name, member) -> CASE name {cases} ELSE member END),
+        transform_values(parsed, (name, member) -> CASE name {" ".join(cases)} ELSE member END),
         (name, member) -> member IS NOT NULL)"""
     rest = _let("remains", left, "IF(size(remains) > 0, to_variant_object(remains), NULL)")
-    both = f"named_struct('typed', struct({typed}), 'rest', {rest})"
-    return _let("members", f"struct({', '.join(members)})", both)
+    both = f"named_struct('typed', struct({', '.join(typed)}), 'rest', {rest})"
+    split = _let("members", f"struct({', '.join(members)})", both)
+    return f"IF(parsed IS NULL, NULL, {split})"
+
+
+def _member(field: T.StructField) -> tuple[str, str, str]:
+    """How a declared member is read, where its typed value then is, and what is left of it."""
+    name, value, read = field.name, f"parsed['{field.name}']", f"members.{field.name}"
+    if isinstance(field.dataType, T.AtomicType):
+        member, typed = _leaf(value, field.dataType), read
+        rest = f"IF({read} IS NULL, {_unless_null('member')}, NULL)"
+    else:
+        member, typed, rest = _split(value, field.dataType), f"{read}.typed", f"{read}.rest"
+    return f"{member} AS {name}", f"{typed} AS {name}", f"WHEN '{name}' THEN {rest}"
 
 
 def _split_list(kind: T.ArrayType) -> str:
     items = f"transform(parsed, item -> {_split('item', kind.elementType)})"
     rest = "IF(exists(items, item -> item.rest IS NOT NULL), to_variant_object(items.rest), NULL)"
-    return _let("items", items, f"named_struct('typed', items.typed, 'rest', {rest})")
+    both = f"named_struct('typed', items.typed, 'rest', {rest})"
+    return _let("items", items, f"IF(items IS NULL, NULL, {both})")
+
+
+def _unless_null(value: str) -> str:
+    return f"IF(is_variant_null({value}), NULL, {value})"
 
 
 def _leaf(value: str, kind: T.DataType) -> str:

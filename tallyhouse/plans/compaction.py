@@ -14,6 +14,8 @@ SINGLE_FILE = "single.parquet"
 
 # Says which inputs the days of a compacted table were made from.
 _INPUTS = "_inputs.json"
+# Spark would leave so few rows to one task, which then writes the files of all days in turn.
+_FEW_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -67,9 +69,7 @@ def _publish_changed_days(contents: FolderContents, rows: DataFrame, path: str)
         rows = contents.read(contents.days.keys() - current)
 
     def write(draft: str) -> None:
-        # Gathers each day's rows, splitting large days over several files.
-        by_day = _by_time(rows.hint("rebalance", "batch_date"))
-        by_day.write.parquet(draft, partitionBy="batch_date")
+        _by_time(_by_day(rows, contents.records)).write.parquet(draft, partitionBy="batch_date")
         Storage(spark, draft).create_text(_INPUTS, json.dumps(inputs))
 
     replace_folder(spark, path, write, keeping={f"batch_date={day}" for day in current})
@@ -85,6 +85,13 @@ def _current_days(table: Storage, inputs: dict) -> set[str] | None:
     return None if same == inputs["days"].keys() == earlier["days"].keys() else same
 
 
+def _by_day(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Gather each day's rows, splitting large days over several files."""
+    if most_rows <= _FEW_ROWS:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "batch_date")
+    return rows.hint("rebalance", "batch_date")
+
+
 def _by_time(rows: DataFrame) -> DataFrame:
     """Sorted within each file, so that a filter on the stamp can skip row groups."""
     return rows.sortWithinPartitions("batch_date", *{"ingestion_ts"}.intersection(rows.columns))

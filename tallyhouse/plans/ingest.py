@@ -12,6 +12,7 @@ from tallyhouse.functions.instants import LAKE_ZONE
 from tallyhouse.functions.text import iso_text
 from tallyhouse.operators.records import batch_records
 from tallyhouse.operators.responses import BATCH_KEY, check_responses, response_batches
+from tallyhouse.operators.tasks import spread
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, partition_values
 
@@ -55,7 +56,7 @@ def ingest(responses: DataFrame, lake: Table, strict: bool = False) -> IngestRec
         ).first()
         if lake.exists and not totals.batches:
             return IngestReceipt(0, 0, 0)
-        rows = batch_records(batches)
+        rows = batch_records(spread(batches))
         if totals.rewritten:
             others = lake.read(totals.rewritten).join(batches, list(BATCH_KEY), "left_anti")
             rows = union_widened(others, rows)

@@ -1,7 +1,7 @@
 """Everything that one folder of a bucket holds, as one table that can be read day by day."""
 
 from collections.abc import Collection
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ class FolderContents:
         stored = len(self._lake.read()._jdf.inputFiles()) if self._lake else 0
         return self._summary.files + stored
 
-    @property
+    @cached_property
     def records(self) -> int:
         return self._summary.rows + (self._lake.read().count() if self._lake else 0)
 
