@@ -114,7 +114,7 @@ class Table:
     def upsert(
         self, rows: DataFrame, key: Sequence[str], instead_of: DataFrame | None = None
     ) -> None:
-        """Let ``rows`` replace the stored rows with their key and partition.
+        """Let ``rows``, one per key and partition, replace the stored rows that have the same.
 
         Only the changes are written; a read takes the latest row of each key. If ``instead_of``
         gives the stored rows that ``rows`` were worked out from, those that are no longer among

@@ -84,4 +84,4 @@ def _match_deliveries(events: DataFrame, lags: Table) -> None:
         matches = fetched.join(delivered, list(BATCH_KEY)).select(
             "response_id", "arrived_at", "firm_id", "delivered_rows", lag, "date"
         )
-        lags.upsert(matches, ["response_id"])
+        lags.upsert(matches, ["response_id", "arrived_at"])
