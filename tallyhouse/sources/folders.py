@@ -14,10 +14,10 @@ from tallyhouse.sinks.table import Table
 from tallyhouse.sources.bucket import has_loose_files, read_bucket
 from tallyhouse.sources.parquet_objects import (
     FileSummary,
+    describe_files,
     parquet_objects,
     read_files,
     summarize_files,
-    survey_files,
 )
 from tallyhouse.storage import Storage
 
@@ -33,7 +33,7 @@ class FolderContents:
         self._loose, self._lake = loose, lake if lake and lake.partitions else None
         self._summary = FileSummary(0, 0, T.StructType(), {})
         if loose is not None:
-            self._summary = summarize_files(survey_files(loose))
+            self._summary = summarize_files(describe_files(loose))
         stored = self._lake.writes if self._lake else {}
         self.days = {
             day: [self._summary.days.get(day), *stored.get(day, [])]
@@ -61,7 +61,7 @@ class FolderContents:
     def _loose_rows(self, days: Collection[str] | None) -> DataFrame:
         files, wanted = self._loose, F.lit(sorted(days or [])).cast("array<string>")
         if days is not None:
-            touching = survey_files(files).where(F.arrays_overlap("days", wanted))
+            touching = describe_files(files).where(F.arrays_overlap("days", wanted))
             files = files.join(touching, "object_key", "left_semi")
             files = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
         rows = read_files(files, self._summary.schema)

@@ -26,7 +26,7 @@ from tallyhouse.functions.instants import SECONDS_PER_HOUR
 from tallyhouse.operators.tasks import ROWS_PER_BATCH, Batches, map_to_rows
 from tallyhouse.sources.bucket import object_files
 
-_SURVEY = "object_key string, version long, rows long, hours array<long>, schema string"
+_FILE_FACTS = "object_key string, version long, rows long, hours array<long>, schema string"
 _SECONDS = pa.timestamp("s", "UTC")
 
 
@@ -57,24 +57,24 @@ def parquet_objects(objects: DataFrame, folder: str) -> DataFrame:
     return objects.where(F.col("object_key").startswith(f"{folder}/") & is_parquet_key())
 
 
-def survey_files(files: DataFrame) -> DataFrame:
+def describe_files(files: DataFrame) -> DataFrame:
     """Each file's ``rows`` and Madrid ``days``, from its footer and its stamps alone.
 
     Each task adds one row without a key, which holds the merged ``schema`` of its files.
     """
     version = F.xxhash64("object_key", "modified_at", "size_bytes")
-    surveyed = map_to_rows(
-        files.withColumn("version", version).drop("modified_at"), _survey, _SURVEY
+    described = map_to_rows(
+        files.withColumn("version", version).drop("modified_at"), _describe, _FILE_FACTS
     )
     days = F.transform("hours", lambda seconds: batch_date(F.timestamp_seconds(seconds)))
-    return surveyed.withColumn("days", F.array_distinct(days)).drop("hours")
+    return described.withColumn("days", F.array_distinct(days)).drop("hours")
 
 
-def summarize_files(survey: DataFrame) -> FileSummary:
-    """Add up a survey. One row per day and at most one per task is collected."""
+def summarize_files(described: DataFrame) -> FileSummary:
+    """Add up the described files. One row per day and at most one per task is collected."""
     first = F.coalesce(F.col("place"), F.lit(0)) == 0
     parts = (
-        survey.select("*", F.posexplode_outer("days").alias("place", "day"))
+        described.select("*", F.posexplode_outer("days").alias("place", "day"))
         .groupBy("day", "schema")
         .agg(
             F.count(F.when(first, F.col("object_key"))).alias("files"),
@@ -140,7 +140,7 @@ def conformed_batches(file: pq.ParquetFile, schema: pa.Schema) -> Batches:
         yield pa.record_batch(columns, schema)
 
 
-def _survey(batches: Batches) -> Iterator[tuple]:
+def _describe(batches: Batches) -> Iterator[tuple]:
     layouts = set()
     for row, source in object_files(batches):
         with opened(row["object_key"], source) as file:
