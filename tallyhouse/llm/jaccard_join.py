@@ -23,6 +23,7 @@ from tallyhouse.session import materialized
 _SIGNATURE = "signature long, doc_id long, weight int"
 # A set weighs its tokens and this much more, which also bounds the number of sets in a tile.
 _SET_WEIGHT = 256
+_REPEATS_AT_ONCE = 1 << 14
 
 
 def similar_groups(
@@ -63,7 +64,8 @@ def similar_groups(
             tiles = _stray_tiles(_with_components(large, roots), tile_weight, store)
             if not (more := store(_verified(tiles, sets, percent))).isEmpty():
                 roots = component_roots(more.union(roots))
-        return materialized(_with_components(rows.select("doc_id", "n_shingles"), roots))
+        labelled = _with_components(rows.select("doc_id", "n_shingles", "repeats"), roots)
+        return materialized(_repeated(labelled))
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -158,6 +160,13 @@ def _verified(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_rows(gathered, verify, "doc_id long, other_id long")
 
 
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``repeats``, in two steps so that no array grows with them."""
+    left = F.explode(F.sequence("repeats", F.lit(1), F.lit(-_REPEATS_AT_ONCE)))
+    each = F.explode(F.sequence(F.lit(1), F.least("repeats", F.lit(_REPEATS_AT_ONCE))))
+    return rows.withColumn("repeats", left).withColumn("repeats", each).drop("repeats")
+
+
 def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = rows.join(roots.toDF("doc_id", "component_id"), "doc_id", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -18,16 +18,17 @@ from tallyhouse.llm.words import NON_BLANK, Words
 
 _REQUEST = "bucket int, sender int, keys binary, counts binary"
 _REPLY = "sender int, bucket int, levels binary"
-_SET = "doc_id long, n_shingles long, digest binary, tokens binary"
+_SET = "doc_id long, repeats long, n_shingles long, digest binary, tokens binary"
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, the set's ordered ``tokens`` and their ``digest``.
+    """Per distinct row: ``doc_id``, its ``repeats``, ``n_shingles``, ``digest`` and ``tokens``.
 
-    The last two are null where the set can have no partner of that similarity: it is empty, has no
-    id, or too many of its shingles occur nowhere else.
+    The tokens are the set in its order, and the digest is theirs. Both are null where the set can
+    have no partner of that similarity: it is empty, has no id, or too many of its shingles occur
+    nowhere else.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = _distinct_rows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     buckets = shares_needed(texts, block_bytes)
     request_schema, reply_schema, set_schema = map(arrow_schema, (_REQUEST, _REPLY, _SET))
 
@@ -59,7 +60,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) ->
             own = slice(bounds[row], bounds[row + 1])
             tokens[row] = tokens_of(shingles[own], levels[own]).tobytes()
             digests[row] = xxhash.xxh3_128_digest(tokens[row])
-        return table_of([doc_ids, sizes, digests, tokens], set_schema)
+        return table_of([doc_ids, block["repeats"].to_numpy(), sizes, digests, tokens], set_schema)
 
     # Both passes over the blocks read this one shuffle.
     dealt = texts.withColumn("block", share_of(buckets, "doc_id", "text")).repartition("block")
@@ -68,6 +69,16 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) ->
     return blocks.cogroup(replies.groupBy("sender")).applyInArrow(order, _SET)
 
 
+def _distinct_rows(texts: DataFrame) -> DataFrame:
+    """Each row once with its ``repeats``, which would otherwise all fall into one block.
+
+    Where the ids alone show that no row is repeated, the texts are spared this shuffle.
+    """
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts.withColumn("repeats", F.lit(1).cast("long"))
+    return texts.groupBy("doc_id", "text").agg(F.count("*").alias("repeats"))
+
+
 def _distinct_shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     sets = []
     for part in text_slices(texts):

@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.jaccard_join import similar_groups, spanning_links
 from tallyhouse.llm.prefix_signatures import signatures, tokens_of
+from tallyhouse.llm.shingle_sets import shingle_sets
 from tests.checks import assert_same_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -84,6 +85,14 @@ def test_groups_equal_brute_force(spark, width, percent, tile_weight):
     assert_same_rows(found, brute_force(rows, width, percent))
 
 
+def test_a_much_repeated_row_is_shingled_once_and_returned_each_time(spark):
+    docs = frame(spark, [(7, "a b c d")] * 40_000 + [(None, "a b c d")] * 16_384 + [(3, "A B C D")])
+    assert shingle_sets(docs, 3, 90, block_bytes=1000).count() == 3
+    found = similar_groups(docs, 3, 90)
+    expected = [(7, 2, 3, 40_000), (None, 2, None, 16_384), (3, 2, 3, 1)]
+    assert_same_rows(found.groupBy(found.columns).count(), expected)
+
+
 def test_no_documents(spark):
     assert not similar_groups(documents(spark, [])).collect()
 
