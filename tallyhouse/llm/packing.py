@@ -6,12 +6,13 @@ size for any corpus. Pieces find their places in it by their rank among the piec
 """
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Mapping
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binaries, bounds_of, owners_of, ranges
@@ -25,8 +26,6 @@ _SLOT = (
     "length long, first_rank long, end_rank long, repeats long, "
     "first_sequence long, first_offset long"
 )
-# The pieces of one length are ranked in this many parts, since one length may hold most of them.
-_RANK_PARTS = 256
 
 # The lengths that share a sequence, longest first, and how many such sequences there are.
 Pattern = tuple[tuple[int, ...], int]
@@ -65,22 +64,26 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, _PIECE)
 
 
-def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_part: int = 1 << 12) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset`` there, both gapless from 0.
 
     ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. All its columns
     are kept, but for the two that are replaced. Pieces of one length take their places in an order
     fixed by ``doc_id`` and ``start``, so every run packs alike. No pieces give no sequences.
+
+    One length may hold most pieces, so each is ranked in parts of about ``pieces_per_part``.
     """
     pieces = materialized(pieces)
     histogram = pieces.groupBy("length").count().limit(capacity + 1).collect()
     if not all(length and 0 < length <= capacity for length, _ in histogram):
         raise ValueError(f"Every piece must have 1 to {capacity} ids.")
-    slots = np.array(_slots(plan_patterns(dict(histogram), capacity)), np.int64).reshape(-1, 6)
+    spark = pieces.sparkSession
     # At most two patterns per length, each with fewer than sqrt(2 * capacity) distinct lengths.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(table_of(slots.T, arrow_schema(_SLOT))))
+    slots = _broadcast_integers(spark, _slots(plan_patterns(dict(histogram), capacity)), _SLOT)
+    part_counts = [(length, math.ceil(count / pieces_per_part)) for length, count in histogram]
+    part_counts = _broadcast_integers(spark, part_counts, "length long, parts long")
     placed = (
-        _ranked(pieces.drop("sequence_id", "offset"))
+        _ranked(pieces.drop("sequence_id", "offset"), part_counts)
         .join(slots, "length")
         .where("first_rank <= rank AND rank < end_rank")
     )
@@ -136,10 +139,18 @@ def _slots(patterns: list[Pattern]) -> list[tuple]:
     return slots
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
+def _broadcast_integers(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A table of the plan, whose size depends on the capacity and not on the corpus."""
+    schema = arrow_schema(ddl)
+    columns = np.array(rows, np.int64).reshape(-1, len(schema)).T
+    return F.broadcast(spark.createDataFrame(table_of(columns, schema)))
+
+
+def _ranked(pieces: DataFrame, part_counts: DataFrame) -> DataFrame:
     """Each ``piece`` with its ``length`` and its ``rank`` among the pieces of that length."""
-    part = share_of(_RANK_PARTS, "doc_id", "start").alias("part")
-    parts = pieces.select(F.struct("*").alias("piece"), "length", part)
+    part = share_of(F.col("parts"), "piece.doc_id", "piece.start").alias("part")
+    counted = pieces.select(F.struct("*").alias("piece"), "length").join(part_counts, "length")
+    parts = counted.select("piece", "length", part)
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
     sizes = parts.groupBy("length", "part").count()
     before = sizes.select("length", "part", (so_far - F.col("count")).alias("before"))

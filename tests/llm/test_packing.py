@@ -30,14 +30,15 @@ def test_one_frequent_short_length_fills_its_packs():
     assert plan_patterns({3: 3001}, 10) == [((3, 3, 3), 1000), ((3,), 1)]
 
 
-def test_sequences_hold_every_id_once(spark, encoding, token_ids):
+@pytest.mark.parametrize("pieces_per_part", [4096, 7])
+def test_sequences_hold_every_id_once(spark, encoding, token_ids, pieces_per_part):
     rng = random.Random(0)
     texts = [" ".join(prose(rng, rng.randint(1, 60))) for _ in range(300)]
     texts += [*ODD_TEXTS, "long " * 20_000, *["the same short text"] * 200]
     rows = [*enumerate(texts), (0, texts[0]), (None, "no id")]
     docs = with_clashing(frame(spark, rows), "start", "length", "ids")
     pieces = with_clashing(cut_into_pieces(docs, encoding, 64), "offset", "rank", "part", "piece")
-    packed = pack(pieces, 64)
+    packed = pack(pieces, 64, pieces_per_part)
 
     sequences = {row.sequence_id: row for row in assemble(packed, 50256, 64).collect()}
     assert sorted(sequences) == list(range(len(sequences)))
