@@ -34,7 +34,8 @@ class IndexOptions:
 
     A node keeps ``degree`` neighbours per shard, pruned by the factor ``alpha``, and a search keeps
     its ``beam`` best nodes. The audit compares about ``audit_queries`` vectors, chosen by their
-    hash, with all others by brute force.
+    hash, with all others by brute force. ``min_recall`` must hold both over all their links and
+    on average per linked vector.
     """
 
     sharding: Sharding = Sharding()
@@ -189,20 +190,35 @@ def _tally(shards: pa.Table, left: np.ndarray, right: np.ndarray) -> list[np.nda
 
 
 def _recall(nodes: DataFrame, counted: DataFrame, threshold: float, queries: int) -> float:
-    """The share of a sample's true links to other vectors that was found; 1 if it has none."""
+    """The share of a sample's true links to other vectors that was found; 1 if it has none.
+
+    One large group can hold nearly all links and would hide the loss of every lone pair. So the
+    share is also averaged over the linked vectors, and the lower of the two counts.
+    """
     every = max(1, math.ceil(nodes.count() / queries))
     sample = counted.where(F.xxhash64("vector") % every == 0).toArrow()
-    probes = {size: points for size, _, points in vector_shards.by_dimension(sample["vector"])}
+    true = _rows_in_range(nodes, sample["vector"], threshold) - sample["copies"].to_numpy()
+    if not (linked := true > 0).any():
+        return 1.0
+    found, true = sample["n_found"].to_numpy()[linked], true[linked]
+    return float(min(found.sum() / true.sum(), (found / true).mean()))
+
 
-    def count(batches: Batches) -> Batches:
+def _rows_in_range(nodes: DataFrame, queries: pa.ChunkedArray, threshold: float) -> np.ndarray:
+    """By brute force, how many rows reach the threshold with each query, its own included."""
+    probes = {size: (own, points) for size, own, points in vector_shards.by_dimension(queries)}
+    count = len(queries)
+
+    def compare(batches: Batches) -> Batches:
+        hits = np.zeros(count, np.int64)
         for batch in batches:
-            hits = np.zeros(len(batch), np.int64)
             for size, rows, points in vector_shards.by_dimension(batch["vector"]):
                 if size in probes:
-                    blocks = vector_shards.score_blocks(points, probes[size])
-                    hits[rows] = np.concatenate([(own >= threshold).sum(axis=1) for own in blocks])
-            yield pa.record_batch({"links": [int(hits @ batch["copies"].to_numpy())]})
-
-    counts = nodes.select("vector", "copies").mapInArrow(count, "links long")
-    expected = (counts.agg(F.sum("links")).first()[0] or 0) - sum(sample["copies"].to_pylist())
-    return sum(sample["n_found"].to_pylist()) / expected if expected > 0 else 1.0
+                    (own, probe_points), copies = probes[size], batch["copies"].to_numpy()[rows]
+                    blocks = vector_shards.score_blocks(probe_points, points)
+                    hits[own] += np.concatenate([(block >= threshold) @ copies for block in blocks])
+        yield pa.record_batch({"query": np.flatnonzero(hits), "hits": hits[hits > 0]})
+
+    hits = nodes.select("vector", "copies").mapInArrow(compare, "query long, hits long")
+    totals = dict(hits.groupBy("query").sum("hits").collect())
+    return np.array([totals.get(query, 0) for query in range(count)], np.int64)

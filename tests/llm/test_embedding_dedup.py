@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import vector_graph
-from tallyhouse.llm.embedding_dedup import IndexOptions, near_duplicate_vectors
+from tallyhouse.llm.embedding_dedup import IndexOptions, _recall, near_duplicate_vectors
 from tallyhouse.llm.vector_shards import Sharding
 from tests.checks import assert_same_rows
 from tests.llm.corpora import frame, smallest_linked, with_clashing
@@ -39,7 +39,9 @@ def test_links_are_true_and_nearly_all_are_found(spark, sharding):
         rows, 0.95, IndexOptions(sharding)
     ).sort("vec_id").toPandas()
     assert (found.n_links <= degrees).all()
-    assert found.audited_recall[0] == pytest.approx(found.n_links.sum() / degrees.sum(), abs=0.002)
+    per_vector = (found.n_links[degrees > 0] / degrees[degrees > 0]).mean()
+    recall = min(found.n_links.sum() / degrees.sum(), per_vector)
+    assert found.audited_recall[0] == pytest.approx(recall, abs=0.002)
     for group in degrees < 5, degrees >= 5:
         assert found.n_links[group].sum() >= 0.98 * degrees[group].sum()
     assert [labels[component] for component in found.component_id] == list(labels.values())
@@ -66,6 +68,17 @@ def test_a_poor_index_is_built_again(spark):
     assert found.first().audited_recall >= 0.9
 
 
+def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(spark):
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(51, 32))
+    centres = base[[0] * 100 + [*range(1, 51)] * 2]
+    vectors = centres + rng.normal(size=centres.shape) * 0.01
+    # All 9,900 links of the group count as found, and none of the 100 of the pairs.
+    rows = [(vector, 1, 99 * (at < 100)) for at, vector in enumerate(vectors.tolist())]
+    nodes = frame(spark, rows, "vector array<double>, copies long, n_found long")
+    assert _recall(nodes, nodes, 0.95, queries=2000) == 0.5
+
+
 def test_no_vectors(spark):
     assert not near_duplicate_vectors(frame(spark, [], VECTORS)).collect()
 
