@@ -18,6 +18,8 @@ from tallyhouse.session import materialized
 from tallyhouse.sources.bucket import read_bucket
 from tallyhouse.task_files import TaskFiles
 
+DAMAGED = "damaged"
+
 _RECORD = (
     "archive string, offset long, record_type string, url string, headers map<string, string>, "
     "http_headers map<string, string>, payload binary, payload_bytes long, payload_digest string"
@@ -36,13 +38,19 @@ class DamagedArchive(ValueError):
     """The bytes at some offset are not a gzip member that holds one WARC record."""
 
 
-def read_archives(spark: SparkSession, folder: str, range_bytes: int = 32 << 20) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, range_bytes: int = 32 << 20, strict: bool = True
+) -> DataFrame:
     """One row per record of the ``*.warc.gz`` files at any depth under ``folder``.
 
     Returns the ``archive`` and ``offset`` of the record, its ``record_type`` and ``url``, its
     ``headers`` and ``http_headers`` by lower-case name, and its ``payload``. ``payload_bytes`` and
     ``payload_digest`` (base32 SHA-1) describe the full payload: they are computed from it, or for a
-    revisit taken from its headers. A damaged archive fails the read; an empty one has no rows.
+    revisit taken from its headers. An empty archive has no rows.
+
+    Damage fails the read. Without ``strict``, it gives a row of the type ``damaged`` instead, with
+    no payload, whose ``payload_bytes`` counts the archive's bytes up to where reading goes on. Two
+    faults within 64 KB of each other count as one, together with the records between them.
     """
     files = read_bucket(spark, folder).where(F.col("object_key").endswith(".warc.gz"))
     last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
@@ -52,7 +60,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 32 << 20)
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
         for uri, name, start in rows:
             with TaskFiles(uri).open(name) as file:
-                for offset, fields, block in _Archive(name, file).owned(start, start + range_bytes):
+                archive = _Archive(name, file, strict)
+                for offset, fields, block in archive.owned(start, start + range_bytes):
                     yield name, offset, *_describe(fields, block)
 
     dealt = parts.repartitionByRange(max(parts.count(), 1), "object_key", "start")
@@ -60,22 +69,35 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 32 << 20)
 
 
 class _Archive:
-    def __init__(self, name: str, file: pa.NativeFile):
-        self._name, self._file, self._size = name, file, file.size()
+    def __init__(self, name: str, file: pa.NativeFile, strict: bool = True):
+        self._name, self._file, self._size, self._strict = name, file, file.size(), strict
         self._buffer, self._buffer_start = b"", 0
 
-    def owned(self, start: int, end: int) -> Iterator[tuple[int, dict, bytes]]:
-        """The offset, header fields and block of each record that starts in the range."""
+    def owned(self, start: int, end: int) -> Iterator[tuple[int, dict, bytes | None]]:
+        """The offset, header fields and block of each record that starts in the range.
+
+        The next range cannot confirm a start shortly before damage. Whatever it passes over for
+        that reason is read here, so every byte has one owner. Damage has no block.
+        """
         end = min(end, self._size)
-        offset = next(filter(self._starts_records, self._magic(start, end)), None) if start else 0
-        if offset is None:
+        offset = self._first_start(start, end) if start else 0
+        if offset >= end:
             return
-        while offset < end:
-            fields, block, following = self._record(offset)
+        handover = self._first_start(end, self._size)
+        while offset < handover:
+            try:
+                fields, block, following = self._record(offset)
+            except DamagedArchive:
+                if self._strict:
+                    raise
+                block, following = None, self._first_start(offset + 1, handover)
+                fields = {"warc-type": DAMAGED, "content-length": str(following - offset)}
             yield offset, fields, block
             offset = following
-        # The next owner would pass over damage at its start, so it has to be noticed here.
-        self._follow(offset)
+
+    def _first_start(self, start: int, end: int) -> int:
+        """The first offset of the range at which records are confirmed to start, or its end."""
+        return next(filter(self._starts_records, self._magic(start, end)), end)
 
     def _magic(self, start: int, end: int) -> Iterator[int]:
         for first in range(start, end, _FEED_BYTES):
@@ -83,20 +105,17 @@ class _Archive:
             yield from (first + match.start() for match in re.finditer(_GZIP_MAGIC, data))
 
     def _starts_records(self, offset: int) -> bool:
-        try:
-            self._follow(offset)
-        except DamagedArchive:
-            return False
-        return True
-
-    def _follow(self, offset: int) -> None:
-        """Decode records for more than a stored block, or to the end of the file.
+        """Whether records decode from here for more than a stored block, or to the end of the file.
 
         An archive inside a payload shows through as valid records, but never for that long.
         """
         limit = min(offset + _STORED_BLOCK + 1, self._size)
-        while offset < limit:
-            offset = self._record(offset)[2]
+        try:
+            while offset < limit:
+                offset = self._record(offset)[2]
+        except DamagedArchive:
+            return False
+        return True
 
     def _record(self, offset: int) -> tuple[dict, bytes, int]:
         """The fields and block of the record at ``offset``, and where the next one starts."""
@@ -121,7 +140,9 @@ class _Archive:
         return self._buffer[offset - self._buffer_start : end - self._buffer_start]
 
 
-def _describe(fields: dict, block: bytes) -> tuple:
+def _describe(fields: dict, block: bytes | None) -> tuple:
+    if block is None:
+        return DAMAGED, None, {}, {}, None, _length(fields), None
     is_http = fields.get("content-type", "").startswith("application/http")
     http, payload = _split_head(block) if is_http else ({}, block)
     kind, url = fields.get("warc-type"), fields.get("warc-target-uri")

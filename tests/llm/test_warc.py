@@ -19,8 +19,8 @@ def member(block: bytes, level: int = 6) -> bytes:
     return gzip.compress(head + block + b"\r\n\r\n", level)
 
 
-def blocks_by_range(data: bytes, size: int) -> list[bytes]:
-    archive = _Archive("archive", pa.BufferReader(data))
+def blocks_by_range(data: bytes, size: int, strict: bool = True) -> list[bytes | None]:
+    archive = _Archive("archive", pa.BufferReader(data), strict)
     starts = range(0, len(data), size)
     return [block for start in starts for _, _, block in archive.owned(start, start + size)]
 
@@ -79,6 +79,29 @@ def test_damage_fails_the_read_wherever_the_ranges_fall(size):
             blocks_by_range(data, size)
 
 
+@pytest.mark.parametrize("size", [1, 40, 90, 10_000])
+def test_a_lenient_read_loses_only_the_damaged_record(size):
+    blocks = [b"record %d" % number for number in range(5)]
+    for broken in blocks:
+        # Deliberately corrupted for the test.
+        data = b"".join(member(block)[: -9 if block == broken else None] for block in blocks)
+        expected = [None if block == broken else block for block in blocks]
+        assert blocks_by_range(data, size, strict=False) == expected
+
+
+def test_a_lenient_read_says_where_the_damage_is(spark, tmp_path):
+    rng = random.Random(0)
+    blocks = [rng.randbytes(30_000) for _ in range(12)]
+    before, after = (b"".join(map(member, part)) for part in (blocks[:7], blocks[7:]))
+    # Deliberately corrupted for the test, over more than one range.
+    (tmp_path / "a.warc.gz").write_bytes(before + rng.randbytes(120_000) + after)
+    rows = read_archives(spark, str(tmp_path), 50_000, strict=False).sort("offset").collect()
+    assert [row.payload for row in rows] == [*blocks[:7], None, *blocks[7:]]
+    damage = rows[7]
+    assert (damage.record_type, damage.offset) == ("damaged", len(before))
+    assert damage.payload_bytes == 120_000
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(frame(spark, [], PAGES), str(tmp_path / "out"))
     assert not read_archives(spark, str(tmp_path / "out")).collect()
