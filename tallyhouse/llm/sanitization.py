@@ -36,14 +36,25 @@ class Policy:
     reach: int = 160
     min_contexts: int = 3
 
+    @property
+    def limit(self) -> float:
+        """The disclosure from which a term may not stay in a text."""
+        return min(self.generalize_from, self.remove_from)
 
-def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+
+def sanitize(
+    docs: DataFrame, policy: Policy = Policy(), taxonomy: DataFrame | None = None
+) -> DataFrame:
     """Add or replace ``spans`` and ``sanitized_text`` on every row, from its whole ``text``.
 
     ``spans`` has the ``kind``, ``start`` and ``end`` of the personal data by kind and start, then
     of the ``generalized`` terms, then of the ``removed`` ones. In ``sanitized_text`` personal data
     becomes its kind, as in ``[EMAIL]``, and a generalized term becomes ``[PERSONAL]``.
 
+    A ``taxonomy`` keeps more of the meaning. It pairs each ``term`` with every ``broader`` one,
+    such as a village with "village" and "place"; rows with a null are ignored. A generalized term
+    then becomes the rarest of those that is too common to disclose any of the term's entities.
+
     A term that discloses an entity is treated throughout each document in which the two meet.
     Documents without personal data stay as they are, null and empty ones too, with no spans. Every
     row counts as a document in the corpus statistics; no id is needed.
@@ -61,12 +72,12 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     held = F.make_valid_utf8(F.col("doc.text").cast("string"))
     with work_tables(docs.sparkSession) as store:
         mentions, corpus = store(_mentions(holders, held, policy)), docs.select(text.alias("text"))
-        terms = materialized(_disclosing_terms(mentions, corpus, policy, store))
+        terms = materialized(_disclosing_terms(mentions, corpus, taxonomy, policy, store))
 
     spans = F.concat(F.transform("found", lambda at: at.dropFields("entity")), _term_spans(held))
     rewritten = (
         holders.join(terms, "holder", "left")
-        .select("doc", spans.alias("spans"))
+        .select("doc", "substitutes", spans.alias("spans"))
         .withColumn("sanitized_text", replaced(held, F.col("spans"), _replacement))
         .select("doc.*", "spans", "sanitized_text")
     )
@@ -92,9 +103,9 @@ def _mentions(holders: DataFrame, text: Column, policy: Policy) -> DataFrame:
 
 
 def _disclosing_terms(
-    mentions: DataFrame, corpus: DataFrame, policy: Policy, store: Store
+    mentions: DataFrame, corpus: DataFrame, taxonomy: DataFrame | None, policy: Policy, store: Store
 ) -> DataFrame:
-    """Per ``holder``, the terms to be ``generalized`` and those to be ``removed``."""
+    """Per ``holder``: the ``generalized`` terms, their ``substitutes``, and the ``removed``."""
 
     def attested(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         documents = F.count_distinct("holder").alias(name)
@@ -111,24 +122,54 @@ def _disclosing_terms(
     pairs = attested(meetings, ["entity", "n_entity", "term"], "n_both")
     vocabulary = corpus.select(_each_term(F.lower("text"))).groupBy("term").count()
 
-    information = F.log(corpus.count() / F.col("n_entity"))
+    documents = corpus.count()
+    information = F.log(documents / F.col("n_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("count")), information)
     risky = (
         pairs.join(vocabulary, "term")
-        .select("entity", "term", disclosure.alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalize_from, policy.remove_from))
+        .select("entity", "term", information.alias("information"), disclosure.alias("disclosure"))
+        .where(F.col("disclosure") >= policy.limit)
     )
+    if taxonomy is None:
+        risky = risky.withColumn("substitute", F.lit(None).cast("string"))
+    else:
+        broader = _broader_terms(taxonomy, vocabulary, documents)
+        risky = risky.join(_substitutes(risky, broader, policy), "term", "left")
+    substitute = F.when(F.col("substitute").isNotNull(), F.struct("term", "substitute"))
     removed = F.collect_set(F.when(F.col("disclosure") >= policy.remove_from, F.col("term")))
     return (
         meetings.join(risky, ["entity", "term"])
         .groupBy("holder")
         .agg(
             F.array_except(F.collect_set("term"), removed).alias(GENERALIZED),
+            F.map_from_entries(F.collect_set(substitute)).alias("substitutes"),
             removed.alias(REMOVED),
         )
     )
 
 
+def _broader_terms(taxonomy: DataFrame, vocabulary: DataFrame, documents: int) -> DataFrame:
+    """Each ``term`` and ``broader`` term, with the most information that the latter ``conveys``.
+
+    A broader term stands for at least as many documents as hold itself, or any one term under it.
+    """
+    pairs = taxonomy.select(F.lower("term").alias("term"), "broader").dropna()
+    covered = pairs.union(pairs.select(F.lower("broader"), "broader")).distinct()
+    conveys = F.log(documents / F.max("count")).alias("conveys")
+    return pairs.join(covered.join(vocabulary, "term").groupBy("broader").agg(conveys), "broader")
+
+
+def _substitutes(risky: DataFrame, broader: DataFrame, policy: Policy) -> DataFrame:
+    """The most informative safe ``substitute`` of each ``term``; of equals, the first by name.
+
+    No term discloses more of an entity than the information that it conveys itself.
+    """
+    allowed = risky.groupBy("term").agg((policy.limit * F.min("information")).alias("allowed"))
+    safe = allowed.join(broader, "term").where("conveys < allowed")
+    best = F.min(F.struct(-F.col("conveys"), "broader"))["broader"]
+    return safe.groupBy("term").agg(best.alias("substitute"))
+
+
 def _each_term(text: Column) -> Column:
     return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))).alias("term")
 
@@ -149,9 +190,10 @@ def _term_spans(text: Column) -> Column:
     return F.concat(spans(GENERALIZED), spans(REMOVED))
 
 
-def _replacement(span: Column) -> Column:
+def _replacement(span: Column, value: Column) -> Column:
+    substitute = F.try_element_at("substitutes", F.lower(value))
     return (
         F.when(span["kind"] == REMOVED, "")
-        .when(span["kind"] == GENERALIZED, "[PERSONAL]")
+        .when(span["kind"] == GENERALIZED, F.coalesce(substitute, F.lit("[PERSONAL]")))
         .otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
     )

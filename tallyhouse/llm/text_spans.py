@@ -54,12 +54,18 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
-def replaced(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
-    """The text with each span replaced. A span that lies inside others disappears with them."""
+def replaced(
+    text: Column, spans: Column, replacement: Callable[[Column, Column], Column]
+) -> Column:
+    """The text with each span replaced by a function of the span and of the text in it.
+
+    A span that lies inside others disappears with them.
+    """
 
     def rebuild(ordered: Column, reach: Column, cut: Slicer) -> Column:
         def piece(span: Column, number: Column) -> Column:
-            rewritten = F.concat(cut(reach[number], span["start"]), replacement(span))
+            new = replacement(span, cut(span["start"], span["end"]))
+            rewritten = F.concat(cut(reach[number], span["start"]), new)
             return F.when(span["end"] > reach[number], rewritten)
 
         rest = cut(F.element_at(reach, -1), F.length(text))

@@ -87,5 +87,18 @@ def test_data_and_disclosing_terms_are_rewritten(spark):
     assert not runs_python(found)
 
 
+def test_a_term_becomes_its_rarest_broader_term_that_is_safe(spark):
+    held = [f"{verb} Quuxton by Blorp z@q.test" for verb in ("see", "try", "ask")]
+    clean = ["Quuxton by Blorp", *["Zedville"] * 20, *["see try ask by a place"] * 200]
+    pairs = [("QUUXTON", broader) for broader in ("hamlet", "a town", "place", "a town", None)]
+    pairs += [("zedville", "a town"), ("blorp", "brook"), (None, "place")]
+    taxonomy = with_clashing(frame(spark, pairs, "term string, broader string"), "count")
+    found = sanitize(documents(spark, held + clean), taxonomy=taxonomy)
+    # "hamlet" and "brook" stand for one term each, so they would disclose as much as it does.
+    wanted = [f"{verb} a town by [PERSONAL] [EMAIL]" for verb in ("see", "try", "ask")]
+    assert [row.sanitized_text for row in found.sort("doc_id").collect()] == wanted + clean
+    assert not runs_python(found)
+
+
 def test_no_documents(spark):
     assert not sanitize(documents(spark, [])).collect()
