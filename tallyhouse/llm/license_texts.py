@@ -1,4 +1,4 @@
-"""The default templates: the names and standard notices of common licenses, by SPDX identifier."""
+"""The default templates: the names, notices and tags of common licenses, by SPDX identifier."""
 
 _GNU_TITLES = {
     "GPL-2.0": ("GNU General Public License", "2"),
@@ -33,7 +33,7 @@ _BSD_CONDITIONS = (
     "with the distribution."
 )
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+_NAMES_AND_NOTICES = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", "the MIT License"),
     (
@@ -46,6 +46,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         "The above copyright notice and this permission notice shall be included in all copies or "
         "substantial portions of the Software.",
     ),
+    ("MIT-0", "MIT No Attribution"),
     ("Apache-2.0", "Apache License, Version 2.0"),
     ("Apache-2.0", "Apache License 2.0"),
     (
@@ -89,3 +90,8 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for wording in (f"CC {code}", f"Creative Commons {title}")
     ),
 )
+
+TEMPLATES: tuple[tuple[str, str], ...] = (
+    *_NAMES_AND_NOTICES,
+    *((name, f"SPDX-License-Identifier: {name}") for name in dict(_NAMES_AND_NOTICES)),
+)

@@ -75,3 +75,11 @@ def test_odd_rows_stay_and_have_no_matches(spark):
     assert not scan_licenses(documents(spark, [])).collect()
     with pytest.raises(ValueError, match="at least 3 words"):
         scan_licenses(docs, [("MIT", "MIT")])
+
+
+def test_the_tags_of_source_files_name_their_license(spark):
+    names = list(dict(TEMPLATES))
+    tags = [f"SPDX-License-Identifier: {name}" for name in names]
+    found = found_in(spark, [f"// {tag}\nint main() {{}}" for tag in tags])
+    assert found == [[(name, 1.0, tag)] for name, tag in zip(names, tags)]
+    assert found_in(spark, ["SPDX-License-Identifier: Unheard-Of", "MIT"]) == [[], []]
