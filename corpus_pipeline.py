@@ -42,12 +42,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Of each group linked by 80 percent of their five-word shingles, keep the smallest id.
 
     Texts without words are alike to nothing and stay. Rows that share an id are one document, of
-    which one row stays. Rows without an id cannot be told from their copies, and go.
+    which one row stays. Rows without an id link with nothing; one stays of each text.
     """
     configure_for_corpus(spark)
     groups = similar_groups(docs, shingle_words=5, percent=80)
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti")
+    document = "doc_id", F.when(F.isnull("doc_id"), F.sha2("text", 256))
+    place = F.row_number().over(Window.partitionBy(*document).orderBy(F.xxhash64("text")))
     rows = kept.select(_whole_row(docs), place.alias("place"))
     return rows.where("place = 1").select("row.*")
 

@@ -48,6 +48,7 @@ def folder(spark, tmp_path_factory) -> str:
 def test_each_stage_takes_effect(spark, folder, token_ids):
     rows = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in TEXTS.items()]
     rows += [rows[-1], (12, words(20), None, None, None), (None, words(20), "en", "web", 0)]
+    rows += [rows[-1]]
     rows += [(9, "語語語 語語", None, "web", 6)]
     docs = with_clashing(frame(spark, rows, DOCUMENTS), *CLASHING)
     types, kept = docs.dtypes, []
@@ -57,7 +58,9 @@ def test_each_stage_takes_effect(spark, folder, token_ids):
         assert docs.dtypes == types
         kept.append(sorted(row.doc_id or 0 for row in docs.collect()))
     assert kept == [
-        [0, 1, 2, 3, 4, 5, 10, 11, 11, 12], [1, 4, 5, 10, 11, 12], *[[1, 5, 10, 11, 12]] * 2
+        [0, 0, 1, 2, 3, 4, 5, 10, 11, 11, 12],
+        [0, 1, 4, 5, 10, 11, 12],
+        *[[0, 1, 5, 10, 11, 12]] * 2,
     ]
 
     final = {row.doc_id: row for row in docs.collect()}
