@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, owners_of
 from tallyhouse.llm.components import component_roots
+from tallyhouse.llm.link_counts import partner_counts
 from tallyhouse.llm.prefix_signatures import signatures
 from tallyhouse.llm.shingle_sets import shingle_sets
 from tallyhouse.llm.tasks import Store, arrow_schema, batch_of, map_rows, share_of, work_tables
@@ -32,6 +33,7 @@ def similar_groups(
     percent: int = 80,
     tile_weight: int = 1 << 20,
     block_bytes: int = 4 << 20,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -44,6 +46,9 @@ def similar_groups(
     a null id, whose component is null. Rows that share an id are each compared by their own text
     and share a component. Other columns are ignored.
 
+    ``count_links`` adds ``n_links``, the number of other rows that each links with directly. That
+    takes every comparison within a group of near copies, where the groups alone take few.
+
     A task holds about ``block_bytes`` of text at a time, or twice ``tile_weight`` tokens; larger
     cells are cut into tiles. Neither size changes the result.
     """
@@ -53,7 +58,7 @@ def similar_groups(
         rows = store(shingle_sets(docs, shingle_words, percent, block_bytes))
         hopeful = rows.where("digest IS NOT NULL")
         first, tokens = F.min("doc_id").alias("doc_id"), F.any_value("tokens").alias("tokens")
-        sets = store(hopeful.groupBy("digest").agg(first, tokens))
+        sets = store(hopeful.groupBy("digest").agg(first, tokens, F.sum("repeats").alias("copies")))
         originals = sets.selectExpr("digest", "doc_id AS other_id")
         copies = hopeful.join(originals, "digest").select("doc_id", "other_id")
 
@@ -64,8 +69,9 @@ def similar_groups(
             tiles = _stray_tiles(_with_components(large, roots), tile_weight, store)
             if not (more := store(_verified(tiles, sets, percent))).isEmpty():
                 roots = component_roots(more.union(roots))
-        labelled = _with_components(rows.select("doc_id", "n_shingles", "repeats"), roots)
-        return materialized(_repeated(labelled))
+        if count_links:
+            rows = _with_link_counts(rows, sets, percent, tile_weight, store)
+        return materialized(_repeated(_with_components(rows.drop("digest", "tokens"), roots)))
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -160,6 +166,20 @@ def _verified(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_rows(gathered, verify, "doc_id long, other_id long")
 
 
+def _with_link_counts(
+    rows: DataFrame, sets: DataFrame, percent: int, tile_weight: int, store: Store
+) -> DataFrame:
+    """Add ``n_links``. A row that was ruled out for any other still links with its own repeats."""
+    # Different sets may share an id, so they are numbered anew.
+    sets = store(sets.withColumn("doc_id", F.monotonically_increasing_id()))
+    partners = partner_counts(_cells(sets, percent, tile_weight, store), sets, percent)
+    n_links = F.zeroifnull("n_partners") + F.col("copies") - 1
+    counts = sets.join(partners, "doc_id", "left").select("digest", n_links.alias("n_links"))
+    repeats = F.when(F.isnotnull("doc_id") & (F.col("n_shingles") > 0), F.col("repeats") - 1)
+    alone = rows.where("digest IS NULL").withColumn("n_links", F.zeroifnull(repeats))
+    return rows.join(counts, "digest").unionByName(alone)
+
+
 def _repeated(rows: DataFrame) -> DataFrame:
     """Each row as often as its ``repeats``, in two steps so that no array grows with them."""
     left = F.explode(F.sequence("repeats", F.lit(1), F.lit(-_REPEATS_AT_ONCE)))

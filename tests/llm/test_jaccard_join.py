@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -21,21 +22,24 @@ from tests.llm.corpora import (
 
 
 def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
+    """Each row's id, number of shingles, number of links and component."""
+
     def shingles(text: str | None) -> set:
         words = (text or "").encode().lower().split()
         return {
             tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))
         } - {()}
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+    ids, sets = [doc_id for doc_id, _ in rows], [shingles(text) for _, text in rows]
     links = [
         (one, other)
-        for (one, left), (other, right) in combinations(sets, 2)
-        if None not in (one, other) and (common := len(left & right))
+        for (one, left), (other, right) in combinations(enumerate(sets), 2)
+        if None not in (ids[one], ids[other]) and (common := len(left & right))
         if 100 * common >= percent * (len(left) + len(right) - common)
     ]
-    labels = smallest_linked([doc_id for doc_id, _ in rows], links)
-    return [(doc_id, len(own), labels[doc_id]) for doc_id, own in sets]
+    labels = smallest_linked(ids, [(ids[one], ids[other]) for one, other in links])
+    degrees = Counter(end for link in links for end in link)
+    return [(doc_id, len(sets[at]), degrees[at], labels[doc_id]) for at, doc_id in enumerate(ids)]
 
 
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
@@ -68,7 +72,7 @@ def test_a_group_of_near_copies_gives_a_tree_and_not_all_pairs():
 
 
 @pytest.mark.parametrize("width, percent, tile_weight", [(3, 90, 1 << 20), (5, 80, 1500)])
-def test_groups_equal_brute_force(spark, width, percent, tile_weight):
+def test_groups_and_link_counts_equal_brute_force(spark, width, percent, tile_weight):
     rng, texts = random.Random(width), []
     for length in 30, 64, 130:
         base = chain = prose(rng, length)
@@ -80,8 +84,8 @@ def test_groups_equal_brute_force(spark, width, percent, tile_weight):
     rng.shuffle(texts)
     rows = [*enumerate(texts), (None, "a b"), (0, texts[0]), (900, "one"), (900, "a b a")]
 
-    docs = with_clashing(frame(spark, rows), "component_id", "block", "tokens")
-    found = similar_groups(docs, width, percent, tile_weight, block_bytes=100_000)
+    docs = with_clashing(frame(spark, rows), "component_id", "block", "tokens", "n_links")
+    found = similar_groups(docs, width, percent, tile_weight, block_bytes=100_000, count_links=True)
     assert_same_rows(found, brute_force(rows, width, percent))
 
 
@@ -93,8 +97,11 @@ def test_a_much_repeated_row_is_shingled_once_and_returned_each_time(spark):
     assert_same_rows(found.groupBy(found.columns).count(), expected)
 
 
-def test_no_documents(spark):
-    assert not similar_groups(documents(spark, [])).collect()
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_documents(spark, count_links):
+    found = similar_groups(documents(spark, []), count_links=count_links)
+    assert found.columns == ["doc_id", "n_shingles", *["n_links"] * count_links, "component_id"]
+    assert not found.collect()
 
 
 def test_components_join_up_across_parts(spark):
