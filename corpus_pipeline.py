@@ -2,9 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return documents with the columns that they were given. ``run`` writes every stage to
-the shared folder as Parquet, so a lost executor costs only part of one stage.
+the shared folder as Parquet, so a lost executor costs only part of one stage. ``run_into`` keeps the
+stages under fixed names, so that a job that was stopped goes on after its last finished stage.
 """
 
+import json
 from argparse import ArgumentParser
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,10 +21,13 @@ from tallyhouse.llm.sanitization import sanitize
 from tallyhouse.llm.tasks import configure_for_corpus
 from tallyhouse.llm.tokens import Encoding
 from tallyhouse.session import materialized, scratch_space, start_session
+from tallyhouse.storage import Storage
 
 # Below this score a text has next to nothing in common with any learned language.
 MIN_LANGUAGE_SCORE = 0.1
 
+_INPUT_STAMP = "_input"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resemble one of the languages that the corpus is labelled with.
@@ -101,14 +106,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, target: str) -> dict[str, int]:
+    """Write each stage's rows to ``<target>/<stage>``, and return how many each stage kept.
+
+    A stage's folder appears only once it is whole, and one that is there is not computed again.
+    Fails if ``target`` holds stages that were not made from these very input files.
+    """
+    storage, stamp = Storage(spark, target), _input_stamp(spark, sf_dir)
+    if not any(map(storage.exists, [_INPUT_STAMP, *dict(STAGES)])):
+        storage.create_text(_INPUT_STAMP, stamp)
+    if not storage.exists(_INPUT_STAMP) or storage.read_text(_INPUT_STAMP) != stamp:
+        raise ValueError(f"{target} was made from other input; choose a new folder.")
+    docs, kept = corpus_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if not storage.exists(name):
+            draft = storage.reserve("_draft")
+            try:
+                with scratch_space(spark):
+                    stage(spark, docs, sf_dir).write.parquet(f"{storage.root}/{draft}")
+                storage.move(draft, name)
+            finally:
+                storage.discard(draft)
+        docs = spark.read.parquet(f"{storage.root}/{name}")
+        kept[name] = docs.count()
+    return kept
+
+
 def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
-    parser.add_argument("target", help="new folder for the packed pieces")
+    parser.add_argument("target", help="folder for the stages; name it again to resume a run")
     args = parser.parse_args()
-    spark = start_session("corpus pipeline")
-    with scratch_space(spark):
-        run(spark, args.data).write.parquet(args.target)
+    print(json.dumps(run_into(start_session("corpus pipeline"), args.data, args.target)))
+
+
+def _input_stamp(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the path, size and time of every input file that has rows."""
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    docs, benchmark = (corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    files = docs.select(facts).union(benchmark.select(facts)).distinct()
+    return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
 
 
 def _whole_row(docs: DataFrame) -> Column:

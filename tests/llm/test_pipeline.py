@@ -75,3 +75,37 @@ def test_each_stage_takes_effect(spark, folder, token_ids):
 
 def test_no_documents_give_no_pieces(spark, folder):
     assert not corpus_pipeline.run(spark, folder).collect()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data, target, calls = str(tmp_path / "data"), tmp_path / "stages", []
+    for name in "documents", "benchmark":
+        frame(spark, [(1, "a"), (2, "b"), (3, "c")]).write.parquet(f"{data}/{name}.parquet")
+
+    def keeping(condition: str):
+        def stage(spark, docs, sf_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, failing = ("first", keeping("doc_id > 1")), "assert_true(doc_id < 3, 'stopped') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping(failing))])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, data, str(target))
+    assert [path.name for path in target.iterdir() if path.is_dir()] == ["first"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping("doc_id < 3"))])
+    assert corpus_pipeline.run_into(spark, data, str(target)) == {"first": 2, "second": 1}
+    assert calls == ["doc_id > 1", failing, "doc_id < 3"]
+    assert spark.read.parquet(str(target / "second")).collect() == [(2, "b")]
+
+    frame(spark, [(4, "d")]).write.mode("append").parquet(f"{data}/benchmark.parquet")
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run_into(spark, data, str(target))
+
+
+def test_a_folder_of_unknown_origin_is_not_taken_for_a_stage(spark, folder, tmp_path):
+    (tmp_path / "packing").mkdir()
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run_into(spark, folder, str(tmp_path))
