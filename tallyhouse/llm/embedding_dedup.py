@@ -175,7 +175,9 @@ def _owned_pairs(shards: pa.Table, left: np.ndarray, right: np.ndarray) -> tuple
     listed = shards["clusters"].combine_chunks()
     owners, values = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()
     clusters = vector_graph.padded_rows(len(shards), owners, values).T
-    for own in np.where(clusters < shards["cluster"][0].as_py(), clusters, -1):
+    # Shorter lists are padded with -1, which must match neither the mask nor other padding.
+    lower = (clusters >= 0) & (clusters < shards["cluster"][0].as_py())
+    for own in np.where(lower, clusters, -2):
         for other in clusters:
             apart = own[left] != other[right]
             left, right = left[apart], right[apart]

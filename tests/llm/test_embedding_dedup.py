@@ -49,6 +49,18 @@ def test_links_are_true_and_nearly_all_are_found(spark, sharding):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_lone_pairs_stay_linked_when_only_some_clusters_are_split_again(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(351, 32))[[0] * 300 + [*range(1, 351)] * 2]
+    vectors = centres + rng.normal(size=centres.shape) * 0.01
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    # Only the group's clusters are large enough for a second split, and no retry hides a loss.
+    options = IndexOptions(Sharding(shard_size=64, fan_out=24), min_recall=0)
+    found = near_duplicate_vectors(rows, 0.95, options).sort("vec_id").toPandas()
+    assert found.n_links[300:].sum() == 700
+    assert found.component_id.tolist() == [0] * 300 + [*range(300, 650)] * 2
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     sound = [(20, [1.0, 1.0]), (21, [1e38, 1e38]), (21, [1e38, 1e38]), (22, [1e-40, 1e-40])]
