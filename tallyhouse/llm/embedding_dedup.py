@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import vector_graph, vector_shards
 from tallyhouse.llm.arrays import lists
 from tallyhouse.llm.components import component_roots, smallest_reachable
-from tallyhouse.llm.tasks import Store, arrow_schema, table_of, work_tables
+from tallyhouse.llm.tasks import Store, arrow_schema, share_of, table_of, work_tables
 from tallyhouse.llm.vector_shards import Sharding
 from tallyhouse.operators.tasks import Batches
 from tallyhouse.session import materialized
@@ -26,6 +26,8 @@ from tallyhouse.session import materialized
 _ADJACENCY = "node long, cluster long, neighbours array<long>"
 _FOUND = "node long, n_found long, vec_id long, other_id long"
 _ATTEMPTS = 3
+_AUDIT_ONE_IN = 50
+_FEW_LINKS = 5
 
 
 @dataclass(frozen=True)
@@ -33,9 +35,10 @@ class IndexOptions:
     """The shape of the index and the recall that it must reach.
 
     A node keeps ``degree`` neighbours per shard, pruned by the factor ``alpha``, and a search keeps
-    its ``beam`` best nodes. The audit compares about ``audit_queries`` vectors, chosen by their
-    hash, with all others by brute force. ``min_recall`` must hold both over all their links and
-    on average per linked vector.
+    its ``beam`` best nodes. The audit compares one vector in 50, chosen by its hash, with all
+    others by brute force, about ``audit_queries`` at a time; of a small table it takes more, to
+    fill one such block. ``min_recall`` must hold over all their links, on average per linked
+    vector, and on average for those that link with fewer than five distinct vectors.
     """
 
     sharding: Sharding = Sharding()
@@ -54,7 +57,7 @@ def near_duplicate_vectors(
     Returns per row ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the
     smallest id that links lead to), ``kept`` (whether that is its own) and ``audited_recall``. If
     the audit finds too few links, the index is built again with twice the overlap and beam; after
-    three attempts the job fails.
+    three attempts the job fails. The recall is null if no audited vector has a link to find.
 
     A row links with nothing if its id is null, or its vector is null, empty or zero or has a null
     or non-finite component. Vectors of different lengths never link. Repeated rows link with each
@@ -85,7 +88,7 @@ def near_duplicate_vectors(
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 F.coalesce("root", "vec_id").alias("component_id"),
                 F.isnull("root").alias("kept"),
-                F.lit(recall).alias("audited_recall"),
+                F.lit(recall).cast("double").alias("audited_recall"),
             )
         )
 
@@ -97,7 +100,7 @@ def _has_direction(vector: Column) -> Column:
 
 def _audited_links(
     nodes: DataFrame, threshold: float, options: IndexOptions, store: Store
-) -> tuple[DataFrame, DataFrame, float]:
+) -> tuple[DataFrame, DataFrame, float | None]:
     """What the searches found, the nodes with their total ``n_found``, and the audited recall."""
     for _ in range(_ATTEMPTS):
         members = store(vector_shards.shard_members(nodes, threshold, options.sharding, store))
@@ -106,7 +109,7 @@ def _audited_links(
         totals = found.groupBy("node").agg(F.sum("n_found").alias("n_found"))
         counted = nodes.join(totals, "node", "left").fillna({"n_found": 0})
         recall = _recall(nodes, counted, threshold, options.audit_queries)
-        if recall >= options.min_recall:
+        if recall is None or recall >= options.min_recall:
             return found, counted, recall
         wider = replace(options.sharding, overlap=2 * options.sharding.overlap)
         options = replace(options, sharding=wider, beam=2 * options.beam)
@@ -191,36 +194,47 @@ def _tally(shards: pa.Table, left: np.ndarray, right: np.ndarray) -> list[np.nda
     return [values[counts > 0] for values in (nodes, counts.astype(np.int64), ids, reached)]
 
 
-def _recall(nodes: DataFrame, counted: DataFrame, threshold: float, queries: int) -> float:
-    """The share of a sample's true links to other vectors that was found; 1 if it has none.
+def _recall(nodes: DataFrame, counted: DataFrame, threshold: float, queries: int) -> float | None:
+    """The share of a sample's true links to other vectors that was found; None if it has none.
 
-    One large group can hold nearly all links and would hide the loss of every lone pair. So the
-    share is also averaged over the linked vectors, and the lower of the two counts.
+    One large group can hold nearly all links and nearly all linked vectors, and would hide the loss
+    of every lone pair. So the share is also averaged over the linked vectors, and over those with
+    few links, and the lowest of the three counts.
     """
-    every = max(1, math.ceil(nodes.count() / queries))
-    sample = counted.where(F.xxhash64("vector") % every == 0).toArrow()
-    true = _rows_in_range(nodes, sample["vector"], threshold) - sample["copies"].to_numpy()
-    if not (linked := true > 0).any():
-        return 1.0
-    found, true = sample["n_found"].to_numpy()[linked], true[linked]
-    return float(min(found.sum() / true.sum(), (found / true).mean()))
-
-
-def _rows_in_range(nodes: DataFrame, queries: pa.ChunkedArray, threshold: float) -> np.ndarray:
-    """By brute force, how many rows reach the threshold with each query, its own included."""
+    whole = max(1, math.ceil(nodes.count() / queries))
+    every = min(whole, _AUDIT_ONE_IN)
+    blocks = math.ceil(whole / every)
+    reached, wanted = np.zeros(3), np.zeros(3)
+    for block in range(blocks):
+        sample = counted.where(share_of(every * blocks, "vector") == every * block).toArrow()
+        rows, vectors = _in_range(nodes, sample["vector"], threshold)
+        linked = vectors > 1
+        true = (rows - sample["copies"].to_numpy())[linked]
+        found, few = sample["n_found"].to_numpy()[linked], vectors[linked] - 1 < _FEW_LINKS
+        reached += found.sum(), (found / true).sum(), (found / true)[few].sum()
+        wanted += true.sum(), len(true), few.sum()
+    return min((reached[wanted > 0] / wanted[wanted > 0]).tolist(), default=None)
+
+
+def _in_range(nodes: DataFrame, queries: pa.ChunkedArray, threshold: float) -> np.ndarray:
+    """By brute force, how many rows and how many nodes reach each query, its own included."""
     probes = {size: (own, points) for size, own, points in vector_shards.by_dimension(queries)}
     count = len(queries)
 
     def compare(batches: Batches) -> Batches:
-        hits = np.zeros(count, np.int64)
+        hits = np.zeros((count, 2), np.int64)
         for batch in batches:
             for size, rows, points in vector_shards.by_dimension(batch["vector"]):
                 if size in probes:
                     (own, probe_points), copies = probes[size], batch["copies"].to_numpy()[rows]
+                    weights = np.column_stack([copies, np.ones_like(copies)])
                     blocks = vector_shards.score_blocks(probe_points, points)
-                    hits[own] += np.concatenate([(block >= threshold) @ copies for block in blocks])
-        yield pa.record_batch({"query": np.flatnonzero(hits), "hits": hits[hits > 0]})
-
-    hits = nodes.select("vector", "copies").mapInArrow(compare, "query long, hits long")
-    totals = dict(hits.groupBy("query").sum("hits").collect())
-    return np.array([totals.get(query, 0) for query in range(count)], np.int64)
+                    hits[own] += np.vstack([(block >= threshold) @ weights for block in blocks])
+        met = np.flatnonzero(hits[:, 0])
+        yield pa.record_batch({"query": met, "rows": hits[met, 0], "nodes": hits[met, 1]})
+
+    hits = nodes.select("vector", "copies").mapInArrow(compare, "query long, rows long, nodes long")
+    totals = np.zeros((2, count), np.int64)
+    for query, *sums in hits.groupBy("query").sum("rows", "nodes").collect():
+        totals[:, query] = sums
+    return totals

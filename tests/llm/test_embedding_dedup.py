@@ -40,7 +40,10 @@ def test_links_are_true_and_nearly_all_are_found(spark, sharding):
     ).sort("vec_id").toPandas()
     assert (found.n_links <= degrees).all()
     per_vector = (found.n_links[degrees > 0] / degrees[degrees > 0]).mean()
-    recall = min(found.n_links.sum() / degrees.sum(), per_vector)
+    distinct = linked[:, np.unique(vectors, axis=0, return_index=True)[1]].sum(axis=1) - 1
+    few = (distinct > 0) & (distinct < 5)
+    per_lone_vector = (found.n_links[few] / degrees[few]).mean()
+    recall = min(found.n_links.sum() / degrees.sum(), per_vector, per_lone_vector)
     assert found.audited_recall[0] == pytest.approx(recall, abs=0.002)
     for group in degrees < 5, degrees >= 5:
         assert found.n_links[group].sum() >= 0.98 * degrees[group].sum()
@@ -88,7 +91,21 @@ def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(spark):
     # All 9,900 links of the group count as found, and none of the 100 of the pairs.
     rows = [(vector, 1, 99 * (at < 100)) for at, vector in enumerate(vectors.tolist())]
     nodes = frame(spark, rows, "vector array<double>, copies long, n_found long")
-    assert _recall(nodes, nodes, 0.95, queries=2000) == 0.5
+    assert _recall(nodes, nodes, 0.95, queries=2000) == 0
+
+
+def test_the_audit_grows_with_the_table(spark):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(900, 32))
+    vectors = np.vstack([base, base[:100] + rng.normal(size=(100, 32)) * 0.01])
+    rows = [(vector, 1, 0) for vector in vectors.tolist()]
+    nodes = frame(spark, rows, "vector array<double>, copies long, n_found long")
+    assert _recall(nodes, nodes, 0.95, queries=2) == 0
+
+
+def test_no_recall_is_claimed_without_an_audited_link(spark):
+    rows = frame(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])], VECTORS)
+    assert_same_rows(near_duplicate_vectors(rows), [(1, 0, 1, True, None), (2, 0, 2, True, None)])
 
 
 def test_no_vectors(spark):
