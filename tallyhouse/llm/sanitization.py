@@ -13,27 +13,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.personal_data import personal_spans
 from tallyhouse.llm.tasks import Store, work_tables
-from tallyhouse.llm.text_spans import Slicer, matches, replaced, with_slices
+from tallyhouse.llm.text_spans import matches, replaced
 from tallyhouse.session import materialized
 
 GENERALIZED, REMOVED = "generalized", "removed"
 
-_LETTER = r"[\p{L}\p{M}]"
-_TERM = f"{_LETTER}+"
+_TERM = r"[\p{L}\p{M}]+"
 
 
 @dataclass(frozen=True)
 class Policy:
     """How much a term may disclose, and what counts as evidence.
 
-    A term meets an entity in a document if it lies within ``reach`` characters of it. The two must
-    meet in ``min_contexts`` different surroundings, so that neither a rare word in one document nor
+    A term meets an entity in every document that holds both, however far apart. The two must meet
+    in ``min_contexts`` different texts, so that neither a rare word in one document nor exact
     copies of that document prove anything.
     """
 
     generalize_from: float = 0.9
     remove_from: float = 1.0
-    reach: int = 160
     min_contexts: int = 3
 
     @property
@@ -70,9 +68,14 @@ def sanitize(
         )
     )
     held = F.make_valid_utf8(F.col("doc.text").cast("string"))
+    others = docs.where(F.size(found) == 0)
     with work_tables(docs.sparkSession) as store:
-        mentions, corpus = store(_mentions(holders, held, policy)), docs.select(text.alias("text"))
-        terms = materialized(_disclosing_terms(mentions, corpus, taxonomy, policy, store))
+        contents = store(_contents(holders, held))
+        corpus = contents.select("terms").union(others.select(_terms(text)))
+        vocabulary = store(corpus.select(F.explode("terms").alias("term")).groupBy("term").count())
+        terms = materialized(
+            _disclosing_terms(contents, vocabulary, docs.count(), taxonomy, policy, store)
+        )
 
     spans = F.concat(F.transform("found", lambda at: at.dropFields("entity")), _term_spans(held))
     rewritten = (
@@ -81,53 +84,52 @@ def sanitize(
         .withColumn("sanitized_text", replaced(held, F.col("spans"), _replacement))
         .select("doc.*", "spans", "sanitized_text")
     )
-    return rewritten.union(docs.where(F.size(found) == 0).select("*", F.array(), "text"))
-
-
-def _mentions(holders: DataFrame, text: Column, policy: Policy) -> DataFrame:
-    """Each ``holder``'s entities, with the lower-cased ``context`` of whole words around each."""
+    return rewritten.union(others.select("*", F.array(), "text"))
 
-    def contexts(cut: Slicer) -> Column:
-        def mention(span: Column) -> Column:
-            # The text is padded by a blank, and one more character shows whether a word is cut.
-            start, end = span["start"] + 1, span["end"] + 1
-            before = cut(F.greatest(start - policy.reach - 1, F.lit(0)), start)
-            around = F.concat_ws(" ", before, cut(end, end + policy.reach + 1))
-            whole = F.regexp_replace(around, rf"\A{_TERM}|(?<!{_LETTER}){_TERM}+\z", "")
-            return F.struct(span["entity"].alias("entity"), F.lower(whole).alias("context"))
 
-        return F.transform("found", mention)
-
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return holders.select("holder", F.inline_outer(with_slices(padded, contexts)))
+def _contents(holders: DataFrame, text: Column) -> DataFrame:
+    """Each ``holder``'s ``entities``, the ``terms`` outside them, and a ``digest`` of its text."""
+    return holders.select(
+        "holder",
+        F.xxhash64(text).alias("digest"),
+        F.array_distinct("found.entity").alias("entities"),
+        _terms(replaced(text, F.col("found"), lambda *_: F.lit(" "))).alias("terms"),
+    )
 
 
 def _disclosing_terms(
-    mentions: DataFrame, corpus: DataFrame, taxonomy: DataFrame | None, policy: Policy, store: Store
+    contents: DataFrame,
+    vocabulary: DataFrame,
+    documents: int,
+    taxonomy: DataFrame | None,
+    policy: Policy,
+    store: Store,
 ) -> DataFrame:
     """Per ``holder``: the ``generalized`` terms, their ``substitutes``, and the ``removed``."""
+    information = F.log(documents / F.col("n_entity"))
+
+    def disclosure(n_both: str) -> Column:
+        return 1 + F.try_divide(F.log(F.col(n_both) / F.col("count")), information)
 
     def attested(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        documents = F.count_distinct("holder").alias(name)
-        counted = rows.groupBy(keys).agg(documents, F.count_distinct("place").alias("places"))
-        return counted.where(F.col("places") >= policy.min_contexts).drop("places")
+        counted = rows.groupBy(keys).agg(
+            F.count("*").alias(name), F.count_distinct("digest").alias("texts")
+        )
+        return counted.where(F.col("texts") >= policy.min_contexts).drop("texts")
 
-    mentions = mentions.withColumn("place", F.xxhash64("context"))
-    entities = attested(mentions, ["entity"], "n_entity")
+    mentions = contents.select("holder", "digest", F.explode("entities").alias("entity"))
+    recurring = store(mentions.join(attested(mentions, ["entity"], "n_entity"), "entity"))
     meetings = store(
-        mentions.join(entities, "entity").select(
-            "holder", "entity", "n_entity", "place", _each_term(F.col("context"))
-        )
+        recurring.join(contents.select("holder", "terms"), "holder")
+        .select(*recurring.columns, F.explode("terms").alias("term"))
+        .join(vocabulary.where(F.col("count") >= policy.min_contexts), "term")
+        # Most terms are too common to disclose an entity even if they are in all its documents.
+        .where(disclosure("n_entity") >= policy.limit)
     )
-    pairs = attested(meetings, ["entity", "n_entity", "term"], "n_both")
-    vocabulary = corpus.select(_each_term(F.lower("text"))).groupBy("term").count()
-
-    documents = corpus.count()
-    information = F.log(documents / F.col("n_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("count")), information)
     risky = (
-        pairs.join(vocabulary, "term")
-        .select("entity", "term", information.alias("information"), disclosure.alias("disclosure"))
+        attested(meetings, ["entity", "n_entity", "term", "count"], "n_both")
+        .withColumns({"information": information, "disclosure": disclosure("n_both")})
+        .select("entity", "term", "information", "disclosure")
         .where(F.col("disclosure") >= policy.limit)
     )
     if taxonomy is None:
@@ -170,8 +172,8 @@ def _substitutes(risky: DataFrame, broader: DataFrame, policy: Policy) -> DataFr
     return safe.groupBy("term").agg(best.alias("substitute"))
 
 
-def _each_term(text: Column) -> Column:
-    return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))).alias("term")
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
 def _term_spans(text: Column) -> Column:

@@ -87,6 +87,24 @@ def test_data_and_disclosing_terms_are_rewritten(spark):
     assert not runs_python(found)
 
 
+def test_a_name_is_removed_however_far_it_stands_from_the_address(spark):
+    body, verbs = "and so on " * 40, ("see", "try", "ask")
+    held = [f"Zorba {verb} {body}z@q.test" for verb in verbs]
+    clean = ["see try ask and so on"] * 50
+    found = sanitize(documents(spark, held + clean)).sort("doc_id").collect()
+    wanted = [f" {verb} {body}[EMAIL]" for verb in verbs]
+    assert [row.sanitized_text for row in found] == wanted + clean
+
+
+def test_a_name_is_removed_from_a_signature_that_different_documents_share(spark):
+    fixed, verbs = "and so on " * 40, ("see", "try", "ask")
+    held = [f"{verb} {fixed}Zorba z@q.test {fixed}" for verb in verbs]
+    clean = ["see try ask and so on"] * 50
+    found = sanitize(documents(spark, held + clean)).sort("doc_id").collect()
+    wanted = [f"{verb} {fixed} [EMAIL] {fixed}" for verb in verbs]
+    assert [row.sanitized_text for row in found] == wanted + clean
+
+
 def test_a_term_becomes_its_rarest_broader_term_that_is_safe(spark):
     held = [f"{verb} Quuxton by Blorp z@q.test" for verb in ("see", "try", "ask")]
     clean = ["Quuxton by Blorp", *["Zedville"] * 20, *["see try ask by a place"] * 200]
