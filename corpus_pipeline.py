@@ -18,13 +18,15 @@ from tallyhouse.llm.language import UNDETERMINED, language_of, learn_profiles
 from tallyhouse.llm.packing import cut_into_pieces, pack
 from tallyhouse.llm.queries import TOKENIZER, corpus_table
 from tallyhouse.llm.sanitization import sanitize
-from tallyhouse.llm.tasks import configure_for_corpus
+from tallyhouse.llm.tasks import configure_for_corpus, work_tables
 from tallyhouse.llm.tokens import Encoding
 from tallyhouse.session import materialized, scratch_space, start_session
 from tallyhouse.storage import Storage
 
-# Below this score a text has next to nothing in common with any learned language.
-MIN_LANGUAGE_SCORE = 0.1
+# A labelled text counts as clean from this share of its language's median score on.
+_CLEAN_SHARE = 0.5
+# A text resembles a language from this share of the lowest score of its clean texts on.
+_MARGIN = 0.8
 
 _INPUT_STAMP = "_input"
 
@@ -32,6 +34,7 @@ _INPUT_STAMP = "_input"
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resemble one of the languages that the corpus is labelled with.
 
+    How closely a text must resemble a language is learned from the scores of its labelled texts.
     Null texts and those without a letter go. A null ``lang`` is no reason to go, and a corpus
     without any label keeps every text that has a letter.
     """
@@ -39,8 +42,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_of(F.col("text"), profiles)
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
+    found, digest = language_of(F.col("text"), profiles), F.sha2(docs["text"].cast("string"), 256)
+    with work_tables(spark) as store:
+        scored = docs.select(digest.alias("digest"), "lang", found.alias("found"))
+        scores = store(scored.select("digest", F.col("lang").cast("string"), "found.*"))
+        unknown = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < F.col("least"))
+        judged = scores.join(F.broadcast(_least_scores(scores)), "lang_pred", "left")
+        rejected = materialized(judged.where(unknown).select("digest").distinct())
+    return docs.where("text IS NOT NULL").join(rejected, digest == rejected["digest"], "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -140,6 +149,19 @@ def main() -> None:
     print(json.dumps(run_into(start_session("corpus pipeline"), args.data, args.target)))
 
 
+def _least_scores(scores: DataFrame) -> DataFrame:
+    """The ``least`` score that a text needs for each ``lang_pred``.
+
+    Junk carries labels too, so the median tells which labelled texts are clean. No more is asked
+    of any text than of those, however well the few texts of a small language fit their own profile.
+    """
+    labelled = scores.where("lang IS NOT NULL AND score > 0")
+    clean_from = (_CLEAN_SHARE * F.median(F.round("score", 3))).alias("clean_from")
+    clean = labelled.join(F.broadcast(labelled.groupBy("lang").agg(clean_from)), "lang")
+    least = F.min(F.least(_MARGIN * F.col("score"), "clean_from")).alias("least")
+    return clean.where("score >= clean_from").groupBy(F.col("lang").alias("lang_pred")).agg(least)
+
+
 def _input_stamp(spark: SparkSession, sf_dir: str) -> str:
     """A digest of the path, size and time of every input file that has rows."""
     facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]

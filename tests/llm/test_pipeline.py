@@ -1,6 +1,8 @@
 """The stages in a row, over documents with planted cases. The address in them is made up."""
 
+import base64
 import random
+import string
 from collections import defaultdict
 
 import numpy as np
@@ -73,6 +75,24 @@ def test_each_stage_takes_effect(spark, folder, token_ids):
     assert packed == {doc_id: token_ids(row.text) for doc_id, row in final.items()}
 
 
+@pytest.mark.parametrize("label", [None, "en"])
+def test_latin_junk_and_unlearned_languages_go(spark, data_folders, label):
+    rng, given = random.Random(1), data_folders["sf0.01"]
+    # The junk and the Finnish and Polish sentences are made up for the test.
+    strangers = [
+        " ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(200)),
+        base64.b64encode(rng.randbytes(900)).decode(),
+        rng.randbytes(600).hex(" "),
+        "Aamulla kävelimme järven rantaan ja katselimme kuinka aurinko nousi hitaasti metsän takaa",
+        "Wczoraj wieczorem poszliśmy nad rzekę żeby zobaczyć jak księżyc wschodzi nad lasem",
+    ]
+    clean = spark.read.parquet(f"{given}/documents.parquet")
+    added = frame(spark, [(-1, text, label, "web", len(text)) for text in strangers], DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, clean.unionByName(added), given)
+    assert kept.where("doc_id = -1").count() == 0
+    assert kept.count() == clean.count()
+
+
 def test_no_documents_give_no_pieces(spark, folder):
     assert not corpus_pipeline.run(spark, folder).collect()
 
