@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sinks.outputs import replace_file, replace_folder
+from tallyhouse.session import staged
+from tallyhouse.sinks.outputs import join_parquet, replace_file, replace_folder
 from tallyhouse.sources.folders import FolderContents, read_folder
 from tallyhouse.storage import Storage
 
@@ -44,7 +45,7 @@ def compact(
     Nothing is filtered or deduplicated and the input stays as it is. An unreadable file fails the
     run, which leaves the earlier table in place. Only the days whose input has changed are read and
     rewritten, unless the columns have changed too. ``single_file`` is for folders small enough for
-    one task: it writes ``single.parquet`` anew and touches nothing beside it.
+    one task to join: it writes ``single.parquet`` anew and touches nothing beside it.
     """
     if not contents.days:
         return CompactionReceipt(folder, contents.files, 0, None)
@@ -54,11 +55,21 @@ def compact(
     elif Storage(rows.sparkSession, f"{bucket}/{key}").exists(_INPUTS):
         raise ValueError(f"{key} is compacted by day. A single file in it would repeat every row.")
     else:
-        key, ordered = f"{key}/{SINGLE_FILE}", _by_time(rows.repartition(1)).drop("batch_date")
-        replace_file(rows.sparkSession, f"{bucket}/{key}", ordered.write.parquet)
+        key = f"{key}/{SINGLE_FILE}"
+        _publish_single_file(rows, f"{bucket}/{key}")
     return CompactionReceipt(folder, contents.files, contents.records, key)
 
 
+def _publish_single_file(rows: DataFrame, path: str) -> None:
+    spark = rows.sparkSession
+    # A range sort reads its input twice, which would open every small file again.
+    with staged(spark, rows) as rows:
+        # The position lets several tasks share the rows of one stamp, or those without any.
+        position = rows.metadataColumn("_metadata")["row_index"]
+        ordered = rows.orderBy(*_time_columns(rows), position).drop("batch_date")
+        replace_file(spark, path, ordered.write.parquet, join_parquet)
+
+
 def _publish_changed_days(contents: FolderContents, rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     inputs = {"schema": rows.schema.toNullable().json(), "days": contents.days}
@@ -94,4 +105,8 @@ def _by_day(rows: DataFrame, most_rows: int) -> DataFrame:
 
 def _by_time(rows: DataFrame) -> DataFrame:
     """Sorted within each file, so that a filter on the stamp can skip row groups."""
-    return rows.sortWithinPartitions("batch_date", *{"ingestion_ts"}.intersection(rows.columns))
+    return rows.sortWithinPartitions(*_time_columns(rows))
+
+
+def _time_columns(rows: DataFrame) -> list[str]:
+    return ["batch_date", *{"ingestion_ts"}.intersection(rows.columns)]

@@ -25,7 +25,7 @@ def publish_named_files(
     """Write ``<folder>_grouped/single.parquet``, and from it the two dated CSV files in ``out``.
 
     Each file replaces its earlier version in one step, and nothing else in the bucket is touched.
-    A folder without rows writes nothing and gives None. The last step of each file is one task, so
+    A folder without rows writes nothing and gives None. One task joins the parts of each file, so
     large buckets are better served by the folders that ``compact`` and the exports write otherwise.
     """
     key = compact_folder(spark, bucket, folder, single_file=True).file_path

@@ -6,10 +6,12 @@ file is renamed over its earlier version.
 """
 
 import posixpath
-import shutil
 from collections.abc import Callable, Collection, Iterator
 from datetime import UTC, datetime
+from itertools import chain
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import own_folder
@@ -20,6 +22,8 @@ HISTORY_SUFFIX = ".history"
 
 # Fills the new folder at the path that it is given.
 Writer = Callable[[str], None]
+# Streams parts into one file. Each part is open only until the next is taken.
+Joiner = Callable[[Iterator[pa.NativeFile], pa.NativeFile], None]
 
 
 def replace_folder(
@@ -44,21 +48,38 @@ def replace_folder(
         storage.discard(draft)
 
 
-def replace_file(spark: SparkSession, path: str, write: Writer) -> None:
-    """Let ``write`` fill a scratch folder from one task, and make its one file that at ``path``."""
+def replace_file(spark: SparkSession, path: str, write: Writer, join: Joiner) -> None:
+    """Let ``write`` fill a scratch folder in parallel, and one task ``join`` its parts in order."""
     storage, name = _parent_and_name(spark, path)
     target = task_uri(spark, storage.root)
     with own_folder(spark) as scratch:
         write(scratch)
-        (part,) = (own for own in Storage(spark, scratch).children() if own.startswith("part-"))
-        source = task_uri(spark, f"{scratch}/{part}")
-
-        def copy(batches: Iterator) -> Iterator:
-            with TaskFiles(source).open() as written, TaskFiles(target).writing(name) as published:
-                shutil.copyfileobj(written, published)
+        names = [own for own in Storage(spark, scratch).children() if own.startswith("part-")]
+        # The numbers of a task and of its files can outgrow their leading zeros.
+        names.sort(key=lambda own: (int(own.split("-")[1]), len(own), own))
+        source = task_uri(spark, scratch)
+
+        def parts() -> Iterator[pa.NativeFile]:
+            for part in map(TaskFiles(source).open, names):
+                with part:
+                    yield part
+
+        def publish(batches: Iterator) -> Iterator:
+            with TaskFiles(target).writing(name) as published:
+                join(parts(), published)
             return batches
 
-        spark.range(1, numPartitions=1).mapInArrow(copy, "id long").collect()
+        spark.range(1, numPartitions=1).mapInArrow(publish, "id long").collect()
+
+
+def join_parquet(parts: Iterator[pa.NativeFile], joined: pa.NativeFile) -> None:
+    """Parquet files cannot be joined as bytes, so their rows pass through a batch at a time."""
+    files = map(pq.ParquetFile, parts)
+    first = next(files)
+    with pq.ParquetWriter(joined, first.schema_arrow) as writer:
+        for file in chain([first], files):
+            for batch in file.iter_batches():
+                writer.write_batch(batch)
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:

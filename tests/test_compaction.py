@@ -80,6 +80,17 @@ def test_a_single_file_has_a_fixed_name_and_is_replaced(spark, tmp_path):
     assert pq.read_table(tmp_path / receipt.file_path).num_rows == 4
 
 
+def test_a_single_file_is_joined_in_order_from_sorted_parts(spark, tmp_path, many_partitions):
+    stamps = [f"03-0{day} 0{hour}:00" for hour in (8, 6, 7) for day in (9, 2, 5, 1)]
+    rows = [snapshot("Alba", stamp, [(A, 1)]) for stamp in stamps]
+    bucket = write_files(tmp_path, {"status/a.parquet": parquet_bytes(rows)})
+    receipt = compact_folder(spark, bucket, "status", single_file=True)
+    joined = pq.ParquetFile(tmp_path / receipt.file_path)
+    times = joined.read()["ingestion_ts"].to_pylist()
+    assert len(set(times)) == len(times) == len(rows) and times == sorted(times)
+    assert joined.num_row_groups > 1
+
+
 def test_only_days_whose_files_changed_are_rewritten(spark, tmp_path):
     def run(**files: list[str | None]) -> dict[str, str]:
         for name, stamps in files.items():

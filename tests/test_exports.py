@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -108,6 +109,14 @@ def test_a_single_file_has_a_fixed_name_and_survives_a_failed_rerun(spark, tmp_p
     assert files_under(tmp_path) == {"raw_2024-10-31.csv": b"id\n0\n1\n"}
 
 
+def test_a_single_file_is_encoded_by_many_tasks_and_keeps_one_header(spark, tmp_path):
+    name, task = 'a "quoted"\nname', F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    rows = spark.range(8, numPartitions=4).where("id >= 2").select("id", task("id").alias(name))
+    exports.export_raw_csv(rows, str(tmp_path), TODAY, single_file=True)
+    wanted = b'id,"a ""quoted""\nname"\n2,1\n3,1\n4,2\n5,2\n6,3\n7,3\n'
+    assert files_under(tmp_path) == {"raw_2024-10-31.csv": wanted}
+
+
 def test_nested_cells_of_the_raw_dump_parse_back(spark, snapshots, tmp_path):
     dumped = read_csv(spark, exports.export_raw_csv(snapshots, str(tmp_path), TODAY).path)
     nested = {
