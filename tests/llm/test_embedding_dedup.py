@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import vector_graph
 from tallyhouse.llm.embedding_dedup import IndexOptions, _recall, near_duplicate_vectors
@@ -96,11 +97,13 @@ def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(spark):
 
 def test_the_audit_grows_with_the_table(spark):
     rng = np.random.default_rng(4)
-    base = rng.normal(size=(900, 32))
-    vectors = np.vstack([base, base[:100] + rng.normal(size=(100, 32)) * 0.01])
-    rows = [(vector, 1, 0) for vector in vectors.tolist()]
-    nodes = frame(spark, rows, "vector array<double>, copies long, n_found long")
-    assert _recall(nodes, nodes, 0.95, queries=2) == 0
+    centres = rng.normal(size=(500, 32)).repeat(2, axis=0)
+    vectors = centres + rng.normal(size=centres.shape) * 0.01
+    rows = [(vector, 1) for vector in vectors.tolist()]
+    # Links count as found only for the vectors that a fixed sample of about two would hold.
+    found = (F.xxhash64("vector") % 500 == 0).cast("long")
+    nodes = frame(spark, rows, "vector array<double>, copies long").withColumn("n_found", found)
+    assert _recall(nodes, nodes, 0.95, queries=2) < 0.5
 
 
 def test_no_recall_is_claimed_without_an_audited_link(spark):
