@@ -100,6 +100,15 @@ def test_a_rerun_replaces_only_that_days_export(spark, tmp_path):
     assert_same_rows(plain, [("0",), ("1",)])
 
 
+def test_the_dump_of_one_large_partition_is_read_back_by_several_tasks(spark, tmp_path):
+    path = str(tmp_path)
+    write_csv(spark.range(120_000, numPartitions=1), path)
+    lines = [line for file in csv_files(path) for line in file.read_text().splitlines()[1:]]
+    assert lines == list(map(str, range(120_000)))
+    per_task = read_csv(spark, path).groupBy(F.spark_partition_id()).count().select("count")
+    assert_same_rows(per_task, [(50_000,), (50_000,), (20_000,)])
+
+
 def test_a_single_file_has_a_fixed_name_and_survives_a_failed_rerun(spark, tmp_path):
     for count in 5, 2:
         exports.export_raw_csv(spark.range(count), str(tmp_path), TODAY, single_file=True)
