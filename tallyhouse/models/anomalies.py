@@ -9,7 +9,7 @@ from tallyhouse.functions.counts import log_work
 from tallyhouse.operators.numbering import with_row_numbers
 from tallyhouse.operators.readings import SERIES, daily_series
 from tallyhouse.operators.snapshots import CLIENT_DAY
-from tallyhouse.session import checkpointed
+from tallyhouse.session import checkpointed, materialized
 
 # Scale a median and a mean absolute deviation to the standard deviation of a normal distribution.
 _MEDIAN_TO_SIGMA, _MEAN_TO_SIGMA = 1.4826, 1.2533
@@ -39,12 +39,13 @@ def unusual_days(
     series, day = Window.partitionBy(*SERIES), Window.partitionBy(*CLIENT_DAY)
     level, departure, days_known = F.col("level"), F.col("departure"), F.col("days_known")
     own_spread = _MEDIAN_TO_SIGMA * F.median(F.abs(departure)).over(series)
-    departures = checkpointed(
+    departures = materialized(
         _with_rises(daily_series(snapshots, sources), running_totals)
         .withColumn("level", log_work(F.col("value")))
         .withColumn("lift", level - F.median(level).over(series))
         .withColumn("departure", F.col("lift") - F.median("lift").over(day))
         .withColumns({"days_known": F.count("*").over(series), "own": own_spread})
+        .drop("level", "lift")
     )
     pooled = departures.groupBy("source").agg(
         (_MEAN_TO_SIGMA * F.avg(F.abs(departure))).alias("pooled")
@@ -52,7 +53,9 @@ def unusual_days(
     blend = (days_known * F.col("own") + pooled_days * F.col("pooled")) / (days_known + pooled_days)
     expected = F.greatest(F.expm1(level - departure), F.lit(0.0)).alias("expected")
     days = (
-        departures.join(pooled, "source")
+        # There is one row per source. A shuffle would give each source's whole history to one task.
+        departures.join(F.broadcast(pooled), "source")
+        .withColumn("level", log_work(F.col("value")))
         .withColumn("score", F.abs(departure) / F.greatest(blend, F.lit(_MIN_SPREAD)))
         .where(F.col("score") >= min_score)
         .groupBy(*CLIENT_DAY)

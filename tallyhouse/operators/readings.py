@@ -17,6 +17,7 @@ from tallyhouse.operators.counters import (
     value_columns,
     with_values,
 )
+from tallyhouse.operators.groups import tasks_for
 from tallyhouse.operators.snapshots import CLIENT, first_snapshots, valid_snapshots
 from tallyhouse.operators.timelines import mark_busy_slices, runs, with_nearest
 
@@ -34,7 +35,8 @@ def daily_series(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
     A client has at most one row per source and calendar day, so windows and groups over its series
     are small, and they need no further shuffle.
     """
-    return stack_values(daily_values(snapshots, sources).repartition("client"), sources)
+    tasks = tasks_for(snapshots.sparkSession, snapshots.count())
+    return stack_values(daily_values(snapshots, sources).repartition(tasks, "client"), sources)
 
 
 def series_days(first: int, last: int) -> WindowSpec:

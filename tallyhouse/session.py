@@ -27,6 +27,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The lookups of all counters, fused into one generated method, run slower than left apart.
     "spark.sql.codegen.hugeMethodLimit": "4000",
+    # A task sorts the snapshots of its split, which take thirty times their stored size in memory.
+    "spark.sql.files.maxPartitionBytes": "16m",
 }
 
 _SCRATCH = "spark.tallyhouse.scratch"
