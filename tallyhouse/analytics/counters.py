@@ -9,12 +9,12 @@ from tallyhouse.functions.counts import open_work
 from tallyhouse.functions.instants import MICROS_PER_DAY, day_of, utc_midnight
 from tallyhouse.operators.counters import as_values, stack_values, value_columns, with_values
 from tallyhouse.operators.readings import (
-    by_period,
     daily_series,
     reading_runs,
     reading_series,
     readings,
     series_days,
+    summarize_readings,
     with_next_times,
     with_previous_values,
 )
@@ -63,11 +63,10 @@ def intraday_ranges(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
     # One exact number that ranks by value and then by earliness. A struct would force a sort.
     time_of_day = F.pmod(F.unix_micros("read_at"), F.lit(MICROS_PER_DAY))
     rank = F.col("value").cast("decimal(19)") * MICROS_PER_DAY - time_of_day
-    days = by_period(readings(snapshots, sources), "date", day_of("read_at"))
-    return (
-        stack_values(days, sources)
-        .groupBy(*CLIENT_DAY, "source")
-        .agg(
+
+    def ranges(days: DataFrame) -> DataFrame:
+        series = stack_values(days, sources).groupBy(*CLIENT_DAY, "source")
+        return series.agg(
             F.min_by("value", "read_at").alias("first_reading"),
             F.max_by("value", "read_at").alias("last_reading"),
             F.min("value").alias("low"),
@@ -75,7 +74,8 @@ def intraday_ranges(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
             F.max_by("read_at", rank).alias("high_at"),
             F.count("*").alias("readings"),
         )
-    )
+
+    return summarize_readings(snapshots, sources, CLIENT_DAY, ranges)
 
 
 def time_weighted_means(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:

@@ -4,13 +4,41 @@ Spark sizes a task by compressed bytes. Snapshots take thirty times their stored
 many jobs then make a row per source of each, so tasks sized that way spill.
 """
 
+from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SNAPSHOTS_PER_TASK = 125_000
 
+# A group with more than this part of a task's rows is not gathered in one task.
+_LARGE_SHARE = 0.25
+
+# Works on each group of its rows apart from the others.
+Summary = Callable[[DataFrame], DataFrame]
+
 
 def tasks_for(spark: SparkSession, snapshots: int) -> int:
     """Enough tasks to use every core, and to keep a task's share the same as the table grows."""
     return max(spark.sparkContext.defaultParallelism, ceil(snapshots / SNAPSHOTS_PER_TASK))
+
+
+def per_group(
+    rows: DataFrame, group: Sequence[str], summary: Summary, large_summary: Summary | None = None
+) -> DataFrame:
+    """Apply ``summary`` after one shuffle that gives whole groups to tasks of bounded size.
+
+    Its aggregations and windows within ``group`` then move nothing more. Groups too large for
+    that stay spread over the tasks that read them, and go to ``large_summary`` if one is given.
+    There are at most four of those per task, so their keys can be broadcast.
+    """
+    sizes = rows.groupBy(*group).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    tasks = tasks_for(rows.sparkSession, total)
+    limit = _LARGE_SHARE * total / tasks
+    if largest <= limit:
+        return summary(rows.repartition(tasks, *group))
+    keys = F.broadcast(sizes.where(F.col("count") > limit).select(*group))
+    small, large = (rows.join(keys, list(group), how) for how in ("left_anti", "left_semi"))
+    return summary(small.repartition(tasks, *group)).unionByName((large_summary or summary)(large))

@@ -17,8 +17,8 @@ from tallyhouse.operators.counters import (
     value_columns,
     with_values,
 )
-from tallyhouse.operators.groups import tasks_for
-from tallyhouse.operators.snapshots import CLIENT, first_snapshots, valid_snapshots
+from tallyhouse.operators.groups import Summary, per_group, tasks_for
+from tallyhouse.operators.snapshots import CLIENT, CLIENT_DAY, first_snapshots, valid_snapshots
 from tallyhouse.operators.timelines import mark_busy_slices, runs, with_nearest
 
 SERIES = ("client", "source")
@@ -54,6 +54,27 @@ def readings(
     return values.withColumnRenamed("ingested_at", "read_at")
 
 
+def summarize_readings(
+    snapshots: DataFrame,
+    sources: Sequence[str],
+    group: Sequence[str],
+    summary: Summary,
+    large_summary: Summary | None = None,
+) -> DataFrame:
+    """``per_group`` over the ``readings`` and their ``date``, by client or by client and date.
+
+    Only each snapshot's values are shuffled, not the many rows per source that are made of them.
+    """
+    largest = as_values([F.max(value) for value in value_columns(sources)])
+
+    def of_readings(step: Summary) -> Summary:
+        return lambda rows: step(rows.groupBy(*CLIENT_DAY, "read_at").agg(largest))
+
+    valid = valid_snapshots(snapshots).withColumnRenamed("ingested_at", "read_at")
+    steps = map(of_readings, (summary, large_summary or summary))
+    return per_group(with_values(valid, sources), group, *steps)
+
+
 def with_previous_values(
     values: DataFrame, sources: Sequence[str], key: Sequence[str] = CLIENT
 ) -> DataFrame:

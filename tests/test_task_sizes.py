@@ -1,11 +1,15 @@
 """Tasks keep their size as the history grows, and wide rows are not moved more than they must."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyhouse.analytics import counters
 from tallyhouse.operators import groups
 from tallyhouse.operators.readings import daily_series
 from tallyhouse.session import configure
+from tests.checks import assert_same_rows
 from tests.rows import A, B
 
 
@@ -14,6 +18,17 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(groups, "SNAPSHOTS_PER_TASK", 100)
 
 
+@pytest.fixture
+def steps_of(capsys):
+    """The names of the operators that compute some rows, from the scan on."""
+
+    def explain(rows: DataFrame) -> list[str]:
+        rows.explain("formatted")
+        return re.findall(r"^\(\d+\) (\w+)", capsys.readouterr().out, re.MULTILINE)
+
+    return explain
+
+
 def history(spark, clients: int) -> DataFrame:
     """Four snapshots of each client, all on one day, whose counts are 0, 0, 1 and 1."""
     entries = (f"named_struct('source', '{each}', 'count', id % 4 div 2)" for each in (A, B))
@@ -39,3 +54,23 @@ def test_scans_take_small_splits_unless_the_session_says_otherwise(spark, tmp_pa
     assert configure(session).read.text(str(tmp_path)).rdd.getNumPartitions() == 4
     session.conf.set("spark.sql.files.maxPartitionBytes", "32m")
     assert configure(session).read.text(str(tmp_path)).rdd.getNumPartitions() == 2
+
+
+def test_a_large_group_stays_spread_and_small_ones_are_gathered(spark):
+    rows = spark.range(4_000, numPartitions=4).selectExpr("IF(id % 2 = 0, -1, id % 1000) AS key")
+
+    def with_task(part: DataFrame) -> DataFrame:
+        return part.selectExpr("key", "spark_partition_id() AS task")
+
+    placed = groups.per_group(rows, ["key"], with_task)
+    assert_same_rows(placed.select("key"), rows)
+    wanted = [(-1, 4), *((key, 1) for key in range(1, 1000, 2))]
+    assert_same_rows(placed.distinct().groupBy("key").count(), wanted)
+
+
+def test_intraday_ranges_shuffle_once_and_no_rows_per_source(spark, steps_of):
+    ranges = counters.intraday_ranges(history(spark, 1_000), [A, B])
+    steps = steps_of(ranges)
+    assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("Generate")
+    figures = ranges.select("first_reading", "last_reading", "low", "high", "readings")
+    assert_same_rows(figures, [(0, 1, 0, 1, 4)] * 2_000)
