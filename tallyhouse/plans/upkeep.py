@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.drift import column_named
 from tallyhouse.functions.instants import day_of, start_of
 from tallyhouse.operators.counters import declared_counters
+from tallyhouse.operators.groups import per_group
 from tallyhouse.operators.snapshots import TRADE_NAME
 
 # How long every snapshot is kept before the history is thinned.
@@ -44,11 +45,13 @@ def thinned_snapshots(snapshots: DataFrame, keep_from: date) -> DataFrame:
     old = _is_valid() & (F.col("ingestion_ts") < start_of(keep_from))
     order = F.struct("ingestion_ts", declared_counters(snapshots))
     row = F.struct(*map(column_named, snapshots.columns))
-    days = (
-        snapshots.where(old)
-        .groupBy(TRADE_NAME, day_of("ingestion_ts"))
-        .agg(F.min_by(row, order).alias("first"), F.max_by(row, order).alias("last"))
-    )
+    client_day = {"_client": F.col(TRADE_NAME), "_date": day_of("ingestion_ts")}
+
+    def both_ends(rows: DataFrame) -> DataFrame:
+        by_day = rows.groupBy(*client_day)
+        return by_day.agg(F.min_by(row, order).alias("first"), F.max_by(row, order).alias("last"))
+
+    days = per_group(snapshots.where(old).withColumns(client_day), list(client_day), both_ends)
     first, last = (F.struct(f"{end}.ingestion_ts", f"{end}.counters") for end in ("first", "last"))
     ends = F.when(first == last, F.array("first")).otherwise(F.array("first", "last"))
     return snapshots.where(~old).union(days.select(F.inline(ends)))

@@ -1,6 +1,7 @@
 """Tasks keep their size as the history grows, and wide rows are not moved more than they must."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.analytics import counters
 from tallyhouse.operators import groups
 from tallyhouse.operators.readings import daily_series
+from tallyhouse.plans import upkeep
 from tallyhouse.session import configure
 from tests.checks import assert_same_rows
 from tests.rows import A, B
@@ -74,3 +76,13 @@ def test_intraday_ranges_shuffle_once_and_no_rows_per_source(spark, steps_of):
     assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("Generate")
     figures = ranges.select("first_reading", "last_reading", "low", "high", "readings")
     assert_same_rows(figures, [(0, 1, 0, 1, 4)] * 2_000)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_thinning_sorts_whole_rows_only_in_tasks_of_bounded_size(spark, steps_of):
+    rows = history(spark, 1_000)
+    kept = upkeep.thinned_snapshots(rows, date(2024, 1, 1))
+    steps = steps_of(kept)
+    assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("Sort")
+    assert kept.rdd.getNumPartitions() >= 40
+    assert_same_rows(kept, rows.where("unix_seconds(ingestion_ts) IN (0, 3 * 7200)"))
