@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import exports
 from tallyhouse.plans.report import ReportOptions, daily_report
 from tallyhouse.queries.reports import daily_counters_sheet
-from tallyhouse.sinks.csv import read_csv, write_csv
+from tallyhouse.sinks import csv_pieces
+from tallyhouse.sinks.csv import read_csv, write_csv, write_csv_file
 from tallyhouse.sinks.sheet import SheetReceipt, sheet_grid, upload_ranges, write_sheet
 from tallyhouse.sources.tables import DataFolder
 from tests.checks import assert_same_rows, tuples
@@ -126,6 +127,18 @@ def test_a_single_file_is_encoded_by_many_tasks_and_keeps_one_header(spark, tmp_
     assert files_under(tmp_path) == {"raw_2024-10-31.csv": wanted}
 
 
+def test_a_large_single_file_is_read_by_many_tasks_without_loss(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "BLOCK_BYTES", 401)
+    mixes = map("".join, product('a,"\\\r\n\ufeff🌿', repeat=3))
+    rows = [(text, text) for text in (None, "", 'longer than a "block"\n' * 50, *mixes)]
+    path = str(tmp_path / "one file.csv")
+    write_csv_file(spark.createDataFrame(rows, "`a\nb` string, c string"), path)
+    found = read_csv(spark, path)
+    assert found.columns == ["a\nb", "c"] and found.rdd.getNumPartitions() > 1
+    assert_same_rows(found, rows)
+    assert list(files_under(tmp_path)) == ["one file.csv"]
+
+
 def test_nested_cells_of_the_raw_dump_parse_back(spark, snapshots, tmp_path):
     dumped = read_csv(spark, exports.export_raw_csv(snapshots, str(tmp_path), TODAY).path)
     nested = {
