@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.drift import column_named
 from tallyhouse.functions.instants import day_of, start_of
+from tallyhouse.operators.copies import split_by_copies
 from tallyhouse.operators.counters import declared_counters
 from tallyhouse.operators.groups import per_group
 from tallyhouse.operators.snapshots import TRADE_NAME
@@ -32,7 +33,10 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     # Variants cannot be compared, but their JSON can: it lists keys in a fixed order.
     variants = [name for name, kind in snapshots.dtypes if kind == "variant"]
     comparable = snapshots.withColumns({name: F.to_json(column_named(name)) for name in variants})
-    counted = comparable.groupBy(*map(column_named, names)).agg(F.sum(weight).alias("copies"))
+    single, others = split_by_copies(comparable, names)
+    columns = [column_named(name) for name in names]
+    merged = others.groupBy(*columns).agg(F.sum(weight).alias("copies"))
+    counted = merged.union(single.select(*columns, weight))
     return counted.withColumns({name: F.parse_json(column_named(name)) for name in variants})
 
 

@@ -5,9 +5,10 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics import counters
-from tallyhouse.operators import groups
+from tallyhouse.operators import copies, groups
 from tallyhouse.operators.readings import daily_series
 from tallyhouse.plans import upkeep
 from tallyhouse.session import configure
@@ -86,3 +87,23 @@ def test_thinning_sorts_whole_rows_only_in_tasks_of_bounded_size(spark, steps_of
     assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("Sort")
     assert kept.rdd.getNumPartitions() >= 40
     assert_same_rows(kept, rows.where("unix_seconds(ingestion_ts) IN (0, 3 * 7200)"))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_snapshots_without_copies_stay_in_the_task_that_read_them(spark):
+    rows = history(spark, 250).union(history(spark, 10))
+    distinct = upkeep.distinct_snapshots(rows).withColumn("task", F.spark_partition_id())
+    found = [(row.copies, row.task) for row in distinct.collect()]
+    assert sorted(count for count, _ in found) == [1] * 960 + [2] * 40
+    assert len({task for count, task in found if count == 1}) == 1
+
+
+def test_rows_that_share_a_hash_or_a_bit_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(copies, "_WORDS", 1)
+    alike = [("x", None, {"k": 1}), (None, "x", {"k": 1}), (None, "x", {"k": 2})]
+    once = alike + [(str(number), "once", None) for number in range(200)]
+    twice = [(None, None, None), *((str(number), "twice", {"k": 1}) for number in range(30))]
+    given = [(*row, None) for row in once + twice] + [(*row, 4) for row in twice]
+    rows = spark.createDataFrame(given, "`a.b` string, c string, d map<string, int>, copies long")
+    wanted = [(*row, 1) for row in once] + [(*row, 5) for row in twice]
+    assert_same_rows(list(map(tuple, upkeep.distinct_snapshots(rows).collect())), wanted)
