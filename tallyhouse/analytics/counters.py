@@ -9,9 +9,8 @@ from tallyhouse.functions.counts import open_work
 from tallyhouse.functions.instants import MICROS_PER_DAY, day_of, utc_midnight
 from tallyhouse.operators.counters import as_values, stack_values, value_columns, with_values
 from tallyhouse.operators.readings import (
+    counter_runs,
     daily_series,
-    reading_runs,
-    reading_series,
     readings,
     series_days,
     summarize_readings,
@@ -133,8 +132,7 @@ def monthly_usage(snapshots: DataFrame, running_totals: Sequence[str]) -> DataFr
 
 def value_history(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Each period in which a client's counter kept one value, and how many readings saw it."""
-    series = reading_series(readings(snapshots, sources), sources)
-    return reading_runs(series, F.col("value")).select(
+    return counter_runs(snapshots, sources, F.col("value")).select(
         "client",
         "source",
         F.col("first_at").alias("valid_from"),
@@ -146,8 +144,7 @@ def value_history(snapshots: DataFrame, sources: Sequence[str]) -> DataFrame:
 
 def fault_episodes(snapshots: DataFrame, source: str = SYNC_ERROR) -> DataFrame:
     """Each period in which a client's fault counter stayed above 0, and when it was fixed."""
-    series = reading_series(readings(snapshots, [source]), [source])
-    episodes = reading_runs(series, F.col("value") > 0).where("state")
+    episodes = counter_runs(snapshots, [source], F.col("value") > 0).where("state")
     return episodes.select(
         "client",
         F.col("first_at").alias("started_at"),

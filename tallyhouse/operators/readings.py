@@ -104,13 +104,25 @@ def reading_series(values: DataFrame, sources: Sequence[str]) -> DataFrame:
     return stack_values(mark_busy_slices(values, CLIENT, "read_at"), sources)
 
 
-def reading_runs(series: DataFrame, state: Column) -> DataFrame:
+def reading_runs(series: DataFrame, state: Column, sliced: bool = True) -> DataFrame:
     """The ``runs`` of each client and source in which a function of ``value`` stays the same.
 
     Readings for which ``state`` is null are passed over. ``value`` becomes the run's largest.
     """
     states = series.withColumn("state", state).where(F.col("state").isNotNull())
-    return runs(states, SERIES, "read_at", "state", peak="value")
+    return runs(states, SERIES, "read_at", "state", peak="value", sliced=sliced)
+
+
+def counter_runs(snapshots: DataFrame, sources: Sequence[str], state: Column) -> DataFrame:
+    """The ``reading_runs`` of snapshots. Only clients too large for a task are cut into slices."""
+
+    def whole(values: DataFrame) -> DataFrame:
+        return reading_runs(stack_values(values, sources), state, sliced=False)
+
+    def in_slices(values: DataFrame) -> DataFrame:
+        return reading_runs(reading_series(values, sources), state)
+
+    return summarize_readings(snapshots, sources, CLIENT, whole, in_slices)
 
 
 def _with_nearest_array(

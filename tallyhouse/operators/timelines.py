@@ -94,19 +94,21 @@ def runs(
     state: str,
     tiebreak: str | None = None,
     peak: str | None = None,
+    sliced: bool = True,
 ) -> DataFrame:
     """One row per maximal run of consecutive rows with the same non-null ``state``.
 
     Returns the key, the state, the times of the run's first and last rows (``first_at``,
     ``last_at``) and of the row after it (``next_at``, null for the last run), and its ``length``.
     ``tiebreak`` orders rows with equal times and is returned for the run's first row. The column
-    named by ``peak`` is returned as its maximum over the run.
+    named by ``peak`` is returned as its maximum over the run. Keys that are known to be short need
+    not be ``sliced``: they take one pass, and no shuffle if each already lies in one partition.
     """
 
     def fuse(pieces: DataFrame) -> DataFrame:
         return _fuse(pieces, [*key, _SLICE], state, tiebreak, peak)
 
-    single_rows = _with_slice(rows, time).withColumns(
+    single_rows = rows.withColumns(
         {
             "first_at": F.col(time),
             "last_at": F.col(time),
@@ -114,6 +116,9 @@ def runs(
             "length": F.lit(1),
         }
     )
+    if not sliced:
+        return _fuse(single_rows, key, state, tiebreak, peak).drop("_skipped")
+    single_rows = _with_slice(single_rows, time)
     busy = F.col(_BUSY) if _BUSY in rows.columns else F.lit(True)
     edge = (F.col("_skipped") == 0) | F.col("next_at").isNull()
     pieces = fuse(single_rows.where(busy)).withColumn(_EDGE, edge).drop("_skipped")

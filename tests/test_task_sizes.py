@@ -107,3 +107,11 @@ def test_rows_that_share_a_hash_or_a_bit_are_still_told_apart(spark, monkeypatch
     rows = spark.createDataFrame(given, "`a.b` string, c string, d map<string, int>, copies long")
     wanted = [(*row, 1) for row in once] + [(*row, 5) for row in twice]
     assert_same_rows(list(map(tuple, upkeep.distinct_snapshots(rows).collect())), wanted)
+
+
+def test_value_history_shuffles_once_and_no_rows_per_source(spark, steps_of):
+    periods = counters.value_history(history(spark, 1_000), [A, B])
+    steps = steps_of(periods)
+    assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("Generate")
+    figures = periods.select("value", "readings", F.unix_seconds("valid_to"))
+    assert_same_rows(figures, [(0, 2, 14_400), (1, 2, None)] * 2_000)
