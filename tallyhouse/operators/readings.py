@@ -19,7 +19,7 @@ from tallyhouse.operators.counters import (
 )
 from tallyhouse.operators.groups import Summary, per_group, tasks_for
 from tallyhouse.operators.snapshots import CLIENT, CLIENT_DAY, first_snapshots, valid_snapshots
-from tallyhouse.operators.timelines import mark_busy_slices, runs, with_nearest
+from tallyhouse.operators.timelines import just_before, mark_busy_slices, runs, with_nearest
 
 SERIES = ("client", "source")
 
@@ -100,8 +100,13 @@ def by_period(values: DataFrame, name: str, period: Column) -> DataFrame:
 
 
 def reading_series(values: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """One row per reading, with ``source`` and ``value``, laid out for ``reading_runs``."""
-    return stack_values(mark_busy_slices(values, CLIENT, "read_at"), sources)
+    """One row per reading, with ``source`` and ``value``, laid out for ``reading_runs``.
+
+    ``preceding`` is the source's value at the client's instant before, if that is in its stretch.
+    """
+    marked = mark_busy_slices(values, CLIENT, "read_at")
+    paired = marked.withColumn("preceding", just_before("values", CLIENT, "read_at"))
+    return stack_values(paired, sources, "preceding")
 
 
 def reading_runs(series: DataFrame, state: Column, sliced: bool = True) -> DataFrame:

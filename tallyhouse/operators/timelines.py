@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import SECONDS_PER_DAY, SECONDS_PER_HOUR
 
-_SLICE, _EDGE, _BUSY = "_slice", "_edge", "_busy"
+_SLICE, _EDGE, _STRETCH = "_slice", "_edge", "_stretch"
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-# A slice with no more rows than this is not worth a first pass of `runs`.
+# A slice with no more rows than this is not worth keeping apart in the first pass of `runs`.
 _QUIET_ROWS = 8
 
 
@@ -106,7 +106,8 @@ def runs(
     """
 
     def fuse(pieces: DataFrame) -> DataFrame:
-        return _fuse(pieces, [*key, _SLICE], state, tiebreak, peak)
+        cuts = [name for name in (_SLICE, _STRETCH) if name in pieces.columns]
+        return _fuse(pieces, [*key, *cuts], state, tiebreak, peak)
 
     single_rows = rows.withColumns(
         {
@@ -118,21 +119,33 @@ def runs(
     )
     if not sliced:
         return _fuse(single_rows, key, state, tiebreak, peak).drop("_skipped")
-    single_rows = _with_slice(single_rows, time)
-    busy = F.col(_BUSY) if _BUSY in rows.columns else F.lit(True)
     edge = (F.col("_skipped") == 0) | F.col("next_at").isNull()
-    pieces = fuse(single_rows.where(busy)).withColumn(_EDGE, edge).drop("_skipped")
-    quiet = single_rows.where(~busy).withColumn(_EDGE, F.lit(True)).select(*pieces.columns)
-    return fuse(_gather_edges(pieces.union(quiet))).drop(_SLICE, "_skipped")
+    pieces = fuse(_with_slice(single_rows, time)).withColumn(_EDGE, edge).drop(_STRETCH, "_skipped")
+    return fuse(_gather_edges(pieces)).drop(_SLICE, "_skipped")
 
 
 def mark_busy_slices(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """Prepare rows for ``runs`` before they are multiplied under a finer key.
 
-    This does the first pass's shuffle on the fewer rows, and lets quiet slices skip that pass.
+    This does the first pass's shuffle on the fewer rows, and keeps only busy slices apart. A key's
+    quiet slices are gathered, along with the last instant of each busy one, which begins a new
+    *stretch* of consecutive rows. The first pass then settles a whole stretch at a time.
     """
-    size = F.count("*").over(Window.partitionBy(*key, _SLICE))
-    return _with_slice(rows, time).withColumn(_BUSY, size > _QUIET_ROWS)
+    window = Window.partitionBy(*key, _SLICE)
+    busy = F.count("*").over(window) > _QUIET_ROWS
+    is_last = F.col(time) == F.max(time).over(window)
+    marks = {"_begins": busy & is_last, _EDGE: ~busy | is_last}
+    marked = _with_slice(rows, time).withColumns(marks)
+    # Given no number, Spark would merge partitions by their size before the rows are multiplied.
+    gathered = _gather_edges(marked).repartition(_shuffle_partitions(rows), *key, _SLICE)
+    stretch = F.count_if("_begins").over(window.orderBy(time))
+    return gathered.withColumn(_STRETCH, stretch).drop("_begins")
+
+
+def just_before(name: str, key: Sequence[str], time: str) -> Column:
+    """After ``mark_busy_slices``, a column's value in the row before, within the same stretch."""
+    window = Window.partitionBy(*key, _SLICE).orderBy(time)
+    return F.when(F.lag(_STRETCH).over(window) == F.col(_STRETCH), F.lag(name).over(window))
 
 
 def _fuse(
@@ -185,11 +198,14 @@ def _with_slice(rows: DataFrame, time: str) -> DataFrame:
     """Cut time so that a month of one key can fill every shuffle partition, down to minutes."""
     if _SLICE in rows.columns:
         return rows
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seconds = min(max(30 * SECONDS_PER_DAY // partitions, 60), SECONDS_PER_HOUR)
+    seconds = min(max(30 * SECONDS_PER_DAY // _shuffle_partitions(rows), 60), SECONDS_PER_HOUR)
     return rows.withColumn(_SLICE, F.floor(F.unix_seconds(time) / seconds))
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _gather_edges(rows: DataFrame) -> DataFrame:
     """Clear the slice of the edge rows, so that those of one key share a window."""
     return rows.withColumn(_SLICE, F.when(~F.col(_EDGE), F.col(_SLICE))).drop(_EDGE)

@@ -63,7 +63,8 @@ def backlog_alerts(snapshots: DataFrame, path: str, rule: AlertRule) -> DataStre
         with cached(readings(batch, rule.queues).withColumn("date", day_of("read_at"))) as news:
             history = remember(news, alerts, "_readings")
             if not alerts.exists:
-                alerts.upsert(find_alerts(reading_series(news, rule.queues), rule), _ALERT_KEY)
+                series = _without_repeated_lows(reading_series(news, rule.queues), rule)
+                alerts.upsert(find_alerts(series, rule), _ALERT_KEY)
                 return
             with staged(alerts.spark, _touched_series(news, rule)) as touched:
                 _revise(alerts, touched, history, rule)
@@ -72,6 +73,12 @@ def backlog_alerts(snapshots: DataFrame, path: str, rule: AlertRule) -> DataStre
     return into_table(needed, path, "closed_in", apply)
 
 
+def _without_repeated_lows(series: DataFrame, rule: AlertRule) -> DataFrame:
+    """A low reading straight after another has no alert to close, so it need not be sorted."""
+    both_low = F.greatest("value", "preceding") < min(rule.close_below, rule.open_from)
+    return series.where(F.col("preceding").isNull() | ~both_low)
+
+
 def _touched_series(news: DataFrame, rule: AlertRule) -> DataFrame:
     """Each series with new readings, with the time of the first and of the first low one."""
     low_at = F.when(F.col("value") < rule.close_below, F.col("read_at"))

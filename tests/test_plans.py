@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.counters import value_history
 from tallyhouse.audits.identity import name_history
 from tallyhouse.audits.polling import shrunken_batches
-from tallyhouse.operators.readings import readings, with_previous_values
+from tallyhouse.operators.readings import reading_series, readings, with_previous_values
 from tallyhouse.plans.report import ReportOptions, carried_rows
 from tallyhouse.queries import analytics, named_queries, reports
 from tallyhouse.sources.tables import DataFolder
+from tallyhouse.streaming.alerts import AlertRule, find_alerts
 from tests.checks import tuples
 from tests.rows import A
 
@@ -73,6 +74,12 @@ def test_runs_are_matched_by_equi_joins(spark, data, plan_of, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(used)
 
 
+def test_alerts_are_found_in_one_scan_of_the_readings(spark, data, plan_of):
+    values = readings(DataFolder(spark, data).snapshots(), [A])
+    used = operators(plan_of(find_alerts(reading_series(values, [A]), AlertRule([A]))))
+    assert used.count("Scan") == 1 and "Union" not in used
+
+
 def test_leaders_are_chosen_before_the_shuffle_by_day(spark, data, plan_of):
     assert "row_number(), 20, Partial" in plan_of(analytics.top_backlog_clients(spark, data))
 

@@ -24,6 +24,7 @@ from tests.rows import (
     CATALOG,
     HOSTILE_BODIES,
     A,
+    B,
     arrow_table,
     at,
     record,
@@ -163,6 +164,23 @@ def test_late_readings_join_extend_and_split_alerts(deliver):
     assert alerts((4, 0)) == [(day[1], day[4], 120), (day[5], day[7], 300)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_alerts_carry_across_busy_and_quiet_hours_and_odd_rows(deliver, tmp_path_factory):
+    # The names and counts are made up for the test.
+    pick, counts = random.Random(7), [None, -1, 0, 0, 49, 49, 50, 99, 100, 300]
+    rows = [
+        snapshot(name, f"03-01 {hour:02}:{minute:02}", list(zip((A, B), pick.choices(counts, k=2))))
+        for name in ("Alba", "Brisa", "Cedro", "", None)
+        for hour in range(24)
+        for minute in pick.sample(range(60), pick.choice([0, 1, 2, 8, 9, 30]))
+    ]
+    odd = [snapshot("Alba", "03-01 12:30:30", pairs) for pairs in (None, [], [None, (None, 500)])]
+    rows += [*odd, snapshot("Alba", None, [(A, 500)]), *rows[::5]]
+    folder = write_tables(tmp_path_factory.mktemp("hours"), status_snapshots=rows)
+    expected = run_sql(folder, sql_statements()["stream_backlog_alerts"])
+    assert_same_rows(deliver("alerts", *rows).read().select(*expected.column_names), expected)
+
+
 def test_spells_need_a_gap_of_at_least_a_day(spark, tmp_path):
     with pytest.raises(ValueError, match="at least a day"):
         presence_spells(spark.range(0), str(tmp_path), max_gap=timedelta(hours=6))
