repair_lake_from_responses: keep restored records in Arrow

Symptom: Two thirds of a repair's CPU time went to Python, nearly all of it in the tasks that restore files.
Evidence: Python took 1,820 of 2,702 CPU s/GB for 29,641 batches. Every record was turned into Python objects and back into Arrow, and every column of each new file was decoded again to count one of them.
Fix: Hand the typed columns straight to the Parquet writer, convert only those that hold an undeclared key, and decode only the counters for the receipt. The restored files keep the same bytes.
Effect: at 1 GB of input CPU 1513 -> 968 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 98 -> 51 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 7974 -> 4489 s, shuffle 6.65 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 645 -> 273 s, peak JVM execution memory of a task 272 -> 272 MB; with hot keys, at 1 GB of input CPU 1516 -> 1094 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 100 -> 64 s, peak JVM execution memory of a task 211 -> 211 MB.

@@ -54,7 +54,7 @@ def repair_lake(responses: DataFrame, bucket: str, folder: str = STATUS_FOLDER)
         for key, response_id, action, firm_id, micros, records in _tuples(given):
             with files.writing(key) as file:
                 pq.write_table(batch_table(records, firm_id, micros), file)
-            yield key, response_id, action, *_counts(_readable_rows(files, key))
+            yield key, response_id, action, *_counts(_readable_rows(files, key, ["counters"]))
 
     # The verdicts are fixed before any file changes, so a retried task reports the same action.
     expected = batches.select("file_path", "response_id", "record_count", "micros")
@@ -71,19 +71,21 @@ def repair_lake(responses: DataFrame, bucket: str, folder: str = STATUS_FOLDER)
 
 
 def _tuples(batches: Batches) -> Iterator[tuple]:
-    """One row at a time, since a row can hold a whole response."""
+    """One row at a time. A list, which can hold a whole response, stays an Arrow array."""
     return (
-        tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns)
+        tuple(value.values if isinstance(value, pa.ListScalar) else value.as_py() for value in row)
+        for batch in batches
+        for row in zip(*batch.columns)
     )
 
 
-def _readable_rows(files: TaskFiles, key: str) -> pa.Table | None:
+def _readable_rows(files: TaskFiles, key: str, columns: list[str] | None = None) -> pa.Table | None:
     """A fault of the store fails the task. Only bytes that were fetched can count as damaged."""
     with files.open(key) as source:
         content = source.read_buffer()
     try:
         with opened(key, pa.BufferReader(content)) as file:
-            return file.read(use_threads=False)
+            return file.read(columns, use_threads=False)
     except UnreadableObjectError:
         return None
 

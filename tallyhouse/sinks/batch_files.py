@@ -16,23 +16,24 @@ _DECLARED = {field.name: to_arrow_type(field.dataType) for field in RECORD}
 _DEEPEST_COLUMN = 24
 
 
-def batch_table(records: list[dict], firm_id: int, micros: int) -> pa.Table:
+def batch_table(records: pa.StructArray, firm_id: int, micros: int) -> pa.Table:
     """Stamp typed records, whose ``other_keys`` are JSON text, and give those keys columns again.
 
     Where a key's values fit no one Parquet type, or it is named ``firm_id``, they stay nested in
-    the JSON column ``other_keys_json``. A record's own stamp is replaced.
+    the JSON column ``other_keys_json``. A record's own stamp is replaced. A declared column is
+    turned into Python values only if one of the other keys lies inside it.
     """
-    columns = {
-        name: pa.array([row[name] for row in records], kind) for name, kind in _DECLARED.items()
-    }
+    fields = dict(zip(records.type.names, records.flatten()))
+    columns = {name: pa.array(fields[name], kind) for name, kind in _DECLARED.items()}
     columns["firm_id"] = pa.repeat(pa.scalar(firm_id, pa.int64()), len(records))
     columns["ingestion_ts"] = pa.repeat(pa.scalar(micros, STAMP), len(records))
 
-    rests = [json.loads(row[OTHER_KEYS] or "{}") for row in records]
+    rests = [json.loads(text) if text else {} for text in fields[OTHER_KEYS].to_pylist()]
     objects = [rest if isinstance(rest, dict) else {} for rest in rests]
     placed = {"ingestion_ts"}
     for name in sorted({name for rest in objects for name in rest} - {"firm_id", *placed}):
-        values = [_merged(row.get(name), rest.get(name)) for row, rest in zip(records, objects)]
+        typed = fields[name].to_pylist() if name in fields else [None] * len(records)
+        values = [_merged(own, rest.get(name)) for own, rest in zip(typed, objects)]
         with suppress(pa.ArrowException, OverflowError, TypeError):
             columns[name] = pa.array(values, _type_of(values, _DECLARED.get(name)))
             placed.add(name)
