time_weighted_counters: gather an ordinary client's readings once

Symptom: The daily weighted means shuffled nearly nine times as many bytes as they read.
Evidence: 55 MB of snapshots made 488 MB of shuffle: 117 to form the readings, 160 and 131 for the two passes over time slices, and 80 for the daily sums. Only very large clients need the slices.
Fix: Count the clients first and give ordinary ones whole to tasks sized by rows, where next readings and daily sums need no further shuffle. Large clients keep the sliced path. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1028 -> 882 s, shuffle 5.12 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.95 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 520 -> 235 MB; at 6 GB of input CPU 4348 -> 2666 s, shuffle 31.73 -> 15.71 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 5.69 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 394 -> 319 MB; with hot keys, at 1 GB of input CPU 1018 -> 445 s, shuffle 5.13 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.95 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 520 -> 235 MB.

@@ -1,6 +1,7 @@
 """How each counter of each client moves, from day to day and from poll to poll."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tallyhouse.operators.counters import as_values, stack_values, value_columns
 from tallyhouse.operators.readings import (
     counter_runs,
     daily_series,
+    per_client,
     readings,
     series_days,
     summarize_readings,
@@ -92,14 +94,18 @@ def time_weighted_means(snapshots: DataFrame, sources: Sequence[str]) -> DataFra
         return F.struct(F.sum(micros).alias("micros"), F.sum(weighted).alias("weighted"))
 
     per_source = F.array(*(sums(*indexed) for indexed in enumerate(value_columns(sources))))
-    days = (
-        with_next_times(readings(snapshots, sources), sources)
-        .withColumn("date", F.explode(F.array(day, F.date_add(day, 1))))
-        .withColumn("since", F.greatest(start, midnight))
-        .withColumn("until", F.least(start, midnight) + MICROS_PER_DAY)
-        .groupBy(*CLIENT_DAY)
-        .agg(per_source.alias("values"))
-    )
+
+    def daily_sums(values: DataFrame, sliced: bool = True) -> DataFrame:
+        return (
+            with_next_times(values, sources, sliced)
+            .withColumn("date", F.explode(F.array(day, F.date_add(day, 1))))
+            .withColumn("since", F.greatest(start, midnight))
+            .withColumn("until", F.least(start, midnight) + MICROS_PER_DAY)
+            .groupBy(*CLIENT_DAY)
+            .agg(per_source.alias("values"))
+        )
+
+    days = per_client(snapshots, sources, partial(daily_sums, sliced=False), daily_sums)
     covered = F.col("value.micros")
     mean = (F.col("value.weighted") / covered).alias("mean_value")
     return (

@@ -15,6 +15,9 @@ SNAPSHOTS_PER_TASK = 125_000
 # A group with more than this part of a task's rows is not gathered in one task.
 _LARGE_SHARE = 0.25
 
+# The most keys that are brought back from the tasks to be named in a filter.
+_MOST_NAMED = 1_000
+
 # Works on each group of its rows apart from the others.
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -24,6 +27,19 @@ def tasks_for(spark: SparkSession, snapshots: int) -> int:
     return max(spark.sparkContext.defaultParallelism, ceil(snapshots / SNAPSHOTS_PER_TASK))
 
 
+def tasks_and_large_keys(rows: DataFrame, key: str) -> tuple[int, list | None]:
+    """The tasks that ``rows`` need, and the values of a non-null ``key`` too large to gather.
+
+    The values are ``None`` if there are too many to name. Any key must then be taken as large.
+    """
+    # The first row of the rollup is the total, and one key more shows that there are too many.
+    sizes = dict(rows.rollup(key).count().orderBy(F.desc("count")).take(_MOST_NAMED + 2))
+    total = sizes.pop(None, 0)
+    tasks = tasks_for(rows.sparkSession, total)
+    large = [value for value, size in sizes.items() if size > _LARGE_SHARE * total / tasks]
+    return tasks, large if len(large) <= _MOST_NAMED else None
+
+
 def per_group(
     rows: DataFrame, group: Sequence[str], summary: Summary, large_summary: Summary | None = None
 ) -> DataFrame:

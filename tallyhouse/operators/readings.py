@@ -17,8 +17,14 @@ from tallyhouse.operators.counters import (
     value_columns,
     with_values,
 )
-from tallyhouse.operators.groups import Summary, per_group, tasks_for
-from tallyhouse.operators.snapshots import CLIENT, CLIENT_DAY, first_snapshots, valid_snapshots
+from tallyhouse.operators.groups import Summary, per_group, tasks_and_large_keys, tasks_for
+from tallyhouse.operators.snapshots import (
+    CLIENT,
+    CLIENT_DAY,
+    TRADE_NAME,
+    first_snapshots,
+    valid_snapshots,
+)
 from tallyhouse.operators.timelines import just_before, mark_busy_slices, runs, with_nearest
 
 SERIES = ("client", "source")
@@ -75,6 +81,25 @@ def summarize_readings(
     return per_group(with_values(valid, sources), group, *steps)
 
 
+def per_client(
+    snapshots: DataFrame, sources: Sequence[str], summary: Summary, large_summary: Summary
+) -> DataFrame:
+    """Apply ``summary`` to the ``readings`` after giving whole clients to tasks of bounded size.
+
+    Its windows and aggregations within a client then move nothing more. The readings of clients too
+    large for that stay spread and go to ``large_summary``. Clients are counted at once, in a scan
+    of the names and stamps.
+    """
+    tasks, names = tasks_and_large_keys(valid_snapshots(snapshots), "client")
+    if names is None:
+        return large_summary(readings(snapshots, sources))
+    is_large = F.col(TRADE_NAME).isin(names)
+    small = summary(readings(snapshots.where(~is_large), sources).repartition(tasks, *CLIENT))
+    if not names:
+        return small
+    return small.unionByName(large_summary(readings(snapshots.where(is_large), sources)))
+
+
 def with_previous_values(
     values: DataFrame, sources: Sequence[str], key: Sequence[str] = CLIENT
 ) -> DataFrame:
@@ -82,11 +107,11 @@ def with_previous_values(
     return _with_nearest_array(values, key, value_columns(sources), "previous", later=False)
 
 
-def with_next_times(values: DataFrame, sources: Sequence[str]) -> DataFrame:
+def with_next_times(values: DataFrame, sources: Sequence[str], sliced: bool = True) -> DataFrame:
     """Add ``next_micros``: beside each of the ``values``, the Unix time of the next reading."""
     micros = F.unix_micros("read_at")
     times = [F.when(value.isNotNull(), micros) for value in value_columns(sources)]
-    return _with_nearest_array(values, CLIENT, times, "next_micros", later=True)
+    return _with_nearest_array(values, CLIENT, times, "next_micros", later=True, sliced=sliced)
 
 
 def by_period(values: DataFrame, name: str, period: Column) -> DataFrame:
@@ -131,8 +156,13 @@ def counter_runs(snapshots: DataFrame, sources: Sequence[str], state: Column) ->
 
 
 def _with_nearest_array(
-    values: DataFrame, key: Sequence[str], columns: Sequence[Column], name: str, later: bool
+    values: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[Column],
+    name: str,
+    later: bool,
+    sliced: bool = True,
 ) -> DataFrame:
     series = {f"_{index}": column for index, column in enumerate(columns)}
-    nearest = with_nearest(values, key, "read_at", series, later)
+    nearest = with_nearest(values, key, "read_at", series, later, sliced)
     return nearest.withColumn(name, as_values([F.col(each) for each in series])).drop(*series)

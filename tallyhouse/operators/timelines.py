@@ -30,16 +30,22 @@ def with_nearest(
     time: str,
     series: Mapping[str, Column],
     later: bool = False,
+    sliced: bool = True,
 ) -> DataFrame:
     """Add each series' nearest earlier (or ``later``) value, skipping rows where it is null.
 
     ``time`` must be unique within a key. The result is meant for the rows in which the series
     itself has a value, and is null in the others. The edges of a slice are the first row of each
     series, which must look further, and its last row, which knows the latest value of them all.
+    Keys that are known to be short need not be ``sliced``, as in ``runs``.
     """
-    window = Window.partitionBy(*key, _SLICE).orderBy(F.desc(time) if later else F.asc(time))
+    group = [*key, _SLICE] if sliced else key
+    window = Window.partitionBy(*group).orderBy(F.desc(time) if later else F.asc(time))
     passed = window.rowsBetween(*_BEFORE)
     inside = {name: F.last(value, True).over(passed) for name, value in series.items()}
+    if not sliced:
+        meant = {name: F.when(value.isNotNull(), F.col(name)) for name, value in series.items()}
+        return rows.withColumns(inside).withColumns(meant)
     is_last = F.lead(time).over(window).isNull()
     firsts = (value.isNotNull() & F.isnull(name) for name, value in series.items())
     within_slices = (

@@ -42,8 +42,9 @@ def timeline(spark, events):
     return spark.createDataFrame(events, "key int, time timestamp, up boolean, n long, rare long")
 
 
+@pytest.mark.parametrize("sliced", [False, True])
 @pytest.mark.parametrize("later", [False, True])
-def test_nearest_values(timeline, later):
+def test_nearest_values(timeline, later, sliced):
     series = {"near_n": F.col("n"), "near_rare": F.col("rare")}
     side = (1, Window.unboundedFollowing) if later else (Window.unboundedPreceding, -1)
     nearest = F.first if later else F.last
@@ -51,7 +52,7 @@ def test_nearest_values(timeline, later):
         name: F.when(value.isNotNull(), nearest(value, True).over(whole_key().rowsBetween(*side)))
         for name, value in series.items()
     }
-    found = timelines.with_nearest(timeline, ["key"], "time", series, later)
+    found = timelines.with_nearest(timeline, ["key"], "time", series, later, sliced)
     assert_same_rows(found, timeline.withColumns(plain))
 
 

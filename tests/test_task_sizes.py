@@ -1,5 +1,6 @@
 """Tasks keep their size as the history grows, and wide rows are not moved more than they must."""
 
+import random
 import re
 from datetime import date
 
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics import counters
 from tallyhouse.operators import copies, groups
-from tallyhouse.operators.readings import daily_series
+from tallyhouse.operators.readings import daily_series, per_client
 from tallyhouse.plans import upkeep
+from tallyhouse.queries import analytics, sql_statements
 from tallyhouse.session import configure
-from tests.checks import assert_same_rows
-from tests.rows import A, B
+from tests.checks import assert_same_rows, run_sql
+from tests.rows import A, B, snapshot, write_tables
 
 
 @pytest.fixture
@@ -115,3 +117,44 @@ def test_value_history_shuffles_once_and_no_rows_per_source(spark, steps_of):
     assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("Generate")
     figures = periods.select("value", "readings", F.unix_seconds("valid_to"))
     assert_same_rows(figures, [(0, 2, 14_400), (1, 2, None)] * 2_000)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_weighted_means_move_readings_once_into_tasks_of_bounded_size(spark, steps_of, tmp_path):
+    history(spark, 1_000).write.parquet(path := str(tmp_path / "history"))
+    means = counters.time_weighted_means(spark.read.parquet(path), [A, B])
+    steps = steps_of(means)
+    assert steps.count("Exchange") == 2 and "BroadcastExchange" not in steps
+    assert means.rdd.getNumPartitions() >= 40
+    in_hours = means.selectExpr("covered_micros div 3600000000", "mean_value")
+    assert_same_rows(in_hours, [(24, 20 / 24), (6, 1.0)] * 2_000)
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("most_named, spread_readings", [(2, 8), (1, 4_000)])
+def test_large_clients_are_never_gathered(spark, monkeypatch, most_named, spread_readings):
+    monkeypatch.setattr(groups, "_MOST_NAMED", most_named)
+    two_large = history(spark, 2).crossJoin(spark.range(100)).drop("id")
+    rows = history(spark, 1_000).union(two_large)
+    spread = per_client(rows, [A], lambda small: small.limit(0), lambda large: large)
+    assert spread.count() == spread_readings
+
+
+@pytest.mark.parametrize("most_named", [0, 1_000])
+def test_weighted_means_of_large_and_small_clients_with_odd_rows(
+    spark, monkeypatch, tmp_path, most_named
+):
+    # The names and counts are made up for the test.
+    monkeypatch.setattr(groups, "_MOST_NAMED", most_named)
+    pick = random.Random(5)
+
+    def any_snapshot(name: str | None) -> dict:
+        stamp = f"03-0{pick.randint(1, 6)} {pick.randrange(24):02}:{pick.choice([0, 10, 30]):02}"
+        pairs = [(pick.choice([A, B, None]), pick.choice([None, -1, 0, 7, 90])) for _ in range(3)]
+        return snapshot(name, stamp, pick.choice([None, [], [None, *pairs], pairs, pairs]))
+
+    rows = list(map(any_snapshot, ["Sin nombre"] * 2_000 + ["Alba", "Brisa", "", None] * 8))
+    rows += [snapshot("Alba", None, [(A, 1)]), *rows[::3]]
+    folder = write_tables(tmp_path, status_snapshots=rows)
+    expected = run_sql(folder, sql_statements()["time_weighted_counters"])
+    assert_same_rows(analytics.time_weighted_counters(spark, folder), expected)
